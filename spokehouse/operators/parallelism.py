@@ -1,0 +1,36 @@
+"""How widely the session spreads its work."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+MIN_TASKS = 8
+MAX_CONCURRENT_ACTIONS = 8
+
+Result = TypeVar("Result")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which a large shuffle is spread."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, MIN_TASKS)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows from a few small files among all cores, ahead of costly per-row work.
+
+    Input that already has a split for every core is left alone, so large tables are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that none waits for another's last task."""
+    in_callers_context = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(in_callers_context(action)) for action in actions]
+        return [action.result() for action in started]
