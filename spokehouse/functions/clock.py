@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokehouse.functions.rules import looked_up
+
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
@@ -67,7 +69,7 @@ def days_before(as_of: date, time: str) -> Column:
 
 def month_name(month: str) -> Column:
     """Full English name of a month number, whatever the locale."""
-    return F.expr(f"elt({month}, {', '.join(map(repr, MONTH_NAMES))})")
+    return looked_up(f"{month} - 1", MONTH_NAMES)
 
 
 def is_weekend(time: str) -> Column:
@@ -76,5 +78,5 @@ def is_weekend(time: str) -> Column:
 
 def millisecond_text(time: str) -> Column:
     """``time`` as ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    text = f"STRING({time})"
-    return F.expr(f"IF(length({text}) = 19, concat({text}, '.000'), rpad({text}, 23, '0'))")
+    # The cast leaves out a fraction's trailing zeros, and its point too if nothing else is left.
+    return F.expr(f"rpad(substring_index(concat(STRING({time}), '.'), '.', 2), 23, '0')")

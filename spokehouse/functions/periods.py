@@ -5,38 +5,38 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import is_weekend
-from spokehouse.functions.rules import banded, first_match
+from spokehouse.functions.rules import by_hour, first_match, looked_up
 
 # Clock hours of the daily peaks, both ends included.
 MORNING_PEAK = (7, 9)
 LUNCH_PEAK = (12, 14)
 EVENING_PEAK = (17, 19)
 
-# Published labels, by hour or month.
+# Published labels, by hour.
 PEAK_PERIODS = {
     MORNING_PEAK: "Morning Peak (7-9 AM)",
     LUNCH_PEAK: "Lunch Peak (12-2 PM)",
     EVENING_PEAK: "Evening Peak (5-7 PM)",
 }
 DAY_SEGMENTS = {(6, 10): "Morning", (11, 15): "Afternoon", (16, 20): "Evening"}
-SEASONS = {(3, 5): "Spring", (6, 8): "Summer", (9, 11): "Fall"}
+# Three months each, from December.
+SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
 
 def peak_period(hour: str) -> Column:
-    return banded(hour, PEAK_PERIODS, "Off-Peak")
+    return by_hour(hour, PEAK_PERIODS, "Off-Peak")
 
 
 def day_segment(hour: str) -> Column:
-    return banded(hour, DAY_SEGMENTS, "Night")
+    return by_hour(hour, DAY_SEGMENTS, "Night")
 
 
-def day_type(time: str) -> Column:
-    return F.when(is_weekend(time), "Weekend").otherwise("Weekday")
+def day_type(is_weekend: Column) -> Column:
+    return F.when(is_weekend, "Weekend").otherwise("Weekday")
 
 
 def season(month: str) -> Column:
-    return banded(month, SEASONS, "Winter")
+    return looked_up(f"{month} % 12 DIV 3", SEASONS)
 
 
 def month_recency(year: str, month: str, as_of: date) -> Column:

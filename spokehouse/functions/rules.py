@@ -22,10 +22,16 @@ def graded(value: str, comparison: str, grades: Mapping[int, str], otherwise: st
     return first_match(rules, otherwise)
 
 
-def banded(value: str, bands: Mapping[tuple[int, int], str], otherwise: str) -> Column:
-    """The label of the first inclusive ``(low, high)`` range that holds ``value``."""
-    rules = (
-        (f"({value}) >= {low} AND ({value}) <= {high}", label)
-        for (low, high), label in bands.items()
-    )
-    return first_match(rules, otherwise)
+def looked_up(index: str, labels: Iterable[str]) -> Column:
+    """The label at ``index``, counted from 0."""
+    return F.expr(f"get(array({', '.join(map(_quoted, labels))}), {index})")
+
+
+def by_hour(hour: str, bands: Mapping[tuple[int, int], str], otherwise: str) -> Column:
+    """The label of the inclusive ``(first, last)`` range of hours that holds ``hour``."""
+    labels = {
+        number: label
+        for (first, last), label in bands.items()
+        for number in range(first, last + 1)
+    }
+    return looked_up(hour, (labels.get(number, otherwise) for number in range(24)))

@@ -1,16 +1,19 @@
 """Group stations by their daily rhythm of departures."""
 
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.tuning import side_by_side
 from spokehouse.sources.workspace import checkpoint
 
 CLUSTERS = 4
+RESTARTS = 5
 MIN_DEPARTURES = 20
 HOURS = range(24)
 # K-means draws its first centres partition by partition. A fixed layout makes the draw repeatable.
@@ -45,12 +48,17 @@ def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    # An unlucky draw can leave a cluster empty; the next seed then gets its turn.
-    for seed in count():
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(vectors)
-        assigned = model.transform(vectors).drop("features")
-        if assigned.select("cluster_id").distinct().count() == clusters:
-            return assigned
+
+    def fitted(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(vectors)
+
+    # One draw of first centres can end in a poor division, or even with an empty cluster.
+    for first_seed in count(step=RESTARTS):
+        attempts = (partial(fitted, first_seed + offset) for offset in range(RESTARTS))
+        models = side_by_side(profiles.sparkSession, *attempts)
+        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 9)):
+            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+                return model.transform(vectors).drop("features")
 
 
 def clustered(profiles: DataFrame, clusters: int = CLUSTERS) -> Clustering:

@@ -9,14 +9,14 @@ from spokehouse.functions.rules import first_match
 from spokehouse.functions.values import NUMBER_FORM, read_slash_time, read_time
 from spokehouse.operators import payloads
 from spokehouse.operators.facts import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, with_duration
-from spokehouse.operators.payloads import first_readable, named_for, with_payload
+from spokehouse.operators.payloads import TIMES, first_readable, named_for, with_payload_columns
 from spokehouse.operators.sequences import following, scan
 
 ACCEPTED = "accepted"
 # Why a raw row gives no fact, in the order of checking.
 LOST_IN_STAGING = [
     ("raw_data IS NULL", "null_payload"),
-    ("payload IS NULL", "not_an_object"),
+    ("NOT is_object", "not_an_object"),
     ("starttime IS NULL", "bad_starttime"),
     ("stoptime IS NULL", "bad_stoptime"),
 ]
@@ -35,6 +35,8 @@ PROFILED_FIELDS = (
 )
 FILE_LOAD = ("filename", "load_id")
 
+_QUOTE_BEFORE_BRACKET = r'"(?=[{\[]|\\u00[57][bB])'
+
 
 def with_rejection_reason(typed: DataFrame) -> DataFrame:
     """Add ``reason`` to raw rows with typed times and station ids: ``accepted``, or why not.
@@ -45,7 +47,6 @@ def with_rejection_reason(typed: DataFrame) -> DataFrame:
         with_duration(typed)
         .withColumn("reason", first_match(LOST_IN_STAGING + LOST_IN_FACTS, ACCEPTED))
         .withColumn("raw_data", F.when(F.col("reason") != ACCEPTED, F.col("raw_data")))
-        .drop("payload")
     )
 
 
@@ -95,10 +96,10 @@ def orphan_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _value_kind() -> Column:
     # Read as text, an object looks like a string that starts with a brace. Only for such values is
-    # the payload parsed again, keeping types.
-    typed_value = "map_values(from_json(raw_data, 'MAP<STRING, VARIANT>'))[position]"
-    is_nested = f"""left(value, 1) IN ('{{', '[')
-                    AND NOT coalesce(schema_of_variant({typed_value}) = 'STRING', false)"""
+    # the payload parsed again, with a letter put in front of those strings.
+    marked = f"""regexp_replace(raw_data, r'{_QUOTE_BEFORE_BRACKET}', '"x')"""
+    reread = f"map_values(from_json({marked}, 'MAP<STRING, STRING>'))[position]"
+    is_nested = " AND ".join(f"left({text}, 1) IN ('{{', '[')" for text in ("value", reread))
     return (
         F.when(F.expr("value IS NULL OR trim(value) = ''"), "empty")
         .when(F.col("value").rlike(NUMBER_FORM), "number")
@@ -110,17 +111,17 @@ def _value_kind() -> Column:
 
 def key_profile(raw: DataFrame) -> DataFrame:
     """Per file and top-level payload key: how many objects have it, and what kinds of value."""
-    objects = (
-        with_payload(raw)
-        .where("payload IS NOT NULL")
-        .selectExpr("filename", "raw_data", "payload", "map_keys(payload) AS keys")
-        .withColumn("repeats", F.expr("IF(size(array_distinct(keys)) < size(keys), keys, NULL)"))
-    )
+    keys = "map_keys(payload)"
+    objects = with_payload_columns(
+        raw.select("filename", "raw_data"),
+        {
+            "entries": F.map_entries("payload"),
+            "repeats": F.expr(f"IF(size(array_distinct({keys})) < size(payload), {keys}, NULL)"),
+        },
+    ).where("is_object")
     # The null entry that is added to each object counts the file's objects in the same pass.
     entries = (
-        objects.selectExpr(
-            "*", "posexplode(array_append(map_entries(payload), NULL)) AS (position, entry)"
-        )
+        objects.selectExpr("*", "posexplode(array_append(entries, NULL)) AS (position, entry)")
         .selectExpr("*", "entry.key AS payload_key", "entry.value")
         .where(
             """repeats IS NULL OR payload_key IS NULL
@@ -153,16 +154,13 @@ def layout_fit(raw: DataFrame) -> DataFrame:
 
     A row fits a layout when both of its times can be read that way.
     """
-    times = [payloads.FIELDS["starttime"], payloads.FIELDS["stoptime"]]
+    times = [payloads.FIELDS[name] for name in TIMES]
     readings = {
         "plain": [first_readable(read_time, time.keys) for time in times],
         "shifted": [first_readable(read_time, time.moved[payloads.SHIFT_YEARS]) for time in times],
         "slash": [first_readable(read_slash_time, time.moved[payloads.SLASH_YEARS]) for time in times],
     }
-    fitting = (
-        F.count_if(start.isNotNull() & stop.isNotNull()).alias(layout)
-        for layout, (start, stop) in readings.items()
-    )
+    fits = {name: start.isNotNull() & stop.isNotNull() for name, (start, stop) in readings.items()}
     named_layout = (
         F.when(named_for(payloads.SLASH_YEARS), "slash")
         .when(named_for(payloads.SHIFT_YEARS), "shifted")
@@ -172,9 +170,9 @@ def layout_fit(raw: DataFrame) -> DataFrame:
     leader = first_match(((f"{name} = best_rows AND {name} > 0", name) for name in readings), "unknown")
     name_is_right = F.expr("named_rows = best_rows AND named_rows > 0")
     return (
-        with_payload(raw, payloads.keys_of("starttime", "stoptime"))
+        with_payload_columns(raw.select("filename", "raw_data"), fits, payloads.keys_of(*TIMES))
         .groupBy("filename")
-        .agg(F.count("*").alias("total_rows"), *fitting)
+        .agg(F.count("*").alias("total_rows"), *(F.count_if(name).alias(name) for name in fits))
         .withColumns({"named_layout": named_layout, "best_rows": F.greatest(*readings)})
         .withColumn("named_rows", F.expr(f"map({rows_by_layout})[named_layout]"))
         .withColumn("best_layout", F.when(name_is_right, F.col("named_layout")).otherwise(leader))

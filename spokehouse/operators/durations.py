@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from spokehouse.functions import periods
 from spokehouse.functions.clock import month_name
 from spokehouse.functions.ratios import hundredths, percent, ratio
-from spokehouse.functions.rules import banded, first_match, graded
+from spokehouse.functions.rules import by_hour, first_match, graded
+from spokehouse.operators.facts import (
+    DURATION_BUCKETS,
+    DURATION_SUB_BUCKETS,
+    MONTH,
+    duration_classes,
+)
 
 CELL = (
     "duration_bucket", "duration_sub_bucket", "usertype", "day_type",
@@ -54,14 +60,26 @@ VIEW_COLUMNS = (
 
 
 def _cell_totals(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*CELL).agg(
+    # Grouping by numbers and naming the cells afterwards keeps long labels out of the shuffles.
+    limits = sorted({*DURATION_BUCKETS, *DURATION_SUB_BUCKETS})
+    duration_class = F.expr(" + ".join(f"INT(duration_seconds >= {limit})" for limit in limits))
+    cells = facts.groupBy(duration_class, "usertype", "is_weekend", "hour_of_day", *MONTH).agg(
         F.count("*").alias("trip_count"),
         F.count_distinct("start_station_id").alias("unique_start_stations"),
         F.count_distinct("end_station_id").alias("unique_end_stations"),
         ratio("sum(age)", "count(*)").alias("avg_rider_age"),
         hundredths("sum(duration_seconds)", "60 * count(*)").alias("minutes_x100"),
-        ratio("min(duration_seconds)", "60").alias("min_duration_minutes"),
-        ratio("max(duration_seconds)", "60").alias("max_duration_minutes"),
+        F.min("duration_seconds").alias("shortest"),
+        F.max("duration_seconds").alias("longest"),
+    )
+    return cells.withColumns(
+        {
+            **duration_classes("shortest"),
+            "day_type": periods.day_type(F.col("is_weekend")),
+            "season": periods.season("trip_month"),
+            "min_duration_minutes": ratio("shortest", "60"),
+            "max_duration_minutes": ratio("longest", "60"),
+        }
     )
 
 
@@ -69,7 +87,7 @@ def _calendar_labels(as_of: date) -> dict[str, Column]:
     return {
         "peak_period": periods.peak_period("hour_of_day"),
         "day_segment": periods.day_segment("hour_of_day"),
-        "hour_segment": banded("hour_of_day", HOUR_SEGMENTS, "Night (21-23)"),
+        "hour_segment": by_hour("hour_of_day", HOUR_SEGMENTS, "Night (21-23)"),
         "month_name": month_name("trip_month"),
         "quarter": F.expr("concat('Q', (trip_month + 2) DIV 3)"),
         "year_month": F.expr("concat(trip_year, '-', lpad(trip_month, 2, '0'))"),
@@ -88,7 +106,6 @@ def duration_kpis(facts: DataFrame, as_of: date) -> DataFrame:
     }
     return (
         _cell_totals(facts)
-        .withColumn("season", periods.season("trip_month"))
         .withColumns(ranks)
         .withColumns(
             {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock, periods, riders
 from spokehouse.functions.geo import distance_km
-from spokehouse.functions.rules import banded, first_match, graded
+from spokehouse.functions.rules import by_hour, first_match, graded
 from spokehouse.sources.feeds import LINEAGE, ROW_KEY
 
 MIN_TRIP_SECONDS = 60
@@ -34,12 +34,11 @@ DURATION_BUCKETS = {
     3600: "45-60 min (Tour)",
     7200: "1-2 hours (Extended Tour)",
 }
-LONGEST_BUCKET = "2+ hours (Premium Rental)"
 DURATION_SUB_BUCKETS = {
-    (0, 179): "Micro Ride (<3min)",
-    (180, 600): "Short Ride (3-10min)",
-    (601, 1800): "Standard Ride (10-30min)",
-    (1801, 3600): "Long Ride (30-60min)",
+    180: "Micro Ride (<3min)",
+    601: "Short Ride (3-10min)",
+    1801: "Standard Ride (10-30min)",
+    3601: "Long Ride (30-60min)",
 }
 TRIP_PROFILES = [
     ("duration_seconds < 300", "Quick Ride"),
@@ -129,6 +128,14 @@ def route_id() -> Column:
     return F.when(F.expr("start_station_id <> end_station_id"), F.md5(F.concat_ws("|", *ROUTE)))
 
 
+def duration_classes(seconds: str) -> dict[str, Column]:
+    """The fine and the coarse class of a duration."""
+    return {
+        "duration_bucket": graded(seconds, "<", DURATION_BUCKETS, "2+ hours (Premium Rental)"),
+        "duration_sub_bucket": graded(seconds, "<", DURATION_SUB_BUCKETS, "Extended Ride (>60min)"),
+    }
+
+
 def _journey() -> dict[str, Column]:
     distance = distance_km("start_latitude", "start_longitude", "end_latitude", "end_longitude")
     return {
@@ -170,17 +177,14 @@ def _rider(as_of: date) -> dict[str, Column]:
 def _labels() -> dict[str, Column]:
     return {
         "month_name": clock.month_name("trip_month"),
-        "day_type": periods.day_type("starttime"),
+        "day_type": periods.day_type(F.col("is_weekend")),
         "peak_period": periods.peak_period("hour_of_day"),
         "day_segment": periods.day_segment("hour_of_day"),
         "season": periods.season("trip_month"),
         "data_freshness": graded("days_ago", "<=", FRESHNESS, "Historical"),
-        "duration_bucket": graded("duration_seconds", "<", DURATION_BUCKETS, LONGEST_BUCKET),
-        "duration_sub_bucket": banded(
-            "duration_seconds", DURATION_SUB_BUCKETS, "Extended Ride (>60min)"
-        ),
+        **duration_classes("duration_seconds"),
         "trip_profile": first_match(TRIP_PROFILES, "Standard Trip"),
-        "operational_value": banded("hour_of_day", OPERATIONAL_VALUES, "Standard Record"),
+        "operational_value": by_hour("hour_of_day", OPERATIONAL_VALUES, "Standard Record"),
         # A record that counts as a trip has, by that alone, the best grade in these two.
         "duration_validation": F.lit("Normal Duration"),
         "data_quality_tier": F.lit("High Quality"),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import periods
-from spokehouse.functions.clock import hour_start, month_name
+from spokehouse.functions.clock import hour_start, is_weekend, month_name
 from spokehouse.functions.geo import in_service_area
-from spokehouse.functions.rules import banded, graded
+from spokehouse.functions.rules import by_hour, graded
 from spokehouse.operators.facts import PLAUSIBLE_DURATION, with_duration
 from spokehouse.operators.stations import current_stations
 
@@ -68,8 +68,8 @@ def hourly_kpis(trips: DataFrame, dimension: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "peak_period": banded("hour_of_day", RUSH_HOURS, "Off-Peak"),
-                "day_type": periods.day_type("activity_hour_ts"),
+                "peak_period": by_hour("hour_of_day", RUSH_HOURS, "Off-Peak"),
+                "day_type": periods.day_type(is_weekend("activity_hour_ts")),
                 "month_name": month_name("month"),
             }
         )

@@ -1,12 +1,13 @@
 """Parse raw JSON payloads and find each trip field among the keys of the file's vintage."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.values import read_number, read_slash_time, read_text, read_time
+from spokehouse.operators.tuning import fenced
 
 # Years in a file's name that announce an unusual layout.
 SLASH_YEARS = (2015,)
@@ -104,16 +105,14 @@ FIELDS = {
     ),
     "bikeid": Field(read_text, ["bikeid", "col12"], {SHIFT_YEARS: ["tripduration"]}),
 }
-USERTYPE_KEYS = ("usertype", "member_casual", "col13")
-BIRTH_YEAR_KEYS = ("birth_year", "col14")
-GENDER_KEYS = ("gender", "col15")
+TIMES = ("starttime", "stoptime")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_HAS_BARE_DECIMAL = r'"\s*+:\s*+-?\d++[.eE]'
+_BARE_DECIMAL = r'"\s*+:\s*+-?\d++[.eE]'
 # Skips whole strings, so that it finds only numbers that are the value of a key.
 _NEXT_BARE_DECIMAL = (
     r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d++[.eE]))*+:\s*+)'
@@ -127,44 +126,46 @@ def keys_of(*fields: str) -> set[str]:
     return {key for keys in places for key in keys}
 
 
-def _with_decimals_quoted(json_text: Column) -> Column:
+def _with_decimals_quoted(json_text: str) -> Column:
     """Spark would read the unquoted station id ``41207.10`` as ``41207.1``, another station."""
-    quoted = F.regexp_replace(json_text, _NEXT_BARE_DECIMAL, '$1"$2"')
-    return F.when(json_text.rlike(_HAS_BARE_DECIMAL), quoted).otherwise(json_text)
-
-
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, which keeps later filters from repeating the work.
-
-    With a plain projection, Spark would copy the whole expression into every condition on it.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    # The first test is much cheaper than a pattern, and rules out payloads that hold only strings.
+    return F.expr(
+        f"""IF(contains(replace({json_text}, '":"'), '":') AND {json_text} RLIKE r'{_BARE_DECIMAL}',
+               regexp_replace({json_text}, r'{_NEXT_BARE_DECIMAL}', '$1"$2"'), {json_text})"""
+    )
 
 
-def with_payload(raw: DataFrame, keys: set[str] | None = None) -> DataFrame:
-    """Add ``payload``, which is null unless ``raw_data`` is exactly one complete JSON object.
+def with_payload_columns(
+    raw: DataFrame, columns: Mapping[str, Column], keys: Collection[str] | None = None
+) -> DataFrame:
+    """Add ``is_object`` and ``columns``, which are expressions over the parsed ``payload``.
 
-    It is a struct with the text of the given ``keys`` or, without any, a map of all entries.
+    The payload is null unless ``raw_data`` is exactly one complete JSON object. It is a struct with
+    the text of the given ``keys`` or, without any, a map of all entries. Each row is parsed once,
+    whatever is done with the result; to keep rows narrow, drop what is not needed beforehand.
     """
     shape = "MAP<STRING, STRING>"
     if keys:
         shape = f"STRUCT<{', '.join(f'{key}: STRING' for key in sorted(keys))}>"
     # The parser ignores whatever follows a top-level value; inside an array that is an error.
-    text = _with_decimals_quoted(F.col("raw_data"))
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    enclosed = F.concat(F.lit('{"items":['), _with_decimals_quoted("raw_data"), F.lit(",null]}"))
     parsed = F.from_json(enclosed, f"items ARRAY<{shape}>, broken STRING", _STRICT_JSON)
-    return (
-        computed_once(raw, {"parsed": parsed})
-        .withColumn(
-            "payload",
-            F.expr("IF(parsed.broken IS NULL AND size(parsed.items) = 2, parsed.items[0], NULL)"),
-        )
-        .drop("parsed")
+    payload = F.expr("IF(parsed.broken IS NULL AND size(parsed.items) = 2, parsed.items[0], NULL)")
+    # A lambda takes the projection out of whole-stage code generation. Its columns then get a Java
+    # method each, instead of one for all that is too long for the JVM ever to compile.
+    is_object = F.expr("exists(array(payload), item -> item IS NOT NULL)")
+    return fenced(
+        raw.withColumn("parsed", parsed)
+        .withColumn("payload", payload)
+        .withColumns({"is_object": is_object, **columns})
+        .drop("parsed", "payload")
     )
 
 
-def with_fields(raw: DataFrame, fields: Sequence[str], other_keys: Sequence[str] = ()) -> DataFrame:
-    """Add the typed trip ``fields`` to every raw row; ``payload`` also keeps ``other_keys``."""
-    parsed = with_payload(raw, keys_of(*fields) | set(other_keys))
-    return computed_once(parsed, {name: FIELDS[name].column() for name in fields})
+def field_columns(*fields: str) -> dict[str, Column]:
+    return {name: FIELDS[name].column() for name in fields}
+
+
+def with_fields(raw: DataFrame, *fields: str) -> DataFrame:
+    """Add the named trip fields to every raw row; those that are missing or unreadable are null."""
+    return with_payload_columns(raw, field_columns(*fields), keys_of(*fields))

@@ -5,28 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.tuning import fenced
 
-def with_ranks(rows: DataFrame, ranks: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
+
+def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     """For each ``{name: metric}``, add one plus the number of rows with a greater metric.
 
     A plain ``rank()`` would sort all rows in one task. Here only the different values of a metric
-    are sorted, each with its number of rows. Metrics are non-negative whole numbers, and those
-    that sum to N take at most sqrt(2 N) + 1 different values. ``within`` ranks each group by
-    itself. Neither metrics nor groups may be null.
+    are sorted, each with its number of rows. Metrics must be counts or other non-negative whole
+    numbers, never null: those that sum to N take at most sqrt(2 N) + 1 different values.
     """
     scores = ", ".join(f"'{name}', BIGINT({metric})" for name, metric in ranks.items())
-    descending = Window.partitionBy("ranking", *within).orderBy(F.desc("score"))
-    ladder = (
-        rows.selectExpr("*", f"stack({len(ranks)}, {scores}) AS (ranking, score)")
-        .groupBy("ranking", "score", *within)
+    descending = Window.partitionBy("ranking").orderBy(F.desc("score"))
+    ladder = fenced(
+        fenced(rows)
+        .selectExpr(f"stack({len(ranks)}, {scores}) AS (ranking, score)")
+        .groupBy("ranking", "score")
         .agg(F.count("*").alias("holders"))
         .withColumn("rank", F.sum("holders").over(descending) - F.col("holders") + 1)
     )
     ranked = rows
     for name, metric in ranks.items():
         steps = ladder.where(f"ranking = '{name}'")
-        steps = steps.selectExpr(*within, f"score AS {metric}", f"rank AS {name}")
-        ranked = ranked.join(steps, [*within, metric], "left")
+        steps = steps.selectExpr(f"score AS {metric}", f"rank AS {name}")
+        ranked = ranked.join(steps, metric, "left")
     return ranked
 
 

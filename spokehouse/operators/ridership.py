@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import periods
+from spokehouse.functions.clock import is_weekend
 from spokehouse.functions.ratios import hundredths, percent, ratio
 from spokehouse.functions.riders import gender_label
-from spokehouse.functions.rules import banded, graded
+from spokehouse.functions.rules import by_hour, graded
 
 MINUTE = (
     "usertype", "trip_year", "trip_month", "trip_day", "hour_of_day", "minute_of_hour", "gender",
@@ -66,9 +67,12 @@ def _minute_totals(facts: DataFrame) -> DataFrame:
     age_variance = """try_divide(
         greatest(DOUBLE(count(*)) * sum(age * age) - DOUBLE(sum(age)) * sum(age), 0),
         DOUBLE(count(*)) * (count(*) - 1))"""
+    # The minute travels through the shuffles as one number, which reads yyyyMMddHHmm.
+    minute = "(((trip_year * 100L + trip_month) * 100 + trip_day) * 100 + hour_of_day) * 100 + minute_of_hour"
     return (
-        facts.withColumn("gender", F.expr("IF(gender IN (1, 2), gender, 0)"))
-        .groupBy(*MINUTE)
+        facts.groupBy(
+            F.expr(f"{minute} AS minute"), "usertype", F.expr("IF(gender IN (1, 2), gender, 0) AS gender")
+        )
         .agg(
             F.count("*").alias("hourly_trips"),
             F.count_distinct("bikeid").alias("unique_bikes_used"),
@@ -81,6 +85,15 @@ def _minute_totals(facts: DataFrame) -> DataFrame:
             F.expr(f"round(sqrt({age_variance}), 2) AS age_std_dev"),
             *(F.expr(f"count_if({rule}) AS {length}") for length, rule in RIDE_LENGTHS.items()),
         )
+        .selectExpr(
+            "usertype",
+            "INT(minute DIV 100000000) AS trip_year",
+            "INT(minute DIV 1000000 % 100) AS trip_month",
+            "INT(minute DIV 10000 % 100) AS trip_day",
+            "INT(minute DIV 100 % 100) AS hour_of_day",
+            "INT(minute % 100) AS minute_of_hour",
+            "* EXCEPT (usertype, minute)",
+        )
     )
 
 
@@ -109,9 +122,9 @@ def _minute_labels(as_of: date) -> dict[str, Column]:
                        IF({IS_PEAK}, 'Peak Usage', 'Off-Peak Usage'))"""
         ),
         "traffic_intensity": graded("hourly_trips", ">", TRAFFIC, "Minimal Traffic"),
-        "peak_period_detail": banded("hour_of_day", PEAK_DETAILS, "Regular Off-Peak"),
+        "peak_period_detail": by_hour("hour_of_day", PEAK_DETAILS, "Regular Off-Peak"),
         "day_segment": periods.day_segment("hour_of_day"),
-        "day_type": periods.day_type("make_date(trip_year, trip_month, trip_day)"),
+        "day_type": periods.day_type(is_weekend("make_date(trip_year, trip_month, trip_day)")),
         "data_recency": periods.month_recency("trip_year", "trip_month", as_of),
         "gender_text": gender_label("gender"),
     }

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.operators.parallelism import task_count
+from spokehouse.operators.tuning import task_count
 from spokehouse.sources.workspace import checkpoint
 
 MIN_SLICE_ROWS = 10_000

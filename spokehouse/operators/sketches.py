@@ -16,6 +16,11 @@ QUANTILE_ACCURACY = 1000
 HEAVY_SHARE = 0.002
 
 
+def _bike_sketch() -> Column:
+    # A sketch ignores empty text, which is a bike id like any other.
+    return F.hll_sketch_agg(F.expr("concat('#', bikeid)"), SKETCH_PRECISION).alias("bike_sketch")
+
+
 def monthly_route_sketches(trips: DataFrame) -> DataFrame:
     """Per route and month, the number of trips and a sketch of the bikes that made them."""
     return (
@@ -23,7 +28,7 @@ def monthly_route_sketches(trips: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, month_start("starttime").alias("month_start"))
         .agg(
             F.count("*").alias("trip_count"),
-            F.hll_sketch_agg("bikeid", SKETCH_PRECISION).alias("bike_sketch"),
+            _bike_sketch(),
         )
     )
 
@@ -40,7 +45,7 @@ def rolling_active_bikes(trips: DataFrame, spans: Sequence[int] = ROLLING_DAYS)
     """For each day with trips, about how many bikes rode in the ``spans`` of days ending with it."""
     days = trips.groupBy(F.to_date("starttime").alias("activity_date")).agg(
         F.count("*").alias("trip_count"),
-        F.hll_sketch_agg("bikeid", SKETCH_PRECISION).alias("bike_sketch"),
+        _bike_sketch(),
     )
     # The calendar is cut into blocks as long as the longest span. Lending each day to the next block
     # gives every block all that its windows need, so blocks run in parallel.

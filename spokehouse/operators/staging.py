@@ -1,5 +1,6 @@
 """Staging: raw payloads of every vintage become one typed, graded table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,14 @@ from spokehouse.functions.clock import month_name, seconds_between
 from spokehouse.functions.rules import first_match
 from spokehouse.functions.values import read_integer, read_text
 from spokehouse.operators import payloads
-from spokehouse.operators.payloads import first_readable, named_for
+from spokehouse.operators.payloads import TIMES, first_readable, named_for
 from spokehouse.sources.feeds import LINEAGE
 
+# The payload keys about the rider, which no vintage has moved.
+USERTYPE_KEYS = ("usertype", "member_casual", "col13")
+BIRTH_YEAR_KEYS = ("birth_year", "col14")
+GENDER_KEYS = ("gender", "col15")
+
 # Years whose files record the rider's own entries, and years for which they are made up.
 BIRTH_YEAR_RECORDED = (2013, 2014, 2015, 2026, 2027)
 GENDER_RECORDED = (2013, 2014, 2015, 2025, 2026)
@@ -53,7 +59,7 @@ def _imputed(value_by_lot: list[int]) -> Column:
 
 
 def _birth_year() -> Column:
-    recorded = first_readable(read_integer, payloads.BIRTH_YEAR_KEYS)
+    recorded = first_readable(read_integer, BIRTH_YEAR_KEYS)
     return (
         F.when(named_for(BIRTH_YEAR_RECORDED), recorded)
         .when(named_for(RIDERS_IMPUTED), _imputed(BIRTH_YEAR_BY_LOT))
@@ -66,39 +72,50 @@ def _read_gender(text: str) -> Column:
 
 
 def _gender() -> Column:
-    recorded = first_readable(_read_gender, payloads.GENDER_KEYS)
+    recorded = first_readable(_read_gender, GENDER_KEYS)
     known = F.when(named_for(GENDER_RECORDED), recorded).when(
         named_for(RIDERS_IMPUTED), _imputed(GENDER_BY_LOT)
     )
     return F.coalesce(known, F.lit(0))
 
 
+def _with_rider(raw: DataFrame, fields: Sequence[str], **columns: Column) -> DataFrame:
+    rider = {"usertype": _usertype(), "birth_year": _birth_year(), "gender": _gender()}
+    keys = payloads.keys_of(*fields).union(USERTYPE_KEYS, BIRTH_YEAR_KEYS, GENDER_KEYS)
+    return payloads.with_payload_columns(raw, payloads.field_columns(*fields) | rider | columns, keys)
+
+
 def typed_records(raw: DataFrame) -> DataFrame:
     """Every raw row, with the columns of a trip record added. Unreadable fields are null."""
-    rider_keys = payloads.USERTYPE_KEYS + payloads.BIRTH_YEAR_KEYS + payloads.GENDER_KEYS
-    return payloads.with_fields(raw, list(payloads.FIELDS), rider_keys).withColumns(
-        {"usertype": _usertype(), "birth_year": _birth_year(), "gender": _gender()}
-    )
+    return _with_rider(raw, list(payloads.FIELDS))
 
 
-def staged_trips(raw: DataFrame, as_of: date) -> DataFrame:
-    """One graded row per raw row whose two times are readable. Ages are those in ``as_of``'s year.
-
-    A row whose times are reversed stays, with a null ``tripduration`` and the lowest grade.
-    """
-    duration = F.when(F.expr("starttime <= stoptime"), seconds_between("starttime", "stoptime"))
+def staged_riders(raw: DataFrame, as_of: date, fields: Sequence[str] = TIMES) -> DataFrame:
+    """The rider and ``fields`` of each raw row with both times. Ages are those in ``as_of``'s year."""
     return (
-        typed_records(raw)
+        # Blanking the payload's text in the same step saves copying it along.
+        _with_rider(raw, fields, raw_data=F.lit(None))
+        .drop("raw_data", "is_object")
         .where("starttime IS NOT NULL AND stoptime IS NOT NULL")
-        .withColumn("tripduration", duration)
         .withColumns(
             {
                 "gender_category": riders.gender_label("gender"),
                 "age": riders.age("birth_year", as_of.year),
                 "age_group": riders.age_group("birth_year", as_of.year),
-                "month_name": month_name("month(starttime)"),
-                "data_quality_tier": first_match(QUALITY_TIERS, "Low Quality"),
             }
         )
+    )
+
+
+def staged_trips(raw: DataFrame, as_of: date) -> DataFrame:
+    """One typed and graded row per raw row whose two times are readable.
+
+    A row whose times are reversed stays, with a null ``tripduration`` and the lowest grade.
+    """
+    duration = F.when(F.expr("starttime <= stoptime"), seconds_between(*TIMES))
+    return (
+        staged_riders(raw, as_of, list(payloads.FIELDS))
+        .withColumns({"tripduration": duration, "month_name": month_name("month(starttime)")})
+        .withColumn("data_quality_tier", first_match(QUALITY_TIERS, "Low Quality"))
         .select(*STAGED_COLUMNS)
     )

@@ -14,7 +14,6 @@ from spokehouse.functions.rules import first_match, graded
 DESCRIPTION = ("station_name", "latitude", "longitude")
 # One way in which trips describe a station. Renames, moves and drift give an id several variants.
 VARIANT = ("station_id", *DESCRIPTION)
-VISIT = (*VARIANT, "side", "usertype", "visit_time", "bikeid")
 
 # Published labels: tiers by visits, recency by idle days, and the operating status.
 PERFORMANCE_TIERS = {
@@ -53,33 +52,42 @@ def visits(records: DataFrame) -> DataFrame:
     return sightings(records.where("starttime IS NOT NULL AND stoptime IS NOT NULL"))
 
 
-def daily_activity(records: DataFrame) -> DataFrame:
-    """Distinct visits per station variant and day. Those of unknown bikes only mark the day."""
+def _activity(records: DataFrame, period: Column, *measures: Column) -> DataFrame:
     return (
         visits(records)
         .distinct()
-        .groupBy(*VARIANT, F.to_date("visit_time").alias("activity_date"))
+        .groupBy(*VARIANT, period)
         .agg(
             F.expr("count(bikeid) AS activities"),
             F.expr("count(IF(usertype = 'Subscriber', bikeid, NULL)) AS subscriber_activities"),
             F.expr("count(IF(usertype = 'Customer', bikeid, NULL)) AS customer_activities"),
+            *measures,
         )
     )
 
 
+def daily_activity(records: DataFrame) -> DataFrame:
+    """Distinct visits per station variant and day. Those of unknown bikes only mark the day."""
+    return _activity(records, F.expr("DATE(visit_time) AS activity_date"))
+
+
 def station_dimension(records: DataFrame, as_of: date) -> DataFrame:
     """One row per station variant, with its traffic, tier and status on ``as_of``."""
-    totals = (
-        daily_activity(records)
-        .groupBy(*VARIANT)
-        .agg(
-            F.sum("activities").alias("total_trip_activities"),
-            F.count("*").alias("active_days_count"),
-            F.sum("subscriber_activities").alias("subscriber_activities"),
-            F.sum("customer_activities").alias("customer_activities"),
-            F.min("activity_date").alias("first_activity_date"),
-            F.max("activity_date").alias("last_activity_date"),
-        )
+    # A month's active days fit into one number, a bit for each, which shrinks the second shuffle.
+    months = _activity(
+        records,
+        month_start("visit_time"),
+        F.expr("bit_count(bit_or(shiftleft(1L, day(visit_time)))) AS active_days"),
+        F.expr("DATE(min(visit_time)) AS first_day"),
+        F.expr("DATE(max(visit_time)) AS last_day"),
+    )
+    totals = months.groupBy(*VARIANT).agg(
+        F.sum("activities").alias("total_trip_activities"),
+        F.sum("active_days").alias("active_days_count"),
+        F.sum("subscriber_activities").alias("subscriber_activities"),
+        F.sum("customer_activities").alias("customer_activities"),
+        F.min("first_day").alias("first_activity_date"),
+        F.max("last_day").alias("last_activity_date"),
     )
     return totals.withColumns(
         {

@@ -1,4 +1,4 @@
-"""How widely the session spreads its work."""
+"""Helpers that steer how Spark runs a job. None of them changes a result."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +28,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator through which Spark pushes neither filters nor pruning.
+
+    That saves work in two cases. A filter on a costly column would otherwise compute it again. And
+    several readers of one aggregate share its shuffle only while their plans for it stay equal.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that none waits for another's last task."""
     in_callers_context = inheritable_thread_target(spark)

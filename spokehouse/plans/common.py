@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import midnight
 from spokehouse.operators.facts import trip_facts, valid_trips
-from spokehouse.operators.parallelism import spread
+from spokehouse.operators.tuning import spread
 from spokehouse.operators.stations import station_dimension
 from spokehouse.sources.feeds import RAW_TRIPS, TRIP_RECORDS
 from spokehouse.sources.tables import Table

@@ -5,12 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.plans.common import REPORTING_DATE, output_folder, read_facts, stored
-from spokehouse.sources.feeds import LINEAGE, ROW_KEY
-from spokehouse.warehouse.models import fact_table
+from spokehouse.plans.common import REPORTING_DATE, output_folder, read_facts
+from spokehouse.sources.feeds import LINEAGE, ROW_KEY, TRIP_RECORDS
+from spokehouse.sources.tables import Table
+from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.months import facts_between
 
 
+def _stored_facts(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> Table:
+    table = fact_table(spark, output_folder(spark, output_dir))
+    table.replace(facts_by_month(TRIP_RECORDS.read(spark, data_dir), as_of))
+    return table
+
+
 def build_trip_facts(
     spark: SparkSession,
     data_dir: str,
@@ -22,8 +29,7 @@ def build_trip_facts(
 
     The table also holds the time, class and rider labels of the other fact jobs.
     """
-    table = fact_table(spark, output_folder(spark, output_dir))
-    return stored(read_facts(spark, data_dir, as_of), table).select(
+    return _stored_facts(spark, data_dir, output_dir, as_of).read().select(
         "trip_id", "route_id", "starttime", "stoptime", "trip_year", "trip_month",
         "duration_seconds", "approx_distance_km", "minutes_per_km",
         "start_station_id", "start_station_name", "end_station_id", "end_station_name",
@@ -70,10 +76,8 @@ def read_fact_period(
     last_day: date = date(2026, 5, 14),
 ) -> DataFrame:
     """Store the facts, then report each day of a period from only the months that it touches."""
-    table = fact_table(spark, output_folder(spark, output_dir))
-    table.replace(read_facts(spark, data_dir, as_of))
     return (
-        facts_between(table, first_day, last_day)
+        facts_between(_stored_facts(spark, data_dir, output_dir, as_of), first_day, last_day)
         .groupBy(F.to_date("starttime").alias("trip_date"))
         .agg(
             F.count("*").alias("trip_count"),

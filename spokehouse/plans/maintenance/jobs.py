@@ -16,10 +16,9 @@ from spokehouse.plans.common import (
     deliveries,
     loaded_between,
     output_folder,
-    read_facts,
 )
 from spokehouse.sources.feeds import ROW_KEY, TRIP_RECORDS, TRIP_RELOADS
-from spokehouse.warehouse.models import fact_table
+from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.months import refresh_months, refresh_report
 from spokehouse.warehouse.reloads import RouteTotals, TripStore
 from spokehouse.warehouse.station_totals import StationTotals
@@ -60,12 +59,12 @@ def refresh_changed_months(
     as_of: date = REPORTING_DATE,
     loaded_since: date = DELIVERY_CUTOFFS[-1],
 ) -> DataFrame:
-    """Absorb late trips into the fact table by rewriting only their months, and report each month."""
-    facts = read_facts(spark, data_dir, as_of)
+    """Absorb late trips into the fact table by touching only their months, and report each month."""
+    records = TRIP_RECORDS.read(spark, data_dir)
     table = fact_table(spark, output_folder(spark, output_dir))
     if not table.exists():
-        table.replace(loaded_between(facts, None, loaded_since))
-    refresh_months(table, facts, loaded_since)
+        table.replace(facts_by_month(loaded_between(records, None, loaded_since), as_of))
+    refresh_months(table, records, loaded_since, as_of)
     return refresh_report(table, loaded_since)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import audits, duplicates
 from spokehouse.operators.facts import valid_trips
-from spokehouse.operators.parallelism import side_by_side
+from spokehouse.operators.tuning import side_by_side
 from spokehouse.operators.rides import RIDE
 from spokehouse.operators.staging import staged_trips
 from spokehouse.operators.stations import visits

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import routes
 from spokehouse.operators.facts import IS_TRIP, ROUTE, with_duration
-from spokehouse.operators.payloads import with_fields
+from spokehouse.operators.payloads import TIMES, with_fields
 from spokehouse.plans.common import (
     REPORTING_DATE,
     output_folder,
@@ -83,8 +83,9 @@ def top_routes_from_raw(spark: SparkSession, data_dir: str, *, places: int = 10)
     """
     folder = new_folder(spark, "raw-json")
     landing.write_raw_json(RAW_TRIPS.read(spark, data_dir), folder)
-    records = with_fields(landing.read_raw_json(spark, folder), ["starttime", "stoptime", *ROUTE])
-    return routes.top_routes_per_year(with_duration(records).where(IS_TRIP), places)
+    raw = landing.read_raw_json(spark, folder).select("raw_data", "filename")
+    trips = with_duration(with_fields(raw, *TIMES, *ROUTE)).where(IS_TRIP)
+    return routes.top_routes_per_year(trips, places)
 
 
 def export_route_extract(

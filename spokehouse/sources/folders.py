@@ -11,8 +11,9 @@ class Folder:
     """A folder addressed through Hadoop. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path(path)
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def depth(self) -> int:
@@ -21,13 +22,13 @@ class Folder:
 
     def names(self, subfolder: str) -> list[str]:
         """Sorted names of the entries in ``subfolder``; none if it does not exist."""
-        path = self._path(self._root, subfolder)
+        path = self._hadoop_path(self._root, subfolder)
         if not self._files.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(self._root, name))
+        stream = self._files.open(self._hadoop_path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,7 +37,7 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all."""
         with self.publishing(name) as draft:
-            stream = self._files.create(self._path(draft), False)
+            stream = self._files.create(self._hadoop_path(draft), False)
             try:
                 stream.write(text.encode())
             finally:
@@ -45,8 +46,8 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which becomes ``name`` once the block has succeeded."""
-        target = self._path(self._root, name)
-        draft = self._path(target.getParent(), f"_draft-{uuid4().hex}")
+        target = self._hadoop_path(self._root, name)
+        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
         yield draft.toString()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())

@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.audits import rejected_rows, with_rejection_reason
-from spokehouse.operators.facts import MONTH, trip_facts, with_duration, with_month
-from spokehouse.operators.parallelism import side_by_side, spread
+from spokehouse.operators.facts import MONTH, with_duration, with_month
+from spokehouse.operators.tuning import side_by_side, spread
 from spokehouse.operators.rides import RIDE
 from spokehouse.operators.staging import typed_records
 from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import cached
 from spokehouse.streaming.base import TripStream, append_once, unseen
-from spokehouse.warehouse.models import fact_table
+from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.quarantine import quarantine_table
 
 
@@ -37,7 +37,7 @@ class FactStream(TripStream):
         with cached(checked):
             side_by_side(
                 self.spark,
-                partial(append_once, self.facts, trip_facts(checked, self.as_of), batch_id),
+                partial(append_once, self.facts, facts_by_month(checked, self.as_of), batch_id),
                 partial(append_once, self.quarantine, rejected_rows(checked), batch_id),
             )
 

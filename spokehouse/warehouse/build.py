@@ -9,14 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.facts import trip_facts
-from spokehouse.operators.parallelism import side_by_side, spread
+from spokehouse.operators.tuning import side_by_side, spread
 from spokehouse.operators.staging import staged_trips
 from spokehouse.operators.stations import station_dimension
 from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.sources.tables import Table
 from spokehouse.warehouse.data_tests import run_tests
-from spokehouse.warehouse.models import fact_table, publish_views, staged_table, station_table
+from spokehouse.warehouse.models import (
+    fact_table,
+    facts_by_month,
+    publish_views,
+    staged_table,
+    station_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +85,7 @@ def build(spark: SparkSession, raw_path: str, folder: str, as_of: date) -> Wareh
     staged = finished(staged_table(spark, folder), lambda: staged_trips(spread(raw), as_of))
     facts, stations = side_by_side(
         spark,
-        lambda: finished(fact_table(spark, folder), lambda: trip_facts(staged, as_of)),
+        lambda: finished(fact_table(spark, folder), lambda: facts_by_month(staged, as_of)),
         lambda: finished(station_table(spark, folder), lambda: station_dimension(staged, as_of)),
     )
     models = {"staged": staged, "facts": facts, "stations": stations}

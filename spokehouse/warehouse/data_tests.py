@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.parallelism import side_by_side
+from spokehouse.operators.tuning import side_by_side
 from spokehouse.sources.tables import Table
 
 log = logging.getLogger(__name__)

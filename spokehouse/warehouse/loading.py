@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.csv_lines import parsed_lines
-from spokehouse.operators.parallelism import side_by_side, spread
+from spokehouse.operators.tuning import side_by_side, spread
 from spokehouse.operators.staging import staged_trips
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import materialize

@@ -9,22 +9,22 @@ from spokehouse.functions.clock import midnight
 from spokehouse.functions.rules import first_match
 from spokehouse.operators.facts import MONTH
 from spokehouse.sources.tables import Table
+from spokehouse.warehouse.models import facts_by_month
 
 ACTIONS = [("trips_before = 0", "created"), ("trips_before = trips_after", "untouched")]
 
 
-def refresh_months(table: Table, facts: DataFrame, loaded_since: date) -> set[str]:
-    """Bring the ``facts`` loaded since a day into the stored table, and name the months rewritten.
+def refresh_months(table: Table, records: DataFrame, loaded_since: date, as_of: date) -> None:
+    """Add the trips among ``records`` that were loaded since a day to their stored months.
 
-    In those months they take the place of any stored rows loaded since then, so a repeated refresh
-    adds nothing.
+    They take the place of any stored rows loaded since then, so a repeated refresh adds nothing.
+    Only months that hold such rows are rewritten; to the others, new files are merely added.
     """
     is_new = F.col("loaded_at") >= midnight(loaded_since)
-    arrivals = facts.where(is_new)
-    months = table.partitions_of(arrivals)
-    if months:
-        table.replace_partitions(months, table.read(months).where(~is_new).unionByName(arrivals))
-    return months
+    refreshed_before = table.partitions_of(table.read().where(is_new))
+    earlier = table.read(refreshed_before).where(~is_new)
+    arrivals = facts_by_month(records.where(is_new), as_of)
+    table.replace_partitions(refreshed_before, earlier.unionByName(arrivals))
 
 
 def refresh_report(table: Table, loaded_since: date) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.audits import ACCEPTED, rejected_rows, with_rejection_reason
 from spokehouse.operators.facts import IS_TRIP, ROUTE
-from spokehouse.operators.parallelism import spread
-from spokehouse.operators.payloads import with_fields
+from spokehouse.operators.tuning import spread
+from spokehouse.operators.payloads import TIMES, with_fields
 from spokehouse.sources.feeds import ROW_KEY
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import materialize
@@ -21,7 +21,7 @@ def quarantine_rejects(raw: DataFrame, table: Table) -> None:
     Trips are counted by the fact table's own rule, so the check fails if the reasons ever drift
     from that rule.
     """
-    checked = with_rejection_reason(with_fields(spread(raw), ["starttime", "stoptime", *ROUTE]))
+    checked = with_rejection_reason(with_fields(spread(raw), *TIMES, *ROUTE))
     verdicts = materialize(checked.selectExpr(*ROW_KEY, "reason", "raw_data", f"{IS_TRIP} AS is_trip"))
     trips, rejects = verdicts.selectExpr("count_if(is_trip)", f"count_if(reason <> '{ACCEPTED}')").first()
     if trips + rejects != (total := raw.count()):

@@ -56,5 +56,7 @@ def assert_same_table(actual, expected):
             assert actual.slice(index, 1).to_pylist() == expected.slice(index, 1).to_pylist()
 
 
-def assert_as_stated(frame, data_dir, name):
-    assert_same_table(frame.toArrow(), run_sql(data_dir, statement(name)))
+def assert_as_stated(frame, data_dir, name, extra_columns=False):
+    expected = run_sql(data_dir, statement(name))
+    actual = frame.select(*expected.column_names) if extra_columns else frame
+    assert_same_table(actual.toArrow(), expected)

@@ -1,8 +1,10 @@
 import os
+from itertools import count
 
 import pytest
 
 from spokehouse.session import get_session
+from spokehouse.sources.folders import Folder
 from tests.awkward import awkward_feeds
 from tests.samples import write_feeds
 
@@ -33,3 +35,34 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next commit to a table fail after its files are written, as a lost job would."""
+
+    def arm(table_name, after=0):
+        publish_text, commits = Folder.publish_text, count()
+
+        def failing(folder, name, text):
+            if folder.path.endswith(f"/{table_name}") and next(commits) == after:
+                raise InterruptedError("stopped by the test")
+            publish_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", failing)
+
+    return arm
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
