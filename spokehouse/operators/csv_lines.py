@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 FIRST_HEADER_FIELDS = ("tripduration", "bikeid")
 POSITIONAL_KEYS = tuple(f"col{position}" for position in range(1, 16))
 
-_MARK_OR_RETURN = r"\A﻿|\r\z"
+_MARK_OR_RETURN = r"\A\x{FEFF}|\r\z"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 # Matches field after field, each with its comma, and gets stuck at a quote that stays open.
 _NEXT_FIELD = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'

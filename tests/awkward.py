@@ -31,7 +31,7 @@ STATIONS = [
     ("QX1", "Two\r\nLines", 40.5011, -74.0021),
     ("qx1", "Café", 40.52, -73.99),
     ("\U0001f6b2", "Café", 40.53, -73.98),
-    ("～", "Tilde ", 40.531, -73.981),
+    ("\N{FULLWIDTH TILDE}", "Tilde ", 40.531, -73.981),
     ("DEPOT", "Depot", 10.5, -74.0),
     ("", "Nameless", 40.6, -74.1),
     ("NULL", " ", 40.6, -74.1),
@@ -178,7 +178,7 @@ def _csv_line(random, fields):
 
 def _lines(random):
     files = {
-        "in/2013 a+b%.csv": ("﻿Tripduration,Start Time,\"Birth Year\"\r", 3),
+        "in/2013 a+b%.csv": ("\N{BYTE ORDER MARK}Tripduration,Start Time,\"Birth Year\"\r", 3),
         "in/é.csv": ('"BikeID",same,same,', 4),
         "headless.csv": (",".join("abcdefghijklmno"), 15),
     }
