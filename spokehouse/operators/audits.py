@@ -94,17 +94,24 @@ def orphan_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _value_kind() -> Column:
-    # Read as text, an object looks like a string that starts with a brace. Only for such values is
-    # the payload parsed again, with a letter put in front of those strings.
+def _nested_flags() -> Column:
+    """Whether each of the payload's values is an object or array; null if none looks like one."""
+    # Read as text, an object looks like a string that starts with a brace. Only with such values
+    # is the payload parsed again, with a letter put in front of those strings.
+    bracketed = "value -> left(value, 1) IN ('{', '[')"
     marked = f"""regexp_replace(raw_data, r'{_QUOTE_BEFORE_BRACKET}', '"x')"""
-    reread = f"map_values(from_json({marked}, 'MAP<STRING, STRING>'))[position]"
-    is_nested = " AND ".join(f"left({text}, 1) IN ('{{', '[')" for text in ("value", reread))
+    reread = f"map_values(from_json({marked}, 'MAP<STRING, STRING>'))"
+    return F.expr(
+        f"IF(exists(map_values(payload), {bracketed}), transform({reread}, {bracketed}), NULL)"
+    )
+
+
+def _value_kind() -> Column:
     return (
         F.when(F.expr("value IS NULL OR trim(value) = ''"), "empty")
         .when(F.col("value").rlike(NUMBER_FORM), "number")
         .when(F.coalesce(read_time("value"), read_slash_time("value")).isNotNull(), "time")
-        .when(F.expr(is_nested), "nested")
+        .when(F.expr("get(nested, position)"), "nested")
         .otherwise("text")
     )
 
@@ -116,6 +123,7 @@ def key_profile(raw: DataFrame) -> DataFrame:
         raw.select("filename", "raw_data"),
         {
             "entries": F.map_entries("payload"),
+            "nested": _nested_flags(),
             "repeats": F.expr(f"IF(size(array_distinct({keys})) < size(payload), {keys}, NULL)"),
         },
     ).where("is_object")

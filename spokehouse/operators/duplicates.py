@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.clock import epoch_seconds
 from spokehouse.functions.rules import first_match
 from spokehouse.operators.facts import trip_id
 from spokehouse.operators.rides import RIDE
@@ -65,10 +66,11 @@ def first_deliveries(records: DataFrame) -> Deduplicated:
 
 def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     """Surrogate keys that more than one trip holds, with the likely cause."""
-    keyed = trips.select(trip_id().alias("trip_id"), "filename", "load_id", "loaded_at")
-    _, suspects = _split_off_suspects(keyed, ["trip_id"])
+    # Trips with one key agree in these parts of it, which are far cheaper than the key itself.
+    key_parts = [epoch_seconds("starttime"), epoch_seconds("stoptime"), "file_row_number"]
+    _, suspects = _split_off_suspects(trips, key_parts)
     return (
-        suspects.groupBy("trip_id")
+        suspects.groupBy(trip_id().alias("trip_id"))
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("filename").alias("files"),

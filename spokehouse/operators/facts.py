@@ -151,8 +151,6 @@ def _journey() -> dict[str, Column]:
 
 def _calendar(as_of: date) -> dict[str, Column]:
     return {
-        "trip_year": F.year("starttime"),
-        "trip_month": F.month("starttime"),
         "trip_day": F.dayofmonth("starttime"),
         "hour_of_day": F.hour("starttime"),
         "minute_of_hour": F.minute("starttime"),
@@ -191,11 +189,15 @@ def _labels() -> dict[str, Column]:
     }
 
 
-def trip_facts(records: DataFrame, as_of: date) -> DataFrame:
-    """One fully described row per trip among trip records or staged trips. Needs no shuffle."""
+def described_trips(trips: DataFrame, as_of: date) -> DataFrame:
+    """Turn :func:`valid_trips`, :func:`with_month`, into facts. Rows keep their places."""
     return (
-        valid_trips(records)
-        .withColumns({**_journey(), **_calendar(as_of), **_rider(as_of)})
+        trips.withColumns({**_journey(), **_calendar(as_of), **_rider(as_of)})
         .withColumns(_labels())
-        .select(*FACT_COLUMNS)
+        .selectExpr(*FACT_COLUMNS)
     )
+
+
+def trip_facts(records: DataFrame, as_of: date) -> DataFrame:
+    """One fully described row per trip among trip records or staged trips. Needs no shuffle."""
+    return described_trips(with_month(valid_trips(records)), as_of)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.sources.workspace import checkpoint, materialize
 
-WALK_STEPS = 10
+# How many passes over the edges each algorithm makes between two cuts of its lineage.
+CONTRACTION_HOPS = 4
+WALK_STEPS = 6
 RELAXATION_STEPS = 6
 
 
@@ -47,25 +49,28 @@ def _groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     return members.join(names, "root").drop("root")
 
 
+def _first_in_reach(edges: DataFrame, level: int) -> DataFrame:
+    """For each node, the ``leader`` that comes first within a few hops, in a pseudo-random order."""
+    own, other = (f"struct(xxhash64({level}, {end}), {end} AS node)" for end in ("source", "target"))
+    best = edges.groupBy("target").agg(F.expr(f"min(least({own}, {other})) AS best"))
+    for _ in range(CONTRACTION_HOPS - 1):
+        passed_on = edges.join(best.withColumnRenamed("target", "source"), "source")
+        best = passed_on.groupBy("target").agg(F.min("best").alias("best"))
+    return best.selectExpr("target AS node", "best.node AS leader")
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node``, ``group`` and ``group_size``, where a group holds all nodes joined by ``links``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    that comes first in a fresh pseudo-random order. That removes a fixed share of the nodes on
-    average, so even a long chain takes only logarithmically many levels.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the nearby node
+    that comes first in a fresh order. That removes a fixed share of the nodes on average, so even
+    a long chain takes only logarithmically many levels.
     """
     edges = both_ways(links.select("source", "target").where("source <> target"))
     levels = []
     while not edges.isEmpty():
-        own, other = (
-            f"struct(xxhash64({len(levels)}, {end}) AS turn, {end} AS node)"
-            for end in ("source", "target")
-        )
-        moves = edges.groupBy(F.expr("source AS node")).agg(
-            F.expr(f"min(least({own}, {other})).node AS leader")
-        )
-        levels.append(moves)
-        edges = materialize(_contracted(edges, moves).where("source <> target").distinct())
+        levels.append(materialize(_first_in_reach(edges, len(levels))))
+        edges = materialize(_contracted(edges, levels[-1]).where("source <> target").distinct())
     return _groups(nodes, levels)
 
 

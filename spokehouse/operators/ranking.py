@@ -26,9 +26,9 @@ def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     )
     ranked = rows
     for name, metric in ranks.items():
-        steps = ladder.where(f"ranking = '{name}'")
-        steps = steps.selectExpr(f"score AS {metric}", f"rank AS {name}")
-        ranked = ranked.join(steps, metric, "left")
+        # Grouping shows Spark that scores are unique, so it drops the join if the rank goes unused.
+        steps = ladder.where(f"ranking = '{name}'").groupBy(F.expr(f"score AS {metric}"))
+        ranked = ranked.join(steps.agg(F.max("rank").alias(name)), metric, "left")
     return ranked
 
 

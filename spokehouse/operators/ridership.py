@@ -174,14 +174,24 @@ def trips_by_time_of_day(trips: DataFrame) -> DataFrame:
 
 def ridership_totals(facts: DataFrame) -> DataFrame:
     """Exact totals for every combination of year, rider type, gender and day type, or ``All``."""
-    return (
-        facts.withColumn("trip_year", F.col("trip_year").cast("string"))
+    facts = facts.withColumn("trip_year", F.col("trip_year").cast("string"))
+    # A cube repeats every row sixteen times, so trips are first reduced to tallies.
+    by_station = (
+        facts.groupBy(*CUBE_DIMENSIONS, "start_station_id")
+        .agg(F.count("*").alias("trips"), F.sum("duration_seconds").alias("seconds"))
         .cube(*CUBE_DIMENSIONS)
         .agg(
-            F.count("*").alias("trip_count"),
-            F.avg("duration_seconds").alias("avg_duration_seconds"),
-            F.count_distinct("bikeid").alias("unique_bikes"),
+            F.expr("sum(trips) AS trip_count"),
+            F.expr("sum(seconds) / sum(trips) AS avg_duration_seconds"),
             F.count_distinct("start_station_id").alias("unique_start_stations"),
         )
-        .fillna("All", list(CUBE_DIMENSIONS))
     )
+    by_bike = (
+        facts.select(*CUBE_DIMENSIONS, "bikeid")
+        .distinct()
+        .cube(*CUBE_DIMENSIONS)
+        .agg(F.count_distinct("bikeid").alias("unique_bikes"))
+    )
+    measures = ("trip_count", "avg_duration_seconds", "unique_bikes", "unique_start_stations")
+    totals = by_station.fillna("All").join(by_bike.fillna("All"), list(CUBE_DIMENSIONS))
+    return totals.select(*CUBE_DIMENSIONS, *measures)

@@ -19,13 +19,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism, MIN_TASKS)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
     """Share rows from a few small files among all cores, ahead of costly per-row work.
 
-    Input that already has a split for every core is left alone, so large tables are not shuffled.
+    Input with several splits per core is left alone, so large tables are not shuffled. If ``rows``
+    are more than a plain scan, name the scan in ``read_from``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    splits = (rows if read_from is None else read_from).rdd.getNumPartitions()
+    # Spark cuts even a small file into a split per core, most of which then hold no row group.
+    return rows.repartition(cores) if splits < 2 * cores else rows
 
 
 def fenced(rows: DataFrame) -> DataFrame:

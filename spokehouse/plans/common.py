@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import midnight
@@ -48,15 +47,10 @@ def read_stations(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DA
     return station_dimension(TRIP_RECORDS.read(spark, data_dir), as_of)
 
 
-def loaded_between(rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
-    """The rows loaded in a period, which may be open at either end."""
-    if since:
-        rows = rows.where(F.col("loaded_at") >= midnight(since))
-    if before:
-        rows = rows.where(F.col("loaded_at") < midnight(before))
-    return rows
+def loaded_before(day: date) -> Column:
+    return F.col("loaded_at") < midnight(day)
 
 
-def deliveries(rows: DataFrame, cutoffs: Sequence[date] = DELIVERY_CUTOFFS) -> list[DataFrame]:
-    """All ``rows``, divided by the periods in which they were loaded."""
-    return [loaded_between(rows, *period) for period in pairwise([None, *cutoffs, None])]
+def delivery_number(cutoffs: Sequence[date] = DELIVERY_CUTOFFS) -> Column:
+    """1 for rows loaded before the first cutoff, and one more for each cutoff passed."""
+    return sum(((~loaded_before(day)).cast("int") for day in cutoffs), F.lit(1))

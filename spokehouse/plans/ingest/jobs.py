@@ -9,7 +9,7 @@ from spokehouse.operators.staging import staged_trips
 from spokehouse.plans.common import (
     DELIVERY_CUTOFFS,
     REPORTING_DATE,
-    loaded_between,
+    delivery_number,
     output_folder,
     read_payloads,
     stored,
@@ -85,8 +85,8 @@ def incremental_stage_loads(
     """
     raw = RAW_TRIPS.read(spark, data_dir)
     stager = IncrementalStager(spark, output_folder(spark, output_dir))
-    for run_number, cutoff in enumerate([*cutoffs, None], start=1):
-        stager.run(loaded_between(raw, None, cutoff), as_of, run_number)
+    for run_number in range(1, len(cutoffs) + 2):
+        stager.run(raw.where(delivery_number(cutoffs) <= run_number), as_of, run_number)
     return stager.ledger.read().select(
         "load_id", "run_number", "raw_rows", "staged_rows", "first_starttime", "last_starttime"
     )

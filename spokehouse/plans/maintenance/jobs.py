@@ -13,8 +13,8 @@ from spokehouse.operators.facts import ROUTE
 from spokehouse.plans.common import (
     DELIVERY_CUTOFFS,
     REPORTING_DATE,
-    deliveries,
-    loaded_between,
+    delivery_number,
+    loaded_before,
     output_folder,
 )
 from spokehouse.sources.feeds import ROW_KEY, TRIP_RECORDS, TRIP_RELOADS
@@ -63,7 +63,7 @@ def refresh_changed_months(
     records = TRIP_RECORDS.read(spark, data_dir)
     table = fact_table(spark, output_folder(spark, output_dir))
     if not table.exists():
-        table.replace(facts_by_month(loaded_between(records, None, loaded_since), as_of))
+        table.replace(facts_by_month(records.where(loaded_before(loaded_since)), as_of))
     refresh_months(table, records, loaded_since, as_of)
     return refresh_report(table, loaded_since)
 
@@ -77,6 +77,7 @@ def incremental_station_totals(
 ) -> DataFrame:
     """Keep the station totals current batch by batch, never counting a re-sent visit twice."""
     state = StationTotals(spark, output_folder(spark, output_dir))
-    for number, batch in enumerate(deliveries(TRIP_RECORDS.read(spark, data_dir), cutoffs), start=1):
-        state.add_batch(batch, number)
+    records = TRIP_RECORDS.read(spark, data_dir)
+    for number in range(1, len(cutoffs) + 2):
+        state.add_batch(records.where(delivery_number(cutoffs) == number), number)
     return state.totals.read()

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.facts import MONTH, ROUTE
-from spokehouse.plans.common import REPORTING_DATE, deliveries, output_folder
+from spokehouse.plans.common import REPORTING_DATE, delivery_number, output_folder
 from spokehouse.sources.feeds import ROW_KEY, STATION_REGISTRY
 from spokehouse.streaming.base import TripStream
 from spokehouse.streaming.bikes import LastPositionStream, SessionStream, TurnaroundStream
@@ -18,7 +18,7 @@ from spokehouse.streaming.trips import DistinctTripStream, FactStream
 
 
 def _backfilled(stream: TripStream, data_dir: str) -> DataFrame:
-    return stream.replay(deliveries(stream.feed.read(stream.spark, data_dir)))
+    return stream.replay(stream.feed.read(stream.spark, data_dir), delivery_number())
 
 
 def stream_raw_to_facts(

@@ -20,12 +20,13 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._root).depth()
 
-    def names(self, subfolder: str) -> list[str]:
-        """Sorted names of the entries in ``subfolder``; none if it does not exist."""
+    def names(self, subfolder: str, prefix: str = "") -> list[str]:
+        """Sorted names in ``subfolder`` that start with ``prefix``; none if it does not exist."""
         path = self._hadoop_path(self._root, subfolder)
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(path))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -46,8 +47,15 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which becomes ``name`` once the block has succeeded."""
-        target = self._hadoop_path(self._root, name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
-        yield draft.toString()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        draft = f"_draft-{uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that must not be taken yet."""
+        source, target = (self._hadoop_path(self._root, each) for each in (name, new_name))
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")

@@ -39,7 +39,7 @@ class _Version:
 
 
 class Table:
-    """A stored table, optionally partitioned and sorted: within each file if it is partitioned.
+    """A stored table, optionally partitioned or sorted.
 
     Partition values must be whole numbers or plain words, and never null. With ``rebalance``, a
     quiet partition gets one file and a busy one is split over many tasks; turn it off to save that
@@ -95,6 +95,17 @@ class Table:
             for values in rows.select(*self.partition_by).distinct().collect()
         }
 
+    def with_novelty(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The distinct rows among ``rows`` and ``partitions``; ``is_new`` marks those not stored.
+
+        Rows are compared in the columns of ``rows``, and nulls equal each other. Unlike an anti
+        join, this takes one shuffle and merges copies before it.
+        """
+        marked = rows.withColumn("is_new", F.lit(True))
+        if self.exists():
+            marked = marked.union(self.read(partitions).select(*rows.columns, F.lit(False)))
+        return marked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. Earlier notes go with the earlier rows."""
         self._commit(_Version(self._current().number), rows, notes)
@@ -151,12 +162,10 @@ class Table:
         return reader.parquet(*folders).to(schema)
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            if self.rebalance:
-                rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        elif self.sort_by:
-            rows = rows.orderBy(*self.sort_by)
+        if self.sort_by:
+            rows = rows.orderBy(*self.partition_by, *self.sort_by)
+        elif self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(folder, partitionBy=list(self.partition_by))
 
     def _partitions_in(self, write: str) -> list[str]:
@@ -165,7 +174,6 @@ class Table:
             found = [
                 f"{parent}/{name}".lstrip("/")
                 for parent in found
-                for name in self._folder.names(f"{write}/{parent}")
-                if name.startswith(f"{column}=")
+                for name in self._folder.names(f"{write}/{parent}", prefix=f"{column}=")
             ]
         return found

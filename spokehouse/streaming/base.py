@@ -1,9 +1,9 @@
 """What all streams share: reading an inbox of files, and changing a table once per batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.sources.feeds import TRIP_RECORDS
@@ -34,13 +34,6 @@ def upsert_once(
     return touched
 
 
-def unseen(table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that the table does not hold yet. Nulls equal each other."""
-    if not table.exists():
-        return rows.distinct()
-    return rows.subtract(table.read(table.partitions_of(rows)).select(*rows.columns))
-
-
 class TripStream(ABC):
     """A stream from an inbox of Parquet files into tables, kept in ``folder`` with its progress."""
 
@@ -82,12 +75,22 @@ class TripStream(ABC):
             .start()
         )
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Backfill from stored rows: drop each delivery into an inbox, catch up with it and stop."""
+    def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
+        """Backfill from stored ``rows``, which reach an inbox in the order of their ``delivery``.
+
+        The stream catches up with each delivery and stops. A stopped backfill can be run again.
+        """
         folder = Folder(self.spark, self.folder)
-        for number, rows in enumerate(deliveries, start=1):
-            if f"delivery_{number}" not in folder.names("inbox"):
-                with folder.publishing(f"inbox/delivery_{number}") as draft:
-                    rows.write.parquet(draft)
+        if "pending" not in folder.names("."):
+            with folder.publishing("pending") as draft:
+                rows.withColumn("delivery", delivery).write.parquet(draft, partitionBy="delivery")
+                if not Folder(self.spark, draft).names(".", prefix="delivery="):
+                    # An empty delivery still gets the tables created.
+                    rows.write.parquet(f"{draft}/delivery=0")
+        # The first run is for whatever a stopped backfill had delivered already.
+        if folder.names("inbox"):
+            self.start(f"{self.folder}/inbox").awaitTermination()
+        for name in folder.names("pending", prefix="delivery="):
+            folder.move(f"pending/{name}", f"inbox/{name}")
             self.start(f"{self.folder}/inbox").awaitTermination()
         return self.result()

@@ -62,36 +62,39 @@ class SessionStream(TripStream):
         self.sessions = Table(spark, f"{folder}/bike_sessions", partition_by=MONTH)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return with_month(single_trip_sessions(valid_trips(arriving)), "session_start")
+        return self._filed(single_trip_sessions(valid_trips(arriving)))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if has_taken(self.sessions, batch_id):
             return
         months = set()
         if self.sessions.exists():
-            months = self.sessions.partitions_of(batch.select(*MONTH).union(self._months_near(batch)))
+            months = self._months_affected(batch)
             batch = batch.unionByName(self.sessions.read(months))
-        merged = with_month(merged_sessions(batch), "session_start")
+        merged = self._filed(merged_sessions(batch))
         self.sessions.replace_partitions(months, merged, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop(*MONTH)
-
-    def _months_near(self, batch: DataFrame) -> DataFrame:
-        """Months of stored sessions that reach into the same month as a trip of their bike does."""
-        reach = f"DATE(session_end + INTERVAL {SESSION_GAP_MINUTES} MINUTES)"
-        reached = f"""explode(sequence(12 * trip_year + trip_month,
-                                       12 * year({reach}) + month({reach}))) AS month_reached"""
-        first, last = batch.selectExpr("STRING(min(session_start))", "STRING(max(session_end))").first()
-        gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
-        return (
-            self.sessions.read()
-            .where(F.col("session_end") >= F.lit(first).cast("timestamp_ntz") - gap)
-            .where(F.col("session_start") <= F.lit(last).cast("timestamp_ntz") + gap)
-            .selectExpr("bikeid", reached, *MONTH)
-            .join(batch.selectExpr("bikeid", reached).distinct(), ["bikeid", "month_reached"], "semi")
-            .select(*MONTH)
+        return self.sessions.read().drop(*MONTH, "months_reached")
+
+    @staticmethod
+    def _filed(sessions: DataFrame) -> DataFrame:
+        """Add the month, and into how many later months a trip could still continue the session."""
+        reach = f"session_end + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+        later_months = f"12 * (year({reach}) - trip_year) + month({reach}) - trip_month"
+        return with_month(sessions, "session_start").withColumn("months_reached", F.expr(later_months))
+
+    def _months_affected(self, batch: DataFrame) -> set[str]:
+        """The months that the batch reaches, and those of stored sessions that reach into them."""
+        each_month = """explode(sequence(12 * trip_year + trip_month - 1,
+                                         12 * trip_year + trip_month - 1 + months_reached)) AS month"""
+        reached = batch.selectExpr("bikeid", each_month)
+        spilling = self.sessions.read().where("months_reached > 0")
+        reaching_in = spilling.selectExpr("bikeid", each_month, *MONTH).join(
+            reached.distinct(), ["bikeid", "month"], "semi"
         )
+        own = reached.selectExpr("month DIV 12 AS trip_year", "month % 12 + 1 AS trip_month")
+        return self.sessions.partitions_of(own.union(reaching_in.select(*MONTH)))
 
 
 class TurnaroundStream(TripStream):
@@ -127,11 +130,7 @@ class TurnaroundStream(TripStream):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if has_taken(self.events, batch_id):
             return
-        events = batch.withColumn("is_new", F.lit(True))
-        if self.events.exists():
-            stored = self.events.read(self.events.partitions_of(batch))
-            events = events.unionByName(stored.withColumn("is_new", F.lit(False)))
-        events = events.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        events = self.events.with_novelty(batch, self.events.partitions_of(batch))
         # Pairs go first: once the events are stored, nothing tells which of them were new.
         with cached(events):
             append_once(self.turnarounds, self._new_pairs(events), batch_id)

@@ -1,19 +1,18 @@
 """Streams that pass trips on: from raw payloads to facts, and without their copies."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.audits import rejected_rows, with_rejection_reason
 from spokehouse.operators.facts import MONTH, with_duration, with_month
-from spokehouse.operators.tuning import side_by_side, spread
+from spokehouse.operators.tuning import spread
 from spokehouse.operators.rides import RIDE
 from spokehouse.operators.staging import typed_records
 from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import cached
-from spokehouse.streaming.base import TripStream, append_once, unseen
+from spokehouse.streaming.base import TripStream, append_once
 from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.quarantine import quarantine_table
 
@@ -35,11 +34,8 @@ class FactStream(TripStream):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         checked = with_rejection_reason(typed_records(spread(batch)))
         with cached(checked):
-            side_by_side(
-                self.spark,
-                partial(append_once, self.facts, facts_by_month(checked, self.as_of), batch_id),
-                partial(append_once, self.quarantine, rejected_rows(checked), batch_id),
-            )
+            append_once(self.facts, facts_by_month(checked, self.as_of), batch_id)
+            append_once(self.quarantine, rejected_rows(checked), batch_id)
 
     def result(self) -> DataFrame:
         return self.facts.read()
@@ -60,7 +56,8 @@ class DistinctTripStream(TripStream):
         return with_month(with_duration(timed))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.trips, unseen(self.trips, batch), batch_id)
+        trips = self.trips.with_novelty(batch, self.trips.partitions_of(batch))
+        append_once(self.trips, trips.where("is_new").drop("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.trips.read().drop(*MONTH)

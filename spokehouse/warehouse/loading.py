@@ -16,6 +16,8 @@ from spokehouse.operators.staging import staged_trips
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import materialize
 
+MAX_NAMED_LOADS = 500
+
 
 def _runs_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["run_number"], rebalance=False)
@@ -89,7 +91,7 @@ class IncrementalStager:
         if run_number <= finished:
             return
         new = self._not_yet_taken(raw) if finished else raw
-        _write_run(self.staged, staged_trips(spread(new), as_of), run_number, finished)
+        _write_run(self.staged, staged_trips(spread(new, read_from=raw), as_of), run_number, finished)
 
         taken = new.groupBy("load_id").agg(
             F.count("*").alias("raw_rows"), F.max("loaded_at").alias("taken_until")
@@ -106,6 +108,8 @@ class IncrementalStager:
         """Rows of unknown loads, however old, and rows that a known load delivered since."""
         progress = self.ledger.read().groupBy("load_id").agg(F.max("taken_until").alias("mark"))
         new = raw.join(progress, "load_id", "left").where("mark IS NULL OR loaded_at > mark")
-        # Reading two narrow columns first yields a bound with which the scan skips old payloads.
-        (earliest,) = new.selectExpr("STRING(min(loaded_at))").first()
-        return new.where(F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz")).drop("mark")
+        # While the new loads are few, naming them lets the scan skip the payloads of all others.
+        loads = new.select("load_id").distinct().take(MAX_NAMED_LOADS + 1)
+        if len(loads) <= MAX_NAMED_LOADS:
+            new = new.where(F.col("load_id").isin([load.load_id for load in loads]))
+        return new.drop("mark")

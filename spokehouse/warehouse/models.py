@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.bikes import bike_kpis
 from spokehouse.operators.durations import duration_kpis
-from spokehouse.operators.facts import MONTH, trip_facts, with_month
+from spokehouse.operators.facts import MONTH, described_trips, valid_trips, with_month
 from spokehouse.operators.flows import hourly_kpis
 from spokehouse.operators.ridership import rider_kpis
 from spokehouse.operators.routes import route_kpis
@@ -19,16 +19,17 @@ def staged_table(spark: SparkSession, folder: str) -> Table:
 
 
 def fact_table(spark: SparkSession, folder: str) -> Table:
-    """For :func:`facts_by_month`: partitioned by year and month, the latest trip first in a file."""
-    return Table(spark, f"{folder}/facts", MONTH, sort_by=[F.desc("starttime")], rebalance=False)
+    """Partitioned by year and month. It takes its rows as :func:`facts_by_month` arranges them."""
+    return Table(spark, f"{folder}/facts", partition_by=MONTH, rebalance=False)
 
 
 def facts_by_month(records: DataFrame, as_of: date) -> DataFrame:
-    """Trip facts, arranged so that a quiet month makes one file and a busy one is split up.
+    """Trip facts, latest first, such that a quiet month makes one file and a busy one many.
 
-    The records are shuffled before they are described, while they are less than half as wide.
+    Trips are shuffled and sorted before they are described, while they are less than half as wide.
     """
-    return trip_facts(with_month(records).hint("rebalance", *MONTH), as_of)
+    trips = with_month(valid_trips(records)).hint("rebalance", *MONTH)
+    return described_trips(trips.sortWithinPartitions(*MONTH, F.desc("starttime")), as_of)
 
 
 def station_table(spark: SparkSession, folder: str) -> Table:

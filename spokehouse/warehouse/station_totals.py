@@ -29,10 +29,7 @@ class StationTotals:
 
     def _store_new_visits(self, arrived: DataFrame, batch: int) -> None:
         months = self.visits.partitions_of(arrived)
-        if self.visits.exists():
-            new = arrived.subtract(self.visits.read(months).select(*arrived.columns))
-        else:
-            new = arrived.distinct()
+        new = self.visits.with_novelty(arrived, months).where("is_new").drop("is_new")
         if self.totals.note("batch", 0) < self.visits.note("batch", 0):
             months |= set(self.visits.note("uncounted_months"))
         stamped = new.withColumn("batch", F.lit(batch))

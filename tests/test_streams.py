@@ -86,8 +86,10 @@ def test_a_turnaround_is_found_when_the_departure_comes_first(spark, tmp_path):
     assert rows_of(found) == [("7", "B", at("2026-04-30 23:55"), at("2026-05-01 00:05"), 600)]
 
 
-def test_a_repeated_backfill_delivers_nothing_twice(spark, tmp_path):
-    deliveries = [frame(spark, [record()]), frame(spark, [record()])]
+def test_a_stopped_or_repeated_backfill_delivers_each_row_once(spark, tmp_path, stop_before_commit):
+    rows, stream = frame(spark, [record(), record()]), HourlyDepartureStream(spark, str(tmp_path))
+    stop_before_commit("hourly_departures", after=1)
+    with pytest.raises(StreamingQueryException):
+        stream.replay(rows, rows.file_row_number)
     for _ in range(2):
-        hours = HourlyDepartureStream(spark, str(tmp_path)).replay(deliveries)
-        assert rows_of(hours, "departures") == [(2,)]
+        assert rows_of(stream.replay(rows, rows.file_row_number), "departures") == [(2,)]
