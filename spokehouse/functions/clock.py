@@ -22,7 +22,7 @@ _SECONDS_FROM_YEAR_ONE_TO_1970 = (date(1970, 1, 1) - date(1, 1, 1)).days * 86_40
 
 def epoch_seconds(time: str) -> Column:
     """Seconds from 1970 to ``time``, with the fraction of its last second dropped."""
-    # unix_timestamp is by far the cheaper way, but it rounds times before 1970 upwards.
+    # unix_timestamp is by far the cheaper way, but before 1970 it moves to the next second.
     return F.expr(
         f"""IF({time} >= TIMESTAMP_NTZ '1970-01-01', unix_timestamp({time}),
                BIGINT({time} - TIMESTAMP_NTZ '0001-01-01') - {_SECONDS_FROM_YEAR_ONE_TO_1970})"""

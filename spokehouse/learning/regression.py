@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.sources.folders import Folder
-from spokehouse.sources.workspace import cached
+from spokehouse.sources.workspace import checkpoint
 
 # Labels are summed as whole millionths, so that sums do not depend on the order of the rows.
 LABEL_UNITS = 1_000_000
@@ -64,8 +64,8 @@ class TripRegression:
             estimator = GeneralizedLinearRegression(
                 family=self.family, weightCol="weight", regParam=RIDGE
             )
-            with cached(self._with_features(cells).select("features", "label", "weight")) as table:
-                estimator.fit(table).save(f"{folder}/regression")
+            table = checkpoint(self._with_features(cells).select("features", "label", "weight"))
+            estimator.fit(table).save(f"{folder}/regression")
         summary = json.dumps({"trips": count, "mean_label": mean})
         Folder(trips.sparkSession, folder).publish_text("training.json", summary)
 

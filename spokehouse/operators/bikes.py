@@ -70,8 +70,8 @@ def daily_usage(trips: DataFrame) -> DataFrame:
 
 
 def _lifetime_totals(days: DataFrame) -> DataFrame:
-    # The mean of daily means is summed in whole picoseconds, each day rounded up. Unlike a sum of
-    # doubles that does not depend on the order of the rows, and an exact half still rounds up.
+    # Daily means are summed as whole picoseconds, because a sum of doubles would depend on the
+    # order of the rows. Taking each day's ceiling keeps an exact half from being rounded down.
     daily_mean = """DECIMAL(total_seconds DIV trips_per_day) * 1000000000000
         + ceil(total_seconds % trips_per_day * 1e12 / trips_per_day)"""
     return days.groupBy("bikeid").agg(

@@ -44,23 +44,23 @@ def first_deliveries(records: DataFrame) -> Deduplicated:
     """
     timed = records.where("starttime IS NOT NULL AND stoptime IS NOT NULL")
     alone, suspects = _split_off_suspects(timed, RIDE)
-    suspects = materialize(suspects)
-    details = [name for name in records.columns if name not in RIDE + DELIVERY_ORDER]
-    firsts = (
+    # A serial number tells identical rows apart. It is stored at once, so it never changes.
+    suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()))
+    firsts = materialize(
         suspects.groupBy(*RIDE, "filename")
-        .agg(F.min(F.struct(*DELIVERY_ORDER, *details)).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*DELIVERY_ORDER, "serial")).alias("first"), F.count("*").alias("copies"))
         .groupBy(*RIDE)
         .agg(
-            F.min("first").alias("first"),
+            F.expr("min(first).serial AS serial"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("files"),
         )
-        .select("*", "first.*")
-        .drop("first")
+        .drop(*RIDE)
     )
+    singles = alone.selectExpr("*", "1L AS copies", "1L AS files")
     return Deduplicated(
-        kept=alone.selectExpr("*", "1L AS copies", "1L AS files").unionByName(firsts),
-        dropped=suspects.exceptAll(firsts.select(*suspects.columns)),
+        kept=singles.unionByName(suspects.join(firsts, "serial").drop("serial")),
+        dropped=suspects.join(firsts, "serial", "left_anti").drop("serial"),
     )
 
 

@@ -67,12 +67,9 @@ def _minute_totals(facts: DataFrame) -> DataFrame:
     age_variance = """try_divide(
         greatest(DOUBLE(count(*)) * sum(age * age) - DOUBLE(sum(age)) * sum(age), 0),
         DOUBLE(count(*)) * (count(*) - 1))"""
-    # The minute travels through the shuffles as one number, which reads yyyyMMddHHmm.
-    minute = "(((trip_year * 100L + trip_month) * 100 + trip_day) * 100 + hour_of_day) * 100 + minute_of_hour"
     return (
-        facts.groupBy(
-            F.expr(f"{minute} AS minute"), "usertype", F.expr("IF(gender IN (1, 2), gender, 0) AS gender")
-        )
+        facts.withColumn("gender", F.expr("IF(gender IN (1, 2), gender, 0)"))
+        .groupBy(*MINUTE)
         .agg(
             F.count("*").alias("hourly_trips"),
             F.count_distinct("bikeid").alias("unique_bikes_used"),
@@ -85,15 +82,6 @@ def _minute_totals(facts: DataFrame) -> DataFrame:
             F.expr(f"round(sqrt({age_variance}), 2) AS age_std_dev"),
             *(F.expr(f"count_if({rule}) AS {length}") for length, rule in RIDE_LENGTHS.items()),
         )
-        .selectExpr(
-            "usertype",
-            "INT(minute DIV 100000000) AS trip_year",
-            "INT(minute DIV 1000000 % 100) AS trip_month",
-            "INT(minute DIV 10000 % 100) AS trip_day",
-            "INT(minute DIV 100 % 100) AS hour_of_day",
-            "INT(minute % 100) AS minute_of_hour",
-            "* EXCEPT (usertype, minute)",
-        )
     )
 
 

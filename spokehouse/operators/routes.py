@@ -15,10 +15,11 @@ from spokehouse.operators.sequences import count_before, scan
 from spokehouse.operators.stations import current_stations
 from spokehouse.sources.workspace import checkpoint, materialize
 
-# The trips that each column counts, and the column that gives their share.
+IN_HOURS = "hour_of_day BETWEEN {} AND {}"
+# Kinds of trip: the column with their number, the column with their share, and what they are.
 TRIP_KINDS = [
-    ("morning_peak_trips", "pct_morning_peak", "hour_of_day BETWEEN %d AND %d" % periods.MORNING_PEAK),
-    ("evening_peak_trips", "pct_evening_peak", "hour_of_day BETWEEN %d AND %d" % periods.EVENING_PEAK),
+    ("morning_peak_trips", "pct_morning_peak", IN_HOURS.format(*periods.MORNING_PEAK)),
+    ("evening_peak_trips", "pct_evening_peak", IN_HOURS.format(*periods.EVENING_PEAK)),
     ("weekend_trips", "pct_weekend", "is_weekend"),
     ("subscriber_trips", "pct_subscriber", "usertype = 'Subscriber'"),
     ("customer_trips", "pct_customer", "usertype = 'Customer'"),

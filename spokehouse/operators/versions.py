@@ -24,30 +24,22 @@ def current_versions(rows: DataFrame, is_reload: bool) -> DataFrame:
     )
 
 
-def replacements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The ``incoming`` versions that win, as struct ``new``, with the ``old`` ones they replace.
+def replacements(stored: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The ``reloads`` that become current, as struct ``new``, with the ``old`` versions they replace.
 
-    Both inputs hold one version per source row. ``old`` is null for a row that was not stored.
+    ``stored`` holds the :func:`current_versions` so far. ``old`` is null for a row that it lacks.
     """
-    newer, older = (f"({', '.join(f'{side}.{name}' for name in PRECEDENCE)})" for side in ("new", "old"))
+    new, old = (", ".join(f"{side}.{name}" for name in PRECEDENCE) for side in ("new", "old"))
+    # While reloads are few, this picks out their stored versions without shuffling all others.
+    sent_again = stored.join(reloads.select(*SOURCE_ROW).distinct(), SOURCE_ROW, "semi")
     return (
-        incoming.selectExpr(*SOURCE_ROW, "struct(*) AS new")
-        .join(stored.selectExpr(*SOURCE_ROW, "struct(*) AS old"), SOURCE_ROW, "left")
-        .where(f"old IS NULL OR {newer} > {older}")
+        current_versions(reloads, is_reload=True)
+        .selectExpr(*SOURCE_ROW, "struct(*) AS new")
+        .join(sent_again.selectExpr(*SOURCE_ROW, "struct(*) AS old"), SOURCE_ROW, "left")
+        .where(f"old IS NULL OR ({new}) > ({old})")
     )
 
 
-def sent_again(rows: DataFrame, reloads: DataFrame) -> DataFrame:
-    """The ``rows`` of which ``reloads`` holds a version; usually a small part of them."""
-    return rows.join(reloads.select(*SOURCE_ROW).distinct(), SOURCE_ROW, "semi")
-
-
-def reloaded_records(records: DataFrame, reloads: DataFrame) -> DataFrame:
-    """The :func:`replacements` that a feed of reloads makes in a feed of records."""
-    stored = current_versions(sent_again(records, reloads), is_reload=False)
-    return replacements(stored, current_versions(reloads, is_reload=True))
-
-
 def route_month_totals(versions: DataFrame, weight: str = "1") -> DataFrame:
     """``trips`` and ``seconds`` per month and route, counting each version ``weight`` times."""
     return (

@@ -18,6 +18,7 @@ from spokehouse.plans.common import (
     output_folder,
 )
 from spokehouse.sources.feeds import ROW_KEY, TRIP_RECORDS, TRIP_RELOADS
+from spokehouse.sources.workspace import materialize
 from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.months import refresh_months, refresh_report
 from spokehouse.warehouse.reloads import RouteTotals, TripStore
@@ -45,10 +46,11 @@ def restate_route_totals(
     needed = (*ROW_KEY, "loaded_at", "starttime", "stoptime", *ROUTE)
     records = TRIP_RECORDS.read(spark, data_dir).select(*needed)
     reloads = TRIP_RELOADS.read(spark, data_dir).select(*needed)
+    current = materialize(versions.current_versions(records, is_reload=False))
     published = RouteTotals(spark, output_folder(spark, output_dir))
     if not published.totals.exists():
-        published.publish(versions.current_versions(records, is_reload=False))
-    return published.restate(versions.reloaded_records(records, reloads), number=1)
+        published.publish(current)
+    return published.restate(versions.replacements(current, reloads), number=1)
 
 
 def refresh_changed_months(

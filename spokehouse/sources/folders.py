@@ -20,6 +20,9 @@ class Folder:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._root).depth()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def names(self, subfolder: str, prefix: str = "") -> list[str]:
         """Sorted names in ``subfolder`` that start with ``prefix``; none if it does not exist."""
         path = self._hadoop_path(self._root, subfolder)

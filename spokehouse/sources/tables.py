@@ -11,6 +11,7 @@ on. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -22,14 +23,17 @@ from pyspark.sql.types import StructType
 
 from spokehouse.sources.folders import Folder
 
-_VERSIONS = "_versions"
 # Name of the only partition of an unpartitioned table.
 _WHOLE_TABLE = ""
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"
+
+
 @dataclass
 class _Version:
-    """The state of a table: per write folder, the partitions in use and those since replaced."""
+    """The state of a table. ``live`` lists, for each write folder, its partitions still in use."""
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
@@ -95,16 +99,22 @@ class Table:
             for values in rows.select(*self.partition_by).distinct().collect()
         }
 
-    def with_novelty(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The distinct rows among ``rows`` and ``partitions``; ``is_new`` marks those not stored.
+    def unseen(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The distinct ``rows`` that the given partitions do not hold yet.
 
         Rows are compared in the columns of ``rows``, and nulls equal each other. Unlike an anti
         join, this takes one shuffle and merges copies before it.
         """
-        marked = rows.withColumn("is_new", F.lit(True))
-        if self.exists():
-            marked = marked.union(self.read(partitions).select(*rows.columns, F.lit(False)))
-        return marked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        if not self.exists():
+            return rows.distinct()
+        return (
+            rows.withColumn("is_stored", F.lit(False))
+            .union(self.read(partitions).select(*rows.columns, F.lit(True)))
+            .groupBy(*rows.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where("NOT is_stored")
+            .drop("is_stored")
+        )
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. Earlier notes go with the earlier rows."""
@@ -123,10 +133,14 @@ class Table:
         self._commit(version, rows, notes)
 
     def _current(self) -> _Version:
-        names = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not names:
+        # Versions are numbered without gaps, so the last is found by bisection instead of listing.
+        beyond = 1
+        while self._folder.has(_version_file(beyond)):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=lambda n: not self._folder.has(_version_file(n)))
+        if not last:
             return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
+        return _Version(**json.loads(self._folder.read_text(_version_file(last))))
 
     def _folders(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
         folders = []
@@ -154,8 +168,7 @@ class Table:
             partly_replaced=sorted(live.keys() & set(base.partly_replaced)),
             notes={**base.notes, **notes},
         )
-        name = f"{_VERSIONS}/{version.number:08d}.json"
-        self._folder.publish_text(name, json.dumps(asdict(version)))
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)

@@ -76,12 +76,12 @@ class TripStream(ABC):
         )
 
     def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
-        """Backfill from stored ``rows``, which reach an inbox in the order of their ``delivery``.
+        """Backfill from stored ``rows``, which reach an inbox one ``delivery`` at a time.
 
         The stream catches up with each delivery and stops. A stopped backfill can be run again.
         """
         folder = Folder(self.spark, self.folder)
-        if "pending" not in folder.names("."):
+        if not folder.has("pending"):
             with folder.publishing("pending") as draft:
                 rows.withColumn("delivery", delivery).write.parquet(draft, partitionBy="delivery")
                 if not Folder(self.spark, draft).names(".", prefix="delivery="):

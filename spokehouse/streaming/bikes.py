@@ -7,7 +7,6 @@ from spokehouse.functions.clock import seconds_between, slot_start
 from spokehouse.operators.facts import MONTH, PLACEHOLDER_BIKE, valid_trips, with_month
 from spokehouse.operators.rides import SESSION_GAP_MINUTES, merged_sessions, single_trip_sessions
 from spokehouse.sources.tables import Table
-from spokehouse.sources.workspace import cached
 from spokehouse.streaming.base import TripStream, append_once, has_taken, upsert_once
 
 BIKE_BUCKETS = 16
@@ -128,13 +127,11 @@ class TurnaroundStream(TripStream):
         return with_month(events, "filed_at").drop("filed_at")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if has_taken(self.events, batch_id):
-            return
-        events = self.events.with_novelty(batch, self.events.partitions_of(batch))
-        # Pairs go first: once the events are stored, nothing tells which of them were new.
-        with cached(events):
-            append_once(self.turnarounds, self._new_pairs(events), batch_id)
-            append_once(self.events, events.where("is_new").drop("is_new"), batch_id)
+        months = self.events.partitions_of(batch)
+        unseen = self.events.unseen(batch, months)
+        append_once(self.events, unseen.withColumn("first_batch", F.lit(batch_id)), batch_id)
+        events = self.events.read(months).withColumn("is_new", F.col("first_batch") == batch_id)
+        append_once(self.turnarounds, self._new_pairs(events), batch_id)
 
     def result(self) -> DataFrame:
         return self.turnarounds.read()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.audits import rejected_rows, with_rejection_reason
 from spokehouse.operators.facts import MONTH, with_duration, with_month
-from spokehouse.operators.tuning import spread
 from spokehouse.operators.rides import RIDE
 from spokehouse.operators.staging import typed_records
+from spokehouse.operators.tuning import spread
 from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import cached
@@ -56,8 +56,7 @@ class DistinctTripStream(TripStream):
         return with_month(with_duration(timed))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        trips = self.trips.with_novelty(batch, self.trips.partitions_of(batch))
-        append_once(self.trips, trips.where("is_new").drop("is_new"), batch_id)
+        append_once(self.trips, self.trips.unseen(batch, self.trips.partitions_of(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.trips.read().drop(*MONTH)

@@ -29,9 +29,8 @@ class TripStore:
 
     def merge(self, reloads: DataFrame) -> set[str]:
         """Let newer versions replace stored ones, all at once, and name the months rewritten."""
-        incoming = with_month(versions.current_versions(reloads, is_reload=True))
         stored = self.table.read().select(*SOURCE_ROW, *PRECEDENCE, *MONTH, "in_first_load")
-        replaced = materialize(versions.replacements(versions.sent_again(stored, reloads), incoming))
+        replaced = materialize(versions.replacements(stored, with_month(reloads)))
         winners = replaced.selectExpr("new.*", "coalesce(old.in_first_load, false) AS in_first_load")
         losers = replaced.where("old IS NOT NULL").select("old.*")
         months = self.table.partitions_of(winners.select(*MONTH).union(losers.select(*MONTH)))

@@ -29,7 +29,8 @@ class StationTotals:
 
     def _store_new_visits(self, arrived: DataFrame, batch: int) -> None:
         months = self.visits.partitions_of(arrived)
-        new = self.visits.with_novelty(arrived, months).where("is_new").drop("is_new")
+        new = self.visits.unseen(arrived, months)
+        # Visits that a stopped batch stored but did not count are counted with this one.
         if self.totals.note("batch", 0) < self.visits.note("batch", 0):
             months |= set(self.visits.note("uncounted_months"))
         stamped = new.withColumn("batch", F.lit(batch))

@@ -70,11 +70,11 @@ def test_a_stopped_merge_leaves_the_old_table_for_a_rerun(spark, tmp_path, stop_
 
 
 def test_totals_are_restated_once_and_vanish_at_zero(spark, tmp_path, stop_before_commit):
-    records = frame(spark, STORED)
+    current = versions.current_versions(frame(spark, STORED), is_reload=False)
     reloads = frame(spark, [version(1, 2, load=3, seconds=100), version(3, 3, load=3)])
     published = RouteTotals(spark, str(tmp_path))
-    published.publish(versions.current_versions(records, is_reload=False))
-    replaced = versions.reloaded_records(records, reloads)
+    published.publish(current)
+    replaced = versions.replacements(current, reloads)
     stop_before_commit("route_totals")
     with pytest.raises(InterruptedError):
         published.restate(replaced, number=1)

@@ -71,4 +71,5 @@ def test_heavy_routes_are_found_among_very_many_rare_ones(spark):
         "'A' AS start_station_id",
         "CASE WHEN id % 500 = 0 THEN 'even' WHEN id < 402 THEN 'early' ELSE STRING(id) END AS end_station_id",
     )
-    assert rows_of(sketches.heavy_routes(trips)) == [("A", "early", 401, 200_000), ("A", "even", 400, 200_000)]
+    found = rows_of(sketches.heavy_routes(trips))
+    assert found == [("A", "early", 401, 200_000), ("A", "even", 400, 200_000)]

@@ -67,7 +67,8 @@ def test_rows_of_another_shape_are_refused(spark, table):
 
 
 def test_a_csv_extract_keeps_every_value_and_its_order(spark, tmp_path):
-    names = [None, "", " a, \"b\" ", "\\N", "back\\", "tab\t", "two\r\nlines", "007.10", '""', "#é\U0001f6b2"]
+    names = [None, "", " a, \"b\" ", "\\N", "back\\", "tab\t", "two\r\nlines"]
+    names += ["007.10", '""', "#é\U0001f6b2"]
     records = [record("2026-03-08 02:30:00.000001", start_station_name=name) for name in names]
     rows = frame(spark, records).select("file_row_number", "start_station_name", "starttime")
     extract = CsvExtract(spark, f"{tmp_path}/extract", sort_by=["file_row_number"])

@@ -24,7 +24,7 @@ STREAMS = [
     ("stream_top_destinations", TopDestinationStream, "top_destinations"),
     ("stream_bike_last_position", LastPositionStream, "bike_positions"),
     ("stream_bike_sessions", SessionStream, "bike_sessions"),
-    ("stream_bike_turnarounds", TurnaroundStream, "bike_events"),
+    ("stream_bike_turnarounds", TurnaroundStream, "turnarounds"),
 ]
 
 
