@@ -128,9 +128,12 @@ def keys_of(*fields: str) -> set[str]:
 
 def _with_decimals_quoted(json_text: str) -> Column:
     """Spark would read the unquoted station id ``41207.10`` as ``41207.1``, another station."""
-    # The first test is much cheaper than a pattern, and rules out payloads that hold only strings.
+    # Searching for plain text is much cheaper than for a pattern. It rules out the usual payload,
+    # which is written without spaces and holds only strings.
+    hints = [f"""contains(replace({json_text}, '":"'), '":')"""]
+    hints += [f"contains({json_text}, '{space}:')" for space in " \t\n\r"]
     return F.expr(
-        f"""IF(contains(replace({json_text}, '":"'), '":') AND {json_text} RLIKE r'{_BARE_DECIMAL}',
+        f"""IF(({" OR ".join(hints)}) AND {json_text} RLIKE r'{_BARE_DECIMAL}',
                regexp_replace({json_text}, r'{_NEXT_BARE_DECIMAL}', '$1"$2"'), {json_text})"""
     )
 

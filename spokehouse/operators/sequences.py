@@ -5,6 +5,7 @@ A window puts all rows of a key into one task. When a key has more rows than a t
 the results with a one-row summary of every other slice. The results are the same either way.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from spokehouse.operators.tuning import task_count
 from spokehouse.sources.workspace import checkpoint
 
-MIN_SLICE_ROWS = 10_000
+# A key with no more rows than this is never worth cutting.
+SMALL_KEY_ROWS = 10_000
+# Slices are much thinner than a task's share, so that they spread evenly over the tasks.
+SLICES_PER_TASK = 8
 PROBES_PER_SLICE = 32
 
 
@@ -70,12 +74,13 @@ def scan(
     Keys must not be null. The sizes of the keys are counted at once, before this returns.
     """
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    fair_share = max((total or 0) // task_count(rows.sparkSession), MIN_SLICE_ROWS)
+    fair_share = max((total or 0) // task_count(rows.sparkSession), SMALL_KEY_ROWS)
     if (largest or 0) <= fair_share:
         # With no large key, one shuffle can serve both the removal of repeats and the window.
         return _windowed(rows.repartition(*keys).distinct(), keys, order, results)
 
-    sliced = _with_slices(rows, keys, order, total, fair_share).distinct()
+    slice_rows = math.ceil(fair_share / SLICES_PER_TASK)
+    sliced = _with_slices(rows, keys, order, total, slice_rows).distinct()
     across_slices = Window.partitionBy(*keys).orderBy("slice")
     position = F.struct(*order)
     outside = (
@@ -91,7 +96,7 @@ def scan(
         run.merge(F.col(name), F.col(f"{name}_outside")).alias(name)
         for name, run in results.items()
     )
-    # There are at most two summaries per cut, and about one cut per task.
+    # There are at most two summaries per cut, and only a few cuts per task.
     return (
         _windowed(sliced, [*keys, "slice"], order, results)
         .join(F.broadcast(outside), [*keys, "slice"], "left")
@@ -126,7 +131,7 @@ def _with_slices(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
     )
-    # About total / slice_rows cuts exist, which is one per task however many rows there are.
+    # About total / slice_rows cuts exist, which is a few per task however many rows there are.
     sliced = rows.join(F.broadcast(cuts), list(keys), "left")
     sliced = sliced.selectExpr("*", "cuts IS NOT NULL AS is_cut", "0 AS slice")
     # Binary search for the number of cuts at or before the row.

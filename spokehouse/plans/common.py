@@ -1,5 +1,6 @@
 """Defaults and inputs that many jobs share."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from spokehouse.sources.feeds import RAW_TRIPS, TRIP_RECORDS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # The day of the report, unless a job is given another. A fixed day makes reruns repeatable.
 REPORTING_DATE = date(2026, 6, 15)
 # Where a backfill cuts a feed into successive deliveries, by the time of loading.
@@ -21,7 +24,10 @@ DELIVERY_CUTOFFS = (date(2025, 1, 1), date(2026, 1, 1))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or new_folder(spark, "output")
+    """The given folder, or else a new one in the shared workspace."""
+    folder = output_dir or new_folder(spark, "output")
+    log.info("storing under %s", folder)
+    return folder
 
 
 def stored(rows: DataFrame, table: Table) -> DataFrame:

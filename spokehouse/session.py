@@ -12,7 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Let repeated stages, as in streams and graph algorithms, reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SINGLE_MACHINE_SETTINGS = {
@@ -22,6 +27,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a local folder is quicker than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # No checksum file beside every local file; Parquet has checksums of its own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

@@ -47,7 +47,7 @@ class Table:
 
     Partition values must be whole numbers or plain words, and never null. With ``rebalance``, a
     quiet partition gets one file and a busy one is split over many tasks; turn it off to save that
-    shuffle when a write fills only a few partitions.
+    shuffle when a write fills only a few partitions, or its rows are arranged already.
 
     Every change can carry ``notes``, such as a batch number. They are committed together with the
     rows, which lets a restarted job see what it has already done.

@@ -14,7 +14,11 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def has_taken(table: Table, batch_id: int) -> bool:
-    return table.note("batch_id", -1) >= batch_id
+    """Whether the table holds the batch already. Only the latest batch can ever come again."""
+    latest = table.note("batch_id", -1)
+    if latest > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream, whose saved progress must be lost")
+    return latest == batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -23,13 +23,18 @@ def fact_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/facts", partition_by=MONTH, rebalance=False)
 
 
+def latest_first(trips: DataFrame) -> DataFrame:
+    """The order of the rows within each file of the fact table."""
+    return trips.sortWithinPartitions(*MONTH, F.desc("starttime"))
+
+
 def facts_by_month(records: DataFrame, as_of: date) -> DataFrame:
     """Trip facts, latest first, such that a quiet month makes one file and a busy one many.
 
     Trips are shuffled and sorted before they are described, while they are less than half as wide.
     """
     trips = with_month(valid_trips(records)).hint("rebalance", *MONTH)
-    return described_trips(trips.sortWithinPartitions(*MONTH, F.desc("starttime")), as_of)
+    return described_trips(latest_first(trips), as_of)
 
 
 def station_table(spark: SparkSession, folder: str) -> Table:

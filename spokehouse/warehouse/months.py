@@ -9,7 +9,7 @@ from spokehouse.functions.clock import midnight
 from spokehouse.functions.rules import first_match
 from spokehouse.operators.facts import MONTH
 from spokehouse.sources.tables import Table
-from spokehouse.warehouse.models import facts_by_month
+from spokehouse.warehouse.models import facts_by_month, latest_first
 
 ACTIONS = [("trips_before = 0", "created"), ("trips_before = trips_after", "untouched")]
 
@@ -22,9 +22,10 @@ def refresh_months(table: Table, records: DataFrame, loaded_since: date, as_of:
     """
     is_new = F.col("loaded_at") >= midnight(loaded_since)
     refreshed_before = table.partitions_of(table.read().where(is_new))
-    earlier = table.read(refreshed_before).where(~is_new)
-    arrivals = facts_by_month(records.where(is_new), as_of)
-    table.replace_partitions(refreshed_before, earlier.unionByName(arrivals))
+    rows = facts_by_month(records.where(is_new), as_of)
+    if refreshed_before:
+        rows = latest_first(rows.unionByName(table.read(refreshed_before).where(~is_new)))
+    table.replace_partitions(refreshed_before, rows)
 
 
 def refresh_report(table: Table, loaded_since: date) -> DataFrame:

@@ -13,8 +13,6 @@ from tests.samples import write_feeds
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, for which the JVM's quick compiler is the better.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any wall-clock time that is passed through it.
         "spark.sql.session.timeZone": "America/New_York",

@@ -18,7 +18,7 @@ SCANNING_JOBS = [
 
 @pytest.fixture
 def thin_slices(monkeypatch):
-    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(sequences, "SMALL_KEY_ROWS", 1)
     monkeypatch.setattr(sequences, "task_count", lambda spark: 200)
 
 

@@ -83,6 +83,12 @@ def test_other_json_values_stand_for_their_text_and_the_last_repeat_counts(spark
     assert rows_of(rows, *columns) == [("41207.10", "1E2", "true", ":1.50,", 'a":2.50')]
 
 
+@pytest.mark.parametrize("colon", [":", ": ", " :", "\n:\t"])
+def test_an_unquoted_station_id_keeps_its_final_zero(spark, colon):
+    text = json.dumps(plain_payload(), separators=(",", colon)).replace('"A"', "41207.10")
+    assert rows_of(staged(spark, raw_row(text)), "start_station_id") == [("41207.10",)]
+
+
 def test_rider_type_comes_from_the_first_key_that_tells_it(spark):
     payloads = [
         plain_payload(usertype=" member ", member_casual="casual"),

@@ -93,3 +93,10 @@ def test_a_stopped_or_repeated_backfill_delivers_each_row_once(spark, tmp_path,
         stream.replay(rows, rows.file_row_number)
     for _ in range(2):
         assert rows_of(stream.replay(rows, rows.file_row_number), "departures") == [(2,)]
+
+
+def test_lost_progress_is_an_error_rather_than_skipped_rows(spark, tmp_path):
+    stream = HourlyDepartureStream(spark, str(tmp_path))
+    absorb(stream, [record()], [record()])
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        absorb(stream, [record()])
