@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.operators.tuning import task_count
+from spokehouse.operators.tuning import fenced, task_count
 from spokehouse.sources.workspace import checkpoint
 
 # A key with no more rows than this is never worth cutting.
@@ -80,7 +80,9 @@ def scan(
         return _windowed(rows.repartition(*keys).distinct(), keys, order, results)
 
     slice_rows = math.ceil(fair_share / SLICES_PER_TASK)
-    sliced = _with_slices(rows, keys, order, total, slice_rows).distinct()
+    # The fence lets both readers share a shuffle. It also keeps Spark from tracing the join key back
+    # through the search for the slice, which takes time exponential in the number of its steps.
+    sliced = fenced(_with_slices(rows, keys, order, total, slice_rows).distinct())
     across_slices = Window.partitionBy(*keys).orderBy("slice")
     position = F.struct(*order)
     outside = (

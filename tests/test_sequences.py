@@ -63,6 +63,14 @@ def test_no_window_holds_much_of_a_hot_key(skewed, thin_slices):
     assert scanned.agg(F.max("position")).first()[0] <= 30
 
 
+def test_slicing_for_a_large_cluster_can_still_be_planned(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SMALL_KEY_ROWS", 1)
+    monkeypatch.setattr(sequences, "task_count", lambda spark: 20_000)
+    rows = spark.range(100_000).selectExpr("id % 2 AS key", "id")
+    scanned = sequences.scan(rows, ["key"], ["id"], {"before": sequences.count_before(F.lit(True))})
+    assert scanned.where("before = id DIV 2").count() == 100_000
+
+
 def test_ranks_count_the_rows_with_more(spark):
     rows = spark.range(500).selectExpr("id", "id * id % 37 AS a", "id DIV 100 AS b")
     values = rows_of(rows)
