@@ -1,18 +1,16 @@
 """Forecast a station's daily departures as its recent level times its weekly rhythm.
 
-The level is an exponentially weighted mean of the last weeks, counted from the day on which the
-station opened. The rhythm is how its weekends compare with its weekdays, taken from a whole year
+The level is an exponentially weighted mean of the last weeks, counted from the week in which the
+station was first used. The rhythm is how its weekends compare with its weekdays, taken from a whole year
 and pulled towards that of all stations when it has few trips.
 """
 
-import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import days_before, is_weekend, midnight
-from spokehouse.operators.flows import daily_departures
+from spokehouse.functions.clock import days_before, is_weekend
 
 HISTORY_WEEKS = 52
 HALF_LIFE_WEEKS = 3
@@ -20,18 +18,14 @@ PRIOR_TRIPS = 30
 RECENT_DAYS = 31
 
 
-def train(trips: DataFrame, first_day: date, folder: str) -> None:
-    """Learn from the trips before ``first_day``, and save the model in the new ``folder``."""
-    decay = math.pow(0.5, 1 / HALF_LIFE_WEEKS)
+def train(departures: DataFrame, first_day: date, folder: str) -> None:
+    """Learn from the daily ``departures`` before ``first_day``, and save the model in the new ``folder``."""
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     weeks = (
-        trips.where(F.col("starttime") >= midnight(first_day - timedelta(weeks=HISTORY_WEEKS)))
-        .where(F.col("starttime") < midnight(first_day))
-        .groupBy(
-            F.expr("start_station_id AS station_id"),
-            F.floor((days_before(first_day, "starttime") - 1) / 7).alias("weeks_ago"),
-            is_weekend("starttime").alias("weekend"),
-        )
-        .agg(F.count("*").alias("trips"), F.expr("DATE(max(starttime)) AS last_departure"))
+        departures.withColumn("weeks_ago", F.floor((days_before(first_day, "activity_date") - 1) / 7))
+        .where(f"weeks_ago >= 0 AND weeks_ago < {HISTORY_WEEKS}")
+        .groupBy("station_id", "weeks_ago", is_weekend("activity_date").alias("weekend"))
+        .agg(F.sum("departures").alias("trips"), F.max("activity_date").alias("last_departure"))
     )
     usual_share = weeks.selectExpr("sum(IF(weekend, trips, 0)) / sum(trips)").scalar()
     (
@@ -72,10 +66,8 @@ def predict(spark: SparkSession, folder: str, first_day: date, days: int) -> Dat
     )
 
 
-def with_outcomes(forecast: DataFrame, trips: DataFrame, first_day: date) -> DataFrame:
-    """Add the actual departures, and the naive guess: the same weekday of the week before."""
-    last_week = midnight(first_day - timedelta(weeks=1))
-    departures = daily_departures(trips.where(F.col("starttime") >= last_week))
+def with_outcomes(forecast: DataFrame, departures: DataFrame, first_day: date) -> DataFrame:
+    """Add the actual daily ``departures``, and the naive guess: the same weekday of the week before."""
     days_ahead = -days_before(first_day, "forecast_date")
     naive_date = F.date_add(F.lit(first_day), days_ahead % 7 - 7)
     actual = departures.toDF("station_id", "forecast_date", "actual_departures")

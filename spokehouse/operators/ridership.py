@@ -163,7 +163,7 @@ def trips_by_time_of_day(trips: DataFrame) -> DataFrame:
 def ridership_totals(facts: DataFrame) -> DataFrame:
     """Exact totals for every combination of year, rider type, gender and day type, or ``All``."""
     facts = facts.withColumn("trip_year", F.col("trip_year").cast("string"))
-    # A cube repeats every row sixteen times, so trips are first reduced to tallies.
+    # A cube repeats every row sixteen times, so trips are first reduced to tallies per station.
     by_station = (
         facts.groupBy(*CUBE_DIMENSIONS, "start_station_id")
         .agg(F.count("*").alias("trips"), F.sum("duration_seconds").alias("seconds"))
@@ -174,12 +174,12 @@ def ridership_totals(facts: DataFrame) -> DataFrame:
             F.count_distinct("start_station_id").alias("unique_start_stations"),
         )
     )
-    by_bike = (
-        facts.select(*CUBE_DIMENSIONS, "bikeid")
-        .distinct()
-        .cube(*CUBE_DIMENSIONS)
-        .agg(F.count_distinct("bikeid").alias("unique_bikes"))
-    )
+    # There are too many bikes for that. With a bike's few cells together in one task, they are
+    # repeated and merged again there, and only counts are shuffled.
+    bike_cells = facts.select(*CUBE_DIMENSIONS, "bikeid").distinct().repartition("bikeid")
+    for dimension in CUBE_DIMENSIONS:
+        bike_cells = bike_cells.withColumn(dimension, F.expr(f"explode(array({dimension}, 'All'))"))
+    by_bike = bike_cells.distinct().groupBy(*CUBE_DIMENSIONS).agg(F.count("bikeid").alias("unique_bikes"))
     measures = ("trip_count", "avg_duration_seconds", "unique_bikes", "unique_start_stations")
-    totals = by_station.fillna("All").join(by_bike.fillna("All"), list(CUBE_DIMENSIONS))
+    totals = by_station.fillna("All").join(by_bike, list(CUBE_DIMENSIONS))
     return totals.select(*CUBE_DIMENSIONS, *measures)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import month_start
 from spokehouse.operators.facts import ROUTE, one_way
+from spokehouse.operators.tuning import fenced
 
 # A HyperLogLog sketch with 2**14 registers takes 16 KB at most and errs by 0.8% on average.
 SKETCH_PRECISION = 14
@@ -89,9 +90,8 @@ def heavy_routes(trips: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     routes = one_way(trips).select(*ROUTE, F.xxhash64(*ROUTE).alias("fingerprint"))
     (candidates,) = routes.stat.freqItems(["fingerprint"], support=0.9 * share).first()
     listed = ", ".join(map(str, candidates)) or "NULL"
-    counted = routes.groupBy(
-        *(F.expr(f"IF(fingerprint IN ({listed}), {side}, NULL) AS {side}") for side in ROUTE)
-    ).agg(F.count("*").alias("approx_trip_count"))
+    sides = (F.expr(f"IF(fingerprint IN ({listed}), {side}, NULL) AS {side}") for side in ROUTE)
+    counted = fenced(routes.groupBy(*sides).agg(F.count("*").alias("approx_trip_count")))
     return (
         counted.withColumn("total_trips", counted.agg(F.sum("approx_trip_count")).scalar())
         .where("start_station_id IS NOT NULL")

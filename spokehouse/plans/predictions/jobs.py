@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import midnight
 from spokehouse.learning import clusters, destinations, forecast, trips
 from spokehouse.operators.facts import ROUTE, one_way, without_copies
+from spokehouse.operators.flows import daily_departures
 from spokehouse.plans.common import output_folder, read_trips, stored
 from spokehouse.sources.feeds import ROW_KEY
 from spokehouse.sources.tables import Table
@@ -136,10 +137,10 @@ def forecast_station_departures(
     Each forecast stands beside what really happened and beside the same weekday of the last week.
     """
     study = _Study(spark, output_dir, "station_departures")
-    all_trips = read_trips(spark, data_dir)
-    forecast.train(all_trips, first_day, study.model)
+    departures = materialize(daily_departures(read_trips(spark, data_dir)))
+    forecast.train(departures, first_day, study.model)
     predicted = forecast.predict(spark, study.model, first_day, days)
-    return study.conclude(forecast.with_outcomes(predicted, all_trips, first_day), forecast.quality)
+    return study.conclude(forecast.with_outcomes(predicted, departures, first_day), forecast.quality)
 
 
 def cluster_station_profiles(
