@@ -7,6 +7,8 @@ brings its own header, or none, and every line keeps its place in its file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.sources.workspace import materialize
+
 # A header starts with one of these fields. Files without one get positional keys.
 FIRST_HEADER_FIELDS = ("tripduration", "bikeid")
 POSITIONAL_KEYS = tuple(f"col{position}" for position in range(1, 16))
@@ -39,7 +41,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         .where("trim(text) <> ''")
         .withColumn("is_header", F.col("text").rlike(rf'(?i)\A("?)(?:{names})\1(?:,|\z)'))
     )
-    headers = (
+    headers = materialize(
         cleaned.groupBy("filename")
         .agg(F.expr("min_by(IF(is_header, text, NULL), line_number) AS text"))
         .where("text IS NOT NULL")

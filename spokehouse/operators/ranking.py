@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.tuning import fenced
 
+TIE_SALTS = 16
+
 
 def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     """For each ``{name: metric}``, add one plus the number of rows with a greater metric.
@@ -24,12 +26,14 @@ def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
         .agg(F.count("*").alias("holders"))
         .withColumn("rank", F.sum("holders").over(descending) - F.col("holders") + 1)
     )
-    ranked = rows
+    # Many rows can tie. Should the ladder be too long to broadcast, the salt spreads them out.
+    ladder = ladder.withColumn("salt", F.expr(f"explode(sequence(0, {TIE_SALTS - 1}))"))
+    ranked = rows.withColumn("salt", F.expr(f"pmod(hash(*), {TIE_SALTS})"))
     for name, metric in ranks.items():
-        # Grouping shows Spark that scores are unique, so it drops the join if the rank goes unused.
-        steps = ladder.where(f"ranking = '{name}'").groupBy(F.expr(f"score AS {metric}"))
-        ranked = ranked.join(steps.agg(F.max("rank").alias(name)), metric, "left")
-    return ranked
+        # Grouping shows Spark that steps are unique, so it drops the join if the rank goes unused.
+        steps = ladder.where(f"ranking = '{name}'").groupBy(F.expr(f"score AS {metric}"), "salt")
+        ranked = ranked.join(steps.agg(F.max("rank").alias(name)), [metric, "salt"], "left")
+    return ranked.drop("salt")
 
 
 def with_percentiles(

@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     relative_path = f"regexp_replace(file_path, r'{folder_prefix}', '')"
-    blocks = (
+    blocks = materialize(
         text.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("shift", lines_so_far - F.col("last_serial"))

@@ -107,7 +107,7 @@ class IncrementalStager:
     def _not_yet_taken(self, raw: DataFrame) -> DataFrame:
         """Rows of unknown loads, however old, and rows that a known load delivered since."""
         progress = self.ledger.read().groupBy("load_id").agg(F.max("taken_until").alias("mark"))
-        new = raw.join(progress, "load_id", "left").where("mark IS NULL OR loaded_at > mark")
+        new = raw.join(materialize(progress), "load_id", "left").where("mark IS NULL OR loaded_at > mark")
         # While the new loads are few, naming them lets the scan skip the payloads of all others.
         loads = new.select("load_id").distinct().take(MAX_NAMED_LOADS + 1)
         if len(loads) <= MAX_NAMED_LOADS:

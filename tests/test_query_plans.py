@@ -44,11 +44,13 @@ def test_filters_and_column_choice_reach_the_scan(spark, supplied_dir, explained
     assert re.search(r"PushedFilters: .*IsNotNull\(start_station_id\)", plan)
 
 
-def test_three_fleet_ranks_take_one_scan(spark, supplied_dir, explained):
-    bikes = JOBS["bike_utilization"](spark, supplied_dir)
+@pytest.mark.parametrize("name, ranks", [("bike_utilization", 3), ("bike_maintenance_flags", 0)])
+def test_fleet_ranks_take_one_scan_and_are_joined_only_if_used(spark, supplied_dir, explained, name, ranks):
+    bikes = JOBS[name](spark, supplied_dir)
     bikes.collect()
     final_plan = explained(bikes, "simple").split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1
+    assert final_plan.count("LeftOuter") == ranks
 
 
 def test_each_payload_is_parsed_once(spark, supplied_dir, explained):
