@@ -16,6 +16,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._root).depth()
