@@ -5,8 +5,6 @@ compress well together share many phrases, and minimum hashes estimate how many
 "An Alternative to NCD for Large Sequences, Lempel-Ziv Jaccard Distance", 2017).
 """
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -60,7 +58,7 @@ def phrases(text: str) -> set[str]:
 
 def _signatures(texts: pa.Array, bins: int) -> pa.ListArray:
     dictionaries = [pa.array(list(phrases(text)), pa.string()) for text in texts.to_pylist()]
-    data, bounds = raw_bytes(pa.concat_arrays(chain([pa.array([], pa.string())], dictionaries)))
+    data, bounds = raw_bytes(pa.concat_arrays([pa.array([], pa.string()), *dictionaries]))
     hashes = hash_spans(data, bounds[:-1], bounds[1:])
     first_bins = bins * np.arange(len(texts) + 1)
     own_bin = (hashes % np.uint64(bins)).view(np.int64)

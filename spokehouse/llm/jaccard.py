@@ -10,7 +10,7 @@ then meet in many small tries (:mod:`~spokehouse.llm.set_trie`), in two passes:
    every link that the first pass missed, and it never compares two sets of one class.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import groupby, islice
 from operator import itemgetter
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.components import LINK_SCHEMA, smallest_reachable
+from spokehouse.llm.components import smallest_reachable
 from spokehouse.llm.corpus import as_documents, rows_except
 from spokehouse.llm.set_trie import SetTrie, TokenSet
 from spokehouse.llm.shingles import shingle_sets
@@ -28,7 +28,7 @@ from spokehouse.llm.tasks import each_row, map_partitions, salted_join, store
 SETS_PER_TRIE = 256
 PROBES_PER_TRIE = 2048
 
-_LINKS_PER_BATCH = 10_000
+_RESULTS_PER_BATCH = 10_000
 
 
 def near_duplicate_classes(
@@ -36,6 +36,7 @@ def near_duplicate_classes(
     *,
     shingle_words: int = 5,
     threshold: float = 0.75,
+    count_links: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -46,8 +47,11 @@ def near_duplicate_classes(
     ``threshold``, a tie included. Texts of any length count whole; null and wordless ones have an
     empty set and link with nothing. Rows without an id are left out, rows with one id are one
     document, other columns are ignored, and no rows give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. For that,
+    every set probes all tries of its class, which is quadratic in a class's different sets.
     """
-    return _classes(as_documents(docs, id_col, text_col), shingle_words, threshold)
+    return _classes(as_documents(docs, id_col, text_col), shingle_words, threshold, count_links)
 
 
 def drop_near_duplicates(
@@ -64,29 +68,33 @@ def drop_near_duplicates(
     return rows_except(documents, store(classes.where("doc_id <> component_id").select("doc_id")))
 
 
-def _classes(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _classes(
+    documents: DataFrame, shingle_words: int, threshold: float, count_links: bool = False
+) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     shingles = shingle_sets(documents, shingle_words)
-    distinct = store(shingles.sizes.where("size > 0").groupBy("digest", "size").agg(_least("doc_id")))
+    equal_sets = shingles.sizes.where("size > 0").groupBy("digest", "size")
+    distinct = store(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     sets = store(
         shingles.shared.join(distinct.drop("digest"), "doc_id").where(
             _is_large_share(F.col("rests")[0], least)
         )
     )
     merged = smallest_reachable(_join_in_tries(_by_home(sets), least))
-    missed = _join_in_tries(_by_class(sets, merged, least), least)
+    members = _with_classes(sets, merged)
+    missed = _join_in_tries(_by_class(members, store(_visits(members, least))), least)
     if not missed.isEmpty():
         merged = smallest_reachable(merged.union(missed))
-    labels = _labelled(distinct, merged).select("digest", "label")
-    return salted_join(shingles.sizes, labels, ["digest"], "doc_id", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(label, doc_id) AS component_id"
-    )
-
 
-def _least(name: str) -> Column:
-    return F.min(name).alias(name)
+    labels = _labelled(distinct, merged)
+    columns = ["doc_id", "size AS n_shingles", "coalesce(label, doc_id) AS component_id"]
+    if count_links:
+        labels = labels.join(_similar_documents(sets, merged, least), "doc_id", "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(similar, 0) AS n_links")
+    labels = labels.drop("doc_id", "size")
+    return salted_join(shingles.sizes, labels, ["digest"], "doc_id", "left").selectExpr(*columns)
 
 
 def _is_large_share(elements: Column, threshold: Fraction) -> Column:
@@ -123,12 +131,15 @@ def _by_home(sets: DataFrame) -> DataFrame:
     )
 
 
-def _by_class(sets: DataFrame, merged: DataFrame, threshold: Fraction) -> DataFrame:
-    """Deal each class that has visitors into tries, and the visitors into lanes that probe a copy each."""
+def _with_classes(sets: DataFrame, merged: DataFrame) -> DataFrame:
+    """Add the ``label`` of each set's class, and its number of ``members``."""
     sizes = merged.groupBy(F.col("parent").alias("label")).agg((F.count("*") + 1).alias("members"))
     classes = salted_join(_labelled(sets.select("doc_id"), merged), sizes, ["label"], "doc_id", "left")
-    sets = store(sets.drop("homes").join(classes.fillna(1, "members"), "doc_id"))
-    visits = store(_visits(sets, threshold))
+    return store(sets.drop("homes").join(classes.fillna(1, "members"), "doc_id"))
+
+
+def _by_class(sets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Deal each class that has visitors into tries, and the visitors into lanes that probe a copy each."""
     hosts = visits.groupBy("host").agg(
         F.ceil(F.max("host_members") / SETS_PER_TRIE).alias("blocks"),
         F.ceil(F.count("*") / PROBES_PER_TRIE).alias("lanes"),
@@ -178,21 +189,47 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _join_in_tries(dealt: DataFrame, threshold: Fraction) -> DataFrame:
     """The links between labels that each ``trie`` finds. A set ``probes`` it, ``stays`` in it, or both."""
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for _, rows in groupby(each_row(batches), itemgetter(0)):
-            trie = SetTrie(threshold)
-            for _, probes, stays, *fields in rows:
-                if probes:
-                    trie.join_similar(TokenSet(*fields))
-                if stays:
-                    trie.add(TokenSet(*fields))
-            yield from trie.links()
-
-    def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = links(batches)
-        while some := list(islice(found, _LINKS_PER_BATCH)):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["node", "parent"])
+    def links(rows: Iterator[tuple]) -> list[tuple[int, int]]:
+        trie = SetTrie(threshold)
+        for probes, stays, *fields in rows:
+            if probes:
+                trie.join_similar(TokenSet(*fields))
+            if stays:
+                trie.add(TokenSet(*fields))
+        return trie.links()
+
+    return store(_per_trie(dealt, ["probes", "stays", *TokenSet._fields], links, ["node", "parent"]))
+
+
+def _similar_documents(sets: DataFrame, merged: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set of a finished class, the number of documents whose sets are ``similar`` but not equal."""
+
+    def counts(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        trie, copies_of = SetTrie(threshold), {}
+        for probes, copies, *fields in rows:
+            each = TokenSet(*fields)
+            if probes:
+                yield each.label, sum(copies_of[stored.label] for stored in trie.similar(each))
+            else:
+                trie.add(each)
+                copies_of[each.label] = copies
+
+    members = _with_classes(sets, merged)
+    visits = members.where("members > 1").selectExpr("doc_id", "label AS host", "members AS host_members")
+    columns = ["probes", "copies", "doc_id", *TokenSet._fields[1:]]
+    counted = _per_trie(_by_class(members, visits), columns, counts, ["doc_id", "similar"])
+    return counted.groupBy("doc_id").agg(F.sum("similar").alias("similar"))
+
+
+def _per_trie(dealt: DataFrame, columns: list[str], function: Callable, results: list[str]) -> DataFrame:
+    """Stream each trie's ``columns``, probes last, through ``function``, which gives whole numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries = groupby(each_row(batches), itemgetter(0))
+        found = (result for _, rows in tries for result in function(row[1:] for row in rows))
+        while some := list(islice(found, _RESULTS_PER_BATCH)):
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], results)
 
     in_order = dealt.repartition("trie").sortWithinPartitions("trie", "probes", "doc_id")
-    needed = in_order.select("trie", "probes", "stays", *TokenSet._fields)
-    return store(map_partitions(needed, link_batches, LINK_SCHEMA))
+    schema = ", ".join(f"{name} BIGINT" for name in results)
+    return map_partitions(in_order.select("trie", *columns), run, schema)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import as_binaries, bounds_of, mix, raw_bytes, run_bounds, weighted_min_hash
+from spokehouse.llm.arrays import as_binaries, mix, raw_bytes, run_bounds, weighted_min_hash
 from spokehouse.llm.bm25 import Bm25, InvertedIndex, Postings
 from spokehouse.llm.corpus import as_documents
 from spokehouse.llm.tasks import map_batches, map_partitions

@@ -1,7 +1,7 @@
 """A prefix tree of ordered, weighted token sets that finds the sets similar to a probe."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from itertools import repeat
@@ -65,7 +65,13 @@ class SetTrie:
         node.ending_here.append(new)
 
     def join_similar(self, probe: TokenSet) -> None:
-        """Join the probe's class with that of every similar stored set.
+        """Join the probe's class with that of every similar stored set."""
+        for stored in self.similar(probe):
+            smaller, larger = sorted((self._class_of(probe.label), self._class_of(stored.label)))
+            self._joined_to[larger] = smaller
+
+    def similar(self, probe: TokenSet) -> Iterator[TokenSet]:
+        """The stored sets that are similar to the probe, and not of its class when their turn comes.
 
         The overlap with a node's tokens is counted once for all sets below it. A subtree is left out
         if what remains of its sets or of the probe is too short to make up the overlap needed, or if
@@ -84,10 +90,9 @@ class SetTrie:
                 continue
             overlap += sum(map(weights.get, node.tokens, repeat(0)))
             for stored in node.ending_here:
-                other = self._class_of(stored.label)
-                if other != own and self._suffices(overlap, probe.size + stored.size):
-                    own, larger = sorted((own, other))
-                    self._joined_to[larger] = own
+                if self._class_of(stored.label) != own and self._suffices(overlap, probe.size + stored.size):
+                    yield stored
+                    own = self._class_of(own)
             waiting.extend(zip(node.children.values(), repeat(overlap)))
 
     def _suffices(self, overlap: int, sizes: int) -> bool:

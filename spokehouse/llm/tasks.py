@@ -48,6 +48,7 @@ def map_batches(
 def map_columns(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """The column that ``function`` computes from Arrow arrays of ``columns``."""
     prepare_workers(SparkSession.active())
+    # Spark would take the function's type hints for a declaration, so they are kept from it.
     return F.arrow_udf(lambda *arrays: function(*arrays), result_type)(*columns)
 
 

@@ -1,7 +1,8 @@
 import random
 import string
+from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 import pytest
 from hypothesis import given, settings
@@ -34,8 +35,8 @@ def all_pairs(texts, width, percent):
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
-    label = components(sets, links)
-    return sorted((doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in sets)
+    label, degree = components(sets, links), Counter(chain.from_iterable(links))
+    return sorted((doc_id, len(sets[doc_id]), label[doc_id], degree[doc_id]) for doc_id in sets)
 
 
 def mixed_corpus():
@@ -55,11 +56,11 @@ def mixed_corpus():
     return dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
 
 
-def test_classes_equal_those_of_all_pairs_even_in_tiny_tries(spark, monkeypatch):
+def test_classes_and_links_equal_those_of_all_pairs_even_in_tiny_tries(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_TRIE", 5)
     monkeypatch.setattr(jaccard, "PROBES_PER_TRIE", 3)
     texts = mixed_corpus()
-    found = jaccard.near_duplicate_classes(table(spark, with_odd_rows(texts)))
+    found = jaccard.near_duplicate_classes(table(spark, with_odd_rows(texts)), count_links=True)
     assert sorted(found.collect()) == all_pairs(texts, 5, 75)
 
 
@@ -67,7 +68,7 @@ def test_a_dense_corpus_with_other_parameters_keeps_one_whole_row_per_class(spar
     texts = {seed: " ".join(prose(seed, 3 + seed % 9, vocabulary=7)) for seed in range(300)}
     docs = table(spark, texts.items())
     kept = jaccard.drop_near_duplicates(docs, shingle_words=2, threshold=0.4)
-    smallest = {doc_id for doc_id, _, label in all_pairs(texts, 2, 40) if doc_id == label}
+    smallest = {doc_id for doc_id, _, label, _ in all_pairs(texts, 2, 40) if doc_id == label}
     assert 50 < len(smallest) < 280
     assert kept.dtypes == docs.dtypes
     assert sorted(kept.collect()) == sorted(row for row in docs.collect() if row.doc_id in smallest)
