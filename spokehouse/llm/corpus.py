@@ -35,6 +35,11 @@ def as_documents(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return documents.groupBy("doc_id").agg(greatest).select("document.*")
 
 
+def join_by_id(documents: DataFrame, per_document: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table that grows with the corpus. It is never broadcast, so the plan is one at every size."""
+    return documents.join(per_document.hint("merge"), "doc_id", how)
+
+
 def rows_except(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original rows of those ``documents`` whose ``doc_id`` is not in ``dropped``."""
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    return join_by_id(documents, dropped.select("doc_id"), "left_anti").select("row.*")

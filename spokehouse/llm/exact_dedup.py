@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.corpus import as_documents, rows_except
+from spokehouse.llm.corpus import as_documents, join_by_id, rows_except
 from spokehouse.llm.tasks import each_row, map_partitions, salted_join, store
 from spokehouse.operators.tuning import task_count
 
@@ -88,7 +88,7 @@ def _verified_copies(documents: DataFrame, keep: Keep, digest: Callable[[str], C
     digests = store(documents.select("doc_id", digest("text").cast("bigint").alias("digest")))
     repeated = _tree_merge(digests.withColumn("text", F.lit("")), best).where("group_size > 1")
     suspects = salted_join(digests, repeated.select("digest"), ["digest"], "doc_id")
-    suspects = store(documents.select("doc_id", "text").join(suspects, "doc_id"))
+    suspects = store(join_by_id(documents.select("doc_id", "text"), suspects))
     verified = salted_join(suspects, _tree_merge(suspects, best), ["digest", "text"], "doc_id")
     return verified.select("doc_id", "keep_id", "group_size")
 
