@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import as_binaries, as_lists, bounds_of, group_sums, mix, ranges, run_bounds
-from spokehouse.llm.corpus import as_documents
+from spokehouse.llm.corpus import as_documents, join_by_id
 from spokehouse.llm.parcels import Parcels, shard_count
 from spokehouse.llm.tasks import map_batches, map_columns, store
 from spokehouse.llm.words import Words
@@ -51,7 +51,7 @@ def repeated_passages(
     Texts of any length count whole; null, empty and short ones lose nothing. Rows without an id are
     left out, rows with one id are one document, other columns are ignored, and no rows give no rows.
     """
-    return _cut(as_documents(docs, id_col, text_col).drop("row"), window)
+    return _cut(_with_repeats(as_documents(docs, id_col, text_col), window))
 
 
 def drop_repeated_passages(
@@ -63,22 +63,24 @@ def drop_repeated_passages(
     """
     text_field = f"`{text_col}`"
     documents = as_documents(docs, id_col, text_col)
-    cut = _cut(documents.withColumn("row", F.col("row").withField(text_field, F.lit(""))), window)
+    others = documents.select("doc_id", F.col("row").withField(text_field, F.lit("")).alias("row"))
+    cut = _cut(join_by_id(_with_repeats(documents, window), others))
     kept = fenced(cut).where("n_removed = 0 OR n_removed < n_words")
     return kept.withColumn("row", F.col("row").withField(text_field, F.col("kept_text"))).select("row.*")
 
 
-def _cut(documents: DataFrame, window: int) -> DataFrame:
+def _with_repeats(documents: DataFrame, window: int) -> DataFrame:
+    """Each text with the ``spans`` to remove. Both joins with the texts read the same shuffle of them."""
     if window < 1:
         raise ValueError("a window needs a word at least")
     texts = documents.select("doc_id", "text")
     removed = _repeated_windows(texts, _near_shared_anchors(texts, window), window)
-    return (
-        documents.join(removed, "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("result", map_columns(_without_spans, _CUT_SCHEMA, "text", "spans"))
-        .select(*documents.drop("text").columns, "result.*", "spans")
-    )
+    return join_by_id(texts, removed, "left").withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    cut = texts.withColumn("result", map_columns(_without_spans, _CUT_SCHEMA, "text", "spans"))
+    return cut.select(*texts.drop("text", "spans").columns, "result.*", "spans")
 
 
 def _near_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
@@ -96,7 +98,7 @@ def _near_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     most = int(text_bytes / _FEWEST_BYTES_PER_WORD * in_cover.mean())
     search = _Search(anchor_words, anchors, reports_first=True, span=(1 - period, 1))
-    return search.run(texts, most)
+    return store(search.run(texts, most))
 
 
 def _repeated_windows(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
@@ -109,7 +111,7 @@ def _repeated_windows(texts: DataFrame, candidates: DataFrame, window: int) -> D
 
     most = candidates.select(F.inline("spans")).selectExpr("sum(end - start)").first()[0] or 0
     search = _Search(window, windows, reports_first=False, span=(0, window))
-    return search.run(texts.join(candidates, "doc_id"), most)
+    return search.run(join_by_id(texts, candidates), most)
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ class _Search:
         posted = map_batches(texts.sortWithinPartitions("doc_id"), post, runs.schema)
         reported = runs.deliver(posted, report, reports.schema)
         schema = "doc_id BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>"
-        return store(reports.deliver(reported, self._merge_spans, schema))
+        return reports.deliver(reported, self._merge_spans, schema)
 
     def _match(self, key: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these runs are to be reported, and which of them an earlier document holds."""
