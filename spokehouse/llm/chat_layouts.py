@@ -6,8 +6,8 @@ layout found. A new layout is a declaration, not code.
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from spokehouse.llm.tasks import map_columns
 
 MAX_REMEMBERED_SCHEMAS = 10_000
-# Other names under which datasets know the canonical roles.
-ROLE_ALIASES = {
-    "human": "user",
-    "prompter": "user",
-    "gpt": "assistant",
-    "bot": "assistant",
-    "model": "assistant",
-}
 
 _RESULT = "schema_fingerprint STRING, layout STRING, turns ARRAY<STRUCT<role: STRING, text: STRING>>"
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -55,11 +47,15 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each element of the list at ``path``. ``role`` and ``text`` are paths within an element."""
+    """A turn for each element of the list at ``path``. ``role`` and ``text`` are paths within an element.
+
+    ``aliases`` gives the canonical role for each other name that the layout uses.
+    """
 
     path: str
     role: str
     text: str
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def required_paths(self) -> set[str]:
         return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
@@ -67,7 +63,7 @@ class Messages:
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         for message in _values_at(record, f"{self.path}[]"):
             role = _text_at(message, self.role)
-            yield ROLE_ALIASES.get(role, role), _text_at(message, self.text)
+            yield self.aliases.get(role, role), _text_at(message, self.text)
 
 
 @dataclass(frozen=True)
@@ -87,8 +83,11 @@ _SYSTEM = Turn("system", "system", optional=True)
 LAYOUTS = (
     Layout("message_parts", (_SYSTEM, Messages("messages", "role", "content[].text"))),
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
-    Layout("from_value", (_SYSTEM, Messages("conversations", "from", "value"))),
-    Layout("contents", (Messages("contents", "role", "parts[].text"),)),
+    Layout(
+        "from_value",
+        (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
+    ),
+    Layout("contents", (Messages("contents", "role", "parts[].text", {"model": "assistant"}),)),
     Layout("instruction", (_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output"))),
     Layout("instruction_context", (Turn("user", "instruction", "context"), Turn("assistant", "response"))),
     Layout("prompt_completion", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
