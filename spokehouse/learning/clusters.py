@@ -1,7 +1,7 @@
 """Group stations by their daily rhythm of departures."""
 
+from collections.abc import Sequence
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -52,31 +52,38 @@ def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
     def fitted(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(vectors)
 
-    # One draw of first centres can end in a poor division, or even with an empty cluster.
-    for first_seed in count(step=RESTARTS):
-        attempts = (partial(fitted, first_seed + offset) for offset in range(RESTARTS))
-        models = side_by_side(profiles.sparkSession, *attempts)
-        for model in sorted(models, key=lambda model: round(model.summary.trainingCost, 9)):
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                return model.transform(vectors).drop("features")
+    # One draw of first centres can end in a poor division, so the best of several is taken.
+    models = side_by_side(profiles.sparkSession, *(partial(fitted, seed) for seed in range(RESTARTS)))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    used = {number for number, size in enumerate(best.summary.clusterSizes) if size}
+    return reseeded(best.transform(vectors).drop("features"), sorted(set(range(clusters)) - used))
 
 
-def clustered(profiles: DataFrame, clusters: int = CLUSTERS) -> Clustering:
-    """K-means over :func:`hourly_profiles`; fewer clusters only if fewer profiles differ."""
-    laid_out = profiles.repartition(PROFILE_PARTITIONS, F.xxhash64("station_id"))
-    stations = _assigned(checkpoint(laid_out.sortWithinPartitions("station_id")), clusters)
-    centres = stations.groupBy("cluster_id").agg(
+def reseeded(stations: DataFrame, empty_clusters: Sequence[int]) -> DataFrame:
+    """Give each empty cluster the stations whose profile lies farthest from the centre of their own."""
+    for number in empty_clusters:
+        farthest = _with_distances(stations).orderBy(F.desc("distance_to_centre"), "station_id").first()
+        moves = F.col("profile") == F.lit(farthest.profile)
+        stations = stations.withColumn("cluster_id", F.when(moves, number).otherwise(F.col("cluster_id")))
+    return stations
+
+
+def _centres(stations: DataFrame) -> DataFrame:
+    return stations.groupBy("cluster_id").agg(
         F.count("*").alias("stations"),
         F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS centre"),
     )
+
+
+def _with_distances(stations: DataFrame) -> DataFrame:
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
-    return Clustering(
-        stations.join(centres, "cluster_id").selectExpr(
-            "station_id",
-            "departures",
-            "peak_hour",
-            "cluster_id",
-            f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance_to_centre",
-        ),
-        centres,
-    )
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+    return stations.join(_centres(stations), "cluster_id").withColumn("distance_to_centre", distance)
+
+
+def clustered(profiles: DataFrame, clusters: int = CLUSTERS) -> Clustering:
+    """K-means over :func:`hourly_profiles`; fewer clusters only if fewer profiles differ."""
+    laid_out = profiles.repartition(PROFILE_PARTITIONS, F.xxhash64("station_id"))
+    stations = _assigned(checkpoint(laid_out.sortWithinPartitions("station_id")), clusters)
+    columns = ("station_id", "departures", "peak_hour", "cluster_id", "distance_to_centre")
+    return Clustering(_with_distances(stations).select(*columns), _centres(stations))

@@ -1,8 +1,8 @@
 """Forecast a station's daily departures as its recent level times its weekly rhythm.
 
-The level is an exponentially weighted mean of the last weeks, counted from the week in which the
-station was first used. The rhythm is how its weekends compare with its weekdays, taken from a whole year
-and pulled towards that of all stations when it has few trips.
+The level is an exponentially weighted mean of its weeks, counted from the week in which the
+station was first used. The rhythm is how its weekends compare with its weekdays. It is taken from all
+trips, of which older ones count less, and pulled towards that of all stations when it has few.
 """
 
 from datetime import date
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import days_before, is_weekend
 
-HISTORY_WEEKS = 52
 HALF_LIFE_WEEKS = 3
+RHYTHM_HALF_LIFE_WEEKS = 52
 PRIOR_TRIPS = 30
 RECENT_DAYS = 31
 
@@ -23,16 +23,17 @@ def train(departures: DataFrame, first_day: date, folder: str) -> None:
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     weeks = (
         departures.withColumn("weeks_ago", F.floor((days_before(first_day, "activity_date") - 1) / 7))
-        .where(f"weeks_ago >= 0 AND weeks_ago < {HISTORY_WEEKS}")
+        .where("weeks_ago >= 0")
         .groupBy("station_id", "weeks_ago", is_weekend("activity_date").alias("weekend"))
         .agg(F.sum("departures").alias("trips"), F.max("activity_date").alias("last_departure"))
+        .withColumn("faded", F.expr(f"trips * pow(0.5D, weeks_ago / {RHYTHM_HALF_LIFE_WEEKS})"))
     )
-    usual_share = weeks.selectExpr("sum(IF(weekend, trips, 0)) / sum(trips)").scalar()
+    usual_share = weeks.selectExpr("try_divide(sum(IF(weekend, faded, 0)), sum(faded))").scalar()
     (
         weeks.groupBy("station_id")
         .agg(
-            F.sum("trips").alias("trips"),
-            F.expr("sum(IF(weekend, trips, 0)) AS weekend_trips"),
+            F.sum("faded").alias("trips"),
+            F.expr("sum(IF(weekend, faded, 0)) AS weekend_trips"),
             F.expr(f"sum(trips * pow({decay}D, weeks_ago)) AS weighted_trips"),
             F.expr(f"(1 - pow({decay}D, max(weeks_ago) + 1)) / (1 - {decay}D) AS weighted_weeks"),
             F.max("last_departure").alias("last_departure"),

@@ -180,6 +180,17 @@ def test_forecasts_beat_last_week_without_seeing_the_future(spark, supplied_dir,
     assert rows_of(blind.drop("actual_departures")) == rows_of(rows.drop("actual_departures"))
 
 
+def test_a_trip_of_years_ago_still_shapes_the_forecast(spark, tmp_path):
+    recent = [record("2026-05-25 08:00"), record("2023-01-02 08:00")]
+    saturday = "forecast_date = '2026-06-06'"
+    without, with_old_weekend = (
+        jobs.forecast_station_departures(spark, write_feeds(tmp_path / name, trip_records=rows))
+        for name, rows in (("without", recent), ("with", [*recent, record("2023-06-03 08:00")]))
+    )
+    assert without.where(saturday).first().predicted_departures == 0
+    assert with_old_weekend.where(saturday).first().predicted_departures > 0
+
+
 def test_clusters_are_tight_stable_and_stored(spark, supplied_dir, scored, output_dir):
     counts = Counter((t["start_station_id"], t["hour_of_day"]) for t in stated_rows(supplied_dir, "trips"))
     hourly = {name: [counts[name, hour] for hour in range(24)] for name, _ in sorted(counts)}
@@ -209,3 +220,11 @@ def test_there_are_fewer_clusters_only_for_fewer_profiles(spark, hours, expected
     ]
     profiles = clusters.hourly_profiles(valid_trips(frame(spark, records)), min_departures=1)
     assert {row.cluster_id for row in clusters.clustered(profiles).stations.collect()} == set(range(expected))
+
+
+def test_an_empty_cluster_gets_the_farthest_profile(spark):
+    hours = {"a": 8, "b": 8, "c": 8, "d": 9, "e": 9, "f": 10}
+    records = [record(f"2026-05-04 {hour:02d}:00", route=(name, "B")) for name, hour in hours.items()]
+    profiles = clusters.hourly_profiles(valid_trips(frame(spark, records)), min_departures=1)
+    reseeded = clusters.reseeded(profiles.selectExpr("*", "0 AS cluster_id"), [1, 2])
+    assert [number for _, number in rows_of(reseeded, "station_id", "cluster_id")] == [0, 0, 0, 2, 2, 1]
