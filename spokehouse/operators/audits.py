@@ -9,7 +9,7 @@ from spokehouse.functions.rules import first_match
 from spokehouse.functions.values import NUMBER_FORM, read_slash_time, read_time
 from spokehouse.operators import payloads
 from spokehouse.operators.facts import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, with_duration
-from spokehouse.operators.payloads import TIMES, first_readable, named_for, with_payload_columns
+from spokehouse.operators.payloads import TIMES, named_for, with_payload_columns
 from spokehouse.operators.sequences import following, scan
 
 ACCEPTED = "accepted"
@@ -160,29 +160,34 @@ def key_profile(raw: DataFrame) -> DataFrame:
 def layout_fit(raw: DataFrame) -> DataFrame:
     """Per file, the layout that its name implies and the one that most of its rows fit.
 
-    A row fits a layout when both of its times can be read that way.
+    A row fits a layout when both of its times can be read that way. ``lost_trips`` counts the rows that
+    fit the best layout but not the named one, which staging drops.
     """
-    times = [payloads.FIELDS[name] for name in TIMES]
-    readings = {
-        "plain": [first_readable(read_time, time.keys) for time in times],
-        "shifted": [first_readable(read_time, time.moved[payloads.SHIFT_YEARS]) for time in times],
-        "slash": [first_readable(read_slash_time, time.moved[payloads.SLASH_YEARS]) for time in times],
-    }
-    fits = {name: start.isNotNull() & stop.isNotNull() for name, (start, stop) in readings.items()}
+    layouts = list(payloads.LAYOUT_NAMES)
+    fits = {name: payloads.fits_layout(name) for name in layouts}
     named_layout = (
         F.when(named_for(payloads.SLASH_YEARS), "slash")
         .when(named_for(payloads.SHIFT_YEARS), "shifted")
         .otherwise("plain")
     )
-    rows_by_layout = ", ".join(f"'{layout}', {layout}" for layout in readings)
-    leader = first_match(((f"{name} = best_rows AND {name} > 0", name) for name in readings), "unknown")
+    by_layout, lost_by_layout = (
+        "map({})".format(", ".join(f"'{name}', {prefix}{name}" for name in layouts))
+        for prefix in ("", "lost_")
+    )
+    leader = first_match(((f"{name} = best_rows AND {name} > 0", name) for name in layouts), "unknown")
     name_is_right = F.expr("named_rows = best_rows AND named_rows > 0")
     return (
         with_payload_columns(raw.select("filename", "raw_data"), fits, payloads.keys_of(*TIMES))
-        .groupBy("filename")
-        .agg(F.count("*").alias("total_rows"), *(F.count_if(name).alias(name) for name in fits))
-        .withColumns({"named_layout": named_layout, "best_rows": F.greatest(*readings)})
-        .withColumn("named_rows", F.expr(f"map({rows_by_layout})[named_layout]"))
+        .withColumn("named_layout", named_layout)
+        .withColumn("fits_name", F.expr(f"{by_layout}[named_layout]"))
+        .groupBy("filename", "named_layout")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if("fits_name").alias("named_rows"),
+            *(F.count_if(name).alias(name) for name in layouts),
+            *(F.expr(f"count_if({name} AND NOT fits_name) AS lost_{name}") for name in layouts),
+        )
+        .withColumn("best_rows", F.greatest(*layouts))
         .withColumn("best_layout", F.when(name_is_right, F.col("named_layout")).otherwise(leader))
         .selectExpr(
             "filename",
@@ -192,6 +197,7 @@ def layout_fit(raw: DataFrame) -> DataFrame:
             "best_layout",
             "best_rows",
             "best_layout <> named_layout AS misnamed",
+            f"coalesce({lost_by_layout}[best_layout], 0) AS lost_trips",
         )
     )
 

@@ -21,32 +21,31 @@ class Deduplicated(NamedTuple):
     dropped: DataFrame
 
 
-def _split_off_suspects(
-    rows: DataFrame, identity: Sequence[Column | str]
-) -> tuple[DataFrame, DataFrame]:
-    """Rows that are certainly alone with their ``identity``, and those that may not be.
+def _with_suspicion(rows: DataFrame, identity: Sequence[Column | str]) -> DataFrame:
+    """Add ``is_suspect``, which is null for rows that are certainly alone with their ``identity``.
 
     Few rows are repeats. Counting eight-byte fingerprints finds them without grouping whole rows.
     """
     marked = rows.withColumn("fingerprint", F.xxhash64(*identity))
     repeated = materialize(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    return (
-        marked.join(repeated, "fingerprint", "left_anti").drop("fingerprint"),
-        marked.join(repeated, "fingerprint", "left_semi").drop("fingerprint"),
-    )
+    flags = repeated.withColumn("is_suspect", F.lit(True))
+    return marked.join(flags, "fingerprint", "left").drop("fingerprint")
 
 
 def first_deliveries(records: DataFrame) -> Deduplicated:
     """Keep the first delivery of each trip among records with both times, and drop the others.
 
     Records are the same trip when bike, times and stations agree, nulls included. Kept rows also
-    tell the trip's number of ``copies`` and of ``files``.
+    tell the trip's number of ``copies`` and of ``files``. All records go through one join; only the
+    few suspects are shuffled after it.
     """
     timed = records.where("starttime IS NOT NULL AND stoptime IS NOT NULL")
-    alone, suspects = _split_off_suspects(timed, RIDE)
-    # A serial number tells identical rows apart. It is stored at once, so it never changes.
-    suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()))
-    firsts = materialize(
+    # A serial number tells identical suspects apart. It is stored at once, so it never changes.
+    serial = F.when(F.col("is_suspect"), F.monotonically_increasing_id())
+    marked = materialize(_with_suspicion(timed, RIDE).withColumn("serial", serial), "is_suspect")
+    alone = marked.where("is_suspect IS NULL").select(*timed.columns)
+    suspects = marked.where("is_suspect").drop("is_suspect")
+    firsts = (
         suspects.groupBy(*RIDE, "filename")
         .agg(F.min(F.struct(*DELIVERY_ORDER, "serial")).alias("first"), F.count("*").alias("copies"))
         .groupBy(*RIDE)
@@ -57,10 +56,11 @@ def first_deliveries(records: DataFrame) -> Deduplicated:
         )
         .drop(*RIDE)
     )
+    judged = materialize(suspects.join(firsts, "serial", "left").drop("serial"))
     singles = alone.selectExpr("*", "1L AS copies", "1L AS files")
     return Deduplicated(
-        kept=singles.unionByName(suspects.join(firsts, "serial").drop("serial")),
-        dropped=suspects.join(firsts, "serial", "left_anti").drop("serial"),
+        kept=singles.unionByName(judged.where("copies IS NOT NULL")),
+        dropped=judged.where("copies IS NULL").drop("copies", "files"),
     )
 
 
@@ -68,7 +68,7 @@ def repeated_trip_ids(trips: DataFrame) -> DataFrame:
     """Surrogate keys that more than one trip holds, with the likely cause."""
     # Trips with one key agree in these parts of it, which are far cheaper than the key itself.
     key_parts = [epoch_seconds("starttime"), epoch_seconds("stoptime"), "file_row_number"]
-    _, suspects = _split_off_suspects(trips, key_parts)
+    suspects = _with_suspicion(trips, key_parts).where("is_suspect")
     return (
         suspects.groupBy(trip_id().alias("trip_id"))
         .agg(

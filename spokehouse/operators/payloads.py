@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ SLASH_YEARS = (2015,)
 EARLY_SHIFT_YEARS = (2022, 2023, 2024)
 LATE_SHIFT_YEARS = (2025,)
 SHIFT_YEARS = EARLY_SHIFT_YEARS + LATE_SHIFT_YEARS
+# For each layout, a file name that implies it and nothing else.
+LAYOUT_NAMES = {"plain": "", "shifted": "2022", "slash": "2015"}
 
 Reader = Callable[[str], Column]
 
 
-def named_for(years: Sequence[int]) -> Column:
-    """Whether the file's name contains one of ``years``."""
-    return F.expr(" OR ".join(f"contains(filename, '{year}')" for year in years))
+def named_for(years: Sequence[int], name: str = "filename") -> Column:
+    """Whether the file's ``name`` contains one of ``years``."""
+    return F.expr(" OR ".join(f"contains({name}, '{year}')" for year in years))
 
 
 def first_readable(read: Reader, keys: Sequence[str]) -> Column:
@@ -39,11 +42,11 @@ class Field:
     keys: Sequence[str]
     moved: Mapping[tuple[int, ...], Sequence[str]] = field(default_factory=dict)
 
-    def column(self) -> Column:
+    def column(self, name: str = "filename") -> Column:
         value = first_readable(self.read, self.keys)
         for years, keys in reversed(self.moved.items()):
             read = read_slash_time if years == SLASH_YEARS else self.read
-            value = F.when(named_for(years), first_readable(read, keys)).otherwise(value)
+            value = F.when(named_for(years, name), first_readable(read, keys)).otherwise(value)
         return value
 
 
@@ -118,6 +121,11 @@ _NEXT_BARE_DECIMAL = (
     r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?\d++[.eE]))*+:\s*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
+# A bracket, or all that lies between two brackets outside of strings.
+_STRETCH = r'(?s)(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.?)*+"?)++|.'
+_NESTED_VALUE = r":\s*+[{\[]"
+# A word that no payload can hold, because it is drawn anew in every process.
+_SEAL = f"seal{token_hex(8)}"
 
 
 def keys_of(*fields: str) -> set[str]:
@@ -132,41 +140,72 @@ def _with_decimals_quoted(json_text: str) -> Column:
     # which is written without spaces and holds only strings.
     hints = [f"""contains(replace({json_text}, '":"'), '":')"""]
     hints += [f"contains({json_text}, '{space}:')" for space in " \t\n\r"]
+
+    def quoted(text: str) -> str:
+        return f"""regexp_replace({text}, r'{_NEXT_BARE_DECIMAL}', '$1"$2"')"""
+
+    # A nested value stands for its own text, so the numbers in it are left alone.
+    at_top_level = f"""aggregate(
+        regexp_extract_all({json_text}, r'{_STRETCH}', 0),
+        struct(0 AS depth, '' AS text),
+        (done, stretch) -> struct(
+            done.depth + INT(stretch IN ('{{', '[')) - INT(stretch IN ('}}', ']')) AS depth,
+            concat(done.text, IF(done.depth = 1, {quoted("stretch")}, stretch)) AS text),
+        done -> done.text)"""
     return F.expr(
         f"""IF(({" OR ".join(hints)}) AND {json_text} RLIKE r'{_BARE_DECIMAL}',
-               regexp_replace({json_text}, r'{_NEXT_BARE_DECIMAL}', '$1"$2"'), {json_text})"""
+               IF({json_text} RLIKE r'{_NESTED_VALUE}', {at_top_level}, {quoted(json_text)}),
+               {json_text})"""
     )
 
 
 def with_payload_columns(
-    raw: DataFrame, columns: Mapping[str, Column], keys: Collection[str] | None = None
+    raw: DataFrame,
+    columns: Mapping[str, Column],
+    keys: Collection[str] | None = None,
+    first: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``is_object`` and ``columns``, which are expressions over the parsed ``payload``.
 
     The payload is null unless ``raw_data`` is exactly one complete JSON object. It is a struct with
     the text of the given ``keys`` or, without any, a map of all entries. Each row is parsed once,
     whatever is done with the result; to keep rows narrow, drop what is not needed beforehand.
+    Columns in ``first`` are added one by one before the others, which can then use them.
     """
     shape = "MAP<STRING, STRING>"
     if keys:
         shape = f"STRUCT<{', '.join(f'{key}: STRING' for key in sorted(keys))}>"
-    # The parser ignores whatever follows a top-level value; inside an array that is an error.
-    enclosed = F.concat(F.lit('{"items":['), _with_decimals_quoted("raw_data"), F.lit(",null]}"))
-    parsed = F.from_json(enclosed, f"items ARRAY<{shape}>, broken STRING", _STRICT_JSON)
-    payload = F.expr("IF(parsed.broken IS NULL AND size(parsed.items) = 2, parsed.items[0], NULL)")
+    # The parser ignores whatever follows a top-level value. So the payload is put into an array, of
+    # which the sealed item must then be the second and last.
+    key = min(keys or ["key"])
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{key}":"{_SEAL}"}}]}}')
+    enclosed = F.concat(opening, _with_decimals_quoted("raw_data"), closing)
+    parsed = F.from_json(enclosed, f"{_SEAL} ARRAY<{shape}>, broken STRING", _STRICT_JSON)
+    items = f"parsed.{_SEAL}"
+    is_sealed = f"parsed.broken IS NULL AND size({items}) = 2 AND {items}[1].{key} = '{_SEAL}'"
+    payload = F.expr(f"IF({is_sealed}, {items}[0], NULL)")
+    rows = raw.withColumn("parsed", parsed).withColumn("payload", payload)
+    for name, column in (first or {}).items():
+        rows = rows.withColumn(name, column)
     # A lambda takes the projection out of whole-stage code generation. Its columns then get a Java
     # method each, instead of one for all that is too long for the JVM ever to compile.
     is_object = F.expr("exists(array(payload), item -> item IS NOT NULL)")
-    return fenced(
-        raw.withColumn("parsed", parsed)
-        .withColumn("payload", payload)
-        .withColumns({"is_object": is_object, **columns})
-        .drop("parsed", "payload")
-    )
+    return fenced(rows.withColumns({"is_object": is_object, **columns}).drop("parsed", "payload"))
+
+
+def field_columns(*fields: str, name: str = "filename") -> dict[str, Column]:
+    """The given trip fields, as a file whose name is the expression ``name`` keeps them."""
+    return {each: FIELDS[each].column(name) for each in fields}
+
+
+def times_are_readable(name: str = "filename") -> Column:
+    start, stop = field_columns(*TIMES, name=name).values()
+    return start.isNotNull() & stop.isNotNull()
 
 
-def field_columns(*fields: str) -> dict[str, Column]:
-    return {name: FIELDS[name].column() for name in fields}
+def fits_layout(layout: str) -> Column:
+    """Whether both times of the payload can be read in a layout, whatever its file is called."""
+    return times_are_readable(repr(LAYOUT_NAMES[layout]))
 
 
 def with_fields(raw: DataFrame, *fields: str) -> DataFrame:

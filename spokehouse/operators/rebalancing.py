@@ -14,52 +14,71 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_km, grid_column, grid_row, in_service_area
+from spokehouse.functions.rules import first_match
+from spokehouse.operators.facts import ROUTE, valid_trips
+from spokehouse.operators.flows import station_events
+from spokehouse.operators.network import station_identities
+from spokehouse.sources.workspace import materialize
 
 CELL_SIZES_KM = (0.5, 1.0, 2.0, 4.0, 8.0)
+# Why bikes stay where they are, unless it is for want of a station to take or give them.
+OBSTACLES = [("latitude IS NULL", "no_position"), ("surplus = 0", "dock_limit")]
 
 
-def nightly_surpluses(trips: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per day and station that is out of balance: arrivals minus departures, and where it stands.
+def _tidy(station_id: str) -> Column:
+    return F.upper(F.trim(station_id))
 
-    A truck can neither collect nor deliver more bikes than a station has docks, so a known
-    capacity limits the ``surplus``. Where the registry has no position, the day's trips give it.
-    """
-    plausible = in_service_area("latitude", "longitude")
-    position = [F.when(plausible, F.col(name)) for name in ("latitude", "longitude")]
-    listed = registry.select(
-        "station_id",
-        position[0].alias("listed_latitude"),
-        position[1].alias("listed_longitude"),
-        F.expr("IF(capacity > 0, capacity, NULL) AS docks"),
+
+def _with_station(rows: DataFrame, identities: DataFrame) -> DataFrame:
+    """Put the id of the whole station in the place of each tidy ``station_id``."""
+    return (
+        rows.join(identities, "station_id", "left")
+        .withColumn("station_id", F.coalesce("canonical_id", "station_id"))
+        .drop("canonical_id")
+    )
+
+
+def _sites(records: DataFrame, registry: DataFrame, identities: DataFrame) -> DataFrame:
+    """Per station, its docks if known, and its listed position or else the one most often recorded."""
+    seen = records.selectExpr(
+        """stack(2, start_station_id, start_latitude, start_longitude,
+                    end_station_id, end_latitude, end_longitude) AS (station_id, latitude, longitude)"""
     )
+    listed = registry.select(_tidy("station_id").alias("station_id"), "latitude", "longitude", "capacity")
+    claims = seen.groupBy(*seen.columns).count().unionByName(listed, allowMissingColumns=True)
+    trust = F.struct(F.isnull("count"), "count", "latitude", "longitude")
     return (
-        trips.selectExpr(
-            """stack(2, start_station_id, DATE(starttime), start_latitude, start_longitude, -1,
-                        end_station_id, DATE(stoptime), end_latitude, end_longitude, 1)
-               AS (station_id, night, latitude, longitude, gain)"""
-        )
-        .groupBy("night", "station_id")
+        _with_station(claims, identities)
+        .groupBy("station_id")
         .agg(
-            F.sum("gain").alias("gain"),
-            F.min(position[0]).alias("seen_latitude"),
-            F.min(position[1]).alias("seen_longitude"),
-        )
-        .where("gain <> 0")
-        .join(listed, "station_id", "left")
-        .selectExpr(
-            "night",
-            "station_id",
-            "greatest(least(gain, docks), -docks) AS surplus",
-            "coalesce(listed_latitude, seen_latitude) AS latitude",
-            "coalesce(listed_longitude, seen_longitude) AS longitude",
+            F.max(F.when(in_service_area("latitude", "longitude"), trust)).alias("best"),
+            F.expr("max(IF(capacity > 0, capacity, NULL)) AS docks"),
         )
+        .select("station_id", "best.latitude", "best.longitude", "docks")
+    )
+
+
+def nightly_surpluses(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per day and station that is out of balance: its ``imbalance``, arrivals minus departures.
+
+    Padded, lower-cased and renumbered ids count as their station. The ``surplus`` is the part that a
+    truck can handle: no more than the station has docks, and none if nobody knows where it stands.
+    """
+    records = records.withColumns({name: _tidy(name) for name in ROUTE})
+    identities = materialize(station_identities(records).select("station_id", "canonical_id"))
+    by_id = station_events(valid_trips(records)).groupBy(F.to_date("instant").alias("night"), "station_id")
+    return (
+        _with_station(by_id.agg(F.expr("-sum(change) AS gain")), identities)
+        .groupBy("night", "station_id")
+        .agg(F.sum("gain").alias("imbalance"))
+        .where("imbalance <> 0")
+        .join(_sites(records, registry, identities), "station_id", "left")
+        .withColumn("surplus", F.expr("IF(latitude IS NULL, 0, greatest(least(imbalance, docks), -docks))"))
     )
 
 
 def _cell(size_km: float) -> Column:
-    """Null without a position, which leaves a station to the last, city-wide matching."""
-    place = F.concat_ws(":", grid_row("latitude", size_km), grid_column("longitude", size_km))
-    return F.when(F.isnotnull("latitude"), place)
+    return F.concat_ws(":", grid_row("latitude", size_km), grid_column("longitude", size_km))
 
 
 def _matched(stations: DataFrame, level: int, cell: Column) -> DataFrame:
@@ -79,7 +98,7 @@ def _matched(stations: DataFrame, level: int, cell: Column) -> DataFrame:
         .selectExpr(
             "*",
             "IF(surplus > 0, spare_so_far, wanted_so_far) AS so_far",
-            "IF(cell IS NULL, 0, least(so_far, movable)) AS last_bike",
+            "least(so_far, movable) AS last_bike",
             "greatest(last_bike - (so_far - abs(surplus)), 0) AS bikes",
         )
         .selectExpr(
@@ -90,17 +109,41 @@ def _matched(stations: DataFrame, level: int, cell: Column) -> DataFrame:
     )
 
 
-def truck_moves(surpluses: DataFrame, cell_sizes_km: Sequence[float] = CELL_SIZES_KM) -> DataFrame:
-    """Moves that settle :func:`nightly_surpluses` until a night has no spare bike or no gap left."""
+def matched_stations(surpluses: DataFrame, cell_sizes_km: Sequence[float] = CELL_SIZES_KM) -> DataFrame:
+    """Match :func:`nightly_surpluses` until a night has no spare bike or no gap left.
+
+    Each station gets its ``claims`` on bikes, and keeps as ``surplus`` what found no partner.
+    """
     cells = [*map(_cell, cell_sizes_km), F.lit("city")]
     # Every window below lies within one night, so this is the only shuffle.
     stations = surpluses.repartition("night")
     for level, cell in enumerate(cells):
         stations = _matched(stations, level, cell)
-    claims = stations.selectExpr(
-        "night",
-        "struct(station_id, latitude, longitude) AS station",
-        f"inline(array({', '.join(f'claim_{level}' for level in range(len(cells)))}))",
+    claims = [f"claim_{level}" for level in range(len(cells))]
+    return stations.withColumn("claims", F.array(*claims)).drop(*claims)
+
+
+def unsettled_bikes(matched: DataFrame) -> DataFrame:
+    """Where :func:`truck_moves` leave part of a day's imbalance, and why. Gains count as positive."""
+    return (
+        matched.withColumn("bikes", F.expr("aggregate(claims.bikes, 0L, (total, bikes) -> total + bikes)"))
+        .withColumn("moved_bikes", F.expr("IF(imbalance > 0, bikes, -bikes)"))
+        .where("moved_bikes <> imbalance")
+        .select(
+            F.expr("night AS activity_date"),
+            "station_id",
+            "imbalance",
+            "moved_bikes",
+            F.expr("imbalance - moved_bikes AS unsettled_bikes"),
+            first_match(OBSTACLES, "no_partner").alias("reason"),
+        )
+    )
+
+
+def truck_moves(matched: DataFrame) -> DataFrame:
+    """The moves between :func:`matched_stations`."""
+    claims = matched.selectExpr(
+        "night", "struct(station_id, latitude, longitude) AS station", "inline(claims)"
     ).where("bikes > 0")
 
     # Going down the numbers, each claim's last bike opens a stretch with one giver and one taker.

@@ -22,6 +22,8 @@ MIN_IDLE_HOURS = 168
 FALSE_START_SECONDS = 120
 MIN_FALSE_STARTS = 3
 SESSION_GAP_MINUTES = 30
+# A bike that nobody takes for so long is assumed to have been collected.
+MAX_STANDING_DAYS = 30
 
 
 def _along_rides(records: DataFrame, results: Mapping[str, Running]) -> DataFrame:
@@ -69,6 +71,37 @@ def idle_spells(records: DataFrame, as_of: date, min_hours: int = MIN_IDLE_HOURS
     )
 
 
+def midnight_stock(records: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
+    """The bikes and free docks of each station at every midnight up to ``as_of`` at which it has a bike.
+
+    A bike stands where a ride ends until its next ride starts. Rides from or to a place outside the
+    stations count here too. ``bikes_moved_later`` are next taken from another station.
+    """
+    rides = _of_real_bikes(records).where("stoptime >= starttime").select(*RIDE)
+    next_ride = following(F.struct("starttime", "start_station_id"))
+    until = f"least(next.starttime, stoptime + INTERVAL {MAX_STANDING_DAYS} DAYS)"
+    # Most stays see no midnight, and equal ones are counted together before they are spread over days.
+    stays = (
+        scan(rides, ["bikeid"], RIDE_ORDER, {"next": next_ride})
+        .selectExpr(
+            "end_station_id AS station_id",
+            "unix_date(DATE(stoptime - INTERVAL 1 MICROSECOND)) + 1 AS first_day",
+            f"unix_date(least(DATE({until} - INTERVAL 1 MICROSECOND), DATE '{as_of}')) AS last_day",
+            "next.start_station_id <> end_station_id AS is_moved",
+        )
+        .where("station_id IS NOT NULL AND first_day <= last_day")
+        .groupBy("station_id", "first_day", "last_day")
+        .agg(F.count("*").alias("bikes"), F.count_if("is_moved").alias("moved"))
+    )
+    return (
+        stays.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .groupBy("station_id", F.date_from_unix_date("day").alias("stock_date"))
+        .agg(F.sum("bikes").alias("bikes"), F.sum("moved").alias("bikes_moved_later"))
+        .join(registry.select("station_id", "capacity"), "station_id", "left")
+        .withColumn("free_docks", F.expr("capacity - least(bikes, capacity)"))
+    )
+
+
 def relocations(records: DataFrame) -> DataFrame:
     """Per pair of stations, how often a bike was left at one and next taken from the other."""
     next_ride = following(F.struct("starttime", "start_station_id"))

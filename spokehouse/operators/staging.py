@@ -1,6 +1,6 @@
 """Staging: raw payloads of every vintage become one typed, graded table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ QUALITY_TIERS = [
 
 STAGED_COLUMNS = (
     "tripduration", *payloads.FIELDS, "usertype", "birth_year", "gender", "gender_category",
-    "age", "age_group", "month_name", "data_quality_tier", *LINEAGE,
+    "age", "age_group", "month_name", "data_quality_tier", *LINEAGE, "recovered_as",
 )
 
 
@@ -79,43 +79,42 @@ def _gender() -> Column:
     return F.coalesce(known, F.lit(0))
 
 
-def _with_rider(raw: DataFrame, fields: Sequence[str], **columns: Column) -> DataFrame:
+def typed_records(
+    raw: DataFrame, name: str = "filename", first: Mapping[str, Column] | None = None, **columns: Column
+) -> DataFrame:
+    """Every raw row, with the columns of a trip record added. Unreadable fields are null.
+
+    The layout goes by the file name in the column ``name``, which may be one of those in ``first``.
+    """
     rider = {"usertype": _usertype(), "birth_year": _birth_year(), "gender": _gender()}
+    fields = payloads.field_columns(*payloads.FIELDS, name=name)
     keys = payloads.keys_of(*fields).union(USERTYPE_KEYS, BIRTH_YEAR_KEYS, GENDER_KEYS)
-    return payloads.with_payload_columns(raw, payloads.field_columns(*fields) | rider | columns, keys)
+    return payloads.with_payload_columns(raw, fields | rider | columns, keys, first)
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
-    """Every raw row, with the columns of a trip record added. Unreadable fields are null."""
-    return _with_rider(raw, list(payloads.FIELDS))
+def staged_records(typed: DataFrame, as_of: date) -> DataFrame:
+    """Grade those :func:`typed_records` that have both times. Ages are those in ``as_of``'s year.
 
-
-def staged_riders(raw: DataFrame, as_of: date, fields: Sequence[str] = TIMES) -> DataFrame:
-    """The rider and ``fields`` of each raw row with both times. Ages are those in ``as_of``'s year."""
+    A row whose times are reversed stays, with a null ``tripduration`` and the lowest grade.
+    """
     return (
-        # Blanking the payload's text in the same step saves copying it along.
-        _with_rider(raw, fields, raw_data=F.lit(None))
-        .drop("raw_data", "is_object")
-        .where("starttime IS NOT NULL AND stoptime IS NOT NULL")
+        typed.where("starttime IS NOT NULL AND stoptime IS NOT NULL")
         .withColumns(
             {
                 "gender_category": riders.gender_label("gender"),
                 "age": riders.age("birth_year", as_of.year),
                 "age_group": riders.age_group("birth_year", as_of.year),
+                "tripduration": F.when(F.expr("starttime <= stoptime"), seconds_between(*TIMES)),
+                "month_name": month_name("month(starttime)"),
             }
         )
+        .withColumn("data_quality_tier", first_match(QUALITY_TIERS, "Low Quality"))
+        .select(*STAGED_COLUMNS)
     )
 
 
 def staged_trips(raw: DataFrame, as_of: date) -> DataFrame:
-    """One typed and graded row per raw row whose two times are readable.
-
-    A row whose times are reversed stays, with a null ``tripduration`` and the lowest grade.
-    """
-    duration = F.when(F.expr("starttime <= stoptime"), seconds_between(*TIMES))
-    return (
-        staged_riders(raw, as_of, list(payloads.FIELDS))
-        .withColumns({"tripduration": duration, "month_name": month_name("month(starttime)")})
-        .withColumn("data_quality_tier", first_match(QUALITY_TIERS, "Low Quality"))
-        .select(*STAGED_COLUMNS)
-    )
+    """One typed and graded row per raw row whose two times are readable as its file's name implies."""
+    # Blanking the payload's text in the same step saves copying it along.
+    typed = typed_records(raw, raw_data=F.lit(None))
+    return staged_records(typed.withColumn("recovered_as", F.lit(None).cast("string")), as_of)

@@ -52,35 +52,39 @@ def visits(records: DataFrame) -> DataFrame:
     return sightings(records.where("starttime IS NOT NULL AND stoptime IS NOT NULL"))
 
 
-def _activity(records: DataFrame, period: Column, *measures: Column) -> DataFrame:
-    return (
-        visits(records)
-        .distinct()
-        .groupBy(*VARIANT, period)
-        .agg(
-            F.expr("count(bikeid) AS activities"),
-            F.expr("count(IF(usertype = 'Subscriber', bikeid, NULL)) AS subscriber_activities"),
-            F.expr("count(IF(usertype = 'Customer', bikeid, NULL)) AS customer_activities"),
-            *measures,
-        )
+def _activity(distinct_visits: DataFrame, period: Column, *measures: Column) -> DataFrame:
+    return distinct_visits.groupBy(*VARIANT, period).agg(
+        F.expr("count(bikeid) AS activities"),
+        F.expr("count(IF(usertype = 'Subscriber', bikeid, NULL)) AS subscriber_activities"),
+        F.expr("count(IF(usertype = 'Customer', bikeid, NULL)) AS customer_activities"),
+        *measures,
     )
 
 
 def daily_activity(records: DataFrame) -> DataFrame:
     """Distinct visits per station variant and day. Those of unknown bikes only mark the day."""
-    return _activity(records, F.expr("DATE(visit_time) AS activity_date"))
+    return _activity(visits(records).distinct(), F.expr("DATE(visit_time) AS activity_date"))
 
 
-def station_dimension(records: DataFrame, as_of: date) -> DataFrame:
-    """One row per station variant, with its traffic, tier and status on ``as_of``."""
-    # A month's active days fit into one number, a bit for each, which shrinks the second shuffle.
-    months = _activity(
-        records,
-        month_start("visit_time"),
+def monthly_activity(distinct_visits: DataFrame) -> DataFrame:
+    """Visits and active days per station variant and month."""
+    # A month's active days fit into one number, a bit for each, which shrinks the shuffle.
+    return _activity(
+        distinct_visits,
+        month_start("visit_time").alias("month_start"),
         F.expr("bit_count(bit_or(shiftleft(1L, day(visit_time)))) AS active_days"),
         F.expr("DATE(min(visit_time)) AS first_day"),
         F.expr("DATE(max(visit_time)) AS last_day"),
     )
+
+
+def station_dimension(records: DataFrame, as_of: date) -> DataFrame:
+    """One row per station variant, with its traffic, tier and status on ``as_of``."""
+    return dimension_from_months(monthly_activity(visits(records).distinct()), as_of)
+
+
+def dimension_from_months(months: DataFrame, as_of: date) -> DataFrame:
+    """The :func:`station_dimension` that sums up some :func:`monthly_activity`."""
     totals = months.groupBy(*VARIANT).agg(
         F.sum("activities").alias("total_trip_activities"),
         F.sum("active_days").alias("active_days_count"),

@@ -12,28 +12,31 @@ PRECEDENCE = ("loaded_at", "load_id", "is_reload")
 ROUTE_MONTH = ["month_start", *ROUTE]
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    # Spark keeps only the first row per key in each task before the shuffle, so copies do not pile up.
+    latest_first = Window.partitionBy(*SOURCE_ROW).orderBy(*map(F.desc, PRECEDENCE))
+    numbered = versions.withColumn("recency", F.row_number().over(latest_first))
+    return numbered.where("recency = 1").drop("recency")
+
+
 def current_versions(rows: DataFrame, is_reload: bool) -> DataFrame:
     """The latest of each source row's versions in one feed, marked with ``is_reload``."""
-    # Spark keeps only the first row per key in each task before the shuffle, so copies do not pile up.
-    latest_first = Window.partitionBy(*SOURCE_ROW).orderBy(F.desc("loaded_at"), F.desc("load_id"))
-    return (
-        rows.withColumn("recency", F.row_number().over(latest_first))
-        .where("recency = 1")
-        .drop("recency")
-        .withColumn("is_reload", F.lit(is_reload))
-    )
+    return _latest(rows.withColumn("is_reload", F.lit(is_reload)))
 
 
-def replacements(stored: DataFrame, reloads: DataFrame) -> DataFrame:
-    """The ``reloads`` that become current, as struct ``new``, with the ``old`` versions they replace.
+def replacements(stored: DataFrame, reloads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The ``reloads`` and new ``records`` that become current, as struct ``new``, beside the ``old``.
 
     ``stored`` holds the :func:`current_versions` so far. ``old`` is null for a row that it lacks.
     """
     new, old = (", ".join(f"{side}.{name}" for name in PRECEDENCE) for side in ("new", "old"))
-    # While reloads are few, this picks out their stored versions without shuffling all others.
-    sent_again = stored.join(reloads.select(*SOURCE_ROW).distinct(), SOURCE_ROW, "semi")
+    arrived = reloads.withColumn("is_reload", F.lit(True))
+    if records is not None:
+        arrived = arrived.unionByName(records.withColumn("is_reload", F.lit(False)))
+    # While arrivals are few, this picks out their stored versions without shuffling all others.
+    sent_again = stored.join(arrived.select(*SOURCE_ROW).distinct(), SOURCE_ROW, "semi")
     return (
-        current_versions(reloads, is_reload=True)
+        _latest(arrived)
         .selectExpr(*SOURCE_ROW, "struct(*) AS new")
         .join(sent_again.selectExpr(*SOURCE_ROW, "struct(*) AS old"), SOURCE_ROW, "left")
         .where(f"old IS NULL OR ({new}) > ({old})")

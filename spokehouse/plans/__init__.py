@@ -2,6 +2,7 @@
 
 A job is a function of a session and the folder that holds the feeds, and returns a DataFrame. One
 that stores something does so under ``output_dir``, by default a new folder in the shared workspace.
-One that depends on the day of the report takes it as ``as_of``. Beside each ``jobs`` module, SQL
+One that depends on the day of the report takes it as ``as_of``. Given a ``warehouse_dir``, a KPI job
+reads the facts and stations stored there instead of its feed. Beside each ``jobs`` module, SQL
 files state the same results independently, for the tests to compare.
 """

@@ -14,6 +14,7 @@ from spokehouse.operators.tuning import spread
 from spokehouse.sources.feeds import RAW_TRIPS, TRIP_RECORDS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import new_folder
+from spokehouse.warehouse.build import stored_model
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,21 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trips(TRIP_RECORDS.read(spark, data_dir))
 
 
-def read_facts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def read_facts(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The facts stored in a warehouse, if one is named, or else those derived from the feed."""
+    if warehouse_dir:
+        return stored_model(spark, warehouse_dir, "facts")
     return trip_facts(TRIP_RECORDS.read(spark, data_dir), as_of)
 
 
-def read_stations(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def read_stations(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The station dimension stored in a warehouse, if one is named, or else that derived from the feed."""
+    if warehouse_dir:
+        return stored_model(spark, warehouse_dir, "stations")
     return station_dimension(TRIP_RECORDS.read(spark, data_dir), as_of)
 
 

@@ -4,17 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import flows, rebalancing
-from spokehouse.plans.common import REPORTING_DATE, read_facts, read_stations, read_trips
+from spokehouse.operators import flows, rebalancing, rides
+from spokehouse.plans.common import REPORTING_DATE, output_folder, read_facts, read_stations, read_trips
 from spokehouse.sources.feeds import STATION_REGISTRY, TRIP_RECORDS
+from spokehouse.sources.tables import Table
+from spokehouse.sources.workspace import materialize
 from spokehouse.warehouse.models import publish_hourly
 
 
 def hourly_station_activity(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish and return the KPI view of departures per station and hour, with names and tiers."""
-    return publish_hourly(read_facts(spark, data_dir, as_of), read_stations(spark, data_dir, as_of))
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    stations = read_stations(spark, data_dir, as_of, warehouse_dir)
+    return publish_hourly(facts, stations)
 
 
 def hourly_station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +37,32 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.rebalancing_need(read_trips(spark, data_dir), registry)
 
 
-def plan_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_bike_stock(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Each station's bikes and free docks at every midnight, reconstructed from the bikes' rides."""
+    records, registry = TRIP_RECORDS.read(spark, data_dir), STATION_REGISTRY.read(spark, data_dir)
+    return rides.midnight_stock(records, registry, as_of)
+
+
+def _matched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, registry = TRIP_RECORDS.read(spark, data_dir), STATION_REGISTRY.read(spark, data_dir)
+    return rebalancing.matched_stations(rebalancing.nightly_surpluses(records, registry))
+
+
+def plan_rebalancing_moves(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each night's truck moves from stations that gained bikes to nearby ones that lost them.
 
-    A row moves ``bikes`` from one station to another in the night after ``activity_date``.
+    A row moves ``bikes`` from one station to another in the night after ``activity_date``. What no
+    truck can settle is stored as the table ``unsettled_bikes``.
     """
-    registry = STATION_REGISTRY.read(spark, data_dir)
-    return rebalancing.truck_moves(rebalancing.nightly_surpluses(read_trips(spark, data_dir), registry))
+    matched = materialize(_matched_stations(spark, data_dir))
+    unsettled = Table(spark, f"{output_folder(spark, output_dir)}/unsettled_bikes")
+    unsettled.replace(rebalancing.unsettled_bikes(matched))
+    return rebalancing.truck_moves(matched)
+
+
+def unsettled_station_imbalances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the night's truck moves leave of each station's imbalance, and why."""
+    return rebalancing.unsettled_bikes(_matched_stations(spark, data_dir))
 
 
 def grid_flow_matrix(

@@ -11,13 +11,14 @@ from spokehouse.warehouse.models import publish_bikes
 
 
 def bike_utilization(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the fleet KPI view, and return every bike's trips, hours, utilisation and ranks.
 
     The view also holds the bikes' maintenance flags and efficiency profiles.
     """
-    return publish_bikes(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return publish_bikes(facts, as_of).select(
         "bikeid", "total_trips", "total_hours_in_use", "avg_trips_per_day", "avg_hours_per_day",
         "avg_trip_duration_minutes", "active_days", "active_months", "trips_per_active_day",
         "operational_days", "utilization_percentage", "overall_pct_subscriber",
@@ -38,20 +39,22 @@ def bike_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_maintenance_flags(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Flag inactive and underused bikes for maintenance."""
-    return bikes.bike_kpis(read_trips(spark, data_dir), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return bikes.bike_kpis(facts, as_of).select(
         "bikeid", "total_trips", "idle_days", "utilization_percentage", "performance_tier",
         "maintenance_flag", "current_status",
     )
 
 
 def bike_efficiency_profiles(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Profile and score each bike's working life."""
-    return bikes.bike_kpis(read_trips(spark, data_dir), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return bikes.bike_kpis(facts, as_of).select(
         "bikeid", "bike_profile", "usage_pattern", "efficiency_score",
         "first_activity_month", "last_activity_month", "recent_month_name",
     )

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.functions.clock import midnight
+from spokehouse.operators.recovery import recovered_trips
 from spokehouse.operators.staging import staged_trips
 from spokehouse.plans.common import (
     DELIVERY_CUTOFFS,
@@ -14,14 +18,23 @@ from spokehouse.plans.common import (
     read_payloads,
     stored,
 )
+from spokehouse.session import sibling_session
 from spokehouse.sources import landing
 from spokehouse.sources.feeds import RAW_TRIPS, ROW_KEY, TRIP_FILE_LINES
-from spokehouse.sources.workspace import new_folder
-from spokehouse.warehouse.build import build
+from spokehouse.sources.workspace import materialize, new_folder
+from spokehouse.warehouse import build, ingestion
 from spokehouse.warehouse.loading import FileLoader, IncrementalStager
 from spokehouse.warehouse.models import staged_table
 
 DEMOGRAPHICS = ("birth_year", "gender", "gender_category", "age", "age_group")
+# The column by which the rows of each view are summed up.
+VIEW_LABELS = {
+    "bikes": "current_status",
+    "hourly": "coalesce(performance_tier, 'Unmatched')",
+    "routes": "route_health_status",
+    "durations": "time_recency",
+    "users": "data_recency",
+}
 
 
 def load_trip_files(
@@ -61,7 +74,32 @@ def stage_trips(
     The table also holds the riders' demographics, which the result leaves out.
     """
     table = staged_table(spark, output_folder(spark, output_dir))
-    return stored(staged_trips(read_payloads(spark, data_dir), as_of), table).drop(*DEMOGRAPHICS)
+    staged = stored(staged_trips(read_payloads(spark, data_dir), as_of), table)
+    return staged.drop(*DEMOGRAPHICS, "recovered_as")
+
+
+def recover_misnamed_trips(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Add the trips that misnamed files lose in staging to the staged table, and return them.
+
+    The feed is staged first if ``output_dir`` holds no staged table. In the table, ``recovered_as``
+    marks a recovered row with its layout. Rows that are there already are not added again.
+    """
+    table = staged_table(spark, output_folder(spark, output_dir))
+    if not table.exists():
+        table.replace(staged_trips(read_payloads(spark, data_dir), as_of))
+    is_recovered = F.isnotnull("recovered_as")
+    found = recovered_trips(RAW_TRIPS.read(spark, data_dir), as_of)
+    new = materialize(found.join(table.read().where(is_recovered).select(*ROW_KEY), list(ROW_KEY), "anti"))
+    if not new.isEmpty():
+        table.append(new.select(*found.columns))
+    recovered = table.read().where(is_recovered)
+    return recovered.drop(*DEMOGRAPHICS).withColumnRenamed("recovered_as", "best_layout")
 
 
 def stage_rider_demographics(
@@ -81,15 +119,11 @@ def incremental_stage_loads(
 ) -> DataFrame:
     """Stage the raw feed in runs that each take only new rows, and return their ledger.
 
-    There is one run for what had been loaded before each cutoff, and a last one for everything.
+    The cutoffs divide the rows that ``output_dir`` has not taken yet into runs.
     """
-    raw = RAW_TRIPS.read(spark, data_dir)
     stager = IncrementalStager(spark, output_folder(spark, output_dir))
-    for run_number in range(1, len(cutoffs) + 2):
-        stager.run(raw.where(delivery_number(cutoffs) <= run_number), as_of, run_number)
-    return stager.ledger.read().select(
-        "load_id", "run_number", "raw_rows", "staged_rows", "first_starttime", "last_starttime"
-    )
+    stager.run(RAW_TRIPS.read(spark, data_dir), as_of, delivery_number(cutoffs))
+    return stager.loads()
 
 
 def build_warehouse(
@@ -103,4 +137,56 @@ def build_warehouse(
 
     Run it again with the same ``output_dir`` to resume after a stop.
     """
-    return build(spark, RAW_TRIPS.path(data_dir), output_folder(spark, output_dir), as_of).summary()
+    return build.build(spark, RAW_TRIPS.path(data_dir), output_folder(spark, output_dir), as_of).summary()
+
+
+def open_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    reporting_dates: Sequence[date] = (REPORTING_DATE, date(2026, 7, 10)),
+) -> DataFrame:
+    """Reopen a warehouse in a new session, and sum up its five views by label for each reporting date.
+
+    Without ``warehouse_dir``, a warehouse is first built from the raw feed. With it, no feed is read.
+    """
+    if not warehouse_dir:
+        warehouse_dir = output_folder(spark, None)
+        build.build(spark, RAW_TRIPS.path(data_dir), warehouse_dir, REPORTING_DATE)
+    session, lines = sibling_session(spark), []
+    for day in reporting_dates:
+        models = build.open_warehouse(session, warehouse_dir, day)
+        lines += [
+            models[name]
+            .withColumns({"reporting_date": F.lit(day), "model": F.lit(name), "label": F.expr(label)})
+            .groupBy("reporting_date", "model", "label")
+            .agg(F.count("*").alias("row_count"), F.sum(build.TRIPS_PER_ROW[name]).alias("trip_total"))
+            for name, label in VIEW_LABELS.items()
+        ]
+    report = new_folder(spark, "view-report")
+    reduce(DataFrame.union, lines).write.parquet(report)
+    return spark.read.parquet(report)
+
+
+def ingest_files_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    second_run_from: date = DELIVERY_CUTOFFS[-1],
+) -> DataFrame:
+    """Carry arriving CSV files all the way into the warehouse, and account for each file's lines.
+
+    The feed's files reach a landing folder in two lots, by the time of their last change, and each
+    lot is followed by a run.
+    """
+    lines = TRIP_FILE_LINES.read(spark, data_dir)
+    is_early = F.max("file_modified_time") < midnight(second_run_from)
+    early = materialize(lines.groupBy("filename").agg(is_early.alias("is_early")).where("is_early"))
+    landing_folder, folder = new_folder(spark, "landing"), output_folder(spark, output_dir)
+    for lot in (lines.join(early, "filename", "semi"), lines.join(early, "filename", "anti")):
+        landing.write_split_files(lot, landing_folder)
+        ingestion.ingest(spark, landing_folder, folder, as_of)
+    return ingestion.file_accounts(spark, folder)

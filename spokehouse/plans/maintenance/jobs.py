@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import versions
 from spokehouse.operators.facts import ROUTE
 from spokehouse.plans.common import (
     DELIVERY_CUTOFFS,
@@ -18,10 +17,10 @@ from spokehouse.plans.common import (
     output_folder,
 )
 from spokehouse.sources.feeds import ROW_KEY, TRIP_RECORDS, TRIP_RELOADS
-from spokehouse.sources.workspace import materialize
+from spokehouse.warehouse import compaction
 from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.months import refresh_months, refresh_report
-from spokehouse.warehouse.reloads import RouteTotals, TripStore
+from spokehouse.warehouse.reloads import Restater, TripStore
 from spokehouse.warehouse.station_totals import StationTotals
 
 
@@ -42,15 +41,12 @@ def merge_trip_reloads(
 def restate_route_totals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Correct the published monthly route totals after reloads, and report each that changed."""
-    needed = (*ROW_KEY, "loaded_at", "starttime", "stoptime", *ROUTE)
-    records = TRIP_RECORDS.read(spark, data_dir).select(*needed)
-    reloads = TRIP_RELOADS.read(spark, data_dir).select(*needed)
-    current = materialize(versions.current_versions(records, is_reload=False))
-    published = RouteTotals(spark, output_folder(spark, output_dir))
-    if not published.totals.exists():
-        published.publish(current)
-    return published.restate(versions.replacements(current, reloads), number=1)
+    """Correct the published monthly route totals after reloads, and report each that changed.
+
+    Run again on the same ``output_dir``, it corrects them for whatever either feed has gained.
+    """
+    restater = Restater(spark, output_folder(spark, output_dir))
+    return restater.update(TRIP_RECORDS.read(spark, data_dir), TRIP_RELOADS.read(spark, data_dir))
 
 
 def refresh_changed_months(
@@ -77,9 +73,28 @@ def incremental_station_totals(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
 ) -> DataFrame:
-    """Keep the station totals current batch by batch, never counting a re-sent visit twice."""
+    """Keep the station totals current batch by batch, never counting a re-sent visit twice.
+
+    The cutoffs divide the loads that ``output_dir`` has not counted yet into batches.
+    """
     state = StationTotals(spark, output_folder(spark, output_dir))
-    records = TRIP_RECORDS.read(spark, data_dir)
-    for number in range(1, len(cutoffs) + 2):
-        state.add_batch(records.where(delivery_number(cutoffs) == number), number)
+    state.add_new(TRIP_RECORDS.read(spark, data_dir), delivery_number(cutoffs))
     return state.totals.read()
+
+
+def compact_fact_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DATE,
+    rows_per_file: int = compaction.ROWS_PER_FILE,
+) -> DataFrame:
+    """Merge the small files that deliveries leave in the fact table, and report each month.
+
+    A fact table that ``output_dir`` holds already is compacted as it is, without reading the feed.
+    """
+    table = fact_table(spark, output_folder(spark, output_dir), rows_per_file)
+    if not table.exists():
+        table.replace(compaction.facts_by_delivery(TRIP_RECORDS.read(spark, data_dir), as_of))
+    return compaction.compaction_report(table, files_before=compaction.compact(table))

@@ -1,22 +1,16 @@
--- uses: typed_payloads
-WITH files AS (
-    SELECT filename,
+-- uses: layout_fits
+SELECT filename, total_rows, named_layout, named_rows,
+       IF(fitting > 0, layout, 'unknown') AS best_layout,
+       fitting AS best_rows,
+       best_layout <> named_layout AS misnamed,
+       lost_trips
+FROM (
+    SELECT filename, named_layout, layout,
            count(*) AS total_rows,
-           CASE WHEN filename LIKE '%2015%' THEN 'slash'
-                WHEN regexp_matches(filename, '202[2345]') THEN 'shifted'
-                ELSE 'plain' END AS named_layout,
-           count(s['stoptime'] - s['starttime']) AS slash,
-           count(t['start_station_id'] - t['stoptime']) AS shifted,
-           count(coalesce(t['ended_at'], t['stoptime'], t['col3'])
-                 - coalesce(t['started_at'], t['starttime'], t['col2'])) AS plain
-    FROM typed_payloads
-    GROUP BY filename
+           count(*) FILTER (named_layout IN layouts) AS named_rows,
+           count(*) FILTER (layout IN layouts) AS fitting,
+           count(*) FILTER (layout IN layouts AND named_layout NOT IN layouts) AS lost_trips
+    FROM (SELECT *, unnest(['plain', 'shifted', 'slash']) AS layout FROM layout_fits)
+    GROUP BY ALL
 )
-SELECT filename, total_rows, named_layout,
-       max(fitting) FILTER (layout = named_layout) AS named_rows,
-       coalesce(first(layout ORDER BY fitting DESC, layout <> named_layout, layout) FILTER (fitting > 0),
-                'unknown') AS best_layout,
-       max(fitting) AS best_rows,
-       best_layout <> named_layout AS misnamed
-FROM (UNPIVOT files ON slash, shifted, plain INTO NAME layout VALUE fitting)
-GROUP BY filename, total_rows, named_layout
+QUALIFY row_number() OVER (PARTITION BY filename ORDER BY fitting DESC, layout <> named_layout, layout) = 1

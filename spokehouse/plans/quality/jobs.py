@@ -75,7 +75,7 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_misnamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files whose content does not fit the layout that their name implies."""
+    """Find files whose content does not fit the layout that their name implies, and the trips lost."""
     return audits.layout_fit(read_payloads(spark, data_dir))
 
 

@@ -10,14 +10,15 @@ from spokehouse.warehouse.models import publish_durations, publish_users
 
 
 def trip_duration_analysis(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the duration KPI view, and return the trips, ages and shares of its cells.
 
     A cell is a duration class, rider type, day type, hour and month. The view also holds the
     cells' rankings and patterns.
     """
-    return publish_durations(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return publish_durations(facts, as_of).select(
         *durations.CELL, "trip_count", "unique_start_stations", "unique_end_stations",
         "avg_rider_age", "avg_duration_minutes", "min_duration_minutes", "max_duration_minutes",
         "pct_of_total_trips",
@@ -25,38 +26,44 @@ def trip_duration_analysis(
 
 
 def duration_cell_rankings(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rank the duration view's cells within their bucket, rider type, season and month."""
-    return durations.duration_kpis(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return durations.duration_kpis(facts, as_of).select(
         *durations.CELL, "trip_count", "season", "month_name", "quarter", "year_month",
         *durations.RANKS, "volume_category", "time_recency",
     )
 
 
-def duration_cell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_cell_patterns(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Label the duration view's cells with ride pattern, duration profile and time of day."""
-    return durations.duration_kpis(read_facts(spark, data_dir), REPORTING_DATE).select(
+    facts = read_facts(spark, data_dir, warehouse_dir=warehouse_dir)
+    return durations.duration_kpis(facts, REPORTING_DATE).select(
         *durations.CELL, "duration_profile", "ride_pattern", "avg_duration_per_station",
         "peak_period", "day_segment", "hour_segment",
     )
 
 
 def duration_band_summary(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The distribution of trips over four bands of duration, with the riders' mean age."""
-    return durations.duration_bands(read_facts(spark, data_dir, as_of))
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return durations.duration_bands(facts)
 
 
 def user_type_analysis(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the rider KPI view, and return the use per minute, rider type and gender.
 
     The view also holds each minute's monthly summary and intensity labels.
     """
-    return publish_users(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return publish_users(facts, as_of).select(
         *ridership.MINUTE, "hourly_trips",
         "unique_bikes_used", "unique_start_stations", "unique_end_stations",
         "hourly_avg_duration", "hourly_min_duration", "hourly_max_duration",
@@ -65,10 +72,11 @@ def user_type_analysis(
 
 
 def user_month_summary(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Roll the rider view's minutes up to monthly totals and peak shares."""
-    return ridership.rider_months(read_facts(spark, data_dir, as_of)).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return ridership.rider_months(facts).select(
         *ridership.RIDER_MONTH, "season", "total_trips",
         "total_bikes_used", "total_start_stations_used", "total_end_stations_used",
         "overall_avg_duration", "overall_avg_age", "peak_trips", "off_peak_trips", "pct_peak_trips",
@@ -78,10 +86,11 @@ def user_month_summary(
 
 
 def user_minute_intensity(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Mark the rider view's minutes that are busier than usual for their rider type and hour."""
-    return ridership.rider_kpis(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return ridership.rider_kpis(facts, as_of).select(
         *ridership.MINUTE, "hourly_trips", "peak_period_detail", "usage_pattern",
         "traffic_intensity", "trips_per_bike_per_hour", "data_recency", "gender_text",
         "day_type", "day_segment",
@@ -93,6 +102,9 @@ def user_type_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.trips_by_time_of_day(read_trips(spark, data_dir))
 
 
-def ridership_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridership_cube(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Dashboard totals for every combination of year, rider type, gender and day type."""
-    return ridership.ridership_totals(read_facts(spark, data_dir))
+    facts = read_facts(spark, data_dir, warehouse_dir=warehouse_dir)
+    return ridership.ridership_totals(facts)

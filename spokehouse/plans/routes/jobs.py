@@ -13,7 +13,6 @@ from spokehouse.plans.common import (
     read_facts,
     read_stations,
     read_trips,
-    stored,
 )
 from spokehouse.sources import landing
 from spokehouse.sources.extracts import CsvExtract
@@ -23,13 +22,14 @@ from spokehouse.warehouse.models import publish_routes
 
 
 def popular_routes(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the route KPI view, and return every route's volumes, ranks and station names.
 
     The view also holds the routes' rider profiles, grades and health, and the time of the query.
     """
-    facts, stations = read_facts(spark, data_dir, as_of), read_stations(spark, data_dir, as_of)
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    stations = read_stations(spark, data_dir, as_of, warehouse_dir)
     return publish_routes(facts, stations, as_of).select(
         "route_id", "start_station_id", "start_station_name", "start_station_tier",
         "end_station_id", "end_station_name", "end_station_tier",
@@ -41,27 +41,34 @@ def popular_routes(
     )
 
 
-def route_rider_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_rider_profiles(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell commuter, tourist and weekend routes apart by their shares of riders and times."""
-    return routes.assessed_routes(read_facts(spark, data_dir), REPORTING_DATE).select(
+    facts = read_facts(spark, data_dir, warehouse_dir=warehouse_dir)
+    return routes.assessed_routes(facts, REPORTING_DATE).select(
         *ROUTE, "trip_count", "pct_subscriber", "pct_customer", "pct_morning_peak",
         "pct_evening_peak", "pct_weekend", "pct_male", "pct_female", "route_profile",
     )
 
 
-def route_volume_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_volume_maturity(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Grade routes by volume, maturity and significance, for network planning."""
-    return routes.assessed_routes(read_facts(spark, data_dir), REPORTING_DATE).select(
+    facts = read_facts(spark, data_dir, warehouse_dir=warehouse_dir)
+    return routes.assessed_routes(facts, REPORTING_DATE).select(
         *ROUTE, "trip_count", "active_months",
         "route_maturity", "route_volume_tier", "network_significance",
     )
 
 
 def route_health_actions(
-    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rate each route's health and efficiency, and recommend an action."""
-    return routes.assessed_routes(read_facts(spark, data_dir, as_of), as_of).select(
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    return routes.assessed_routes(facts, as_of).select(
         *ROUTE, "route_health_status", "operational_recommendation", "route_efficiency_score"
     )
 
@@ -94,12 +101,19 @@ def export_route_extract(
     *,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Export the routes, busiest first, as CSV files for a dashboard, and read the export back."""
-    facts, stations = read_facts(spark, data_dir, as_of), read_stations(spark, data_dir, as_of)
+    """Export the routes, busiest first, as CSV files for a dashboard, and read the export back.
+
+    The folder ``route_extract`` holds the current export and nothing else.
+    """
+    facts = read_facts(spark, data_dir, as_of, warehouse_dir)
+    stations = read_stations(spark, data_dir, as_of, warehouse_dir)
     listed = routes.route_kpis(facts, stations, as_of).select(
         "start_station_id", "start_station_name", "end_station_id", "end_station_name",
         "trip_count", "last_trip_date",
     )
-    path = f"{output_folder(spark, output_dir)}/route_extract"
-    return stored(routes.numbered_routes(listed), CsvExtract(spark, path, sort_by=["line_position"]))
+    numbered = routes.numbered_routes(listed)
+    extract = CsvExtract(spark, output_folder(spark, output_dir), "route_extract")
+    extract.replace(numbered, "line_position")
+    return extract.read(numbered.schema)

@@ -42,3 +42,12 @@ def get_session(
         if master.startswith("local"):
             builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster, with the settings of ``spark`` but none of its views."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

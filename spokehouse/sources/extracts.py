@@ -2,10 +2,10 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.tables import Table
+from spokehouse.sources.folders import Folder
 
 # Inner quotes are doubled and backslashes are plain, as spreadsheets and dashboards expect.
 _DIALECT = {
@@ -19,18 +19,32 @@ _DIALECT = {
 }
 
 
-class CsvExtract(Table):
-    """An unpartitioned table of CSV files whose names, and lines, follow the order ``sort_by``.
+class CsvExtract:
+    """The CSV files directly in ``folder/name``, which are always those of one complete export.
 
     A null is written as nothing and empty text as ``""``, so every value survives.
     """
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.orderBy(*self.sort_by).write.options(**_DIALECT).csv(folder)
-
-    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.path = f"{folder}/{name}"
+        self._spark = spark
+        self._folder = Folder(spark, folder)
+        self._name = name
+
+    def replace(self, rows: DataFrame, *order: Column | str) -> None:
+        """Export ``rows`` in ``order``, by file name and line. The export before moves to ``_retired``."""
+        draft, retired = (f"{hidden}/{self._name}-{uuid4().hex}" for hidden in ("_drafts", "_retired"))
+        rows.orderBy(*order).write.options(**_DIALECT).csv(f"{self._folder.path}/{draft}")
+        if self._folder.has(self._name):
+            self._folder.move(self._name, retired)
+        try:
+            self._folder.move(draft, self._name)
+        finally:
+            if self._folder.has(retired) and not self._folder.has(self._name):
+                self._folder.move(retired, self._name)
+
+    def read(self, schema: StructType | str) -> DataFrame:
         # The reader would turn "" into null, so it is given a stand-in that no value can equal.
         empty = uuid4().hex
-        reader = self.spark.read.schema(schema).options(**_DIALECT)
-        rows = reader.csv(folders, multiLine=True, emptyValue=empty, mode="FAILFAST")
-        return rows.replace(empty, "")
+        reader = self._spark.read.schema(schema).options(**_DIALECT)
+        return reader.csv(self.path, multiLine=True, emptyValue=empty, mode="FAILFAST").replace(empty, "")

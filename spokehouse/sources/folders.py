@@ -66,3 +66,7 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if not self._files.rename(source, target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Callers may name only what they have written in this run."""
+        self._files.delete(self._hadoop_path(self._root, name), True)

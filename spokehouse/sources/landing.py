@@ -1,6 +1,8 @@
 """Landing folders: trip files as they arrive, before anything is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.sources.feeds import RAW_TRIPS
@@ -9,6 +11,7 @@ from spokehouse.sources.workspace import materialize
 
 LINES_PER_PIECE = 100_000
 
+_GLOB_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _PIECE_INDEX_SCHEMA = (
     "piece STRING, filename STRING, first_line BIGINT, file_modified_time TIMESTAMP_NTZ"
@@ -25,15 +28,21 @@ def read_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RAW_TRIPS.schema).options(**_JSON_OPTIONS).json(folder)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all text files under ``folder``, named by their path within it.
+def _name_within(spark: SparkSession, folder: str, path: str) -> Column:
+    """The path within ``folder`` of the file whose full address is in the column ``path``."""
+    folder_prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
+    return F.expr(f"url_decode(replace(regexp_replace({path}, r'{folder_prefix}', ''), '+', '%2B'))")
+
+
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """The numbered lines of the text files under ``folder``, or under some ``paths`` within it.
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the counts of the
-    blocks before it tell where those numbers start.
+    Files are named by their path within the folder. A large one is read in blocks by many tasks. Each
+    numbers its own lines, and the counts of the blocks before it tell where those numbers start.
     """
-    folder_prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
+    sources = [folder] if paths is None else [f"{folder}/{path.translate(_GLOB_ESCAPES)}" for path in paths]
     text = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        spark.read.text(sources, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start",
             "_metadata.file_modification_time",
@@ -43,12 +52,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    relative_path = f"regexp_replace(file_path, r'{folder_prefix}', '')"
     blocks = materialize(
         text.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("shift", lines_so_far - F.col("last_serial"))
-        .withColumn("filename", F.expr(f"url_decode(replace({relative_path}, '+', '%2B'))"))
+        .withColumn("filename", _name_within(spark, folder, "file_path"))
     )
     return text.join(blocks, block).selectExpr(
         "filename",
@@ -58,8 +66,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_new_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of a landing folder, whether it holds whole files or split ones.
+
+    Files whose ``filename`` is in ``known`` are not opened.
+    """
+    is_split = Folder(spark, folder).has("index/_SUCCESS")
+    read = read_split_files if is_split else read_lines
+    if known is None:
+        return read(spark, folder)
+    if is_split:
+        listed = _piece_index(spark, folder).selectExpr("filename", "concat('piece=', piece) AS path")
+    else:
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        name = _name_within(spark, folder, "_metadata.file_path")
+        listed = files.select(name.alias("filename"), name.alias("path"))
+    new = listed.join(known.select("filename"), "filename", "anti")
+    return read(spark, folder, [file.path for file in new.collect()])
+
+
 def write_split_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write numbered lines to a new folder as the text files they came from.
+    """Add numbered lines to a landing folder as the text files they came from, which must be new.
 
     Long files are split into pieces, so that no task has to write a whole one. ``index`` tells
     where each piece belongs. A missing line is written as a blank one, to keep the numbers.
@@ -71,21 +98,26 @@ def write_split_files(lines: DataFrame, folder: str, lines_per_piece: int = LINE
         pieces.withColumn("missing", F.zeroifnull(F.col("line_number") - previous - 1))
         .sortWithinPartitions("piece", "line_number")
         .selectExpr("piece", "concat(repeat(chr(10), INT(missing)), line_text)")
-        .write.partitionBy("piece")
+        .write.mode("append")
+        .partitionBy("piece")
         .option("maxRecordsPerFile", 0)
         .text(f"{folder}/files", lineSep="\n")
     )
     pieces.groupBy("piece", "filename").agg(
         F.min("line_number").alias("first_line"),
         F.max("file_modified_time").alias("file_modified_time"),
-    ).write.parquet(f"{folder}/index")
+    ).write.parquet(f"{folder}/index", mode="append")
+
+
+def _piece_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_PIECE_INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
-def read_split_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_split_files(spark: SparkSession, folder: str, pieces: Sequence[str] | None = None) -> DataFrame:
     """The numbered lines of files that were delivered in pieces by :func:`write_split_files`."""
-    index = spark.read.schema(_PIECE_INDEX_SCHEMA).parquet(f"{folder}/index")
+    index = _piece_index(spark, folder)
     return (
-        read_lines(spark, f"{folder}/files")
+        read_lines(spark, f"{folder}/files", pieces)
         .selectExpr("regexp_extract(filename, 'piece=([^/]+)') AS piece", "line_number", "line_text")
         .join(index, "piece")
         .selectExpr(

@@ -1,13 +1,17 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place leaves a broken table if the job stops halfway. Here Spark writes each
-change to a new folder, and a small version file then names the folders that make up the table::
+change to a hidden folder, and a small version file then commits it::
 
     facts/write=w3f9c.../trip_year=2026/trip_month=5/part-....parquet
-    facts/_versions/00000002.json
+    facts/_versions/00000002/version.json
 
-Nothing is ever deleted, so a DataFrame from :meth:`Table.read` stays valid while the table moves
-on. A table has one writer at a time.
+Only current rows are left in sight, so any Parquet reader can use the folder. While files are being
+swapped, the version file stands among them, which gives such a reader an error instead of wrong
+rows; :class:`Table` completes an interrupted swap. A table has one writer at a time.
+
+Replaced files are deleted only by the object that wrote them. Those of earlier runs are moved to
+``_retired``, for their owner to clear.
 """
 
 import json
@@ -17,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,25 +30,35 @@ from spokehouse.sources.folders import Folder
 
 # Name of the only partition of an unpartitioned table.
 _WHOLE_TABLE = ""
+_SWAPPING = "write=unfinished"
+
 
+def _version_folder(number: int) -> str:
+    return f"_versions/{number:08d}"
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08d}.json"
+
+def file_name() -> Column:
+    """On rows just read from a table, the name of their file within it."""
+    return F.regexp_extract(F.input_file_name(), ".*/(write=w.+)", 1)
 
 
 @dataclass
 class _Version:
-    """The state of a table. ``live`` lists, for each write folder, its partitions still in use."""
+    """The state of a table, after a change that added one ``write`` folder and ``replaced`` some paths.
+
+    ``live`` lists, for each write folder, its partitions still in use.
+    """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     live: dict[str, list[str]] = field(default_factory=dict)
-    partly_replaced: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    write: str = ""
+    replaced: list[str] = field(default_factory=list)
 
 
 class Table:
-    """A stored table, optionally partitioned or sorted.
+    """A stored table, optionally partitioned, sorted or cut into files of ``max_rows_per_file``.
 
     Partition values must be whole numbers or plain words, and never null. With ``rebalance``, a
     quiet partition gets one file and a busy one is split over many tasks; turn it off to save that
@@ -60,126 +75,150 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[Column | str] = (),
         rebalance: bool = True,
+        max_rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self.rebalance = rebalance
+        self.max_rows_per_file = max_rows_per_file
         self._folder = Folder(spark, path)
+        self._own_writes: set[str] = set()
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._current().number
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def note(self, name: str, default: Any = None) -> Any:
         return self._current().notes.get(name, default)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the given partitions of it."""
+        """The table as it is now, or only the given partitions. Use it before those are replaced."""
         version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, partitions)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self._read_files(folders, schema)
+        return self._read(version, self._folders(version, partitions))
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of the files that :func:`file_name` has named."""
+        return self._read(self._current(), [f"{self.path}/{name}" for name in names])
 
     def folders(self) -> list[str]:
-        """The folders in use. Other write folders can be removed once their readers are done."""
+        """The folders that hold the current rows."""
         return self._folders(self._current(), None)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the partitions into which ``rows`` fall."""
         if not self.partition_by:
             return {_WHOLE_TABLE}
-        return {
-            "/".join(f"{column}={values[column]}" for column in self.partition_by)
-            for values in rows.select(*self.partition_by).distinct().collect()
-        }
-
-    def unseen(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The distinct ``rows`` that the given partitions do not hold yet.
-
-        Rows are compared in the columns of ``rows``, and nulls equal each other. Unlike an anti
-        join, this takes one shuffle and merges copies before it.
-        """
-        if not self.exists():
-            return rows.distinct()
-        return (
-            rows.withColumn("is_stored", F.lit(False))
-            .union(self.read(partitions).select(*rows.columns, F.lit(True)))
-            .groupBy(*rows.columns)
-            .agg(F.bool_or("is_stored").alias("is_stored"))
-            .where("NOT is_stored")
-            .drop("is_stored")
-        )
+        return {self.partition(*values) for values in rows.select(*self.partition_by).distinct().collect()}
+
+    def partition(self, *values: int | str) -> str:
+        """The name of the partition with these values."""
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table. Earlier notes go with the earlier rows."""
-        self._commit(_Version(self._current().number), rows, notes)
+        version = self._current()
+        self._commit(_Version(version.number), rows, notes, replaced=list(version.live))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self._current(), rows, notes)
+        self._commit(self._current(), rows, notes, replaced=[])
+
+    def replace_files(self, names: Collection[str], rows: DataFrame, **notes: Any) -> None:
+        """Swap the files that :func:`file_name` has named for ``rows``."""
+        self._commit(self._current(), rows, notes, replaced=list(names))
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Swap the given partitions for ``rows``. A partition that gets no rows disappears."""
-        version = self._current()
+        version, replaced = self._current(), []
         for write, held in version.live.items():
             version.live[write] = [name for name in held if name not in partitions]
-            if version.live[write] != held:
-                version.partly_replaced.append(write)
-        self._commit(version, rows, notes)
+            if version.live[write]:
+                replaced.extend(f"{write}/{name}" for name in held if name in partitions)
+            else:
+                replaced.append(write)
+        self._commit(version, rows, notes, replaced)
 
     def _current(self) -> _Version:
+        if self._folder.has(f"{_SWAPPING}/version.json"):
+            self._swap(self._version_in(_SWAPPING))
         # Versions are numbered without gaps, so the last is found by bisection instead of listing.
         beyond = 1
-        while self._folder.has(_version_file(beyond)):
+        while self._folder.has(_version_folder(beyond)):
             beyond *= 2
-        last = bisect_left(range(1, beyond), True, key=lambda n: not self._folder.has(_version_file(n)))
-        if not last:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(_version_file(last))))
+        last = bisect_left(range(1, beyond), True, key=lambda n: not self._folder.has(_version_folder(n)))
+        return self._version_in(_version_folder(last)) if last else _Version()
+
+    def _version_in(self, folder: str) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(f"{folder}/version.json")))
 
     def _folders(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
         folders = []
         for write, held in version.live.items():
             wanted = [name for name in held if partitions is None or name in partitions]
-            if wanted == held and write not in version.partly_replaced:
+            if wanted == held:
                 folders.append(f"{self.path}/{write}")
             else:
                 folders.extend(f"{self.path}/{write}/{name}" for name in wanted)
         return folders
 
-    def _commit(self, base: _Version, rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _read(self, version: _Version, paths: list[str]) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
+
+    def _commit(self, base: _Version, rows: DataFrame, notes: dict[str, Any], replaced: list[str]) -> None:
         schema = StructType.fromJson(base.schema) if base.schema else rows.schema.toNullable()
         stored_types = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != stored_types:
             raise ValueError(f"{self.path} has the columns {stored_types}, not {dict(rows.dtypes)}")
         write = f"write=w{uuid4().hex}"
-        self._write_files(rows, f"{self.path}/{write}")
-        live = {**base.live, write: self._partitions_in(write)}
-        live = {folder: held for folder, held in live.items() if held}
+        self._write_files(rows, f"{self.path}/_drafts/{write}")
+        self._own_writes.add(write)
+        live = {**base.live, write: self._partitions_in(f"_drafts/{write}")}
         version = _Version(
             number=base.number + 1,
             schema=schema.jsonValue(),
-            live=live,
-            partly_replaced=sorted(live.keys() & set(base.partly_replaced)),
+            live={folder: held for folder, held in live.items() if held},
             notes={**base.notes, **notes},
+            write=write,
+            replaced=replaced,
         )
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-
-    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).to(schema)
+        self._folder.publish_text(f"{_SWAPPING}/version.json", json.dumps(asdict(version)))
+        self._swap(version)
+
+    def _swap(self, version: _Version) -> None:
+        """Bring the files in sight into line with a committed version. Any step may be done already."""
+        for path in version.replaced:
+            if path.partition("/")[0] in self._own_writes:
+                self._folder.remove(path)
+            else:
+                self._move(path, f"_retired/{version.number:08d}/{path}")
+        self._move(f"_drafts/{version.write}", version.write)
+        self._move(_SWAPPING, _version_folder(version.number))
+
+    def _move(self, name: str, new_name: str) -> None:
+        """A stopped writer, or a reader that met the swap, may have made the move before."""
+        try:
+            self._folder.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if self._folder.has(name):
+                raise
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         if self.sort_by:
             rows = rows.orderBy(*self.partition_by, *self.sort_by)
         elif self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(folder, partitionBy=list(self.partition_by))
+        options = {"maxRecordsPerFile": self.max_rows_per_file} if self.max_rows_per_file else {}
+        rows.write.options(**options).parquet(folder, partitionBy=list(self.partition_by))
 
     def _partitions_in(self, write: str) -> list[str]:
         found = [_WHOLE_TABLE]

@@ -2,6 +2,6 @@
 
 Files can be most of a year late and still have to count, so no watermark could ever close a window
 or forget a key. State therefore lives in partitioned tables instead of the state store: a batch
-reads and rewrites only the partitions that it touches. Every table notes the last batch that it
+meets only the stored rows of its own days or months. Every table notes the last batch that it
 has taken, in the same commit as the rows, which makes a replayed batch harmless.
 """

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.sources.arrivals import progress_of, rows_beyond
 from spokehouse.sources.feeds import TRIP_RECORDS
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.tables import Table
@@ -82,19 +83,27 @@ class TripStream(ABC):
     def replay(self, rows: DataFrame, delivery: Column) -> DataFrame:
         """Backfill from stored ``rows``, which reach an inbox one ``delivery`` at a time.
 
-        The stream catches up with each delivery and stops. A stopped backfill can be run again.
+        The stream catches up with each delivery and stops. Run again, a backfill first completes a
+        stopped one and then delivers only the rows that have been loaded since.
         """
-        folder = Folder(self.spark, self.folder)
-        if not folder.has("pending"):
-            with folder.publishing("pending") as draft:
+        folder, inbox = Folder(self.spark, self.folder), f"{self.folder}/inbox"
+        earlier = folder.names("pending")
+        if earlier:
+            self._deliver_pending(folder)
+            self.start(inbox).awaitTermination()
+            delivered = self.spark.read.schema(self.feed.schema).parquet(inbox, recursiveFileLookup=True)
+            rows = rows_beyond(rows, progress_of(delivered))
+        if not earlier or not rows.isEmpty():
+            with folder.publishing(f"pending/{len(earlier):06d}") as draft:
                 rows.withColumn("delivery", delivery).write.parquet(draft, partitionBy="delivery")
                 if not Folder(self.spark, draft).names(".", prefix="delivery="):
                     # An empty delivery still gets the tables created.
                     rows.write.parquet(f"{draft}/delivery=0")
-        # The first run is for whatever a stopped backfill had delivered already.
-        if folder.names("inbox"):
-            self.start(f"{self.folder}/inbox").awaitTermination()
-        for name in folder.names("pending", prefix="delivery="):
-            folder.move(f"pending/{name}", f"inbox/{name}")
-            self.start(f"{self.folder}/inbox").awaitTermination()
+            self._deliver_pending(folder)
         return self.result()
+
+    def _deliver_pending(self, folder: Folder) -> None:
+        backfill = folder.names("pending")[-1]
+        for name in folder.names(f"pending/{backfill}", prefix="delivery="):
+            folder.move(f"pending/{backfill}/{name}", f"inbox/{backfill}/{name}")
+            self.start(f"{self.folder}/inbox").awaitTermination()

@@ -6,34 +6,51 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import seconds_between, slot_start
 from spokehouse.operators.facts import MONTH, PLACEHOLDER_BIKE, valid_trips, with_month
 from spokehouse.operators.rides import SESSION_GAP_MINUTES, merged_sessions, single_trip_sessions
-from spokehouse.sources.tables import Table
-from spokehouse.streaming.base import TripStream, append_once, has_taken, upsert_once
-
-BIKE_BUCKETS = 16
+from spokehouse.sources.tables import Table, file_name
+from spokehouse.sources.workspace import materialize
+from spokehouse.streaming.base import TripStream, append_once, has_taken
+from spokehouse.warehouse.days import days_of, stored_on, unseen
+
+# Appended positions are merged into the table once they have made it so many times as long.
+MERGE_AT_GROWTH = 3
+SESSIONS_PER_FILE = 200_000
 TURNAROUND_MINUTES = 10
 
+_SESSION_REACH = f"session_end + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+_WAIT = f"INTERVAL {TURNAROUND_MINUTES} MINUTES"
+
 
 class LastPositionStream(TripStream):
-    """Keeps where each bike was last left, by the time of the ride and not of its arrival here."""
+    """Keeps where each bike was last left, by the time of the ride and not of its arrival here.
+
+    A batch appends one row for each of its bikes, and :meth:`result` merges a bike's rows. The table
+    is rewritten only when appended rows are most of it, so on average a batch costs what it holds.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bikes = Table(spark, f"{folder}/bike_positions", partition_by=["bucket"])
+        self.bikes = Table(spark, f"{folder}/bike_positions")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where("bikeid IS NOT NULL AND stoptime >= starttime").selectExpr(
             "bikeid",
-            f"INT(pmod(xxhash64(bikeid), {BIKE_BUCKETS})) AS bucket",
             """struct(stoptime, starttime, filename, file_row_number, load_id,
                       end_station_id, end_latitude, end_longitude) AS latest""",
             "1L AS rows_seen",
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_once(self.bikes, batch, self._latest, batch_id)
+        if has_taken(self.bikes, batch_id):
+            return
+        held = self.bikes.read().count() if self.bikes.exists() else 0
+        merged_rows = self.bikes.note("merged_rows") or held
+        if held > MERGE_AT_GROWTH * merged_rows:
+            self.bikes.replace(self._latest(batch.unionByName(self.bikes.read())), batch_id=batch_id)
+        else:
+            self.bikes.append(self._latest(batch), batch_id=batch_id, merged_rows=merged_rows)
 
     def result(self) -> DataFrame:
-        return self.bikes.read().selectExpr(
+        return self._latest(self.bikes.read()).selectExpr(
             "bikeid",
             "latest.stoptime AS last_seen",
             "latest.end_station_id AS station_id",
@@ -44,7 +61,7 @@ class LastPositionStream(TripStream):
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bikeid", "bucket").agg(
+        return rows.groupBy("bikeid").agg(
             F.max("latest").alias("latest"), F.sum("rows_seen").alias("rows_seen")
         )
 
@@ -52,55 +69,69 @@ class LastPositionStream(TripStream):
 class SessionStream(TripStream):
     """Keeps each bike's spells of continuous use. A late trip can extend or join stored ones.
 
-    Sessions are filed under the month in which they start. A batch rewrites its own months and
-    those of the stored sessions that it comes near.
+    Sessions are filed in order of their start, under its month. The few that a trip could continue
+    two days later are kept apart, under month 0. A batch is merged only with those and with the
+    sessions around its own days, and rewrites only the files in which a session has changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sessions_per_file: int = SESSIONS_PER_FILE):
         super().__init__(spark, folder)
-        self.sessions = Table(spark, f"{folder}/bike_sessions", partition_by=MONTH)
+        self.sessions = Table(
+            spark, f"{folder}/bike_sessions", MONTH, rebalance=False, max_rows_per_file=sessions_per_file
+        )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return self._filed(single_trip_sessions(valid_trips(arriving)))
+        return single_trip_sessions(valid_trips(arriving))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if has_taken(self.sessions, batch_id):
             return
-        months = set()
-        if self.sessions.exists():
-            months = self._months_affected(batch)
-            batch = batch.unionByName(self.sessions.read(months))
-        merged = self._filed(merged_sessions(batch))
-        self.sessions.replace_partitions(months, merged, batch_id=batch_id)
+        if not self.sessions.exists():
+            self.sessions.append(self._filed(merged_sessions(batch)), batch_id=batch_id)
+            return
+        changes = materialize(self._changes(batch))
+        outdated, new = changes.where("file IS NOT NULL"), changes.where("file IS NULL").drop("file")
+        files = [file for (file,) in outdated.select("file").distinct().collect()]
+        others = self.sessions.read_files(files).join(outdated, ["bikeid", "session_start"], "anti")
+        rewritten = self._filed(new.unionByName(others.drop(*MONTH)))
+        self.sessions.replace_files(files, rewritten, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop(*MONTH, "months_reached")
+        return self.sessions.read().drop(*MONTH)
 
     @staticmethod
     def _filed(sessions: DataFrame) -> DataFrame:
-        """Add the month, and into how many later months a trip could still continue the session."""
-        reach = f"session_end + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-        later_months = f"12 * (year({reach}) - trip_year) + month({reach}) - trip_month"
-        return with_month(sessions, "session_start").withColumn("months_reached", F.expr(later_months))
-
-    def _months_affected(self, batch: DataFrame) -> set[str]:
-        """The months that the batch reaches, and those of stored sessions that reach into them."""
-        each_month = """explode(sequence(12 * trip_year + trip_month - 1,
-                                         12 * trip_year + trip_month - 1 + months_reached)) AS month"""
-        reached = batch.selectExpr("bikeid", each_month)
-        spilling = self.sessions.read().where("months_reached > 0")
-        reaching_in = spilling.selectExpr("bikeid", each_month, *MONTH).join(
-            reached.distinct(), ["bikeid", "month"], "semi"
+        is_short = F.expr(f"datediff(DATE({_SESSION_REACH}), DATE(session_start)) <= 1")
+        filed_at = F.when(is_short, F.col("session_start"))
+        filed = with_month(sessions.withColumn("filed_at", filed_at), "filed_at").drop("filed_at")
+        return filed.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH, "session_start")
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The sessions that the batch makes and, with their ``file``, the stored ones that go into them."""
+        days = days_of(batch, "session_start - INTERVAL 1 DAY", "session_start", _SESSION_REACH)
+        short, long = (
+            stored.select(*batch.columns, file_name().alias("file"))
+            for stored in (
+                stored_on(self.sessions, days, "session_start"),
+                self.sessions.read([self.sessions.partition(0, 0)]),
+            )
+        )
+        near = short.union(long).join(batch.select("bikeid").distinct(), "bikeid", "semi")
+        return (
+            merged_sessions(batch.unionByName(near.drop("file")))
+            .unionByName(near, allowMissingColumns=True)
+            .groupBy(*batch.columns)
+            .agg(F.max("file").alias("file"), F.count("*").alias("sides"))
+            .where("sides = 1")
+            .drop("sides")
         )
-        own = reached.selectExpr("month DIV 12 AS trip_year", "month % 12 + 1 AS trip_month")
-        return self.sessions.partitions_of(own.union(reaching_in.select(*MONTH)))
 
 
 class TurnaroundStream(TripStream):
     """Appends each pair of a bike's arrival and its departure from there within ten minutes.
 
     Either half may come first, so all distinct ``events`` are kept. A pair is appended by the batch
-    that brings the later of its halves.
+    that brings the later of its halves, which is compared only with the events of its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -109,49 +140,39 @@ class TurnaroundStream(TripStream):
         self.turnarounds = Table(spark, f"{folder}/turnarounds")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        # An arrival is also filed under the next month if a matching departure could fall there.
-        deadline = f"stoptime + INTERVAL {TURNAROUND_MINUTES} MINUTES"
-        spill = f"IF(month({deadline}) <> month(stoptime), {deadline}, NULL)"
-        events = (
-            valid_trips(arriving)
-            .where(F.col("bikeid") != PLACEHOLDER_BIKE)
-            .selectExpr(
-                "bikeid",
-                f"""stack(3, start_station_id, starttime, false, starttime,
-                             end_station_id, stoptime, true, stoptime,
-                             end_station_id, stoptime, true, {spill})
-                    AS (station_id, instant, is_arrival, filed_at)""",
-            )
-            .where("filed_at IS NOT NULL")
+        trips = valid_trips(arriving).where(F.col("bikeid") != PLACEHOLDER_BIKE)
+        events = trips.selectExpr(
+            "bikeid",
+            """stack(2, start_station_id, starttime, false, end_station_id, stoptime, true)
+               AS (station_id, instant, is_arrival)""",
         )
-        return with_month(events, "filed_at").drop("filed_at")
+        return with_month(events, "instant")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.events.partitions_of(batch)
-        unseen = self.events.unseen(batch, months)
-        append_once(self.events, unseen.withColumn("first_batch", F.lit(batch_id)), batch_id)
-        events = self.events.read(months).withColumn("is_new", F.col("first_batch") == batch_id)
-        append_once(self.turnarounds, self._new_pairs(events), batch_id)
+        days = days_of(batch, f"instant - {_WAIT}", f"instant + {_WAIT}")
+        fresh = unseen(batch, self.events, days, "instant")
+        append_once(self.events, fresh.withColumn("first_batch", F.lit(batch_id)), batch_id)
+        near = stored_on(self.events, days, "instant")
+        new, old = near.where(f"first_batch = {batch_id}"), near.where(f"first_batch < {batch_id}")
+        append_once(self.turnarounds, self._pairs(new, near).union(self._pairs(old, new)), batch_id)
 
     def result(self) -> DataFrame:
         return self.turnarounds.read()
 
     @staticmethod
-    def _new_pairs(events: DataFrame) -> DataFrame:
+    def _pairs(with_arrivals: DataFrame, with_departures: DataFrame) -> DataFrame:
         """An arrival only meets the departures of its own ten-minute slot and the next."""
-        wait = f"INTERVAL {TURNAROUND_MINUTES} MINUTES"
-        place = ["bikeid", "station_id", *MONTH]
-        slotted = events.withColumn("slot", slot_start("instant", TURNAROUND_MINUTES))
-        arrivals = slotted.where("is_arrival").selectExpr(
-            *place, f"explode(array(slot, slot + {wait})) AS slot", "instant AS arrived_at", "is_new"
+        place, slot = ["bikeid", "station_id"], slot_start("instant", TURNAROUND_MINUTES)
+        both_slots = F.explode(F.array(slot, slot + F.expr(_WAIT)))
+        arrivals = with_arrivals.where("is_arrival").select(
+            *place, both_slots.alias("slot"), F.expr("instant AS arrived_at")
         )
-        departures = slotted.where("NOT is_arrival").selectExpr(
-            *place, "slot", "instant AS departed_at", "is_new AS departure_is_new"
+        departures = with_departures.where("NOT is_arrival").select(
+            *place, slot.alias("slot"), F.expr("instant AS departed_at")
         )
         return (
             arrivals.join(departures, [*place, "slot"])
-            .where(f"departed_at >= arrived_at AND departed_at <= arrived_at + {wait}")
-            .where("is_new OR departure_is_new")
-            .select("bikeid", "station_id", "arrived_at", "departed_at")
+            .where(f"departed_at >= arrived_at AND departed_at <= arrived_at + {_WAIT}")
+            .select(*place, "arrived_at", "departed_at")
             .withColumn("wait_seconds", seconds_between("arrived_at", "departed_at"))
         )

@@ -13,6 +13,7 @@ from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import cached
 from spokehouse.streaming.base import TripStream, append_once
+from spokehouse.warehouse.days import days_of, unseen
 from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.quarantine import quarantine_table
 
@@ -44,7 +45,7 @@ class FactStream(TripStream):
 class DistinctTripStream(TripStream):
     """Appends each trip once, however much later its copies arrive.
 
-    A copy starts in the same month as its original, so only a batch's own months are searched.
+    A copy starts on the same day as its original, so only a batch's own days are searched.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,7 +57,8 @@ class DistinctTripStream(TripStream):
         return with_month(with_duration(timed))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.trips, self.trips.unseen(batch, self.trips.partitions_of(batch)), batch_id)
+        new = unseen(batch, self.trips, days_of(batch, "starttime"), "starttime")
+        append_once(self.trips, new, batch_id)
 
     def result(self) -> DataFrame:
         return self.trips.read().drop(*MONTH)

@@ -1,10 +1,9 @@
-"""Build the whole warehouse from raw rows, taking up where a stopped build left off."""
+"""Build the whole warehouse from raw rows, taking up where a stopped build left off, and reopen it."""
 
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,38 +24,34 @@ from spokehouse.warehouse.models import (
 
 log = logging.getLogger(__name__)
 
-# Per model: how it is kept, and how many trips (for stations, visits) one of its rows stands for.
-MODELS = {
-    "staged": ("table", "1"),
-    "facts": ("table", "1"),
-    "stations": ("table", "total_trip_activities"),
-    "bikes": ("view", "total_trips"),
-    "hourly": ("view", "departures"),
-    "routes": ("view", "trip_count"),
-    "durations": ("view", "trip_count"),
-    "users": ("view", "hourly_trips"),
+TABLES = {"staged": staged_table, "facts": fact_table, "stations": station_table}
+# How many trips (for stations, visits) one row of each model stands for.
+TRIPS_PER_ROW = {
+    "staged": "1",
+    "facts": "1",
+    "stations": "total_trip_activities",
+    "bikes": "total_trips",
+    "hourly": "departures",
+    "routes": "trip_count",
+    "durations": "trip_count",
+    "users": "hourly_trips",
 }
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The eight models by name, and the report of their data tests."""
+    """The eight models by name, the report of their data tests, and their sizes as tested."""
 
     models: Mapping[str, DataFrame]
     test_report: DataFrame
+    sizes: DataFrame
 
     def summary(self) -> DataFrame:
         """One row per model, with its rows and the trips that they account for."""
-        lines = (
-            self.models[name].selectExpr(
-                f"'{name}' AS model",
-                f"'{kept_as}' AS materialization",
-                "count(*) AS row_count",
-                f"coalesce(sum({trips}), 0) AS trip_total",
-            )
-            for name, (kept_as, trips) in MODELS.items()
+        kept_as = F.when(F.col("model").isin(*TABLES), "table").otherwise("view")
+        return self.sizes.select(
+            "model", kept_as.alias("materialization"), "row_count", F.col("weight").alias("trip_total")
         )
-        return reduce(DataFrame.union, lines)
 
 
 def _input_stamp(spark: SparkSession, path: str) -> str:
@@ -66,28 +61,48 @@ def _input_stamp(spark: SparkSession, path: str) -> str:
     return str(files.agg(stamp).first()[0])
 
 
+def _refresh(table: Table, rows: Callable[[], DataFrame], **origin: object) -> None:
+    """Write the table, unless it was finished from the same ``origin``."""
+    if all(table.note(name) == value for name, value in origin.items()):
+        log.info("%s is up to date", table.path)
+    else:
+        table.replace(rows(), **origin)
+
+
 def build(spark: SparkSession, raw_path: str, folder: str, as_of: date) -> Warehouse:
     """Store staged trips, facts and stations in ``folder``, publish the views, and test them all.
 
-    A table that was finished from the same raw files and reporting date is used as it is. One that
-    a stop left half written was never committed, so it is simply written again.
+    ``raw_path`` is Parquet with the columns of the raw feed, such as the table of a ``FileLoader``. A
+    table that was finished from the same raw files and reporting date is used as it is. One that a
+    stop left half written was never committed, so it is simply written again.
     """
-    built_from = f"{_input_stamp(spark, raw_path)} as of {as_of}"
-
-    def finished(table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        if table.note("built_from") == built_from:
-            log.info("%s is up to date", table.path)
-        else:
-            table.replace(rows(), built_from=built_from)
-        return table.read()
-
     raw = spark.read.schema(RAW_TRIPS.schema).parquet(raw_path)
-    staged = finished(staged_table(spark, folder), lambda: staged_trips(spread(raw), as_of))
-    facts, stations = side_by_side(
+    staged, facts, stations = (table(spark, folder) for table in TABLES.values())
+    built_from = f"{_input_stamp(spark, raw_path)} as of {as_of}"
+    _refresh(staged, lambda: staged_trips(spread(raw), as_of), built_from=built_from)
+    records, version = staged.read(), staged.version()
+    side_by_side(
         spark,
-        lambda: finished(fact_table(spark, folder), lambda: facts_by_month(staged, as_of)),
-        lambda: finished(station_table(spark, folder), lambda: station_dimension(staged, as_of)),
+        lambda: _refresh(facts, lambda: facts_by_month(records, as_of), staged_version=version),
+        lambda: _refresh(stations, lambda: station_dimension(records, as_of), staged_version=version),
     )
-    models = {"staged": staged, "facts": facts, "stations": stations}
-    models |= publish_views(facts, stations, as_of)
-    return Warehouse(models, run_tests(spark, models, folder))
+    models = open_warehouse(spark, folder, as_of)
+    return Warehouse(models, *run_tests(spark, models, folder, weights=TRIPS_PER_ROW))
+
+
+def stored_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the three tables. Raises ``FileNotFoundError`` unless all are finished and belong together."""
+    tables = {model: table(spark, folder) for model, table in TABLES.items()}
+    sources = {tables[model].note("staged_version") for model in ("facts", "stations")}
+    if sources != {tables["staged"].version()}:
+        raise FileNotFoundError(f"no finished warehouse in {folder}; build it, or resume its build")
+    return tables[name].read()
+
+
+def open_warehouse(spark: SparkSession, folder: str, as_of: date) -> dict[str, DataFrame]:
+    """Publish the five views over a finished warehouse in this session, and return all eight models.
+
+    Nothing is built, tested or written. The views go by ``as_of``; the tables keep their values.
+    """
+    tables = {name: stored_model(spark, folder, name) for name in TABLES}
+    return tables | publish_views(tables["facts"], tables["stations"], as_of)

@@ -4,18 +4,19 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar
+from functools import partial, reduce
+from typing import ClassVar, NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.tuning import side_by_side
+from spokehouse.operators.tuning import fenced, side_by_side
 from spokehouse.sources.tables import Table
+from spokehouse.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +33,31 @@ REPORT_SCHEMA = pa.schema(
         "error": pa.string(),
     }
 )
+SIZE_SCHEMA = pa.schema({"model": pa.string(), "row_count": pa.int64(), "weight": pa.int64()})
+
+_TROUBLE = (KeyError, PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
 class DataTest(ABC):
-    """An expectation about one column of one model."""
+    """An expectation about one column of one model, which is judged from counts of its values."""
 
     name: ClassVar[str]
+    # Whether each row with an offending value is a failure, or only the value itself.
+    counts_rows: ClassVar[bool] = True
     model: str
     column: str
 
+    def value(self) -> Column:
+        """What to count, as text; null for a row that cannot fail."""
+        return F.col(self.column).cast("string")
+
+    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
+        """The rows of ``counts`` whose ``value``, with that ``count``, breaks the expectation."""
+        return counts
+
     @abstractmethod
-    def failing_rows(self, models: Models) -> DataFrame:
+    def failing_rows(self, model: DataFrame, offending: DataFrame) -> DataFrame:
         """One row per failure."""
 
 
@@ -53,8 +67,11 @@ class NotNull(DataTest):
 
     name = "not_null"
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        return models[self.model].where(F.isnull(self.column))
+    def value(self) -> Column:
+        return F.when(F.isnull(self.column), "missing")
+
+    def failing_rows(self, model: DataFrame, offending: DataFrame) -> DataFrame:
+        return model.where(F.isnull(self.column))
 
 
 @dataclass(frozen=True)
@@ -62,10 +79,14 @@ class Unique(DataTest):
     """Fails once for every value that occurs more than once."""
 
     name = "unique"
+    counts_rows = False
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        values = models[self.model].where(F.isnotnull(self.column))
-        return values.groupBy(self.column).count().where("count > 1")
+    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
+        return counts.where("count > 1")
+
+    def failing_rows(self, model: DataFrame, offending: DataFrame) -> DataFrame:
+        value = F.col("value").cast(model.schema[self.column].dataType)
+        return offending.select(value.alias(self.column), "count")
 
 
 @dataclass(frozen=True)
@@ -76,9 +97,12 @@ class Relationship(DataTest):
     parent: str
     parent_column: str
 
-    def failing_rows(self, models: Models) -> DataFrame:
-        known = models[self.parent].select(F.col(self.parent_column).alias(self.column))
-        return models[self.model].where(F.isnotnull(self.column)).join(known, self.column, "anti")
+    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
+        known = models[self.parent].select(F.col(self.parent_column).cast("string").alias("value"))
+        return counts.join(known.distinct(), "value", "anti")
+
+    def failing_rows(self, model: DataFrame, offending: DataFrame) -> DataFrame:
+        return model.join(offending.selectExpr("value AS orphan"), self.value() == F.col("orphan"), "semi")
 
 
 # Several of these are known to fail on real feeds: reversed times leave no duration, a station has
@@ -113,35 +137,97 @@ DECLARED_TESTS = (
 )
 
 
-def _outcome(test: DataTest, models: Models, folder: str) -> dict[str, object]:
-    """The test's row of the report. Trouble with one test is reported, not raised."""
-    row = {"test_name": test.name, "model": test.model, "column_name": test.column}
+class Tested(NamedTuple):
+    report: DataFrame
+    sizes: DataFrame
+
+
+def _line(test: DataTest, status: str, **details: object) -> dict[str, object]:
+    subject = {"test_name": test.name, "model": test.model, "column_name": test.column}
+    return {**subject, "status": status, **details}
+
+
+def _offending_values(name: str, tests: Sequence[DataTest], models: Models, weight: str) -> DataFrame:
+    """In one pass over a model, the offending values by ``test`` number, and last a row with its size."""
+    values = F.array(*(test.value() for test in tests), F.lit("any"))
+    counts = fenced(
+        models[name]
+        .select(F.posexplode(values).alias("test", "value"), F.expr(f"BIGINT({weight}) AS weight"))
+        .where("value IS NOT NULL")
+        .groupBy("test", "value")
+        .agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    )
+    found = (test.offending(counts.where(f"test = {number}"), models) for number, test in enumerate(tests))
+    return materialize(reduce(DataFrame.unionByName, found, counts.where(f"test = {len(tests)}")))
+
+
+def _test_together(
+    name: str, tests: Sequence[DataTest], models: Models, weight: str, folder: str
+) -> tuple[list[dict], dict]:
+    """The report's lines for some tests of one model, and the model's size."""
+    offending = _offending_values(name, tests, models, weight)
+    totals = offending.groupBy("test").agg(F.count("*"), F.sum("count"), F.sum("weight"))
+    totals = {number: figures for number, *figures in totals.collect()}
+    lines = []
+    for number, test in enumerate(tests):
+        if number in totals:
+            values, rows, _ = totals[number]
+            path = f"{folder}/{test.name}_{test.model}_{test.column}"
+            test.failing_rows(models[name], offending.where(f"test = {number}")).write.parquet(path)
+            failures = rows if test.counts_rows else values
+            lines.append(_line(test, "fail", failures=failures, failing_rows=path))
+        else:
+            lines.append(_line(test, "pass", failures=0))
+    _, rows, total_weight = totals.get(len(tests), (0, 0, 0))
+    return lines, {"model": name, "row_count": rows, "weight": total_weight}
+
+
+def _test_model(
+    name: str, tests: Sequence[DataTest], models: Models, weight: str, folder: str
+) -> tuple[list[dict], dict]:
+    """Run a model's tests together. If that fails, each runs alone, so that none stops another."""
     try:
-        if test.column not in models[test.model].columns:
-            return row | {"status": "error", "error": "the model has no such column"}
-        failing = test.failing_rows(models)
-        failures = failing.count()
-        if not failures:
-            return row | {"status": "pass", "failures": 0}
-        path = f"{folder}/{test.name}_{test.model}_{test.column}"
-        failing.write.parquet(path)
-        return row | {"status": "fail", "failures": failures, "failing_rows": path}
-    except (KeyError, PySparkException, Py4JJavaError) as error:
-        log.exception("could not run %s", test)
-        return row | {"status": "error", "error": f"{type(error).__name__}: {error}"}
+        return _test_together(name, tests, models, weight, f"{folder}/test_failures/{uuid4().hex}")
+    except _TROUBLE as error:
+        log.exception("could not run %s", tests)
+        if len(tests) > 1:
+            lines = [_test_model(name, [test], models, "1", folder)[0][0] for test in tests]
+        else:
+            lines = [_line(test, "error", error=f"{type(error).__name__}: {error}") for test in tests]
+        return lines, {"model": name}
 
 
 def run_tests(
-    spark: SparkSession, models: Models, folder: str, tests: Sequence[DataTest] = DECLARED_TESTS
-) -> DataFrame:
-    """Run ``tests`` and return the stored report, which has one row for each.
-
-    ``status`` is ``pass``, ``fail`` or ``error``. ``failing_rows`` names the Parquet folder with the
-    rows of a failed test.
+    spark: SparkSession,
+    models: Models,
+    folder: str,
+    tests: Sequence[DataTest] = DECLARED_TESTS,
+    weights: Mapping[str, str] | None = None,
+) -> Tested:
+    """Run ``tests`` in one pass per model, and return the stored report and sizes of the models.
+
+    The report has a row for each test, whose ``status`` is ``pass``, ``fail`` or ``error``. Only for a
+    failed test are the failing rows fetched, into the Parquet folder ``failing_rows``. A model's size
+    is its ``row_count`` and the sum of its expression in ``weights``; both are null if its pass failed.
     """
-    failures_folder = f"{folder}/test_failures/{uuid4().hex}"
-    runs = (partial(_outcome, test, models, failures_folder) for test in tests)
-    outcomes = pa.Table.from_pylist(side_by_side(spark, *runs), REPORT_SCHEMA)
-    report = Table(spark, f"{folder}/test_report")
-    report.replace(spark.createDataFrame(outcomes).hint("rebalance"))
-    return report.read()
+    lines, by_model = [], {name: [] for name in models}
+    for test in tests:
+        if test.model in models and test.column in models[test.model].columns:
+            by_model[test.model].append(test)
+        else:
+            lines.append(_line(test, "error", error="the model has no such column"))
+    runs = (
+        partial(_test_model, name, own, models, (weights or {}).get(name, "1"), folder)
+        for name, own in by_model.items()
+    )
+    sizes = []
+    for own_lines, size in side_by_side(spark, *runs):
+        lines += own_lines
+        sizes.append(size)
+
+    def stored(name: str, rows: list[dict], schema: pa.Schema) -> DataFrame:
+        table = Table(spark, f"{folder}/{name}")
+        table.replace(spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1))
+        return table.read()
+
+    return Tested(stored("test_report", lines, REPORT_SCHEMA), stored("model_sizes", sizes, SIZE_SCHEMA))

@@ -4,19 +4,23 @@ Both loaders write a run's rows as one partition and enter the run in a ledger a
 stop in between, the ledger does not know the run, and the next attempt replaces that partition.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.csv_lines import parsed_lines
 from spokehouse.operators.staging import staged_trips
 from spokehouse.operators.tuning import side_by_side, spread
+from spokehouse.sources.arrivals import LOADED_FILE, new_deliveries, progress_of
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import materialize
 
-MAX_NAMED_LOADS = 500
+_LOADS_SCHEMA = """
+    load_id STRING, run_number INT, raw_rows BIGINT, staged_rows BIGINT,
+    first_starttime TIMESTAMP_NTZ, last_starttime TIMESTAMP_NTZ"""
 
 
 def _runs_table(spark: SparkSession, path: str) -> Table:
@@ -40,8 +44,10 @@ class FileLoader:
         self._quarantine = _runs_table(spark, f"{folder}/rejected_lines")
         self.ledger = Table(spark, f"{folder}/loaded_files")
 
-    def raw(self) -> DataFrame:
-        return self._raw.read().drop("run_number")
+    def raw(self, runs: Iterable[int] | None = None) -> DataFrame:
+        """The loaded rows of all runs, or of the given ones."""
+        partitions = None if runs is None else set(map(self._raw.partition, runs))
+        return self._raw.read(partitions).drop("run_number")
 
     def quarantine(self) -> DataFrame:
         return self._quarantine.read().drop("run_number")
@@ -70,46 +76,48 @@ class FileLoader:
             partial(_write_run, self._raw, loaded, run_number, finished),
             partial(_write_run, self._quarantine, rejected, run_number, finished),
         )
-        files = parsed.groupBy("filename").agg(
+        counts = parsed.groupBy("filename").agg(
             F.expr("count_if(problem IS NULL) AS loaded_rows"),
             F.expr("count(problem) AS rejected_rows"),
         )
-        self.ledger.append(files.selectExpr("*", *stamp), last_run=run_number)
+        # A file without a single data line is loaded too.
+        files = lines.select("filename").distinct().join(counts, "filename", "left").fillna(0)
+        self.ledger.append(files.selectExpr("*", *stamp, f"{run_number} AS run_number"), last_run=run_number)
 
 
 class IncrementalStager:
-    """Adds newly loaded raw rows to the ``staged`` table; ``ledger`` has a row per load and run."""
+    """Adds newly loaded raw rows to the ``staged`` table; ``ledger`` has a row per run, load and file."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.staged = _runs_table(spark, f"{folder}/staged")
         self.ledger = Table(spark, f"{folder}/staged_loads")
 
-    def run(self, raw: DataFrame, as_of: date, run_number: int | None = None) -> None:
-        """Stage the rows of ``raw`` that no earlier run took. A finished run is not repeated."""
-        finished = self.ledger.note("last_run", 0)
-        run_number = run_number or finished + 1
-        if run_number <= finished:
-            return
-        new = self._not_yet_taken(raw) if finished else raw
-        _write_run(self.staged, staged_trips(spread(new, read_from=raw), as_of), run_number, finished)
-
-        taken = new.groupBy("load_id").agg(
-            F.count("*").alias("raw_rows"), F.max("loaded_at").alias("taken_until")
-        )
-        staged = self.staged.read([f"run_number={run_number}"]).groupBy("load_id").agg(
-            F.count("*").alias("staged_rows"),
-            F.min("starttime").alias("first_starttime"),
-            F.max("starttime").alias("last_starttime"),
+    def run(self, raw: DataFrame, as_of: date, delivery: Column | None = None) -> None:
+        """Stage the rows of ``raw`` that no earlier run took. With none, nothing changes.
+
+        Each ``delivery`` number among them makes a run of its own, under that number if it is free.
+        """
+        deliveries = new_deliveries(raw, self.ledger, F.lit(1) if delivery is None else delivery)
+        for number, new in deliveries.items():
+            finished = self.ledger.note("last_run", 0)
+            run_number = max(number, finished + 1)
+            _write_run(self.staged, staged_trips(spread(new), as_of), run_number, finished)
+            staged = self.staged.read([self.staged.partition(run_number)]).groupBy(*LOADED_FILE).agg(
+                F.count("*").alias("staged_rows"),
+                F.min("starttime").alias("first_starttime"),
+                F.max("starttime").alias("last_starttime"),
+            )
+            taken = progress_of(new, F.count("*").alias("raw_rows"))
+            entries = taken.join(staged, LOADED_FILE, "left").fillna(0, ["staged_rows"])
+            self.ledger.append(entries.withColumn("run_number", F.lit(run_number)), last_run=run_number)
+
+    def loads(self) -> DataFrame:
+        """The ledger, summed up per load and run."""
+        if not self.ledger.exists():
+            return self.ledger.spark.createDataFrame([], _LOADS_SCHEMA)
+        return self.ledger.read().groupBy("load_id", "run_number").agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.sum("staged_rows").alias("staged_rows"),
+            F.min("first_starttime").alias("first_starttime"),
+            F.max("last_starttime").alias("last_starttime"),
         )
-        entries = taken.join(staged, "load_id", "left").fillna(0, ["staged_rows"])
-        self.ledger.append(entries.withColumn("run_number", F.lit(run_number)), last_run=run_number)
-
-    def _not_yet_taken(self, raw: DataFrame) -> DataFrame:
-        """Rows of unknown loads, however old, and rows that a known load delivered since."""
-        progress = self.ledger.read().groupBy("load_id").agg(F.max("taken_until").alias("mark"))
-        new = raw.join(materialize(progress), "load_id", "left").where("mark IS NULL OR loaded_at > mark")
-        # While the new loads are few, naming them lets the scan skip the payloads of all others.
-        loads = new.select("load_id").distinct().take(MAX_NAMED_LOADS + 1)
-        if len(loads) <= MAX_NAMED_LOADS:
-            new = new.where(F.col("load_id").isin([load.load_id for load in loads]))
-        return new.drop("mark")

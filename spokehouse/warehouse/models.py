@@ -18,9 +18,9 @@ def staged_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/staged")
 
 
-def fact_table(spark: SparkSession, folder: str) -> Table:
+def fact_table(spark: SparkSession, folder: str, max_rows_per_file: int | None = None) -> Table:
     """Partitioned by year and month. It takes its rows as :func:`facts_by_month` arranges them."""
-    return Table(spark, f"{folder}/facts", partition_by=MONTH, rebalance=False)
+    return Table(spark, f"{folder}/facts", MONTH, rebalance=False, max_rows_per_file=max_rows_per_file)
 
 
 def latest_first(trips: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.rules import first_match
 from spokehouse.operators import versions
-from spokehouse.operators.facts import IS_TRIP, MONTH, with_duration, with_month
+from spokehouse.operators.facts import IS_TRIP, MONTH, ROUTE, with_duration, with_month
 from spokehouse.operators.versions import PRECEDENCE, ROUTE_MONTH, SOURCE_ROW
+from spokehouse.sources.arrivals import progress_of, rows_beyond
+from spokehouse.sources.feeds import ROW_KEY
 from spokehouse.sources.tables import Table
 from spokehouse.sources.workspace import materialize
 
@@ -30,12 +32,15 @@ class TripStore:
     def merge(self, reloads: DataFrame) -> set[str]:
         """Let newer versions replace stored ones, all at once, and name the months rewritten."""
         stored = self.table.read().select(*SOURCE_ROW, *PRECEDENCE, *MONTH, "in_first_load")
-        replaced = materialize(versions.replacements(stored, with_month(reloads)))
+        return self.apply(materialize(versions.replacements(stored, with_month(reloads))))
+
+    def apply(self, replaced: DataFrame) -> set[str]:
+        """Store the winners of some replacements. Doing so again changes no row."""
         winners = replaced.selectExpr("new.*", "coalesce(old.in_first_load, false) AS in_first_load")
         losers = replaced.where("old IS NOT NULL").select("old.*")
         months = self.table.partitions_of(winners.select(*MONTH).union(losers.select(*MONTH)))
         if months:
-            unaffected = self.table.read(months).join(losers.select(*SOURCE_ROW), SOURCE_ROW, "anti")
+            unaffected = self.table.read(months).join(replaced.select(*SOURCE_ROW), SOURCE_ROW, "anti")
             self.table.replace_partitions(months, unaffected.unionByName(winners))
         return months
 
@@ -63,7 +68,7 @@ class RouteTotals:
 
         Restatements are numbered upwards from 1. Repeating one only returns its report again.
         """
-        entry = [f"restatement={number}"]
+        entry = [self.restatements.partition(number)]
         if self.totals.note("restatement", 0) < number:
             changes = materialize(self._with_year(versions.route_month_changes(replaced)))
             years = self.totals.partitions_of(changes)
@@ -77,7 +82,10 @@ class RouteTotals:
             unchanged = published.join(restated, ROUTE_MONTH, "anti")
             corrected = unchanged.unionByName(self._with_year(restated.where("trips > 0")))
             self.totals.replace_partitions(years, corrected, restatement=number)
-        return self.restatements.read(entry).drop("restatement")
+        return self.report(number)
+
+    def report(self, number: int) -> DataFrame:
+        return self.restatements.read([self.restatements.partition(number)]).drop("restatement")
 
     @staticmethod
     def _with_year(totals: DataFrame) -> DataFrame:
@@ -97,3 +105,48 @@ class RouteTotals:
                 "seconds_before + seconds AS seconds_after",
             )
         )
+
+
+class Restater:
+    """Keeps :class:`RouteTotals` in step with two growing feeds, by the versions that they count.
+
+    The replacements of a restatement are stored before they are applied, so one that was stopped is
+    finished from the same rows, whatever has arrived since.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.published = RouteTotals(spark, folder)
+        self._counted = TripStore(spark, f"{folder}/counted")
+        self._replaced = Table(spark, f"{folder}/counted/replacements")
+        self._ledger = Table(spark, f"{folder}/counted/loads")
+
+    def update(self, records: DataFrame, reloads: DataFrame) -> DataFrame:
+        """Correct the totals for all that is new, and return the report of the latest restatement.
+
+        The first update starts from the totals of ``records`` alone.
+        """
+        needed = (*ROW_KEY, "loaded_at", "starttime", "stoptime", *ROUTE)
+        records, reloads = records.select(*needed), reloads.select(*needed)
+        if not self._ledger.exists():
+            self._counted.initialise(records)
+            self.published.publish(self._counted.table.read())
+            self._ledger.append(progress_of(records), restatement=0)
+            records = records.limit(0)
+        else:
+            records = materialize(rows_beyond(records, self._ledger.read()))
+        number = self._replaced.note("restatement", 0)
+        if number > self._ledger.note("restatement"):
+            self._finish(number, records.limit(0))
+
+        stored = self._counted.table.read()
+        replaced = materialize(versions.replacements(stored, with_month(reloads), with_month(records)))
+        if not number or not replaced.isEmpty():
+            number += 1
+            self._replaced.replace(replaced, restatement=number)
+            self._finish(number, records)
+        return self.published.report(number)
+
+    def _finish(self, number: int, records: DataFrame) -> None:
+        self.published.restate(self._replaced.read(), number)
+        self._counted.apply(self._replaced.read())
+        self._ledger.append(progress_of(records), restatement=number)

@@ -1,45 +1,67 @@
 """Keep the station dimension's totals current from batch to batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.facts import MONTH, with_month
 from spokehouse.operators.stations import VARIANT, visits
+from spokehouse.sources.arrivals import new_deliveries, progress_of
 from spokehouse.sources.tables import Table
+from spokehouse.warehouse.days import days_of, stored_on, unseen
 
 
 class StationTotals:
     """The ``totals`` per station variant, and the distinct ``visits`` that they count.
 
-    A batch is compared only with the stored visits of the months that it touches. Each table
+    A batch is compared only with the stored visits of the days that it touches. Each table
     notes the last batch that it has taken, so a batch can be replayed after a stop at any point.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.visits = Table(spark, f"{folder}/station_visits", partition_by=MONTH)
         self.totals = Table(spark, f"{folder}/station_totals")
+        self.ledger = Table(spark, f"{folder}/counted_loads")
+
+    def add_new(self, feed: DataFrame, delivery: Column) -> None:
+        """Add the rows of a growing feed that the ``ledger`` lacks, a batch for each ``delivery``."""
+        batches = list(new_deliveries(feed, self.ledger, delivery).values())
+        if not batches and not self.ledger.exists():
+            batches = [feed.limit(0)]
+        for records in batches:
+            # A stopped batch may have held fewer rows than this one, so its number is not used again.
+            batch = self.visits.note("batch", 0) + 1
+            resumes = self.totals.note("batch", 0) > self.ledger.note("batch", 0)
+            self.add_batch(records, batch, resumes)
+            self.ledger.append(progress_of(records), batch=batch)
+
+    def add_batch(self, records: DataFrame, batch: int, resumes: bool = False) -> None:
+        """Count the visits among ``records`` that are new. Batches are numbered upwards from 1.
 
-    def add_batch(self, records: DataFrame, batch: int) -> None:
-        """Count the visits among ``records`` that are new. Batches are numbered upwards from 1."""
+        A batch that ``resumes`` the one before shares its figure in ``added_by_last_batch``.
+        """
         if self.totals.note("batch", 0) >= batch:
             return
         if self.visits.note("batch", 0) < batch:
             self._store_new_visits(with_month(visits(records), "visit_time"), batch)
-        self._update_totals(batch)
+        self._update_totals(batch, resumes)
 
     def _store_new_visits(self, arrived: DataFrame, batch: int) -> None:
-        months = self.visits.partitions_of(arrived)
-        new = self.visits.unseen(arrived, months)
+        days = days_of(arrived, "visit_time")
+        new = unseen(arrived, self.visits, days, "visit_time")
+        uncounted = {day.toordinal() for day in days}
         # Visits that a stopped batch stored but did not count are counted with this one.
         if self.totals.note("batch", 0) < self.visits.note("batch", 0):
-            months |= set(self.visits.note("uncounted_months"))
+            uncounted.update(self.visits.note("uncounted_days"))
         stamped = new.withColumn("batch", F.lit(batch))
-        self.visits.append(stamped, batch=batch, uncounted_months=sorted(months))
+        self.visits.append(stamped, batch=batch, uncounted_days=sorted(uncounted))
 
-    def _update_totals(self, batch: int) -> None:
+    def _update_totals(self, batch: int, resumes: bool) -> None:
         is_new = f"batch > {self.totals.note('batch', 0)}"
+        days = list(map(date.fromordinal, self.visits.note("uncounted_days")))
         changes = (
-            self.visits.read(self.visits.note("uncounted_months"))
+            stored_on(self.visits, days, "visit_time")
             .groupBy(*VARIANT, F.to_date("visit_time").alias("day"))
             .agg(
                 F.expr(f"count(IF({is_new}, bikeid, NULL)) AS added"),
@@ -55,7 +77,8 @@ class StationTotals:
             )
         )
         if self.totals.exists():
-            changes = changes.unionByName(self.totals.read().withColumn("added_by_last_batch", F.lit(0)))
+            carried = F.col("added_by_last_batch") if resumes else F.lit(0)
+            changes = changes.unionByName(self.totals.read().withColumn("added_by_last_batch", carried))
         totals = changes.groupBy(*VARIANT).agg(
             F.sum("total_trip_activities").alias("total_trip_activities"),
             F.sum("active_days_count").alias("active_days_count"),

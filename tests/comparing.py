@@ -1,5 +1,7 @@
 """Read feeds with DuckDB, and compare results regardless of row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,11 @@ def by_key(frame, key):
     return rows
 
 
+def files_under(folder, pattern="*"):
+    """The size of each file in a folder and its subfolders."""
+    return {path: path.stat().st_size for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
 def _in_order(table):
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

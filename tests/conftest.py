@@ -1,5 +1,7 @@
 import os
+from contextlib import suppress
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone with daylight saving shows up any wall-clock time that is passed through it.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -24,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def supplied_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -66,3 +71,23 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure):
+    """Turn broadcasts off, and give a function that runs an action and measures its shuffle files."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folders = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir")
+
+    def files():
+        return {path for folder in folders.split(",") for path in Path(folder).glob("*/*/shuffle_*.data")}
+
+    def measure(action):
+        before, total = files(), 0
+        action()
+        for path in files() - before:
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size
+        return total
+
+    return measure

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 AS_OF = date(2026, 6, 15)
 
@@ -121,6 +122,14 @@ def frame(spark, rows, feed="trip_records"):
     return spark.createDataFrame(table, ", ".join(columns))
 
 
+def bursts(spark, *counted):
+    """Records from pairs of a count and a record. Its copies follow each other by a microsecond."""
+    rows = frame(spark, [row | {"file_row_number": count} for count, row in counted])
+    copies = rows.withColumn("file_row_number", F.expr("explode(sequence(1, file_row_number))"))
+    delay = F.expr("file_row_number * INTERVAL 1 MICROSECOND")
+    return copies.withColumns({name: F.col(name) + delay for name in ("starttime", "stoptime")})
+
+
 def write_feeds(folder, **feeds):
     """Write all feeds, those not given as empty ones, and return the folder's path."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -3,13 +3,14 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.operators.staging import staged_trips
 from spokehouse.plans.ingest.jobs import incremental_stage_loads, load_trip_files
 from spokehouse.sources.feeds import RAW_TRIPS
 from spokehouse.warehouse.loading import FileLoader, IncrementalStager
-from tests.comparing import rows_of, run_sql
-from tests.samples import AS_OF, at, file_lines, frame, plain_payload, raw_row
+from tests.comparing import files_under, rows_of, run_sql
+from tests.samples import AS_OF, at, file_lines, frame, plain_payload, raw_row, write_feeds
 
 HEADER = "bikeid,started_at,ended_at,Start Station Id"
 LINE = '7,2026-05-04 08:00:00,2026-05-04 08:10:00,"A, ""B"""'
@@ -99,10 +100,26 @@ def test_a_stop_before_the_ledger_loses_and_doubles_nothing(spark, tmp_path, sto
 
     stop_before_commit("staged_loads")
     with pytest.raises(InterruptedError):
-        stager.run(frame(spark, arrivals[:2], "raw_trips"), AS_OF, run_number=2)
-    stager.run(frame(spark, arrivals, "raw_trips"), AS_OF, run_number=3)
+        stager.run(frame(spark, arrivals[:2], "raw_trips"), AS_OF, F.lit(2))
+    stager.run(frame(spark, arrivals, "raw_trips"), AS_OF, F.lit(3))
 
     expected = [("first", 1), ("older but seen last", 3), ("second", 3)]
     assert rows_of(stager.staged.read(), "load_id", "run_number") == expected
     assert rows_of(stager.ledger.read(), "load_id", "run_number") == expected
     assert first_files < set(stager.staged.read().inputFiles())
+
+
+def test_a_rerun_takes_new_loads_and_further_files_of_a_known_load(spark, tmp_path):
+    first = [raw_row(plain_payload(), filename="a.csv")]
+    later = [raw_row(plain_payload(), filename="b.csv"), raw_row(None, load_id="old", loaded_at="2020-01-01")]
+
+    def run(rows):
+        data_dir = write_feeds(tmp_path / "in", raw_trips=rows)
+        ledger = incremental_stage_loads(spark, data_dir, output_dir=f"{tmp_path}/out")
+        return rows_of(ledger, "run_number", "load_id", "raw_rows", "staged_rows")
+
+    assert run(first) == [(3, "load-1", 1, 1)]
+    ledger, stored = run(first + later), files_under(tmp_path / "out")
+    assert ledger == [(3, "load-1", 1, 1), (4, "old", 1, 0), (5, "load-1", 1, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/staged"), "filename") == [("a.csv",), ("b.csv",)]
+    assert (run(first + later), files_under(tmp_path / "out")) == (ledger, stored)

@@ -7,12 +7,13 @@ import pytest
 
 from spokehouse.operators import versions
 from spokehouse.operators.facts import trip_facts
+from spokehouse.plans.maintenance.jobs import incremental_station_totals, restate_route_totals
 from spokehouse.warehouse.models import fact_table, facts_by_month
 from spokehouse.warehouse.months import refresh_months
 from spokehouse.warehouse.reloads import RouteTotals, TripStore
 from spokehouse.warehouse.station_totals import StationTotals
-from tests.comparing import rows_of
-from tests.samples import AS_OF, frame, record
+from tests.comparing import files_under, rows_of
+from tests.samples import AS_OF, frame, record, write_feeds
 
 
 def version(row_number, month, load, **changes):
@@ -118,3 +119,38 @@ def test_station_totals_count_a_visit_once_across_stops(spark, tmp_path, stop_be
 
     columns = ("station_id", "total_trip_activities", "active_days_count", "last_activity_date")
     assert rows_of(totals.totals.read(), *columns) == [(name, 3, 3, date(2026, 3, 1)) for name in "AB"]
+
+
+def test_station_totals_follow_a_growing_feed(spark, tmp_path, stop_before_commit):
+    def run(rows):
+        data_dir = write_feeds(tmp_path / "in", trip_records=rows)
+        totals = incremental_station_totals(spark, data_dir, output_dir=f"{tmp_path}/out")
+        return rows_of(totals.where("station_id = 'A'"), "total_trip_activities", "added_by_last_batch")
+
+    assert run(STORED[:1]) == [(1, 1)]
+    stop_before_commit("counted_loads")
+    with pytest.raises(InterruptedError):
+        run([STORED[0], version(2, 2, load=3)])
+    grown = [STORED[0], version(2, 2, load=3), version(3, 3, load=4), version(1, 1, load=4)]
+    assert run(grown) == [(3, 2)]
+    stored = files_under(tmp_path / "out")
+    assert (run(grown), files_under(tmp_path / "out")) == ([(3, 2)], stored)
+
+
+def test_route_totals_follow_further_reloads_and_records(spark, tmp_path, stop_before_commit):
+    def run(records, reloads):
+        data_dir = write_feeds(tmp_path / "in", trip_records=records, trip_reloads=reloads)
+        report = restate_route_totals(spark, data_dir, output_dir=f"{tmp_path}/out")
+        return rows_of(report.selectExpr("month(month_start)", "trips_before", "trips_after"))
+
+    reloads = [version(1, 2, load=3), version(1, 4, load=4), version(2, 2, load=5, stoptime=None)]
+    assert run(STORED, reloads[:1]) == [(1, 1, 0), (2, 1, 2)]
+    stop_before_commit("trip_versions")
+    with pytest.raises(InterruptedError):
+        run(STORED, reloads[:2])
+    records = [*STORED, version(7, 3, load=6)]
+    report, stored = run(records, reloads), files_under(tmp_path / "out")
+    assert report == [(2, 1, 0), (3, 1, 2)]
+    totals = RouteTotals(spark, f"{tmp_path}/out").totals.read()
+    assert rows_of(totals.selectExpr("month(month_start)", "trips")) == [(3, 2), (4, 1)]
+    assert (run(records, reloads), files_under(tmp_path / "out")) == (report, stored)

@@ -1,57 +1,98 @@
 """Plans for the night's trucks."""
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
-from spokehouse.operators.facts import valid_trips
-from spokehouse.operators.rebalancing import nightly_surpluses, truck_moves
-from spokehouse.plans.common import read_trips
+from spokehouse.operators.rebalancing import matched_stations, nightly_surpluses, truck_moves, unsettled_bikes
 from spokehouse.plans.demand.jobs import plan_rebalancing_moves
-from spokehouse.sources.feeds import STATION_REGISTRY
+from spokehouse.sources.feeds import STATION_REGISTRY, TRIP_RECORDS
+from spokehouse.sources.tables import Table
 from tests.comparing import rows_of, run_sql, stated_rows
 from tests.samples import frame, record
 
 
+def identities_by_hand(data_dir):
+    """A function from any station id to one that all ids of its station share."""
+    leaders = {}
+
+    def leader(node):
+        return leader(leaders[node]) if node in leaders else node
+
+    def station(station_id):
+        return leader(station_id.strip(" ").upper())
+
+    for seen in stated_rows(data_dir, "sightings"):
+        place = leader((seen["station_name"].lower(), seen["latitude"], seen["longitude"]))
+        if place != station(seen["station_id"]):
+            leaders[place] = station(seen["station_id"])
+    return station
+
+
 @pytest.mark.parametrize("feeds", ["supplied_dir", "awkward_dir"])
-def test_moves_settle_all_that_can_be_settled_and_no_more(spark, request, feeds):
+def test_moves_can_be_driven_and_with_the_unsettled_add_up_to_the_imbalance(spark, request, tmp_path, feeds):
     data_dir = request.getfixturevalue(feeds)
-    registry = run_sql(data_dir, "FROM station_registry WHERE capacity > 0").to_pylist()
-    docks = defaultdict(lambda: math.inf, {row["station_id"]: row["capacity"] for row in registry})
-    gains = Counter()
+    station, gains, docks, moved = identities_by_hand(data_dir), Counter(), Counter(), Counter()
     for event in stated_rows(data_dir, "station_events"):
-        gains[event["instant"].date(), event["station_id"]] -= event["change"]
-    spare = Counter({key: min(gain, docks[key[1]]) for key, gain in gains.items() if gain > 0})
-    wanted = Counter({key: min(-gain, docks[key[1]]) for key, gain in gains.items() if gain < 0})
+        gains[event["instant"].date(), station(event["station_id"])] -= event["change"]
+    for row in run_sql(data_dir, "FROM station_registry WHERE capacity > 0").to_pylist():
+        docks |= {station(row["station_id"]): row["capacity"]}
 
-    moves = rows_of(plan_rebalancing_moves(spark, data_dir))
+    moves = rows_of(plan_rebalancing_moves(spark, data_dir, output_dir=str(tmp_path)))
     assert len({move[:3] for move in moves}) == len(moves)
-    for night, giver, taker, bikes, _ in moves:
-        assert bikes > 0
-        spare[night, giver] -= bikes
-        wanted[night, taker] -= bikes
-    assert min(spare.values()) == min(wanted.values()) == 0
-    assert not {night for night, _ in +spare} & {night for night, _ in +wanted}
+    for night, giver, taker, bikes, distance in moves:
+        assert bikes > 0 and distance is not None and station(giver) != station(taker)
+        moved[night, station(giver)] += bikes
+        moved[night, station(taker)] -= bikes
+    assert all(abs(bikes) <= docks.get(name, abs(bikes)) for (_, name), bikes in moved.items())
+    assert all(0 < bikes / gains[key] <= 1 for key, bikes in moved.items())
+
+    unsettled = Table(spark, f"{tmp_path}/unsettled_bikes").read().collect()
+    assert {(row.activity_date, station(row.station_id)): row[2:5] for row in unsettled} == {
+        key: (gain, moved[key], gain - moved[key]) for key, gain in gains.items() if gain != moved[key]
+    }
+    at_limit = [row for row in unsettled if row.reason == "dock_limit"]
+    assert all(abs(row.moved_bikes) == docks[station(row.station_id)] for row in at_limit)
+    waiting = {(row.activity_date, row.imbalance > 0) for row in unsettled if row.reason == "no_partner"}
+    assert len(waiting) == len({night for night, _ in waiting})
 
 
 def test_matching_nearby_first_shortens_the_moves(spark, supplied_dir):
-    surpluses = nightly_surpluses(read_trips(spark, supplied_dir), STATION_REGISTRY.read(spark, supplied_dir))
+    feeds = (feed.read(spark, supplied_dir) for feed in (TRIP_RECORDS, STATION_REGISTRY))
+    surpluses = nightly_surpluses(*feeds)
     nearby_first, city_wide = (
-        moves.selectExpr("sum(bikes * distance_km)").first()[0]
-        for moves in (truck_moves(surpluses), truck_moves(surpluses, cell_sizes_km=[]))
+        truck_moves(matched).selectExpr("sum(bikes * distance_km)").first()[0]
+        for matched in (matched_stations(surpluses), matched_stations(surpluses, cell_sizes_km=[]))
     )
     assert nearby_first < 0.9 * city_wide
 
 
-def test_bikes_go_to_a_neighbour_rather_than_back(spark):
-    positions = {"A": 40.1, "B": 40.9, "C": 40.9001, "D": 40.1001}
+def planned(spark, records, **sites):
     registry = [
-        {"station_id": name, "latitude": latitude, "longitude": -74.0, "capacity": 20}
-        for name, latitude in positions.items()
+        {"station_id": name, "latitude": latitude, "longitude": -74.0, "capacity": docks}
+        for name, (latitude, docks) in sites.items()
+    ]
+    surpluses = nightly_surpluses(frame(spark, records), frame(spark, registry, "station_registry"))
+    matched = matched_stations(surpluses)
+    moves = rows_of(truck_moves(matched), "from_station_id", "to_station_id", "bikes")
+    return moves, rows_of(unsettled_bikes(matched).drop("activity_date"))
+
+
+def test_bikes_go_to_a_neighbour_rather_than_back(spark):
+    records = [record(route="AB")] * 3 + [record(route="CD")] * 2
+    moves, unsettled = planned(spark, records, A=(40.1, 20), B=(40.9, 20), C=(40.9001, 20), D=(40.1001, 20))
+    assert (moves, unsettled) == ([("B", "A", 1), ("B", "C", 2), ("D", "A", 2)], [])
+
+
+def test_other_spellings_are_one_station_and_what_stays_has_a_reason(spark):
+    records = [
+        *[record(route="AB")] * 4,
+        record(route=("B", " b")),
+        record(route=("B", "renumbered"), start_latitude=40.51, end_station_name="Station B"),
+        record(route="AX", end_latitude=None),
     ]
-    trips = valid_trips(frame(spark, [record(route="AB")] * 3 + [record(route="CD")] * 2))
-    moves = truck_moves(nightly_surpluses(trips, frame(spark, registry, "station_registry")))
-    assert rows_of(moves, "from_station_id", "to_station_id", "bikes") == [
-        ("B", "A", 1), ("B", "C", 2), ("D", "A", 2),
+    moves, unsettled = planned(spark, records, B=(40.51, 3))
+    assert moves == [("B", "A", 3)]
+    assert unsettled == [
+        ("A", -5, -3, -2, "no_partner"), ("B", 4, 3, 1, "dock_limit"), ("X", 1, 0, 1, "no_position"),
     ]

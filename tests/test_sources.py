@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from spokehouse.sources import landing, workspace
 from spokehouse.sources.extracts import CsvExtract
 from spokehouse.sources.feeds import RAW_TRIPS, TRIP_FILE_LINES
+from spokehouse.sources.folders import Folder
 from spokehouse.sources.tables import Table
-from tests.comparing import rows_of
+from tests.comparing import files_under, rows_of
 from tests.samples import frame, record
 
 
@@ -30,10 +32,9 @@ def table(spark, tmp_path):
     return table
 
 
-def test_replacing_leaves_earlier_readers_their_rows(spark, table):
-    before = table.read()
+def test_replacing_swaps_the_rows_and_notes(spark, table):
     table.replace(numbers(spark, 2))
-    assert (ids(before), ids(table.read())) == ([1, 11, 21], [2])
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [2]
     assert table.read().columns == ["tens", "id"]
     assert table.note("step") is None
 
@@ -41,7 +42,7 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, table):
 def test_partitions_are_added_to_swapped_and_emptied(spark, table):
     table.append(numbers(spark, 2, 12), other="kept")
     table.replace_partitions({"tens=1", "tens=2"}, numbers(spark, 13, 33), step=2)
-    assert ids(table.read()) == [1, 2, 13, 33]
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [1, 2, 13, 33]
     assert ids(table.read(table.partitions_of(numbers(spark, 5, 25)))) == [1, 2]
     assert (table.note("step"), table.note("other")) == (2, "kept")
 
@@ -51,6 +52,29 @@ def test_a_stopped_write_changes_nothing(spark, table, stop_before_commit):
     with pytest.raises(InterruptedError):
         table.replace_partitions({"tens=1"}, numbers(spark, 12), step=2)
     assert (ids(table.read()), table.note("step")) == ([1, 11, 21], 1)
+    assert ids(spark.read.parquet(table.path)) == [1, 11, 21]
+
+
+@pytest.mark.parametrize("partition_by", [["tens"], []])
+def test_a_stopped_swap_fails_plain_readers_until_it_is_completed(spark, tmp_path, monkeypatch, partition_by):
+    table = Table(spark, str(tmp_path), partition_by)
+    table.replace(numbers(spark, 1, 11))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "remove", Mock(side_effect=InterruptedError))
+        with pytest.raises(InterruptedError):
+            table.replace(numbers(spark, 2))
+    with pytest.raises(Exception, match="(?i)conflicting|not a parquet file|FAILED_READ_FILE"):
+        spark.read.schema("id BIGINT").parquet(table.path).collect()
+    assert ids(Table(spark, table.path).read()) == ids(spark.read.parquet(table.path)) == [2]
+
+
+def test_only_a_tables_own_files_are_deleted(spark, table):
+    first = {path.read_bytes() for path in files_under(table.path, "*.parquet")}
+    later_run = Table(spark, table.path, ["tens"])
+    for value in (2, 3):
+        later_run.replace(numbers(spark, value))
+    assert {path.read_bytes() for path in files_under(f"{table.path}/_retired", "*.parquet")} == first
+    assert len(files_under(table.path, "*.parquet")) == len(first) + 1
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, table, tmp_path):
@@ -66,19 +90,28 @@ def test_rows_of_another_shape_are_refused(spark, table):
         table.append(numbers(spark, 3).withColumn("id", F.lit("three")))
 
 
-def test_a_csv_extract_keeps_every_value_and_its_order(spark, tmp_path):
+def test_a_csv_extract_holds_the_last_export_with_every_value_in_order(spark, tmp_path, monkeypatch):
     names = [None, "", " a, \"b\" ", "\\N", "back\\", "tab\t", "two\r\nlines"]
     names += ["007.10", '""', "#é\U0001f6b2"]
     records = [record("2026-03-08 02:30:00.000001", start_station_name=name) for name in names]
     rows = frame(spark, records).select("file_row_number", "start_station_name", "starttime")
-    extract = CsvExtract(spark, f"{tmp_path}/extract", sort_by=["file_row_number"])
-    extract.replace(rows.limit(2))
-    extract.replace(rows.repartition(3))
+    extract = CsvExtract(spark, str(tmp_path), "extract")
+    extract.replace(rows.limit(2), "file_row_number")
+    extract.replace(rows.repartition(3), "file_row_number")
+    move = Folder.move
+
+    def stopping(folder, name, new_name):
+        if name.startswith("_drafts"):
+            raise InterruptedError("stopped by the test")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", stopping)
+    with pytest.raises(InterruptedError):
+        extract.replace(rows.limit(1), "file_row_number")
 
-    assert rows_of(extract.read()) == rows_of(rows)
-    (folder,) = extract.folders()
+    assert rows_of(extract.read(rows.schema)) == rows_of(rows)
     written = []
-    for path in sorted(Path(folder).glob("part-*.csv")):
+    for path in sorted(Path(tmp_path, "extract").rglob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             written += [line["start_station_name"] for line in csv.DictReader(file)]
     assert written == [name or "" for name in names]

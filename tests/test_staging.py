@@ -8,7 +8,7 @@ import pytest
 
 from spokehouse.operators import audits
 from spokehouse.operators.facts import trip_facts
-from spokehouse.operators.staging import BIRTH_YEAR_BY_LOT, GENDER_BY_LOT, staged_trips
+from spokehouse.operators.staging import staged_trips
 from tests.comparing import by_key, rows_of
 from tests.samples import AS_OF, at, frame, plain_payload, raw_row, record
 
@@ -68,6 +68,7 @@ def test_only_one_complete_object_is_a_payload(spark):
         None, "", "null", f"[{good}]", good[:-1], f"{good} and more", f"{good},{good}", f"{good}]}}",
         good.replace('"', "'"), good[:-1] + ",}", good[:-1] + ',"x":NaN}', good[:-1] + ',"x":"\\q"}',
         good[:-1] + ',"x":01.5}', good.upper(),
+        good + ",null]} junk", good + ',null],"x":[1', '{}],"items":[' + good, good + ",{}]}",
     ]
     assert staged(spark, *map(raw_row, broken)).count() == 0
     assert staged(spark, raw_row(f" {good}\n")).count() == 1
@@ -83,6 +84,14 @@ def test_other_json_values_stand_for_their_text_and_the_last_repeat_counts(spark
     assert rows_of(rows, *columns) == [("41207.10", "1E2", "true", ":1.50,", 'a":2.50')]
 
 
+def test_a_nested_value_keeps_its_numbers_unquoted(spark):
+    extra = ', "start_station_name":{"a":1.5,"b":[{"c":2.5}],"d":"}"}, "x":"[", "end_station_id":41207.10}'
+    rows = staged(spark, raw_row(json.dumps(plain_payload())[:-1] + extra))
+    assert rows_of(rows, "start_station_name", "end_station_id") == [
+        ('{"a":1.5,"b":[{"c":2.5}],"d":"}"}', "41207.10")
+    ]
+
+
 @pytest.mark.parametrize("colon", [":", ": ", " :", "\n:\t"])
 def test_an_unquoted_station_id_keeps_its_final_zero(spark, colon):
     text = json.dumps(plain_payload(), separators=(",", colon)).replace('"A"', "41207.10")
@@ -115,13 +124,14 @@ def test_quality_tiers(spark):
 
 
 def test_imputed_riders_follow_the_lot_of_their_row_number(spark):
-    numbers = range(1, 400)
+    numbers = range(1, 1000)
     rows = staged(spark, *(raw_row(SHIFTED, filename="2022.csv", file_row_number=n) for n in numbers))
     lots = [int(hashlib.md5(str(n).encode()).hexdigest()[:8], 16) % 100 for n in numbers]
-    expected = [(BIRTH_YEAR_BY_LOT[lot], GENDER_BY_LOT[lot]) for lot in lots]
+    women = {0, 1, 10, 11, 12, 20, 21, 22, 30, 31, 32, 40, 41, 42, 50, 51, 52, 60, 61, 62}
+    years = [2005 - lot if lot <= 47 else {48: 1950, 49: 1945}.get(lot, 1988) for lot in lots]
+    expected = list(zip(years, (2 if lot in women else 1 if lot < 70 else 0 for lot in lots)))
+    assert len(set(lots)) == 100
     assert in_given_order(rows, "birth_year", "gender") == expected
-    assert [GENDER_BY_LOT.count(code) for code in (0, 1, 2)] == [30, 50, 20]
-    assert BIRTH_YEAR_BY_LOT[46:51] == [1959, 1958, 1950, 1945, 1988]
 
 
 def test_key_profile_counts_a_repeated_key_once_and_tells_nesting_from_text(spark):

@@ -1,18 +1,21 @@
 """Streams give the same tables whatever the order of arrival, and wherever they are stopped."""
 
+from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spokehouse.sources.feeds import STATION_REGISTRY
 from spokehouse.streaming.bikes import LastPositionStream, SessionStream, TurnaroundStream
 from spokehouse.streaming.stations import HourlyDepartureStream, SurgeStream, TopDestinationStream
 from spokehouse.streaming.trips import DistinctTripStream, FactStream
 from tests.awkward import awkward_feeds
-from tests.comparing import assert_as_stated, rows_of
+from tests.comparing import assert_as_stated, files_under, rows_of
 from tests.samples import AS_OF, SCHEMAS, at, frame, record
 
 # Each stream's statement and class, and the table that a batch commits last.
@@ -79,6 +82,41 @@ def test_a_late_trip_pulls_a_session_into_the_month_before(spark, tmp_path):
     assert rows_of(sessions, "session_start", "trip_count") == [(at("2026-04-30 23:30"), 2)]
 
 
+def test_a_session_of_many_days_is_continued_long_after_its_start(spark, tmp_path):
+    chain = [record(at("2026-04-28") + timedelta(hours=4 * n), seconds=14_400) for n in range(30)]
+    stream = SessionStream(spark, str(tmp_path))
+    absorb(stream, chain[:3], chain[3:29], chain[29:])
+    assert rows_of(spark.read.parquet(stream.sessions.path), "trip_count") == [(30,)]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        DistinctTripStream,
+        LastPositionStream,
+        TurnaroundStream,
+        partial(SessionStream, sessions_per_file=2000),
+    ],
+)
+def test_a_small_batch_after_a_large_one_writes_and_shuffles_little(spark, tmp_path, shuffled_bytes, kind):
+    later = F.expr("n * INTERVAL 40 SECONDS")
+    month = (
+        frame(spark, [record("2026-05-01")])
+        .withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(60_000))))
+        .withColumns({name: F.col(name) + later for name in ("starttime", "stoptime")})
+        .withColumn("bikeid", F.expr("IF(n = 30000, '7', md5(STRING(n)))"))
+    )
+    # Bike 7 has arrived at 21:30 that day.
+    one_trip = frame(spark, [record("2026-05-14 21:35", route="BA")])
+    stream = kind(spark, str(tmp_path))
+    stream.absorb(stream.prepare(month), 0)
+    stored = files_under(tmp_path)
+    shuffled = shuffled_bytes(lambda: stream.absorb(stream.prepare(one_trip), 1))
+    written = sum(size for path, size in files_under(tmp_path).items() if path not in stored)
+    assert written < sum(stored.values()) / 20
+    assert shuffled < sum(stored.values()) / 3
+
+
 def test_a_turnaround_is_found_when_the_departure_comes_first(spark, tmp_path):
     departures = [record(f"2026-05-01 {time}", route="BC") for time in ("00:05", "00:05:00.000001")]
     arrival = record("2026-04-30 23:45", route="AB")
@@ -93,6 +131,8 @@ def test_a_stopped_or_repeated_backfill_delivers_each_row_once(spark, tmp_path,
         stream.replay(rows, rows.file_row_number)
     for _ in range(2):
         assert rows_of(stream.replay(rows, rows.file_row_number), "departures") == [(2,)]
+    grown = rows.union(frame(spark, [record(load_id="load-2")]))
+    assert rows_of(stream.replay(grown, F.lit(1)), "departures") == [(3,)]
 
 
 def test_lost_progress_is_an_error_rather_than_skipped_rows(spark, tmp_path):

@@ -11,13 +11,14 @@ from spokehouse.operators import audits
 from spokehouse.operators.facts import DURATION_BUCKETS
 from spokehouse.plans.catalog import all_jobs
 from spokehouse.plans.statements import statement
+from spokehouse.session import sibling_session
 from spokehouse.sources.feeds import RAW_TRIPS, TRIP_RECORDS
 from spokehouse.sources.tables import Table
-from spokehouse.warehouse.build import build
+from spokehouse.warehouse.build import build, open_warehouse
 from spokehouse.warehouse.data_tests import NotNull, Relationship, Unique, run_tests
 from spokehouse.warehouse.models import fact_table, publish_views, staged_table
 from spokehouse.warehouse.quarantine import quarantine_rejects, quarantine_table
-from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_table, files_under, rows_of, run_sql
 from tests.samples import AS_OF, frame, plain_payload, raw_row, record, write_feeds
 
 # The jobs whose columns each stored table or published view holds.
@@ -33,8 +34,13 @@ PARTS = {
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark, awkward_dir, tmp_path_factory):
-    return build(spark, RAW_TRIPS.path(awkward_dir), str(tmp_path_factory.mktemp("built")), AS_OF)
+def warehouse_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("built"))
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, awkward_dir, warehouse_dir):
+    return build(spark, RAW_TRIPS.path(awkward_dir), warehouse_dir, AS_OF)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +92,19 @@ def test_views_are_named_and_listed_in_order(spark, warehouse, view, order):
     assert is_descending(keys)
 
 
+def test_a_new_session_and_the_kpi_jobs_need_only_the_stored_tables(spark, warehouse, warehouse_dir):
+    session, stored = sibling_session(spark), files_under(warehouse_dir)
+    assert session.catalog.listTables() == []
+    open_warehouse(session, warehouse_dir, AS_OF)
+    sizes = dict(rows_of(warehouse.summary(), "model", "row_count"))
+    for model in ("bikes", "hourly", "routes", "durations", "users"):
+        view = PARTS[model][0]
+        assert session.table(view).columns == warehouse.models[model].columns
+        from_job = all_jobs()[view](spark, "no feeds here", warehouse_dir=warehouse_dir)
+        assert session.table(view).count() == from_job.count() == sizes[model] > 0
+    assert files_under(warehouse_dir) == stored
+
+
 def test_tables_are_stored_in_their_order(warehouse):
     facts, stations = warehouse.models["facts"], warehouse.models["stations"]
     assert all("/trip_year=" in path and "/trip_month=" in path for path in facts.inputFiles())
@@ -101,18 +120,20 @@ def test_failing_rows_are_stored_for_every_failed_test(spark, warehouse):
 
 
 def test_trouble_with_one_data_test_stops_no_other(spark, tmp_path):
-    trips = frame(spark, [record(route="AB"), record(route="AC"), record(route=("X", None))])
-    models = {"trips": trips, "broken": trips.select(F.raise_error("bikeid").alias("bikeid"))}
+    trips = frame(spark, [record(route="AB"), record(route="AC"), record(route=("X", None))]).repartition(1)
+    models = {"trips": trips, "broken": trips.withColumn("bikeid", F.raise_error("bikeid").cast("string"))}
     tests = [
         NotNull("trips", "bikeid"),
         NotNull("trips", "absent"),
         Unique("broken", "bikeid"),
+        NotNull("broken", "end_station_id"),
         Unique("trips", "start_station_id"),
         Relationship("trips", "end_station_id", "trips", "start_station_id"),
     ]
-    report = run_tests(spark, models, str(tmp_path), tests)
+    report = run_tests(spark, models, str(tmp_path), tests).report
     assert rows_of(report, "model", "column_name", "status", "failures") == [
         ("broken", "bikeid", "error", None),
+        ("broken", "end_station_id", "fail", 1),
         ("trips", "absent", "error", None),
         ("trips", "bikeid", "pass", 0),
         ("trips", "end_station_id", "fail", 2),
@@ -128,6 +149,9 @@ def test_a_build_resumes_after_a_stop_and_notices_new_input(spark, tmp_path, sto
     with pytest.raises(InterruptedError):
         build(spark, raw_path, folder, AS_OF)
     assert list(Path(folder, "facts").rglob("*.parquet")) and not fact_table(spark, folder).exists()
+    for unfinished in (folder, str(tmp_path / "absent")):
+        with pytest.raises(FileNotFoundError):
+            open_warehouse(spark, unfinished, AS_OF)
 
     finished = staged.folders()
     assert build(spark, raw_path, folder, AS_OF).models["facts"].count() == 1
@@ -159,3 +183,8 @@ def test_kept_and_dropped_copies_add_up_to_the_records(spark, awkward_dir, tmp_p
     kept, dropped = (Table(spark, f"{tmp_path}/{name}").read() for name in ("unique_trips", "dropped_copies"))
     timed = TRIP_RECORDS.read(spark, awkward_dir).dropna(subset=["starttime", "stoptime"])
     assert rows_of(dropped.unionByName(kept.drop("copies", "files")), *timed.columns) == rows_of(timed)
+
+
+def test_deduplication_shuffles_whole_rows_only_once(spark, supplied_dir, shuffled_bytes):
+    once = shuffled_bytes(TRIP_RECORDS.read(spark, supplied_dir).repartition("starttime").toArrow)
+    assert shuffled_bytes(lambda: all_jobs()["deduplicate_trips"](spark, supplied_dir)) < 1.4 * once
