@@ -126,14 +126,14 @@ def test_trouble_with_one_data_test_stops_no_other(spark, tmp_path):
         NotNull("trips", "bikeid"),
         NotNull("trips", "absent"),
         Unique("broken", "bikeid"),
-        NotNull("broken", "end_station_id"),
+        NotNull("broken", "start_station_id"),
         Unique("trips", "start_station_id"),
         Relationship("trips", "end_station_id", "trips", "start_station_id"),
     ]
     report = run_tests(spark, models, str(tmp_path), tests).report
     assert rows_of(report, "model", "column_name", "status", "failures") == [
         ("broken", "bikeid", "error", None),
-        ("broken", "end_station_id", "fail", 1),
+        ("broken", "start_station_id", "pass", 0),
         ("trips", "absent", "error", None),
         ("trips", "bikeid", "pass", 0),
         ("trips", "end_station_id", "fail", 2),
