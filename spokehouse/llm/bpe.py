@@ -57,7 +57,7 @@ class StreamingCodec(Encoder):
 
     def encode_piece(self, piece: str) -> Iterator[int]:
         normalizer, splitter, vocabulary = self._normalizer, self._splitter, self._vocabulary
-        for number, part in enumerate(self._added_tokens.split(piece)):
+        for number, part in enumerate(self._around_added_tokens.split(piece)):
             if number % 2:
                 yield vocabulary[part]
                 continue
@@ -115,10 +115,9 @@ class StreamingCodec(Encoder):
         return self.library.get_vocab()
 
     @cached_property
-    def _added_tokens(self) -> re.Pattern:
+    def _around_added_tokens(self) -> re.Pattern:
         """Splits a text so that every second part is an added token, the longest that fits."""
-        strings = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        choices = "|".join(map(re.escape, sorted(strings, key=len, reverse=True)))
+        choices = "|".join(map(re.escape, sorted(self.added_tokens, key=len, reverse=True)))
         return re.compile(f"({choices or '(?!)'})")
 
     @cached_property

@@ -1,6 +1,7 @@
 """Tokenising batches of text so that each distinct word is worked out only once."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterable, Sequence
 from functools import cached_property
@@ -9,15 +10,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spokehouse.llm.arrays import as_binaries, as_lists, raw_bytes
 from spokehouse.llm.words import is_white_space
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_PIECES = 400_000
+MAX_REMEMBERED_PIECES = 1_000_000
 LONGEST_REMEMBERED_PIECE = 48
 
-_TRIAL_TEXT = "It's  a trial,\n\tcafé 語 \u00a0 12.\r\n\nEnd "
+_BYTE_LEVEL_SPACE = "Ġ"
+_TRIAL_TEXT = "It's  a trial,\n\tcafé 語 \u00a0 12.\r\n\nEnd... a-b(c) "
+# ASCII punctuation, without the signs that special tokens have after a letter.
+_MARKS = set(string.punctuation.encode()) - set(b"|>]_")
+_IS_MARK = bytes(byte in _MARKS for byte in range(256))
+_IS_LETTER = bytes(byte in string.ascii_letters.encode() for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,15 +39,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts as the ``tokenizers`` library does with the given file, adding no special tokens.
 
-    Texts are cut into pieces wherever white space follows a word, and the ids of recent pieces are
-    remembered. Only the file's text travels to the workers, which build the rest on first use.
+    Texts are cut into pieces wherever white space or a mark follows a word, and the ids of pieces
+    are remembered. Only the file's text travels to the workers, which build the rest on first use.
     """
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
-        trial = self.library.encode(_TRIAL_TEXT, add_special_tokens=False)
-        if self.encode(pa.array([_TRIAL_TEXT])).to_pylist() != [trial.ids]:
-            raise ValueError(f"the tokens of {path} reach across the white space after a word")
+        trial = " ".join([_TRIAL_TEXT, *self.added_tokens])
+        expected = self.library.encode(trial, add_special_tokens=False).ids
+        if self.encode(pa.array([trial])).to_pylist() != [expected]:
+            raise ValueError(f"the tokens of {path} reach across the ends of words")
 
     def __getstate__(self) -> dict[str, str]:
         return {"definition": self.definition}
@@ -51,6 +60,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @property
+    def added_tokens(self) -> list[str]:
+        return [token.content for token in self.library.get_added_tokens_decoder().values()]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = raw_bytes(texts)
         is_cut = _word_ends(data)
@@ -62,8 +75,17 @@ class Encoder:
         return as_lists(ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4)
 
     def encode_piece(self, piece: str) -> Iterable[int]:
+        # Most pieces are one plain word, which a byte-level tokenizer would hand to its model as it is.
+        if self._word_model and piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            return [token.id for token in self._word_model.tokenize(_BYTE_LEVEL_SPACE + piece[1:])]
         return self.library.encode(piece, add_special_tokens=False).ids
 
+    @cached_property
+    def _word_model(self) -> Model | None:
+        is_plain = self.library.normalizer is None and isinstance(self.library.pre_tokenizer, ByteLevel)
+        adds_words = any(token.strip().isalpha() for token in self.added_tokens)
+        return self.library.model if is_plain and not adds_words else None
+
     @cached_property
     def _remembered(self) -> dict[bytes, bytes]:
         return {}
@@ -83,12 +105,15 @@ class Encoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks the ASCII white space that follows a character which is surely none in Unicode either.
+    """Finds the marks after an ASCII letter, and the ASCII white space after what is surely no white space.
 
-    All other white space starts with one of the bytes C2 and E1 to E3.
+    All white space beyond ASCII starts with one of the bytes C2 and E1 to E3.
     """
     after_word = np.zeros(len(data) + 3, bool)
     after_word[1:-2] = (data > 0x20) & (data < 0x7F)
     after_word[2:-1] |= (data > 0xC2) & (data < 0xE0)
     after_word[3:] |= (data == 0xE0) | (data > 0xE3)
-    return after_word[:-2] & np.append(is_white_space(data), False)
+    ends = after_word[:-2] & np.append(is_white_space(data), False)
+    letters, marks = (np.frombuffer(data.tobytes().translate(kind), bool) for kind in (_IS_LETTER, _IS_MARK))
+    ends[1:-1] |= letters[:-1] & marks[1:]
+    return ends

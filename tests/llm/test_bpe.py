@@ -11,12 +11,13 @@ from tokenizers import Tokenizer
 
 from spokehouse.llm.bpe import BpeColumns, StreamingCodec
 from spokehouse.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER
-from spokehouse.llm.tokenizing import tokenizer_file
+from spokehouse.llm.tokenizing import Encoder, tokenizer_file
 from spokehouse.llm.transducer import MergeTransducer, sufficient_lookahead
 from tests.llm.made_up import ODD_TEXTS, prose, table
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "the", " ", "  ", "\n", "\r\n"]
 FRAGMENTS += ["\u00a0", "\u2028", "\u3000", "\x85", "\x1c", "é", "e\u0301", "Σ", "漢", "😀", "12", "!"]
+FRAGMENTS += [" Word", " thereon", ".", "'", "<", "\u0338", "\xd7"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, PACKING_TOKENIZER])
@@ -29,6 +30,11 @@ def codec(path):
     return StreamingCodec(path)
 
 
+@pytest.fixture(scope="module")
+def encoder(path):
+    return Encoder(path)
+
+
 @pytest.fixture(scope="module")
 def library(path):
     return Tokenizer.from_file(path)
@@ -50,8 +56,9 @@ def merge_by_merge(merges, word):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=4))
-def test_any_texts_give_the_ids_and_decoding_of_the_library(codec, library, texts):
+def test_any_texts_give_the_ids_and_decoding_of_the_library(codec, encoder, library, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
+    assert encoder.encode(pa.array(texts, pa.string())) == ids
     found = zip(ids.to_pylist(), codec.decode(ids).to_pylist())
     assert list(found) == [expected(library, text) for text in texts]
 
