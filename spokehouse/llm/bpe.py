@@ -51,6 +51,16 @@ class BpeColumns:
         codec = self._codec
         return map_columns(lambda lists: codec.value.decode(lists), "STRING", ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker instead of two."""
+        codec = self._codec
+
+        def both_ways(texts: pa.Array) -> pa.StructArray:
+            ids = codec.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+        return map_columns(both_ways, "ids ARRAY<INT>, decoded STRING", or_empty(text))
+
 
 class StreamingCodec(Encoder):
     """A BPE tokenizer whose decoder is byte-level, or absent, in which case spaces join the tokens."""

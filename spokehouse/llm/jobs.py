@@ -14,7 +14,7 @@ from spokehouse.llm.substrings import repeated_passages
 from spokehouse.llm.tokenizing import tokenizer_file
 from spokehouse.llm.warc import write_archive
 from spokehouse.llm.words import WHITE_SPACE
-from spokehouse.operators.tuning import fenced, spread
+from spokehouse.operators.tuning import spread
 from spokehouse.sources.workspace import new_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -56,12 +56,12 @@ def pack_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
 def tokenize_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its tokens' number and digests of both results."""
     bpe = BpeColumns(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    encoded = spread(DOCUMENTS.read(spark, data_dir)).select("doc_id", bpe.encode("text").alias("ids"))
-    return fenced(encoded).select(
+    coded = spread(DOCUMENTS.read(spark, data_dir)).select("doc_id", bpe.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
