@@ -92,9 +92,9 @@ class InvertedIndex:
 
 
 def _count_terms(words: Words) -> tuple[np.ndarray, ...]:
-    term = (words.hashes >> 64 - TERM_BITS).view(np.int64)
-    pairs, count = np.unique(words.texts << TERM_BITS | term, return_counts=True)
-    return pairs >> TERM_BITS, pairs & _TERMS - 1, count
+    term = (words.hashes >> (64 - TERM_BITS)).view(np.int64)
+    pairs, count = np.unique(words.texts * _TERMS + term, return_counts=True)
+    return pairs >> TERM_BITS, pairs & (_TERMS - 1), count
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,7 @@ BITS_PER_LEVEL = 3
 PAGE_BYTES = 1 << 16
 
 Keep = Literal["smallest", "largest"]
+# A digest, its text, the id to keep and the size of the group so far.
 Entry = tuple[int, str, int, int]
 
 _ENTRY = pa.struct(
@@ -97,8 +98,9 @@ def _tree_merge(rows: DataFrame, best: Callable[[int, int], int]) -> DataFrame:
     """One entry per ``digest`` and ``text``: its ``keep_id`` and ``group_size``."""
     node_bits = (task_count(rows.sparkSession) - 1).bit_length()
     nodes = 1 << node_bits
+    # The last level has no bits left to settle, so it only merges.
     first, *others = (
-        _Level(best, ((1 << BITS_PER_LEVEL) - 1 << done) % nodes)
+        _Level(best, ((2**BITS_PER_LEVEL - 1) << done) % nodes)
         for done in range(0, node_bits + BITS_PER_LEVEL, BITS_PER_LEVEL)
     )
 
@@ -129,7 +131,7 @@ class _Level:
         """Split entries in digest order into one paged run for each partner of ``node``."""
         pages, sizes = defaultdict(list), defaultdict(int)
         for entry in self._one_per_text(entries):
-            partner = node & ~self.bits | entry[0] & self.bits
+            partner = (node & ~self.bits) | (entry[0] & self.bits)
             pages[partner].append(entry)
             sizes[partner] += _ENTRY_BYTES + len(entry[1])
             if sizes[partner] >= PAGE_BYTES:

@@ -5,7 +5,7 @@ how they agree (:mod:`~spokehouse.llm.labellers`). Its posterior labels then tra
 on hashed words and word shapes, which also judges the texts on which the rules abstain.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -19,7 +19,6 @@ from spokehouse.llm.corpus import or_empty
 from spokehouse.llm.labellers import (
     CLEAN,
     FEWEST_WORDS,
-    JUNK,
     LABELLERS,
     Labeller,
     LabelModel,
@@ -32,6 +31,8 @@ from spokehouse.llm.tasks import map_batches, map_columns
 # Words, word shapes and pairs of shapes are each hashed into a table of their own.
 FEATURE_BITS = 12
 FEATURE_TABLES = 3
+# A text that gives no evidence is as likely to be clean as the corpus is, but never less than this.
+BENEFIT_OF_THE_DOUBT = 0.75
 
 _EXAMPLE_SCHEMA = "draw BIGINT, clean DOUBLE, index ARRAY<SMALLINT>, value ARRAY<FLOAT>"
 _STEPS = 600
@@ -80,7 +81,7 @@ def fit_quality_model(
 
     Those are picked by a hash of id and text, so the model does not depend on the partitioning. Every
     row counts, also a repeated one or one without an id, and other columns are ignored. With no rows,
-    the model gives 0.5 to any text that has words.
+    the model keeps any text that has words.
     """
     texts = docs.select(or_empty(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"))
     width = len(labellers)
@@ -93,6 +94,9 @@ def fit_quality_model(
     patterns = sorted(voted.groupBy("votes").count().collect())
     counts = np.array([count for _, count in patterns])
     labels = LabelModel.fit(np.array([votes for votes, _ in patterns], np.int8).reshape(-1, width), counts)
+    accuracies = {each.name: float(accuracy) for each, accuracy in zip(labellers, labels.accuracies)}
+    prior = max(labels.shares[CLEAN], BENEFIT_OF_THE_DOUBT)
+    labels = replace(labels, shares=np.array([1 - prior, prior]))
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         bounds, index, value = _features(batch["text"])
@@ -102,10 +106,8 @@ def fit_quality_model(
 
     drawn = texts.where(F.col("draw") / 2.0**64 + 0.5 <= max_training_docs / max(int(counts.sum()), 1))
     examples = map_batches(drawn, label, _EXAMPLE_SCHEMA)
-    # A text too short to give any evidence is as likely to be clean as the corpus is.
-    bias = float(np.log(labels.shares[CLEAN] / labels.shares[JUNK]))
+    bias = float(np.log(prior / (1 - prior)))
     weights = _train(examples.orderBy("draw").limit(max_training_docs).toArrow(), bias)
-    accuracies = {each.name: float(accuracy) for each, accuracy in zip(labellers, labels.accuracies)}
     return QualityModel(accuracies, weights, bias)
 
 
@@ -152,7 +154,7 @@ def _features(texts: pa.Array) -> _Features:
 
     width = FEATURE_TABLES << FEATURE_BITS
     cells = [
-        words.texts * width + (table << FEATURE_BITS) + (hashes >> 64 - FEATURE_BITS).view(np.int64)
+        words.texts * width + (table << FEATURE_BITS) + (hashes >> (64 - FEATURE_BITS)).view(np.int64)
         for table, hashes in enumerate(tables)
     ]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)

@@ -4,6 +4,9 @@ A layout is a folder whose manifest lists the Parquet files of each shard in ord
 a minimum-cost flow from the old shards' sizes to the new capacities, takes each transfer as a block
 from the end of its shard, and rewrites only the files under those blocks. The new manifest names all
 other files where they are, and the old layout stays as it was.
+
+The flow is solved on a matrix of old by new shards, which suits up to some thousands of shards. Each
+can have any number of files.
 """
 
 import heapq

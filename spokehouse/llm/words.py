@@ -71,7 +71,8 @@ class Words:
 
     def hash_runs(self, firsts: np.ndarray, lengths: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each run of consecutive words, at a cost that does not depend on its length."""
-        base = int(mix(np.array([seed]))[0]) >> 3 << 3 | 5
+        # A polynomial modulo 2**64. A base of 5 modulo 8 has an inverse, and the longest cycle there is.
+        base = int(mix(np.array([seed]))[0]) // 8 * 8 + 5
         powers, inverses = (
             np.full(len(self.hashes), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 2**64))
         )

@@ -63,7 +63,9 @@ def test_the_model_does_not_depend_on_the_partitioning(documents, model):
     assert (again.weights == model.weights).all()
 
 
-def test_a_model_of_no_documents_is_undecided_and_a_tie_is_kept(spark):
+def test_a_model_of_no_documents_gives_the_benefit_of_the_doubt_and_a_tie_is_kept(spark):
     undecided = fit_quality_model(table(spark, []))
-    assert classify_quality(table(spark, [(1, "word")]), undecided).collect() == [(1, 0.5, True)]
+    (row,) = classify_quality(table(spark, [(1, "word")]), undecided).collect()
+    assert row == (1, pytest.approx(0.75), True)
+    assert classify_quality(table(spark, [(1, "word")]), undecided, threshold=row.quality_score).first().kept
     assert classify_quality(table(spark, []), undecided).collect() == []
