@@ -40,6 +40,41 @@ def idle_for(days):
     return [(1, ride(days))]
 
 
+def test_trip_labels(spark):
+    freshness = {
+        (7,): "Recent (Last 7 Days)",
+        (8, 30): "Current (Last 30 Days)",
+        (31, 90): "Recent Historical (Last 90 Days)",
+        (91,): "Historical",
+    }
+    groups = {
+        (17,): "Under 18", (18, 25): "18-25", (26, 35): "26-35",
+        (36, 50): "36-50", (51, 65): "51-65", (66,): "65+",
+    }
+    values = {
+        (7, 9): "Morning Peak Quality", (17, 19): "Evening Peak Quality", (6, 10, 16, 20): "Standard Record",
+    }
+    on_weekdays = {(299,): "Quick Ride", (300, 1800): "Prime Commute", (1801,): "Standard Trip"}
+    at_weekends = {(1800,): "Standard Trip", (1801,): "Weekend Leisure"}
+
+    def by(name, **changes):
+        return lambda figure: [(1, ride(**{name: figure}, **changes))]
+
+    def aged(years):
+        return [(1, ride(birth_year=2026 - years))]
+
+    cases = [
+        *sides("data_freshness", idle_for, freshness),
+        *sides("age_group", aged, groups),
+        *sides("age", aged, {(0,): 0, (126,): 126, (-1, 127): 35}),
+        *sides("operational_value", by("hour"), values),
+        *sides("trip_profile", by("hour"), {(7, 19): "Prime Commute", (6, 20): "Standard Trip"}),
+        *sides("trip_profile", by("seconds"), on_weekdays),
+        *sides("trip_profile", by("seconds", days_ago=SUNDAY, hour=22), at_weekends),
+    ]
+    assert_cases(spark, lambda rows: trip_facts(rows, AS_OF), "bikeid", "bikeid", cases)
+
+
 def test_station_labels(spark):
     tiers = {
         (1000,): "Tier 5: Niche Station",

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from spokehouse.operators.rebalancing import matched_stations, nightly_surpluses, truck_moves, unsettled_bikes
-from spokehouse.plans.demand.jobs import plan_rebalancing_moves
+from spokehouse.plans.demand.jobs import plan_rebalancing_moves, unsettled_station_imbalances
 from spokehouse.sources.feeds import STATION_REGISTRY, TRIP_RECORDS
 from spokehouse.sources.tables import Table
 from tests.comparing import rows_of, run_sql, stated_rows
@@ -51,6 +51,7 @@ def test_moves_can_be_driven_and_with_the_unsettled_add_up_to_the_imbalance(spar
     assert {(row.activity_date, station(row.station_id)): row[2:5] for row in unsettled} == {
         key: (gain, moved[key], gain - moved[key]) for key, gain in gains.items() if gain != moved[key]
     }
+    assert rows_of(unsettled_station_imbalances(spark, data_dir)) == sorted(unsettled)
     at_limit = [row for row in unsettled if row.reason == "dock_limit"]
     assert all(abs(row.moved_bikes) == docks[station(row.station_id)] for row in at_limit)
     waiting = {(row.activity_date, row.imbalance > 0) for row in unsettled if row.reason == "no_partner"}
