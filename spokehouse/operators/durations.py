@@ -65,8 +65,9 @@ def _cell_totals(facts: DataFrame) -> DataFrame:
     duration_class = F.expr(" + ".join(f"INT(duration_seconds >= {limit})" for limit in limits))
     cells = facts.groupBy(duration_class, "usertype", "is_weekend", "hour_of_day", *MONTH).agg(
         F.count("*").alias("trip_count"),
-        F.count_distinct("start_station_id").alias("unique_start_stations"),
-        F.count_distinct("end_station_id").alias("unique_end_stations"),
+        # The number of stations bounds these sets. Two distinct counts would triple every trip.
+        F.expr("BIGINT(size(collect_set(start_station_id))) AS unique_start_stations"),
+        F.expr("BIGINT(size(collect_set(end_station_id))) AS unique_end_stations"),
         ratio("sum(age)", "count(*)").alias("avg_rider_age"),
         hundredths("sum(duration_seconds)", "60 * count(*)").alias("minutes_x100"),
         F.min("duration_seconds").alias("shortest"),
