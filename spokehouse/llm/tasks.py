@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.operators.tuning import task_count
 from spokehouse.sources.workspace import materialize
@@ -31,7 +32,9 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Pass each partition through ``function`` as a stream of small batches."""
     prepare_workers(rows.sparkSession)
