@@ -2,21 +2,19 @@
 
 Every record is a gzip member of its own, and the task that writes it notes its file, offset, length,
 URL and digest. A reader filters that index with Spark, sorts what is left by position, and fetches
-neighbouring records with one range read. No archive is ever scanned.
+neighbouring records with one range read. Only the files of other writers are scanned, once, to index them.
 
 Each task attempt writes files of its own, and only attempts that succeed get into the index. So a
 lost executor leaves at most some files that nothing refers to. The folder must be on a file system
 that PyArrow can open, such as a shared mount, HDFS or S3.
 """
 
-import base64
-import hashlib
 import string
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import UUID, uuid4
@@ -29,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokehouse.llm.corpus import as_documents
 from spokehouse.llm.tasks import each_row, map_partitions, salted_join, store
+from spokehouse.llm.warc_records import BLANK_LINE, GZIP, digest_of, gzip_members, head, parse_record
 from spokehouse.sources.folders import Folder
 
 FILE_BYTES = 1 << 30
@@ -51,16 +50,16 @@ _DESCRIPTION = {
 _INDEX = pa.schema({**_DESCRIPTION, "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _RECORDS = pa.schema({**_DESCRIPTION, "payload": pa.binary()})
 _HTML = "text/html; charset=utf-8"
-_GZIP = 16 + zlib.MAX_WBITS
-_BLANK_LINE = b"\r\n\r\n"
+_ENTRIES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The WARC files and index that :func:`write_archive` put into ``folder``."""
+    """An index in ``folder``, and its WARC files: beside it, or in the ``files_folder`` that was indexed."""
 
     spark: SparkSession
     folder: str
+    files_folder: str | None = None
 
     def index(self) -> DataFrame:
         """Per record: ``file``, ``offset``, ``length`` and all columns of :meth:`read` but ``payload``."""
@@ -73,9 +72,27 @@ class Archive:
         32), ``payload_bytes`` and ``payload``. A revisit has the digest and size of the payload that it
         refers to, but a null ``payload``. A record that is damaged raises an error.
         """
-        files = Folder(self.spark, f"{self.folder}/files").uri()
-        wanted = self.index().where(where).select("file", "offset", "length")
-        stretches = wanted.repartition("file", F.expr(f"offset DIV {STRETCH_BYTES}"))
+        return self._fetch(self.index().where(where).select("file", "offset", "length"))
+
+    def read_resolved(self, where: Column | str = "true") -> DataFrame:
+        """Like :meth:`read`, but a revisit gets its response's payload, and ``url`` is that of the index.
+
+        Each payload is fetched once, however many records share it. It stays null for a revisit whose
+        response is not in this archive.
+        """
+        content = F.expr("concat_ws(' ', payload_digest, coalesce(refers_to, page_id)) AS content")
+        index = self.index().select("*", content)
+        wanted = index.where(where)
+        holders = index.where("record_type <> 'revisit'").groupBy("content")
+        places = holders.agg(F.min(F.struct("file", "offset", "length")).alias("place"))
+        fetched = self._fetch(places.join(wanted.select("content").distinct(), "content").select("place.*"))
+        # Spark would judge the payloads by the size of their index rows, and might broadcast them.
+        payloads = fetched.select(content, "payload").hint("merge")
+        return salted_join(wanted, payloads, ["content"], "offset", "left").select(_RECORDS.names)
+
+    def _fetch(self, places: DataFrame) -> DataFrame:
+        files = Folder(self.spark, self.files_folder or f"{self.folder}/files").uri()
+        stretches = places.repartition("file", F.expr(f"offset DIV {STRETCH_BYTES}"))
         return map_partitions(
             stretches.sortWithinPartitions("file", "offset"),
             lambda batches: _read_records(files, each_row(batches)),
@@ -117,6 +134,27 @@ def write_archive(
     return Archive(spark, folder)
 
 
+def index_archive(spark: SparkSession, files_folder: str, folder: str) -> Archive:
+    """Index the ``.warc.gz`` files under ``files_folder``, such as a crawl's, into a new ``folder``.
+
+    The files stay where they are, and each is streamed by one task. Records of every type are indexed,
+    repeated ones too, and no files give an empty archive. Only records of :func:`write_archive` have a
+    ``page_id`` or ``refers_to``. A file that is damaged, or not compressed record by record, raises an
+    error that names it.
+    """
+    source = Folder(spark, files_folder)
+    files, leading = source.uri(), f"^[^/]*(//[^/]*)?(/[^/]+){{{source.depth()}}}/"
+    listed = spark.read.load(files_folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name,) in each_row(batches):
+            yield from _index_file(files, name)
+
+    names = listed.select(F.regexp_replace("path", leading, "").alias("file"))
+    map_partitions(names, scan, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    return Archive(spark, folder, files_folder)
+
+
 def coalesce_ranges(records: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Group ascending offsets and lengths into runs that are each worth a single read."""
     run: list[tuple[int, int]] = []
@@ -157,13 +195,13 @@ class _Writer:
     def _page_record(
         self, page_id: int, url: str | None, refers_to: int | None, payload: bytes
     ) -> tuple[tuple, bytes]:
-        digest = _digest(payload)
+        digest = digest_of(payload)
         fields = {
             "WARC-Target-URI": quote(url or NO_URL, safe=string.punctuation),
             "WARC-Payload-Digest": f"sha1:{digest}",
             "Content-Type": "application/http;msgtype=response",
         }
-        block = _head("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(payload)})
+        block = head("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(payload)})
         if refers_to is None:
             kind, block = "response", block + payload
         else:
@@ -174,8 +212,8 @@ class _Writer:
 
     def _record(self, kind: str, name: int | str, fields: dict[str, str], block: bytes) -> bytes:
         required = {"WARC-Type": kind, "WARC-Record-ID": self._record_id(name), "WARC-Date": self.date}
-        head = _head("WARC/1.1", {**required, **fields, "Content-Length": len(block)})
-        return zlib.compress(head + block + _BLANK_LINE, self.compression_level, _GZIP)
+        record = head("WARC/1.1", {**required, **fields, "Content-Length": len(block)}) + block + BLANK_LINE
+        return zlib.compress(record, self.compression_level, GZIP)
 
     def _record_id(self, name: int | str) -> str:
         return f"<{self.archive_id.urn}#{name}>"
@@ -188,38 +226,19 @@ def _read_records(folder_uri: str, wanted: Iterable[tuple[str, int, int]]) -> It
             for run in coalesce_ranges(record[1:] for record in records):
                 start = run[0][0]
                 data = memoryview(source.read_at(sum(run[-1]) - start, start))
-                yield _as_batch([_parse(data[offset - start :][:length]) for offset, length in run], _RECORDS)
+                members = (data[offset - start :][:length] for offset, length in run)
+                yield _as_batch([parse_record(zlib.decompress(each, GZIP)) for each in members], _RECORDS)
 
 
-def _parse(member: memoryview) -> tuple:
-    fields, rest = _split_head(zlib.decompress(member, _GZIP))
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    page_id, kind = _page_id(fields["WARC-Record-ID"]), fields["WARC-Type"]
-    url, digest = fields["WARC-Target-URI"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if kind == "revisit":
-        refers_to = _page_id(fields["WARC-Refers-To"])
-        return page_id, url, kind, refers_to, digest, int(http["Content-Length"]), None
-    if _digest(payload) != digest:
-        raise ValueError(f"the payload of page {page_id} does not match its digest")
-    return page_id, url, kind, None, digest, len(payload), payload
-
-
-def _head(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items())]
-    return "\r\n".join(lines).encode() + _BLANK_LINE
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
-
-
-def _page_id(record_id: str) -> int:
-    return int(record_id.removesuffix(">").rpartition("#")[2])
-
-
-def _digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def _index_file(folder_uri: str, name: str) -> Iterator[pa.RecordBatch]:
+    files, folder = FileSystem.from_uri(folder_uri)
+    with files.open_input_stream(f"{folder}/{name}", None, buffer_size=MAX_READ_BYTES) as source:
+        entries = ((*parse_record(data)[:-1], name, *place) for *place, data in gzip_members(source))
+        try:
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield _as_batch(some, _INDEX)
+        except (KeyError, ValueError, zlib.error) as error:
+            raise ValueError(f"{name} is damaged: {error!r}") from error
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

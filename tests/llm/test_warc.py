@@ -1,13 +1,14 @@
 import base64
 import gzip
 import hashlib
+import random
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from spokehouse.llm.warc import MAX_GAP_BYTES, MAX_READ_BYTES, coalesce_ranges, write_archive
+from spokehouse.llm.warc import MAX_GAP_BYTES, MAX_READ_BYTES, coalesce_ranges, index_archive, write_archive
 from tests.llm.made_up import ODD_TEXTS, table, with_odd_rows
 
 # Made up for the test: a page and a URL that imitate the headers of a record.
@@ -60,6 +61,70 @@ def test_the_index_points_at_plain_records_and_only_those_chosen_are_parsed(spar
         archive.read("page_id = 5").collect()
 
 
+def test_revisits_get_the_payload_of_a_response_that_was_not_chosen(spark, tmp_path):
+    rows = [(0, None), (1, ""), (2, "alone"), *((page_id, "hot") for page_id in range(3, 200))]
+    archive = write_archive(pages(spark, rows), str(tmp_path))
+    found = archive.read_resolved("page_id NOT IN (1, 199)").select("page_id", "payload").collect()
+    assert sorted(found) == [(n, (html or "").encode()) for n, html in rows if n not in (1, 199)]
+
+
+def test_a_scan_finds_the_records_where_their_writer_noted_them(spark, tmp_path):
+    archive = write_archive(pages(spark, enumerate([*ODD_TEXTS, FORGED_PAGE])), str(tmp_path))
+    scanned = index_archive(spark, f"{tmp_path}/files", f"{tmp_path}/again").index().where("page_id >= 0")
+    assert sorted(scanned.drop("url").collect()) == sorted(archive.index().drop("url").collect())
+    assert sorted(row[:2] for row in scanned.collect()) == sorted(row[:2] for row in archive.read().collect())
+
+
+def crawled(kind, block, *fields):
+    """A WARC 1.0 record that is made up for the test, spelt as other writers do."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", "WARC-Record-ID: <urn:uuid:0>", *fields]
+    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+
+
+def test_the_files_of_other_writers_are_indexed_where_they_are(spark, tmp_path):
+    image = random.Random(0).randbytes(300_000)
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(image).digest()).decode()}"
+    http, answer = "Content-Type: application/http; msgtype=response", b"HTTP/1.0 200 OK\nServer: \xe9\n\n"
+    files = {
+        "first.warc.gz": [
+            crawled("warcinfo", b"software: none"),
+            crawled("response", answer + image, "WARC-Target-URI: <a:1>", http, digest),
+            crawled("resource", b"plain\n\ntext", "WARC-Target-URI: a:2"),
+        ],
+        "day=2/se cond.warc.gz": [
+            crawled("revisit", answer, "WARC-Target-URI: a:3", http, digest),
+            crawled("revisit", b"", "WARC-Target-URI: a:4", f"WARC-Payload-Digest: sha1:{'A' * 32}"),
+        ],
+        "empty.warc.gz": [],
+        "notes.txt.gz": [b"no archive"],
+    }
+    crawl = tmp_path / "a crawl"
+    (crawl / "day=2").mkdir(parents=True)
+    for name, records in files.items():
+        (crawl / name).write_bytes(b"".join(map(gzip.compress, records)))
+    archive = index_archive(spark, str(crawl), f"{tmp_path}/indexed")
+    assert archive.index().count() == 5
+    stored = {"a:1": image, "a:2": b"plain\n\ntext", "a:3": None, "a:4": None}
+    for read, expected in ((archive.read, stored), (archive.read_resolved, {**stored, "a:3": image})):
+        assert sorted(read("url IS NOT NULL").select("url", "payload").collect()) == [*expected.items()]
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        pytest.param(gzip.compress(crawled("resource", b"x"))[:-5], id="cut off"),
+        pytest.param(gzip.compress(2 * crawled("resource", b"x")), id="compressed as a whole"),
+        pytest.param(
+            gzip.compress(crawled("resource", b"x", f"WARC-Payload-Digest: sha1:{'A' * 32}")), id="altered"
+        ),
+    ],
+)
+def test_a_damaged_file_is_named_rather_than_skipped(spark, tmp_path, content):
+    (tmp_path / "bad.warc.gz").write_bytes(content)
+    with pytest.raises(PythonException, match="bad.warc.gz is damaged"):
+        index_archive(spark, str(tmp_path), f"{tmp_path}/indexed")
+
+
 def test_reads_are_joined_across_short_gaps_up_to_a_size():
     near, far = 20 + MAX_GAP_BYTES, 31 + 2 * MAX_GAP_BYTES
     records = [(0, 10), (10, 10), (near, 10), (far, 10), (far + 10, MAX_READ_BYTES)]
@@ -68,3 +133,4 @@ def test_reads_are_joined_across_short_gaps_up_to_a_size():
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_archive(pages(spark, []), str(tmp_path)).read().collect() == []
+    assert index_archive(spark, str(tmp_path), f"{tmp_path}/indexed").read_resolved().collect() == []
