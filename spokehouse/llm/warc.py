@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spokehouse.llm.corpus import as_documents
 from spokehouse.llm.tasks import each_row, map_partitions, salted_join, store
 from spokehouse.llm.warc_records import BLANK_LINE, GZIP, digest_of, gzip_members, head, parse_record
+from spokehouse.operators.tuning import task_count
 from spokehouse.sources.folders import Folder
 
 FILE_BYTES = 1 << 30
@@ -92,7 +93,8 @@ class Archive:
 
     def _fetch(self, places: DataFrame) -> DataFrame:
         files = Folder(self.spark, self.files_folder or f"{self.folder}/files").uri()
-        stretches = places.repartition("file", F.expr(f"offset DIV {STRETCH_BYTES}"))
+        # Without a number of tasks, Spark would size them by the tiny index rows instead of the records.
+        stretches = places.repartition(task_count(self.spark), "file", F.expr(f"offset DIV {STRETCH_BYTES}"))
         return map_partitions(
             stretches.sortWithinPartitions("file", "offset"),
             lambda batches: _read_records(files, each_row(batches)),

@@ -125,6 +125,13 @@ def test_a_damaged_file_is_named_rather_than_skipped(spark, tmp_path, content):
         index_archive(spark, str(tmp_path), f"{tmp_path}/indexed")
 
 
+def test_a_small_index_still_shares_its_files_among_the_tasks(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(crawled("resource", b"x")))
+    records = index_archive(spark, str(tmp_path), f"{tmp_path}/indexed").read()
+    assert len(set(records.select(F.spark_partition_id()).collect())) > 4
+
+
 def test_reads_are_joined_across_short_gaps_up_to_a_size():
     near, far = 20 + MAX_GAP_BYTES, 31 + 2 * MAX_GAP_BYTES
     records = [(0, 10), (10, 10), (near, 10), (far, 10), (far + 10, MAX_READ_BYTES)]
