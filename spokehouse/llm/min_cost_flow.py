@@ -1,62 +1,92 @@
-"""The cheapest way to ship supplies to places of limited capacity, by successive shortest paths."""
+"""The cheapest way to ship supplies through a sparse network to places of limited room.
+
+Each phase finds the shortest paths in the residual network and fills all of them at once. So the
+phases are about as many as the different prices of a path, however many nodes there are.
+"""
+
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 
+_UNREACHED = 1 << 62
+
+
+class Arcs(NamedTuple):
+    """Arcs without a limit from ``tails`` to ``heads``, with the whole-number price of one unit."""
+
+    tails: np.ndarray
+    heads: np.ndarray
+    prices: np.ndarray
+
 
-def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Whole amounts ``flow[source, sink]`` that ship all supplies at the least total cost.
+class _Step(NamedTuple):
+    """A way to reach ``node``: along an arc or, with a ``sign`` of -1, by taking back some of its flow."""
 
-    ``costs[source, sink]`` is the price of one unit: a whole number, and not negative.
+    node: int
+    arc: int
+    sign: int
+
+
+def cheapest_flow(balances: np.ndarray, arcs: Arcs) -> np.ndarray:
+    """The whole amounts on the arcs that ship all supplies at the least total price.
+
+    A node's balance is its supply if positive, and its room if negative. Room may be left over, but
+    supplies that cannot all be shipped raise ``ValueError``, as does a negative price.
     """
-    if (capacities < 0).any() or supplies.sum() > capacities.sum():
-        raise ValueError(f"{supplies.sum()} units do not fit into the capacities {capacities.tolist()}")
-    if (costs < 0).any():
-        raise ValueError("costs must not be negative")
-    unsent, room = supplies.astype(np.int64), capacities.astype(np.int64)
-    flow = np.zeros(costs.shape, np.int64)
-
-    def ship(sources: list[int], sinks: list[int]) -> None:
-        """Each source sends more to its sink and, but for the last, less to the next one."""
-        reduced = sources[:-1], sinks[1:]
-        amount = min(unsent[sources[-1]], room[sinks[0]], *flow[reduced])
-        flow[sources, sinks] += amount
-        flow[reduced] -= amount
-        unsent[sources[-1]] -= amount
-        room[sinks[0]] -= amount
-
-    # A route that costs nothing is a shortest path, without any search.
-    for source, sink in np.argwhere(costs == 0):
-        ship([source], [sink])
-    while unsent.any():
-        ship(*_shortest_path(flow, costs, unsent > 0, room > 0))
+    if (arcs.prices < 0).any():
+        raise ValueError("prices must not be negative")
+    excess, flow = balances.astype(np.int64), np.zeros(len(arcs.prices), np.int64)
+    while (excess > 0).any():
+        steps, is_goal = _shortest_paths(excess, arcs, flow)
+        for source in np.flatnonzero(excess > 0).tolist():
+            _drain(source, steps, is_goal, excess, flow)
     return flow
 
 
-def _shortest_path(
-    flow: np.ndarray, costs: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray
-) -> tuple[list[int], list[int]]:
-    """Bellman-Ford in the residual network. The path is listed from a sink with room backwards."""
-    to_source, to_sink = np.where(has_supply, 0, np.inf), np.full(len(has_room), np.inf)
-    sink_before, source_before = np.full(len(has_supply), -1), np.full(len(has_room), -1)
-    changed = np.flatnonzero(has_supply)
-    while len(changed):
-        changed = _relax(to_sink, source_before, changed, to_source[changed, None] + costs[changed])
-        refunds = np.where(flow[:, changed] > 0, -costs[:, changed], np.inf).T
-        changed = _relax(to_source, sink_before, changed, to_sink[changed, None] + refunds)
-
-    sources, sinks = [], []
-    sink = np.where(has_room, to_sink, np.inf).argmin()
-    while sink >= 0:
-        sinks.append(sink)
-        sources.append(source_before[sink])
-        sink = sink_before[sources[-1]]
-    return sources, sinks
-
-
-def _relax(distances: np.ndarray, before: np.ndarray, origins: np.ndarray, offers: np.ndarray) -> np.ndarray:
-    """Take each node's best offer from ``origins`` if it is an improvement. Returns those nodes."""
-    improved = np.flatnonzero(offers.min(axis=0, initial=np.inf) < distances)
-    if len(improved):
-        best = offers[:, improved].argmin(axis=0)
-        distances[improved], before[improved] = offers[best, improved], origins[best]
-    return improved
+def _shortest_paths(
+    excess: np.ndarray, arcs: Arcs, flow: np.ndarray
+) -> tuple[dict[int, list[_Step]], np.ndarray]:
+    """By Bellman-Ford: each node's steps on shortest paths, and the nodes as cheap as the nearest room."""
+    nodes, used = len(excess), np.flatnonzero(flow)
+    arc, sign = np.append(np.arange(len(flow)), used), np.repeat([1, -1], [len(flow), len(used)])
+    tails, heads = np.append(arcs.tails, arcs.heads[used]), np.append(arcs.heads, arcs.tails[used])
+    # Among equal prices the path with fewer steps is shorter, so shortest paths form no cycle.
+    lengths = sign * arcs.prices[arc].astype(np.int64) * nodes + 1
+    distance = np.where(excess > 0, 0, _UNREACHED)
+    while True:
+        offers = np.where(distance[tails] < _UNREACHED, distance[tails] + lengths, _UNREACHED + 1)
+        if (offers >= distance[heads]).all():
+            break
+        np.minimum.at(distance, heads, offers)
+
+    nearest = distance[excess < 0].min(initial=_UNREACHED)
+    if nearest == _UNREACHED:
+        raise ValueError(f"{excess[excess > 0].sum()} units do not fit into the room that they can reach")
+    steps = defaultdict(list)
+    for tail, *step in np.column_stack([tails, heads, arc, sign])[offers == distance[heads]].tolist():
+        steps[tail].append(_Step(*step))
+    return steps, distance // nodes == nearest // nodes
+
+
+def _drain(
+    source: int, steps: dict[int, list[_Step]], is_goal: np.ndarray, excess: np.ndarray, flow: np.ndarray
+) -> None:
+    """Ship as much of a source's supply as ``steps`` can take. Those that lead nowhere are struck off."""
+    path: list[_Step] = []
+    while excess[source] > 0 and (path or steps[source]):
+        node = path[-1].node if path else source
+        if is_goal[node] and excess[node] < 0:
+            amount = min(excess[source], -excess[node], *(flow[step.arc] for step in path if step.sign < 0))
+            for step in path:
+                flow[step.arc] += step.sign * amount
+            excess[source] -= amount
+            excess[node] += amount
+            path = []
+        elif not steps[node]:
+            path.pop()
+            steps[path[-1].node if path else source].pop()
+        elif steps[node][-1].sign < 0 and not flow[steps[node][-1].arc]:
+            steps[node].pop()
+        else:
+            path.append(steps[node][-1])

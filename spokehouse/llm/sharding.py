@@ -5,8 +5,8 @@ a minimum-cost flow from the old shards' sizes to the new capacities, takes each
 from the end of its shard, and rewrites only the files under those blocks. The new manifest names all
 other files where they are, and the old layout stays as it was.
 
-The flow is solved on a matrix of old by new shards, which suits up to some thousands of shards. Each
-can have any number of files.
+The plan (:mod:`~spokehouse.llm.transfers`) takes a few numbers per shard, and each shard can have any
+number of files.
 """
 
 import heapq
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.llm.corpus import or_empty
-from spokehouse.llm.min_cost_flow import cheapest_flow
 from spokehouse.llm.tasks import prepare_workers, releasing_shuffles, store
+from spokehouse.llm.transfers import plan_transfers
 from spokehouse.sources.folders import Folder
 
 # What a document weighs besides its text: its id.
@@ -92,22 +92,21 @@ def even_capacities(layout: Layout, shards: int) -> list[int]:
 
 
 def reshard(
-    layout: Layout, capacities: Sequence[int], folder: str, costs: np.ndarray | None = None
+    layout: Layout,
+    capacities: Sequence[int],
+    folder: str,
+    costs: np.ndarray | None = None,
+    zones: Sequence[int] | None = None,
 ) -> Layout:
     """A layout in a new ``folder`` in which shard ``i`` holds up to ``capacities[i]`` bytes.
 
-    A byte costs 1 to move and nothing to keep, unless ``costs[old, new]`` gives other prices. Too
-    little capacity raises ``ValueError``. Documents are never cut, so a shard can miss its planned
+    The fewest bytes move or, given ``costs`` between ``zones``, the cheapest (see :func:`plan_transfers`).
+    Too little capacity raises ``ValueError``. Documents are never cut, so a shard can miss its planned
     size by less than one document per file that it shares; as the small documents of a file are placed
     last, it usually misses by far less. Among equal sizes, the earlier row is placed first.
     """
-    sizes = layout.sizes()
-    if costs is None:
-        costs = 1 - np.eye(len(sizes), len(capacities), dtype=np.int8)
-    flow = cheapest_flow(sizes, np.array(capacities, np.int64), costs[: len(sizes)])
-
     manifest = layout.manifest()
-    quotas = store(_file_quotas(manifest, flow))
+    quotas = store(_file_quotas(manifest, plan_transfers(layout.sizes(), capacities, costs, zones)))
     whole = quotas.where("size(quotas) = 1").select("file", F.col("quotas.target").alias("targets"))
     targets = store(whole.union(_split_files(layout, quotas.where("size(quotas) > 1"))))
     moved = (
@@ -120,19 +119,24 @@ def reshard(
     return _publish(moved, manifest.join(quotas, "file", "left_anti"), folder)
 
 
-def _file_quotas(manifest: DataFrame, flow: np.ndarray) -> DataFrame:
-    """For each file that gives bytes away, how many go to each target, its own shard included."""
-    blocks = []
-    for shard, amounts in enumerate(flow):
-        end = 0
-        for target in sorted(np.flatnonzero(amounts).tolist(), key=lambda target: target != shard):
-            start, end = end, end + int(amounts[target])
-            blocks.append({"shard": shard, "target": target, "start": start, "end": end})
-    schema = pa.schema({"shard": pa.int32(), "target": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+def _file_quotas(manifest: DataFrame, blocks: pa.Table) -> DataFrame:
+    """For each file that gives bytes away, how many go to each target, its own shard included.
+
+    Files and blocks meet only within stretches as long as the mean block, so a huge shard does not
+    pair all its files with all its blocks. An overlap counts in the stretch where it begins.
+    """
+    lengths = blocks["end"].to_numpy() - blocks["start"].to_numpy()
+    width = int(lengths.sum()) // max(len(blocks), 1) + 1
+
+    def in_stretches(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence({start} DIV {width}, ({end}) DIV {width})) AS stretch")
+
+    planned = in_stretches(manifest.sparkSession.createDataFrame(blocks), "start", "end")
     return (
-        manifest.join(manifest.sparkSession.createDataFrame(pa.Table.from_pylist(blocks, schema)), "shard")
+        in_stretches(manifest, "bytes_before", "bytes_before + bytes")
+        .join(planned, ["shard", "stretch"])
         .withColumn("quota", F.expr("least(end, bytes_before + bytes) - greatest(start, bytes_before)"))
-        .where("quota > 0")
+        .where(f"quota > 0 AND stretch = greatest(start, bytes_before) DIV {width}")
         .groupBy("file", "path", "shard")
         .agg(F.collect_list(F.struct("target", "quota")).alias("quotas"))
         .where("quotas.target <> array(shard)")

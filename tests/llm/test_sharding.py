@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm.min_cost_flow import cheapest_flow
+from spokehouse.llm.min_cost_flow import Arcs, cheapest_flow
 from spokehouse.llm.sharding import Layout, even_capacities, reshard, write_shards
+from spokehouse.llm.transfers import plan_transfers
 from tests.llm.made_up import ODD_TEXTS, table
 
 
@@ -18,14 +19,48 @@ def test_no_way_to_ship_is_cheaper_than_the_flow(seed):
     capacities = draw.multinomial(6 + seed % 2, [1 / 3] * 3)
     units = np.repeat(range(4), supplies)
     ways = (way for way in product(range(3), repeat=6) if (np.bincount(way, minlength=3) <= capacities).all())
-    flow = cheapest_flow(supplies, capacities, costs)
+    arcs = Arcs(np.repeat(range(4), 3), np.tile(range(4, 7), 4), costs.ravel())
+    flow = cheapest_flow(np.append(supplies, -capacities), arcs).reshape(4, 3)
     assert flow.min() >= 0 and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
     assert (flow * costs).sum() == min(costs[units, way].sum() for way in ways)
 
 
-def test_too_little_capacity_is_refused():
-    with pytest.raises(ValueError, match="do not fit"):
-        cheapest_flow(np.array([3]), np.array([2]), np.zeros((1, 1)))
+@pytest.mark.parametrize(("old", "new"), [(4, 3), (3, 3), (2, 4)])
+def test_no_placement_of_the_bytes_is_cheaper_than_the_planned_blocks(old, new):
+    draw = np.random.default_rng(old)
+    ways = np.array(list(product(range(new), repeat=6)))
+    loads = (ways[:, :, None] == np.arange(new)).sum(axis=1)
+    for _ in range(200):
+        sizes = draw.multinomial(6, [1 / old] * old)
+        capacities = draw.multinomial(draw.integers(6, 9), [1 / new] * new)
+        costs, zones = draw.integers(0, 9, (3, 3)), draw.integers(0, 3, 4)
+        prices = costs[np.ix_(zones, zones)] * (1 - np.eye(4, dtype=int))
+        blocks = plan_transfers(sizes, capacities, costs, zones).to_pylist()
+        placed = [(b["shard"], byte, b["target"]) for b in blocks for byte in range(b["start"], b["end"])]
+        assert [each[:2] for each in placed] == [(at, byte) for at in range(old) for byte in range(sizes[at])]
+        shard, _, target = np.array(placed).T
+        assert (np.bincount(target, minlength=new) <= capacities).all()
+        allowed = ways[(loads <= capacities).all(axis=1)]
+        assert prices[shard, target].sum() == prices[shard, allowed].sum(axis=1).min()
+
+
+def test_very_many_shards_with_a_huge_one_give_few_blocks_and_move_only_the_surplus():
+    sizes = np.random.default_rng(0).integers(0, 2 << 30, 20_000)
+    sizes[7] = sizes.sum() // 2
+    capacities = np.full(30_000, sizes.sum() // 30_000 + 1)
+    shard, target, start, end = (column.to_numpy() for column in plan_transfers(sizes, capacities).columns)
+    assert len(shard) <= len(sizes) + len(capacities)
+    assert (np.bincount(target, end - start) <= capacities).all()
+    assert (end - start)[shard != target].sum() == np.maximum(sizes - capacities[0], 0).sum()
+
+
+@pytest.mark.parametrize(
+    ("capacities", "costs", "complaint"),
+    [([2], None, "do not fit"), ([], None, "do not fit"), ([9, -1], None, "negative"), ([9], -1, "negative")],
+)
+def test_impossible_capacities_and_prices_are_refused(capacities, costs, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        plan_transfers([3], capacities, costs and np.full((1, 1), costs))
 
 
 def contents(layout):
