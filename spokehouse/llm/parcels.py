@@ -3,9 +3,13 @@
 As Spark rows they would take several times the disk and CPU. So a batch packs its records into one
 row, a parcel, for each shard that it sends to, and each shard is then handled as NumPy columns.
 There are as many shards as it takes to keep each small, however many partitions the shuffle has.
+
+Terabytes of text need more shards than a batch has records, which would leave one record in each
+parcel. Parcels then go to depots first, each of which serves a range of shards and repacks the
+records of many batches. The shards get the same records either way.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,46 +17,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm.arrays import as_binaries, raw_bytes, run_bounds
+from spokehouse.llm.tasks import map_partitions
 from spokehouse.operators.tuning import task_count
 
 RECORDS_PER_SHARD = 750_000
+# With more shards, a batch's parcels hold so few records that a second shuffle is the lesser cost.
+MOST_DIRECT_SHARDS = 1 << 16
+DEPOTS = 1 << 13
+# A depot repacks so many bytes at a time.
+LOAD_BYTES = 16 << 20
+
+_FINAL_SHARD = {"final_shard": np.int32}
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
     return max(task_count(spark), records // RECORDS_PER_SHARD + 1)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Parcels:
     """One shuffle: the NumPy type of each field of its records, and its number of shards."""
 
     fields: Mapping[str, type]
     shards: int
 
+    def __post_init__(self) -> None:
+        is_direct = self.shards <= MOST_DIRECT_SHARDS
+        self._shards_per_stop = 1 if is_direct else self.shards // DEPOTS + 1
+        self._posted_fields = self.fields if is_direct else {**self.fields, **_FINAL_SHARD}
+
     @property
     def schema(self) -> str:
-        return ", ".join(["shard INT", *(f"{name} BINARY" for name in self.fields)])
+        return _schema(self._posted_fields)
 
     def pack(self, route: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         """The parcels of some records. Records with the same hash in ``route`` go to the same shard."""
         shard = (route % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shard, kind="stable")
-        shard = shard[order]
-        bounds = run_bounds(shard)
-        packed = {
-            name: as_binaries(columns[name].astype(kind, copy=False)[order], bounds)
-            for name, kind in self.fields.items()
-        }
-        return pa.record_batch({"shard": shard[bounds[:-1]].astype(np.int32), **packed})
+        return _packed(shard // self._shards_per_stop, {**columns, "final_shard": shard}, self._posted_fields)
 
     def deliver(self, parcels: DataFrame, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         """Call ``function`` once per shard, with each field of its records as a keyword argument."""
 
         def unpack(shard: pa.Table) -> pa.Table:
-            columns = {
-                name: np.concatenate([raw_bytes(chunk)[0] for chunk in shard[name].chunks]).view(kind)
-                for name, kind in self.fields.items()
-            }
-            return pa.table(function(**columns))
+            return pa.table(function(**_unpacked(shard, self.fields)))
+
+        if self._shards_per_stop > 1:
+            at_depots = parcels.repartition("stop").sortWithinPartitions("stop")
+            parcels = map_partitions(at_depots, self._forward, _schema(self.fields))
+        return parcels.groupBy("stop").applyInArrow(unpack, schema)
+
+    def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(batches):
+            columns = _unpacked(load, self._posted_fields)
+            yield _packed(columns["final_shard"], columns, self.fields)
+
+
+def _schema(fields: Mapping[str, type]) -> str:
+    return ", ".join(["stop INT", *(f"{name} BINARY" for name in fields)])
+
+
+def _packed(stop: np.ndarray, columns: dict[str, np.ndarray], fields: Mapping[str, type]) -> pa.RecordBatch:
+    """A parcel for each next ``stop``, which is a shard or a depot."""
+    order = np.argsort(stop, kind="stable")
+    stop = stop[order]
+    bounds = run_bounds(stop)
+    packed = {
+        name: as_binaries(columns[name].astype(kind, copy=False)[order], bounds)
+        for name, kind in fields.items()
+    }
+    return pa.record_batch({"stop": stop[bounds[:-1]].astype(np.int32), **packed})
+
+
+def _unpacked(parcels: pa.Table, fields: Mapping[str, type]) -> dict[str, np.ndarray]:
+    return {
+        name: np.concatenate([raw_bytes(chunk)[0] for chunk in parcels[name].chunks]).view(kind)
+        for name, kind in fields.items()
+    }
+
 
-        return parcels.groupBy("shard").applyInArrow(unpack, schema)
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into tables of about ``LOAD_BYTES``."""
+    load, size = [], 0
+    for batch in batches:
+        load.append(batch)
+        size += batch.nbytes
+        if size >= LOAD_BYTES:
+            yield pa.Table.from_batches(load)
+            load, size = [], 0
+    if load:
+        yield pa.Table.from_batches(load)
