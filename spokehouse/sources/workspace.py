@@ -4,12 +4,14 @@ Intermediate results live there rather than on executors, so losing an executor
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,10 +46,22 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     A join with the result is broadcast only while that size is under Spark's threshold. Beyond it
     both sides are plain shuffles, whose skewed partitions adaptive execution can split.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    return _stored(rows, new_folder(rows.sparkSession, "intermediate"), partition_by)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block, after which the files go. An endless job so leaves none behind."""
+    shared, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"passing-{uuid4().hex}"
+    try:
+        yield _stored(rows, f"{shared.path}/{name}")
+    finally:
+        shared.remove(name)
+
+
+def _stored(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(folder, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

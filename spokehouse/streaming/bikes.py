@@ -7,7 +7,7 @@ from spokehouse.functions.clock import seconds_between, slot_start
 from spokehouse.operators.facts import MONTH, PLACEHOLDER_BIKE, valid_trips, with_month
 from spokehouse.operators.rides import SESSION_GAP_MINUTES, merged_sessions, single_trip_sessions
 from spokehouse.sources.tables import Table, file_name
-from spokehouse.sources.workspace import materialize
+from spokehouse.sources.workspace import materialized
 from spokehouse.streaming.base import TripStream, append_once, has_taken
 from spokehouse.warehouse.days import days_of, stored_on, unseen
 
@@ -89,12 +89,12 @@ class SessionStream(TripStream):
         if not self.sessions.exists():
             self.sessions.append(self._filed(merged_sessions(batch)), batch_id=batch_id)
             return
-        changes = materialize(self._changes(batch))
-        outdated, new = changes.where("file IS NOT NULL"), changes.where("file IS NULL").drop("file")
-        files = [file for (file,) in outdated.select("file").distinct().collect()]
-        others = self.sessions.read_files(files).join(outdated, ["bikeid", "session_start"], "anti")
-        rewritten = self._filed(new.unionByName(others.drop(*MONTH)))
-        self.sessions.replace_files(files, rewritten, batch_id=batch_id)
+        with materialized(self._changes(batch)) as changes:
+            outdated, new = changes.where("file IS NOT NULL"), changes.where("file IS NULL").drop("file")
+            files = [file for (file,) in outdated.select("file").distinct().collect()]
+            others = self.sessions.read_files(files).join(outdated, ["bikeid", "session_start"], "anti")
+            rewritten = self._filed(new.unionByName(others.drop(*MONTH)))
+            self.sessions.replace_files(files, rewritten, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop(*MONTH)

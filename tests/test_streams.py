@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokehouse.sources.feeds import STATION_REGISTRY
+from spokehouse.sources.workspace import shared_folder
 from spokehouse.streaming.bikes import LastPositionStream, SessionStream, TurnaroundStream
 from spokehouse.streaming.stations import HourlyDepartureStream, SurgeStream, TopDestinationStream
 from spokehouse.streaming.trips import DistinctTripStream, FactStream
@@ -82,6 +83,16 @@ def test_a_late_trip_pulls_a_session_into_the_month_before(spark, tmp_path):
     assert rows_of(sessions, "session_start", "trip_count") == [(at("2026-04-30 23:30"), 2)]
 
 
+def test_batches_leave_nothing_in_the_shared_folder_even_when_stopped(spark, tmp_path, stop_before_commit):
+    before = files_under(shared_folder(spark))
+    stream, batches = SessionStream(spark, str(tmp_path)), ([record()], [record("2026-04-30 23:30")])
+    stop_before_commit("bike_sessions", after=1)
+    with pytest.raises(InterruptedError):
+        absorb(stream, *batches)
+    assert absorb(stream, *batches).count() == 2
+    assert files_under(shared_folder(spark)) == before
+
+
 def test_a_session_of_many_days_is_continued_long_after_its_start(spark, tmp_path):
     chain = [record(at("2026-04-28") + timedelta(hours=4 * n), seconds=14_400) for n in range(30)]
     stream = SessionStream(spark, str(tmp_path))
