@@ -7,7 +7,8 @@ then meet in many small tries (:mod:`~spokehouse.llm.set_trie`), in two passes:
    most of a group of near copies at a cost that is linear in its size.
 2. Each class found so far is stored as tries. A set probes every larger class with which it shares
    a token early enough in the global order to be similar still. By the prefix principle, that finds
-   every link that the first pass missed, and it never compares two sets of one class.
+   every link that the first pass missed, and it never compares two sets of one class. Where many
+   small classes have such a token in common, they share tries, so that one probe serves them all.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 from spokehouse.llm.components import smallest_reachable
 from spokehouse.llm.corpus import as_documents, rows_except
 from spokehouse.llm.set_trie import SetTrie, TokenSet
-from spokehouse.llm.shingles import shingle_sets
+from spokehouse.llm.shingles import frequency_class, shingle_sets
 from spokehouse.llm.tasks import each_row, map_partitions, salted_join, store
+from spokehouse.operators.tuning import fenced
 
 SETS_PER_TRIE = 256
 PROBES_PER_TRIE = 2048
+# Fewer classes with a common early token are cheaper to visit one by one.
+CLASSES_PER_CROWD = 32
 
 _RESULTS_PER_BATCH = 10_000
 
@@ -83,8 +87,8 @@ def _classes(
         )
     )
     merged = smallest_reachable(_join_in_tries(_by_home(sets), least))
-    members = _with_classes(sets, merged)
-    missed = _join_in_tries(_by_class(members, store(_visits(members, least))), least)
+    members = _with_crowds(_with_classes(sets, merged), least)
+    missed = _join_in_tries(_by_host(members, store(_visits(members, least))), least)
     if not missed.isEmpty():
         merged = smallest_reachable(merged.union(missed))
 
@@ -132,20 +136,60 @@ def _by_home(sets: DataFrame) -> DataFrame:
 
 
 def _with_classes(sets: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add the ``label`` of each set's class, and its number of ``members``."""
+    """Add the ``label`` of each set's class, which is also its ``own_host``, and the host's ``members``."""
     sizes = merged.groupBy(F.col("parent").alias("label")).agg((F.count("*") + 1).alias("members"))
     classes = salted_join(_labelled(sets.select("doc_id"), merged), sizes, ["label"], "doc_id", "left")
-    return store(sets.drop("homes").join(classes.fillna(1, "members"), "doc_id"))
+    classified = store(sets.drop("homes").join(classes.fillna(1, "members"), "doc_id"))
+    return classified.selectExpr("*", "label AS own_host", "false AS is_mixed")
+
+
+def _with_crowds(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give small classes with the same ``lead`` common hosts, each of which ``is_mixed`` and fits a trie.
+
+    Texts made of common passages share their rarest tokens without being similar, and would otherwise
+    meet pair by pair. Any choice of hosts gives the same links.
+    """
+    leaders = _with_lead(sets.where(f"doc_id = label AND members < {SETS_PER_TRIE}"), threshold)
+    blocks = F.ceil(F.sum("members") / (0.75 * SETS_PER_TRIE)).alias("blocks")
+    leads = leaders.groupBy("lead").agg(F.count("*").alias("classes"), blocks)
+    crowds = leads.where(f"classes >= {CLASSES_PER_CROWD}")
+    if crowds.isEmpty():
+        return sets
+    hosts = (
+        salted_join(leaders, crowds, ["lead"], "label")
+        .groupBy("lead", F.pmod(F.xxhash64("label"), "blocks"))
+        .agg(F.collect_list("label").alias("labels"), F.sum("members").alias("crowd_members"))
+        .selectExpr("explode(labels) AS label", "array_min(labels) AS crowd", "crowd_members")
+    )
+    lodged = store(salted_join(sets.select("doc_id", "label"), hosts, ["label"], "doc_id").drop("label"))
+    return sets.join(lodged, "doc_id", "left").withColumns(
+        {
+            "own_host": F.coalesce("crowd", "label"),
+            "members": F.coalesce("crowd_members", "members"),
+            "is_mixed": F.isnotnull("crowd"),
+        }
+    )
+
+
+def _with_lead(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that have early tokens, with the first token as frequent as the last of those as ``lead``."""
+    of_equal_size = 2 * threshold / (1 + threshold)
+    early = F.size(F.filter("rests", lambda rest: _is_large_share(rest, of_equal_size)))
+    as_frequent = F.filter("tokens", lambda token: frequency_class(token) == F.col("frequency"))
+    ended = sets.where(_is_large_share(F.col("rests")[0], of_equal_size)).select(
+        "label", "members", "tokens", frequency_class(F.get("tokens", early - 1)).alias("frequency")
+    )
+    return fenced(ended).select("label", "members", F.array_min(as_frequent).alias("lead"))
 
 
-def _by_class(sets: DataFrame, visits: DataFrame) -> DataFrame:
-    """Deal each class that has visitors into tries, and the visitors into lanes that probe a copy each."""
+def _by_host(sets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Deal each host that has visitors into tries, and the visitors into lanes that probe a copy each."""
     hosts = visits.groupBy("host").agg(
         F.ceil(F.max("host_members") / SETS_PER_TRIE).alias("blocks"),
         F.ceil(F.count("*") / PROBES_PER_TRIE).alias("lanes"),
     )
     roles = visits.selectExpr("doc_id", "host", "true AS probes").union(
-        sets.selectExpr("doc_id", "label", "false")
+        sets.selectExpr("doc_id", "own_host", "false")
     )
     probes = F.col("probes")
     return (
@@ -158,7 +202,7 @@ def _by_class(sets: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set, the larger classes that may hold a similar one.
+    """For each set, the larger hosts that may hold a similar one, and its own if that is mixed.
 
     If a token is the first that two similar sets share, each has enough left from there on: the
     other's size is within its ``reach``. The smaller set then reaches its own size too, so sets that
@@ -166,12 +210,13 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     prefix = F.filter(F.arrays_zip("tokens", "rests"), lambda each: _is_large_share(each.rests, threshold))
     per_rest = 1 + 1 / threshold
+    described = ["doc_id", "size", "own_host", "members", "is_mixed"]
     prefixes = (
-        sets.select("doc_id", "label", "members", "size", F.inline(prefix).alias("token", "rest"))
+        sets.select(*described, F.inline(prefix).alias("token", "rest"))
         .withColumn("reach", F.expr(f"rest * {per_rest.numerator} DIV {per_rest.denominator} - size"))
         .withColumn("early", F.col("reach") >= F.col("size"))
     )
-    hosts = prefixes.groupBy("token", "early", F.col("label").alias("host")).agg(
+    hosts = prefixes.groupBy("token", "early", F.col("own_host").alias("host")).agg(
         F.max("members").alias("host_members"),
         F.min("size").alias("host_size"),
         F.max("reach").alias("host_reach"),
@@ -179,7 +224,8 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         prefixes.withColumn("early", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))))
         .join(hosts, ["token", "early"])
-        .where("members < host_members OR members = host_members AND label < host")
+        .where("members <= host_members")
+        .where("members < host_members OR own_host < host OR own_host = host AND is_mixed")
         .where("size <= host_reach AND host_size <= reach")
         .select("doc_id", "host", "host_members")
         .distinct()
@@ -217,7 +263,7 @@ def _similar_documents(sets: DataFrame, merged: DataFrame, threshold: Fraction)
     members = _with_classes(sets, merged)
     visits = members.where("members > 1").selectExpr("doc_id", "label AS host", "members AS host_members")
     columns = ["probes", "copies", "doc_id", *TokenSet._fields[1:]]
-    counted = _per_trie(_by_class(members, visits), columns, counts, ["doc_id", "similar"])
+    counted = _per_trie(_by_host(members, visits), columns, counts, ["doc_id", "similar"])
     return counted.groupBy("doc_id").agg(F.sum("similar").alias("similar"))
 
 

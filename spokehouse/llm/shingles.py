@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import as_lists, bounds_of, mix, owners, ranges, run_bounds, weighted_min_hash
@@ -80,6 +80,11 @@ def shingle_sets(documents: DataFrame, shingle_words: int) -> ShingleSets:
     return ShingleSets(sizes, replies.deliver(replied, _ordered_sets, schema))
 
 
+def frequency_class(token: Column) -> Column:
+    """A number that is equal for tokens with about as many holders."""
+    return F.shiftright(token, 56)
+
+
 def _distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The 62-bit hashes of each text's distinct shingles, ascending, and the number of their text."""
     words = Words(texts, LOWER_CASE)
@@ -125,8 +130,8 @@ def _hottest(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _token(identity: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    frequency_class = np.minimum(2 * np.log2(holders), 63).astype(np.uint64)
-    return frequency_class << 56 | identity >> 8
+    top_byte = np.minimum(2 * np.log2(holders), 63).astype(np.uint64)
+    return top_byte << 56 | identity >> 8
 
 
 def _shared_tokens(shingle: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, ...]:

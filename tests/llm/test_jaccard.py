@@ -74,6 +74,24 @@ def test_a_dense_corpus_with_other_parameters_keeps_one_whole_row_per_class(spar
     assert sorted(kept.collect()) == sorted(row for row in docs.collect() if row.doc_id in smallest)
 
 
+def test_texts_made_of_common_passages_share_tries_and_lose_no_link(spark, monkeypatch):
+    draw, passages = random.Random(0), [prose(seed, 10 + 3 * seed) for seed in range(16)]
+    texts = {doc_id: " ".join(chain(*draw.sample(passages, 4))) for doc_id in range(500)}
+    by_home, by_host, visit_counts = jaccard._by_home, jaccard._by_host, []
+
+    def counting(sets, visits):
+        visit_counts.append(visits.count())
+        return by_host(sets, visits)
+
+    # Without the first pass, every link has to be found by a visit.
+    monkeypatch.setattr(jaccard, "_by_home", lambda sets: by_home(sets.limit(0)))
+    monkeypatch.setattr(jaccard, "_by_host", counting)
+    found = sorted(jaccard.near_duplicate_classes(table(spark, texts.items())).collect())
+    assert found == [row[:3] for row in all_pairs(texts, 5, 75)]
+    assert 100 < len({row.component_id for row in found}) < 470
+    assert visit_counts[0] < 15 * len(texts)
+
+
 def test_no_documents_have_no_classes(spark):
     assert jaccard.near_duplicate_classes(table(spark, [])).collect() == []
 
