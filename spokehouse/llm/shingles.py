@@ -116,7 +116,10 @@ def _profile(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[
 
 
 def _hottest(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``MAX_HOT_SHINGLES`` shingles, and their tokens, which follow all others."""
+    """At most ``MAX_HOT_SHINGLES`` shingles, and their tokens, which follow all others.
+
+    They are ranked by their holders, so the shingles of a passage stay together and share a trie's path.
+    """
     hottest = (
         profile.where("hot_shingle IS NOT NULL")
         .groupBy("hot_shingle")
@@ -126,7 +129,8 @@ def _hottest(profile: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .toArrow()
     )
     shingles = hottest["hot_shingle"].to_numpy().astype(np.uint64)
-    return shingles, _token(mix(shingles), hottest["holders"].to_numpy()) | _HOT_FLAG
+    rank = np.arange(len(shingles), dtype=np.uint64)[::-1]
+    return shingles, _token(rank << 8, hottest["holders"].to_numpy()) | _HOT_FLAG
 
 
 def _token(identity: np.ndarray, holders: np.ndarray) -> np.ndarray:
