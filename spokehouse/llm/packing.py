@@ -1,14 +1,17 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents are sent to shards by a term drawn from their BM25 weights, so that similar ones tend to
-meet. Each shard builds an inverted index. A seed document opens a sequence, and its best-scoring
-unused neighbours fill it. The neighbour that does not fit is cut, and its rest is the next seed. So
-only the last sequence of a shard needs padding, and shards never compete for a document.
+A seed document opens a sequence, and its best-scoring unused neighbours in the whole corpus fill it.
+The neighbour that does not fit is cut, and its rest is a later seed or neighbour. So only the last
+sequence needs padding.
+
+Many seeds ask all shards of the index at once, and then take their neighbours in turn. A seed whose
+answers others have used up asks again. Texts and tokens stay with the executors; the calling process
+keeps a few numbers per document and piece. Scoring is quadratic in the number of documents.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from array import array
+from collections import deque
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +19,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import as_binaries, mix, raw_bytes, run_bounds, weighted_min_hash
-from spokehouse.llm.bm25 import Bm25, InvertedIndex, Postings
+from spokehouse.llm.arrays import as_binaries, bounds_of, ranges, raw_bytes
+from spokehouse.llm.bm25 import Bm25
 from spokehouse.llm.corpus import as_documents
-from spokehouse.llm.tasks import map_batches, map_partitions
+from spokehouse.llm.retrieval import Ranking, ShardedIndex
+from spokehouse.llm.tasks import map_batches, store
 from spokehouse.llm.tokenizing import Encoder
+from spokehouse.operators.tuning import spread
 
 PIECE_SCHEMA = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT,
     score DOUBLE, ids BINARY"""
 
+# How many seeds ask at once, and how many answers they get together.
+SEEDS_PER_SEARCH = 2048
+ANSWERS_PER_SEARCH = 1 << 19
+
+_ANALYSED_SCHEMA = """
+    doc_id BIGINT, doc_tokens BIGINT, bytes BIGINT, is_linked BOOLEAN, ids BINARY, terms BINARY,
+    weights BINARY"""
 # Even an empty document takes room in a shard, since every query scores all its documents.
 _LEAST_DOCUMENT_BYTES = 512
 _SEQUENCE_BITS = 32
+# Waiting sequences have room for at most this share of the tokens left, so that seeds keep a choice.
+_OPEN_SHARE = 1 / 8
 
 
 def pack_by_retrieval(
@@ -48,6 +62,7 @@ def pack_by_retrieval(
     holds ``length`` of them from ``start``, as little-endian 32-bit ``ids``, and lies at ``offset`` in
     ``sequence_id``. ``score`` is the document's BM25 score for the ``query_terms`` weightiest terms
     of the seed that fetched it, with term statistics from all documents. Ties go to the smaller id.
+    The index and the sequences both come in shards of about ``shard_bytes`` of text.
 
     A null or empty text is just the separator, and a long one runs through several sequences. Rows
     without an id are left out, rows with one id are one document, other columns are ignored, and no
@@ -59,21 +74,16 @@ def pack_by_retrieval(
     context = texts.sparkSession.sparkContext
     encoder, bm25 = context.broadcast(Encoder(tokenizer_path)), context.broadcast(Bm25.of(texts))
 
-    def route(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.append_column("shard", pa.array(_shard_of(batch, bm25.value, shard_bytes)))
+    def analyse(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return _analysed(batch, encoder.value, bm25.value, separator_id)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, group in groupby(_split_by_shard(batches), itemgetter(0)):
-            parts = (part for _, part in group)
-            doc_ids, tokens, postings = _load(parts, encoder.value, bm25.value, separator_id)
-            index = InvertedIndex(postings, len(doc_ids), query_terms)
-            order, scores = _retrieval_order(index, pc.binary_length(tokens).to_numpy() // 4, sequence_length)
-            pieces = _pieces(doc_ids[order], tokens.take(order), scores, sequence_length, shard)
-            yield from pieces.to_batches(max_chunksize=1024)
-
-    routed = map_batches(texts, route, "doc_id BIGINT, text STRING, shard BIGINT")
-    by_shard = routed.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    return map_partitions(by_shard, pack, PIECE_SCHEMA)
+    stored = store(map_batches(spread(texts), analyse, _ANALYSED_SCHEMA))
+    listed = stored.select("doc_id", "doc_tokens", "bytes", "is_linked").toArrow().sort_by("doc_id")
+    doc_ids, lengths, sizes, is_linked = (column.to_numpy() for column in listed.columns)
+    plan = _Plan(lengths, is_linked, sequence_length)
+    _retrieve(plan, ShardedIndex(stored, doc_ids, shard_bytes), sizes, shard_bytes, query_terms)
+    places = context.broadcast(plan.places(doc_ids, sizes.sum() // shard_bytes + 1))
+    return map_batches(stored.select("doc_id", "ids"), lambda batch: _cut(batch, places.value), PIECE_SCHEMA)
 
 
 def sequences(pieces: DataFrame, *, sequence_length: int = 1024, padding_id: int = 0) -> DataFrame:
@@ -88,87 +98,166 @@ def sequences(pieces: DataFrame, *, sequence_length: int = 1024, padding_id: int
     )
 
 
-def _shard_of(batch: pa.RecordBatch, bm25: Bm25, shard_bytes: int) -> np.ndarray:
-    """The shard of a term that each document shares with others.
-
-    A term whose holders could crowd a shard, as in a large group of copies, is dealt over several.
-    """
+def _analysed(batch: pa.RecordBatch, encoder: Encoder, bm25: Bm25, separator_id: int) -> pa.RecordBatch:
+    """Each document's tokens, and the postings of the terms that it shares with any other."""
+    ids = encoder.encode(batch["text"])
+    bounds = ids.offsets.to_numpy().astype(np.int64)
+    closed = np.insert(ids.values.to_numpy(), bounds[1:], separator_id).astype("<u4")
     text, term, weight = bm25.postings(batch["text"])
     shared = bm25.holders[term] > 1
-    bounds = run_bounds(text[shared])
-    drawers = text[shared][bounds[:-1]]
-    drawn = weighted_min_hash(term[shared], weight[shared], bounds)
-
-    total_bytes = bm25.text_bytes + _LEAST_DOCUMENT_BYTES * bm25.documents
-    sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy()[drawers], total_bytes / bm25.documents)
-    lanes = np.ceil(bm25.holders[drawn] * sizes / (shard_bytes / 4)).astype(np.uint64)
-    route = mix(batch["doc_id"].to_numpy())
-    route[drawers] = mix(mix(drawn) + route[drawers] % lanes)
-    return (route % np.uint64(total_bytes // shard_bytes + 1)).view(np.int64)
-
-
-def _split_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        shard = batch["shard"].to_numpy()
-        for start, end in pairwise(run_bounds(shard)):
-            yield int(shard[start]), batch[start:end]
-
-
-def _load(
-    parts: Iterable[pa.RecordBatch], encoder: Encoder, bm25: Bm25, separator_id: int
-) -> tuple[np.ndarray, pa.BinaryArray, Postings]:
-    """The ids, tokens and postings of a shard's documents."""
-    doc_ids, tokens, postings = [], [], []
-    for part in parts:
-        ids = encoder.encode(part["text"])
-        bounds = ids.offsets.to_numpy().astype(np.int64)
-        closed = np.insert(ids.values.to_numpy(), bounds[1:], separator_id).astype("<u4")
-        tokens.append(as_binaries(closed, bounds + np.arange(len(bounds))))
-        text, term, weight = bm25.postings(part["text"])
-        postings.append((text + sum(map(len, doc_ids)), term, weight))
-        doc_ids.append(part["doc_id"].to_numpy().copy())
-    return np.concatenate(doc_ids), pa.concat_arrays(tokens), Postings(*map(np.concatenate, zip(*postings)))
-
-
-def _retrieval_order(
-    index: InvertedIndex, lengths: np.ndarray, sequence_length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which the documents fill the sequences, and the score at which each was fetched.
-
-    When a seed has no neighbour left, the first unused document takes over.
-    """
-    penalty = np.zeros(len(lengths))
-    scores = penalty.copy()
-    order, fetched_at, filled = [], [], 0
-    for _ in range(len(lengths)):
-        best = int(scores.argmax())
-        order.append(best)
-        fetched_at.append(scores[best])
-        scores[best] = penalty[best] = -np.inf
-        filled = (filled + lengths[best]) % sequence_length
-        if 0 < filled <= lengths[best] or not fetched_at[-1]:
-            scores = index.scores(best) + penalty
-    return np.array(order), np.array(fetched_at)
-
-
-def _pieces(
-    doc_ids: np.ndarray, tokens: pa.BinaryArray, scores: np.ndarray, sequence_length: int, shard: int
-) -> pa.Table:
-    """Lay the documents end to end, and cut wherever a document or a sequence ends."""
-    data, byte_bounds = raw_bytes(tokens)
-    bounds = byte_bounds // 4
-    cuts = np.union1d(bounds, np.arange(0, bounds[-1], sequence_length))
-    document = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-    sequence, offset = np.divmod(cuts[:-1], sequence_length)
-    return pa.table(
+    terms = np.bincount(text[shared], minlength=len(batch))
+    return pa.record_batch(
         {
-            "doc_id": doc_ids[document],
-            "start": cuts[:-1] - bounds[document],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[document],
-            "sequence_id": sequence + (shard << _SEQUENCE_BITS),
-            "offset": offset,
-            "score": scores[document],
-            "ids": as_binaries(data, 4 * cuts),
+            "doc_id": batch["doc_id"],
+            "doc_tokens": np.diff(bounds) + 1,
+            "bytes": pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _LEAST_DOCUMENT_BYTES,
+            "is_linked": terms > 0,
+            "ids": as_binaries(closed, bounds + np.arange(len(bounds))),
+            "terms": as_binaries(term[shared], bounds_of(terms)),
+            "weights": as_binaries(weight[shared], bounds_of(terms)),
         }
     )
+
+
+@dataclass
+class _Sequence:
+    seed: int
+    room: int
+    places: list[int] = field(default_factory=list)
+    scores: list[float] = field(default_factory=list)
+
+
+class _Plan:
+    """Which tokens go where. A document is ``unused`` while any of its tokens has no place.
+
+    Sequences are numbered as they close, so the pieces of a document come in order.
+    """
+
+    def __init__(self, lengths: np.ndarray, is_linked: np.ndarray, sequence_length: int):
+        self.unused = np.ones(len(lengths), bool)
+        self.tokens_left = int(lengths.sum())
+        self._lengths, self._is_linked, self._sequence_length = lengths, is_linked, sequence_length
+        self._left, self._fetched_at = lengths.copy(), np.zeros(len(lengths), np.float32)
+        self._waiting: list[_Sequence] = []
+        self._rests: deque[int] = deque()
+        self._places, self._scores, self._piece_counts = array("q"), array("d"), array("q")
+        self._first = self._room = 0
+
+    @property
+    def seeds(self) -> np.ndarray:
+        return np.array([sequence.seed for sequence in self._waiting], np.int64)
+
+    def open_sequences(self, most: int) -> None:
+        """Have up to ``most`` sequences wait, seeded by rests or else by the first unused documents."""
+        while self.tokens_left and len(self._waiting) < most:
+            if self._room and self._room + self._sequence_length > _OPEN_SHARE * self.tokens_left:
+                break
+            seed = self._rests.popleft() if self._rests else self._first_unused()
+            if self.unused[seed]:
+                sequence = self._open(seed)
+                self._add(sequence, seed, self._fetched_at[seed])
+                if sequence.room:
+                    self._waiting.append(sequence)
+
+    def fill(self, rankings: list[Ranking]) -> None:
+        """Let each of the ``seeds`` in turn take from its ranking. Those with room left go on waiting."""
+        for sequence, ranking in zip(self._waiting, rankings, strict=True):
+            self._fill(sequence, ranking)
+        self._waiting = [sequence for sequence in self._waiting if sequence.room]
+
+    def places(self, doc_ids: np.ndarray, shards: int) -> dict[str, np.ndarray]:
+        """The pieces without their tokens, by document and start, with the sequences in even ``shards``."""
+        document, start, length, offset = np.array(self._places).reshape(-1, 4).T
+        numbers = np.arange(len(self._piece_counts))
+        shard = numbers * shards // max(len(numbers), 1)
+        sequence_ids = (shard << _SEQUENCE_BITS) + numbers - shard.searchsorted(shard)
+        order = np.argsort(document, kind="stable")
+        return {
+            "doc_id": doc_ids[document[order]],
+            "start": start[order],
+            "length": length[order],
+            "doc_tokens": self._lengths[document[order]],
+            "sequence_id": np.repeat(sequence_ids, self._piece_counts)[order],
+            "offset": offset[order],
+            "score": np.array(self._scores)[order],
+        }
+
+    def _fill(self, sequence: _Sequence, ranking: Ranking) -> None:
+        """When a seed has no neighbour left, the first unused document takes over."""
+        free = self.unused[ranking.documents]
+        for document, score in zip(ranking.documents[free], ranking.scores[free]):
+            if not score:
+                return self._hand_over(sequence)
+            self._add(sequence, document, score)
+            if not sequence.room:
+                break
+
+    def _hand_over(self, sequence: _Sequence) -> None:
+        while sequence.room and self.tokens_left:
+            successor = self._first_unused()
+            self._add(sequence, successor, 0.0)
+            sequence.seed = successor
+            if self._is_linked[successor]:
+                break
+
+    def _open(self, seed: int) -> _Sequence:
+        self._room += self._sequence_length
+        return _Sequence(seed, self._sequence_length)
+
+    def _add(self, sequence: _Sequence, document: int, score: float) -> None:
+        """Place what fits of a document, then whole sequences of it as far as the waiting ones can spare."""
+        self._fetched_at[document] = score
+        self._place(sequence, document)
+        while min(self._left[document], self.tokens_left - self._room) >= self._sequence_length:
+            self._place(self._open(document), document)
+        if self._left[document]:
+            self._rests.append(document)
+        else:
+            self.unused[document] = False
+
+    def _place(self, sequence: _Sequence, document: int) -> None:
+        left = int(self._left[document])
+        length = min(left, sequence.room)
+        offset = self._sequence_length - sequence.room
+        sequence.places += document, self._lengths[document] - left, length, offset
+        sequence.scores.append(self._fetched_at[document])
+        sequence.room -= length
+        self._room -= length
+        self._left[document] -= length
+        self.tokens_left -= length
+        if not sequence.room or not self.tokens_left:
+            self._places.extend(sequence.places)
+            self._scores.extend(sequence.scores)
+            self._piece_counts.append(len(sequence.scores))
+
+    def _first_unused(self) -> int:
+        while not self.unused[self._first]:
+            self._first += 1
+        return self._first
+
+
+def _retrieve(
+    plan: _Plan, index: ShardedIndex, sizes: np.ndarray, shard_bytes: int, query_terms: int
+) -> None:
+    """Fill all sequences. Once the unused documents fit one shard, seeds ask it one by one without Spark."""
+    while sizes[plan.unused].sum() > shard_bytes:
+        plan.open_sequences(SEEDS_PER_SEARCH)
+        if plan.tokens_left:
+            depth = min(ANSWERS_PER_SEARCH // len(plan.seeds), plan.unused.sum())
+            plan.fill(index.search(plan.seeds, plan.unused, depth))
+    if not plan.tokens_left:
+        return
+    last = index.gathered(np.union1d(plan.seeds, np.flatnonzero(plan.unused)), query_terms)
+    plan.open_sequences(1)
+    while plan.tokens_left:
+        plan.fill(last.search(plan.seeds, plan.unused, ANSWERS_PER_SEARCH // len(plan.seeds)))
+        plan.open_sequences(1)
+
+
+def _cut(batch: pa.RecordBatch, places: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Cut the tokens of some documents into their pieces."""
+    first, end = (places["doc_id"].searchsorted(batch["doc_id"], side) for side in ("left", "right"))
+    own = ranges(first, end - first)
+    pieces = {name: values[own] for name, values in places.items()}
+    tokens, _ = raw_bytes(batch["ids"])
+    return pa.record_batch(pieces | {"ids": as_binaries(tokens, 4 * bounds_of(pieces["length"]))})

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from spokehouse.llm import packing
 from spokehouse.llm.bm25 import Bm25, InvertedIndex
 from spokehouse.llm.jobs import PACKING_TOKENIZER
 from spokehouse.llm.packing import pack_by_retrieval, sequences
@@ -60,6 +61,58 @@ def test_neighbours_share_their_topic_however_the_input_is_partitioned(spark):
     assert np.mean([first == second for first, second in pairwise(order)]) > 0.9
 
 
+def test_a_seed_finds_its_twin_in_any_shard(spark):
+    texts = {n: " ".join(prose(n % 100, 4, "twin") + prose(n, 20, "w", 400)) for n in range(200)}
+    pieces = in_order(pack(table(spark, texts.items()), sequence_length=512, shard_bytes=5000))
+    first_seed = next(piece for piece in pieces if piece.doc_id == 0)
+    assert [piece.doc_id for piece in pieces if piece.sequence_id == first_seed.sequence_id][:2] == [0, 100]
+
+
+@pytest.mark.parametrize("answers", [64, 1 << 19])
+def test_each_neighbour_is_the_best_unused_document_of_all_shards(spark, monkeypatch, answers):
+    texts = [prose(n, 5 + n % 25, "w", 300) for n in range(150)]
+    holders = Counter(term for words in texts for term in set(words))
+    mean_length = np.mean(list(map(len, texts)))
+
+    def bm25(seed, document):
+        counts, damping = Counter(texts[document]), 1.2 * (0.25 + 0.75 * len(texts[document]) / mean_length)
+        return sum(
+            math.log((len(texts) + 1) / (holders[term] + 0.5)) * counts[term] * 2.2 / (counts[term] + damping)
+            for term in set(texts[seed])
+        )
+
+    add, fetched = packing._Plan._add, []
+
+    def checked_add(plan, sequence, document, score):
+        if sequence.places:
+            best = max(bm25(sequence.seed, other) for other in np.flatnonzero(plan.unused))
+            assert (score, bm25(sequence.seed, document)) == pytest.approx((best, best))
+            fetched.append(document)
+        add(plan, sequence, document, score)
+
+    monkeypatch.setattr(packing._Plan, "_add", checked_add)
+    monkeypatch.setattr(packing, "ANSWERS_PER_SEARCH", answers)
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    pieces, again = (
+        in_order(pack(docs.repartition(count), sequence_length=128, shard_bytes=30_000)) for count in (1, 4)
+    )
+    assert pieces == again
+    assert len(set(fetched)) > 130
+
+
+def test_a_long_document_leaves_tokens_for_the_sequences_that_wait(spark):
+    texts = {n: f"cat dog{n}" for n in range(6)} | {6: "cat " * 5000}
+    pieces = in_order(pack(table(spark, texts.items()), sequence_length=64, shard_bytes=10_000))
+    placed, filled = Counter(), Counter()
+    for piece in pieces:
+        assert (piece.start, piece.offset) == (placed[piece.doc_id], filled[piece.sequence_id])
+        placed[piece.doc_id] += piece.length
+        filled[piece.sequence_id] += piece.length
+    assert placed.keys() == texts.keys()
+    assert placed == {piece.doc_id: piece.doc_tokens for piece in pieces}
+    assert set(list(filled.values())[:-1]) == {64}
+
+
 def test_a_large_group_of_copies_is_dealt_over_the_shards_in_order_of_id(spark):
     pieces = in_order(pack(table(spark, enumerate(["the same text"] * 3000)), shard_bytes=100_000))
     shards = Counter(piece.sequence_id >> 32 for piece in pieces)
