@@ -71,9 +71,8 @@ class Bm25:
 class InvertedIndex:
     """The posting lists of ``texts`` documents, any of which can be the query."""
 
-    def __init__(self, postings: Postings, texts: int, query_terms: int):
+    def __init__(self, postings: Postings, texts: int):
         self._texts = texts
-        self._query_terms = query_terms
         order = np.argsort(postings.term)
         self._holder, self._weight = postings.text[order], postings.weight[order]
         bounds = run_bounds(postings.term[order])
@@ -82,15 +81,12 @@ class InvertedIndex:
         own_list = np.empty(len(order), np.int32)
         own_list[order] = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         shared = self._sizes[own_list] > 1
-        self._query_lists, self._query_weights = own_list[shared], postings.weight[shared]
+        self._query_lists = own_list[shared]
         self._query_bounds = bounds_of(np.bincount(postings.text[shared], minlength=texts)).tolist()
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the weightiest terms that ``seed`` shares with any other."""
-        own = slice(self._query_bounds[seed], self._query_bounds[seed + 1])
-        lists = self._query_lists[own]
-        if len(lists) > self._query_terms:
-            lists = lists[self._query_weights[own].argpartition(-self._query_terms)[-self._query_terms :]]
+        """Every document's score for all terms that ``seed`` shares with any other."""
+        lists = self._query_lists[self._query_bounds[seed] : self._query_bounds[seed + 1]]
         hits = ranges(self._starts[lists], self._sizes[lists])
         return np.bincount(self._holder[hits], self._weight[hits], self._texts)
 

@@ -51,7 +51,6 @@ def pack_by_retrieval(
     *,
     sequence_length: int = 1024,
     separator_id: int = 0,
-    query_terms: int = 32,
     shard_bytes: int = 6 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -60,7 +59,7 @@ def pack_by_retrieval(
 
     A document is the ids of its whole text and then ``separator_id``, ``doc_tokens`` in all. A piece
     holds ``length`` of them from ``start``, as little-endian 32-bit ``ids``, and lies at ``offset`` in
-    ``sequence_id``. ``score`` is the document's BM25 score for the ``query_terms`` weightiest terms
+    ``sequence_id``. ``score`` is the document's BM25 score for all the distinct terms
     of the seed that fetched it, with term statistics from all documents. Ties go to the smaller id.
     The index and the sequences both come in shards of about ``shard_bytes`` of text.
 
@@ -68,8 +67,8 @@ def pack_by_retrieval(
     without an id are left out, rows with one id are one document, other columns are ignored, and no
     rows give no rows. The result does not depend on how the input is partitioned.
     """
-    if sequence_length < 1 or query_terms < 1:
-        raise ValueError("a sequence needs a token at least, and a query a term")
+    if sequence_length < 1:
+        raise ValueError("a sequence needs a token at least")
     texts = as_documents(docs, id_col, text_col).select("doc_id", "text")
     context = texts.sparkSession.sparkContext
     encoder, bm25 = context.broadcast(Encoder(tokenizer_path)), context.broadcast(Bm25.of(texts))
@@ -81,7 +80,7 @@ def pack_by_retrieval(
     listed = stored.select("doc_id", "doc_tokens", "bytes", "is_linked").toArrow().sort_by("doc_id")
     doc_ids, lengths, sizes, is_linked = (column.to_numpy() for column in listed.columns)
     plan = _Plan(lengths, is_linked, sequence_length)
-    _retrieve(plan, ShardedIndex(stored, doc_ids, shard_bytes), sizes, shard_bytes, query_terms)
+    _retrieve(plan, ShardedIndex(stored, doc_ids, shard_bytes), sizes, shard_bytes)
     places = context.broadcast(plan.places(doc_ids, sizes.sum() // shard_bytes + 1))
     return map_batches(stored.select("doc_id", "ids"), lambda batch: _cut(batch, places.value), PIECE_SCHEMA)
 
@@ -236,9 +235,7 @@ class _Plan:
         return self._first
 
 
-def _retrieve(
-    plan: _Plan, index: ShardedIndex, sizes: np.ndarray, shard_bytes: int, query_terms: int
-) -> None:
+def _retrieve(plan: _Plan, index: ShardedIndex, sizes: np.ndarray, shard_bytes: int) -> None:
     """Fill all sequences. Once the unused documents fit one shard, seeds ask it one by one without Spark."""
     while sizes[plan.unused].sum() > shard_bytes:
         plan.open_sequences(SEEDS_PER_SEARCH)
@@ -247,7 +244,7 @@ def _retrieve(
             plan.fill(index.search(plan.seeds, plan.unused, depth))
     if not plan.tokens_left:
         return
-    last = index.gathered(np.union1d(plan.seeds, np.flatnonzero(plan.unused)), query_terms)
+    last = index.gathered(np.union1d(plan.seeds, np.flatnonzero(plan.unused)))
     plan.open_sequences(1)
     while plan.tokens_left:
         plan.fill(last.search(plan.seeds, plan.unused, ANSWERS_PER_SEARCH // len(plan.seeds)))

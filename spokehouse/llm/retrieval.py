@@ -57,9 +57,9 @@ class ShardedIndex:
         keys = np.hstack([np.frombuffer(each.as_buffer(), np.int64).reshape(-1, depth) for each in answers])
         return [_ranking(row[row >= 0]) for row in _largest(keys, depth)]
 
-    def gathered(self, documents: np.ndarray, query_terms: int) -> "LocalIndex":
+    def gathered(self, documents: np.ndarray) -> "LocalIndex":
         """An index in this process of a few ``documents``, given in ascending order."""
-        return LocalIndex(documents, _index(self._rows(documents, "terms", "weights"), query_terms))
+        return LocalIndex(documents, _index(self._rows(documents, "terms", "weights")))
 
     def _rows(self, documents: np.ndarray, *columns: str) -> pa.Table:
         ids = self._doc_ids[documents]
@@ -95,9 +95,9 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(parts)
 
 
-def _index(rows: pa.Table, query_terms: int = 0) -> InvertedIndex:
+def _index(rows: pa.Table) -> InvertedIndex:
     (terms, bounds), (weights, _) = _numbers(rows["terms"], np.int32), _numbers(rows["weights"], np.float32)
-    return InvertedIndex(Postings(owners(bounds).astype(np.int32), terms, weights), len(rows), query_terms)
+    return InvertedIndex(Postings(owners(bounds).astype(np.int32), terms, weights), len(rows))
 
 
 def _numbers(binaries: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:

@@ -100,6 +100,15 @@ def test_each_neighbour_is_the_best_unused_document_of_all_shards(spark, monkeyp
     assert len(set(fetched)) > 130
 
 
+@pytest.mark.parametrize("shard_bytes", [500, 6 << 20])
+def test_a_long_seed_finds_a_neighbour_by_its_lightest_term(spark, shard_bytes):
+    heavy = [f"heavy{n}" for n in range(40)]
+    texts = [" ".join([*heavy, *heavy, "light"]), " ".join(heavy), "unrelated", "light"]
+    pieces = in_order(pack(table(spark, enumerate(texts)), shard_bytes=shard_bytes))
+    assert [piece.doc_id for piece in pieces] == [0, 1, 3, 2]
+    assert pieces[2].score > 0
+
+
 def test_a_long_document_leaves_tokens_for_the_sequences_that_wait(spark):
     texts = {n: f"cat dog{n}" for n in range(6)} | {6: "cat " * 5000}
     pieces = in_order(pack(table(spark, texts.items()), sequence_length=64, shard_bytes=10_000))
@@ -130,7 +139,7 @@ def test_a_shards_scores_use_the_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (len(terms) - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) / mean_length))
 
-    index = InvertedIndex(Bm25.of(table(spark, enumerate(texts))).postings(pa.array(texts[:4])), 4, 32)
+    index = InvertedIndex(Bm25.of(table(spark, enumerate(texts))).postings(pa.array(texts[:4])), 4)
     assert index.scores(0) == pytest.approx([weight("cat", each) + weight("dog", each) for each in terms[:4]])
 
 
