@@ -32,8 +32,8 @@ def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the documents into classes, linked by a Jaccard similarity of 0.75 on five-word shingles."""
-    return near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
+    """Each document's class and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_classes(DOCUMENTS.read(spark, data_dir), count_links=True)
 
 
 def measure_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

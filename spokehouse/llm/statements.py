@@ -23,8 +23,12 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id FROM texts
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = via
+), counted AS (
+    SELECT doc_id, count(other) AS n_links
+    FROM texts LEFT JOIN links ON one = doc_id AND other <> doc_id GROUP BY doc_id
 )
-SELECT doc_id, n_shingles, min(via) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(via) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN counted USING (doc_id) GROUP BY ALL
 """
 
 EXACT_DUPLICATE_GROUPS_SQL = """

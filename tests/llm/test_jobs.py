@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from spokehouse.llm import jobs, statements
 from spokehouse.llm.tokenizing import tokenizer_file
+from tests.llm.made_up import edited, prose
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,16 @@ def test_a_job_returns_what_its_sql_states(spark, supplied_dir, job, sql):
         assert sorted(found.collect()) == sorted(stated.fetchall())
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, tmp_path):
+    words = prose(1, 200)
+    texts = map(" ".join, [words, words, edited(words, 1, 1), prose(2, 200), []])
+    rows = [(n, text, "en", "test", len(text)) for n, text in enumerate(texts)]
+    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.group_near_duplicates(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.n_links for row in found} == {0: 2, 1: 2, 2: 2, 3: 0, 4: 0}
+
+
 def test_token_digests_are_those_of_the_library(spark, supplied_dir, texts):
     library = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER))
     expected = []
