@@ -1,7 +1,8 @@
 """Helpers that steer how Spark runs a job. None of them changes a result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_TASKS = 8
 MAX_CONCURRENT_ACTIONS = 8
 
+_UNION_SETTING = "spark.sql.unionOutputPartitioning"
+
 Result = TypeVar("Result")
 
 
@@ -40,6 +43,26 @@ def fenced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def one_task_each(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union of ``parts``, each as one partition, unshuffled. Run it in :func:`separate_union_tasks`."""
+    if len(parts) == 1:
+        return parts[0].coalesce(1)
+    # By halves, since Spark analyses the whole plan again at every step.
+    half = len(parts) // 2
+    return one_task_each(parts[:half]).union(one_task_each(parts[half:]))
+
+
+@contextmanager
+def separate_union_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give each part of a union its own tasks. Spark would run all parts of one partition in one task."""
+    before = spark.conf.get(_UNION_SETTING)
+    spark.conf.set(_UNION_SETTING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_UNION_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that none waits for another's last task."""
     in_callers_context = inheritable_thread_target(spark)

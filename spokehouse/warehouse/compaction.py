@@ -1,18 +1,25 @@
 """Merging the small files that deliveries leave in the fact table."""
 
 import math
+from collections.abc import Iterator
 from datetime import date
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.facts import MONTH, described_trips, valid_trips, with_month
+from spokehouse.operators.tuning import one_task_each, separate_union_tasks
 from spokehouse.sources.tables import Table, file_name
 from spokehouse.sources.workspace import materialize
 from spokehouse.warehouse.models import latest_first
 
 ROWS_PER_FILE = 1_000_000
+# A task sorts its rows in memory, so it gets more than these only where a single file needs them.
+ROWS_PER_TASK = 250_000
+# Every task is a scan of its own in the plan, so a large table is compacted in several commits.
+TASKS_PER_COMMIT = 256
 DELIVERY = "100 * year(loaded_at) + month(loaded_at)"
 
 
@@ -41,33 +48,20 @@ def month_files(table: Table) -> DataFrame:
 def compact(table: Table) -> DataFrame:
     """Put each month into the fewest files that the table's limit on rows allows, latest trip first.
 
-    Months that are compact already stay as they are. A month's rows are numbered by their places in
-    its files, so that a large month is written by many tasks and still fills all files but its last.
-    Returns the :func:`month_files` from before.
+    Months that are compact already stay as they are. No trip is shuffled: the task that writes a file
+    reads its rows straight from the old ones. A large month is written by many tasks and still fills
+    all files but its last. Returns the :func:`month_files` from before.
     """
     limit = table.max_rows_per_file
     if not limit:
         raise ValueError(f"give {table.path} a max_rows_per_file to compact it to")
     files = month_files(table)
-    month = Window.partitionBy(*MONTH)
-    fewest = F.ceil(F.sum("count").over(month) / limit)
-    scattered = materialize(
-        files.select(
-            "file",
-            (F.sum("count").over(month.orderBy("file")) - F.col("count")).alias("rows_before"),
-            ((F.count("*").over(month) > fewest) | (F.max("count").over(month) > limit)).alias("is_due"),
-        ).where("is_due")
-    )
-    if names := [row.file for row in scattered.select("file").collect()]:
-        facts = table.read_files(names)
-        merged = (
-            facts.withColumns({"file": file_name(), "place": F.col("_metadata.row_index")})
-            .join(scattered, "file")
-            .withColumn("new_file", F.expr(f"(rows_before + place) DIV {limit}"))
-            .repartition(*MONTH, "new_file")
-            .sortWithinPartitions(*MONTH, "new_file", F.desc("starttime"))
-        )
-        table.replace_files(names, merged.select(*facts.columns))
+    months = _scattered_months(files, limit)
+    rows_per_core = sum(map(_row_count, months)) // table.spark.sparkContext.defaultParallelism
+    for tasks in _commits(months, limit, min(rows_per_core, ROWS_PER_TASK)):
+        merged = latest_first(one_task_each([_read(table, spans) for spans in tasks]))
+        with separate_union_tasks(table.spark):
+            table.replace_files(sorted({span.file for spans in tasks for span in spans}), merged)
     return files
 
 
@@ -87,3 +81,64 @@ def compaction_report(table: Table, files_before: DataFrame) -> DataFrame:
         *MONTH, "deliveries", "files_before", "files_after",
         "trip_count", "distinct_trip_ids", "total_seconds",
     )
+
+
+class _Span(NamedTuple):
+    """The rows from ``first`` up to ``end`` of a ``file`` that holds ``size`` rows."""
+
+    file: str
+    size: int
+    first: int
+    end: int
+
+
+def _row_count(spans: list[_Span]) -> int:
+    return sum(span.end - span.first for span in spans)
+
+
+def _scattered_months(files: DataFrame, limit: int) -> list[list[_Span]]:
+    """The files of each month that has too many of them, or too large a one."""
+    is_due = (F.count("*") > F.ceil(F.sum("count") / limit)) | (F.max("count") > limit)
+    listed = F.sort_array(F.collect_list(F.struct("file", "count")))
+    months = files.groupBy(*MONTH).agg(is_due.alias("is_due"), listed.alias("files")).where("is_due")
+    return [[_Span(file, size, 0, size) for file, size in month.files] for month in sorted(months.collect())]
+
+
+def _commits(months: list[list[_Span]], limit: int, task_rows: int) -> Iterator[list[list[_Span]]]:
+    """The tasks of each commit, which covers whole months. Small months share a task of ``task_rows``."""
+    whole_files = max(task_rows // limit, 1) * limit
+    tasks = []
+    for month in sorted(months, key=_row_count, reverse=True):
+        for spans in _cut(month, whole_files):
+            if tasks and _row_count(tasks[-1] + spans) <= task_rows:
+                tasks[-1] += spans
+            else:
+                tasks.append(spans)
+        if len(tasks) >= TASKS_PER_COMMIT:
+            yield tasks
+            tasks = []
+    if tasks:
+        yield tasks
+
+
+def _cut(files: list[_Span], rows: int) -> Iterator[list[_Span]]:
+    """Runs of exactly so many ``rows``, and then the rest."""
+    run, room = [], rows
+    for file, size, first, end in files:
+        while first < end:
+            taken = min(end - first, room)
+            run.append(_Span(file, size, first, first + taken))
+            first, room = first + taken, room - taken
+            if not room:
+                yield run
+                run, room = [], rows
+    if run:
+        yield run
+
+
+def _read(table: Table, spans: list[_Span]) -> DataFrame:
+    rows = table.read_files([span.file for span in spans])
+    for file, size, first, end in spans:
+        if end - first < size:
+            rows = rows.where(F.col("_metadata.row_index").between(first, end - 1) | (file_name() != file))
+    return rows

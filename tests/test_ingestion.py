@@ -1,6 +1,8 @@
 """From landing folder to warehouse, recovery and compaction. The broken lines are made up for these tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,3 +122,51 @@ def test_compacting_its_own_deliveries_frees_their_storage(spark, supplied_dir,
     deliveries = Counter(trip[:2] for trip in set(trips))
     assert all(row.files_before == row.deliveries == deliveries[row[:2]] for row in report)
     assert sum(row.files_after for row in report) == len(files_under(tmp_path, "*.parquet")) == len(report)
+
+
+def scattered_table(spark, folder, trips_by_month, limit):
+    """A fact table whose months came in three deliveries each."""
+    records = [
+        record(f"{datetime(2026, month, 1) + timedelta(minutes=trip)}", loaded_at=f"2026-0{7 + trip % 3}-01")
+        for month, trips in trips_by_month.items()
+        for trip in range(trips)
+    ]
+    fact_table(spark, str(folder)).replace(compaction.facts_by_delivery(frame(spark, records), AS_OF))
+    return fact_table(spark, str(folder), max_rows_per_file=limit)
+
+
+def file_sizes(table):
+    """The rows of each month's files, all of which must hold the latest trip first."""
+    sizes = defaultdict(list)
+    for path in table.read().inputFiles():
+        times = pq.ParquetFile(path.removeprefix("file://")).read(["starttime"])[0].to_pylist()
+        assert times == sorted(times, reverse=True)
+        sizes[times[0].month].append(len(times))
+    return {month: sorted(rows) for month, rows in sizes.items()}
+
+
+def test_compaction_shuffles_no_trips_and_still_spreads_a_large_month(spark, tmp_path, shuffled_bytes):
+    table = scattered_table(spark, tmp_path, {1: 3500, 2: 1000, 3: 20, 4: 30}, limit=1000)
+    before = rows_of(table.read())
+    assert shuffled_bytes(lambda: compaction.compact(table)) < 20_000
+    assert rows_of(table.read()) == before
+    assert file_sizes(table) == {1: [500, 1000, 1000, 1000], 2: [1000], 3: [20], 4: [30]}
+    tasks = {Path(path).name.split("-")[1] for path in table.read().inputFiles() if "trip_month=1" in path}
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_a_compaction_stopped_between_commits_keeps_the_finished_months(
+    spark, tmp_path, monkeypatch, stop_before_commit
+):
+    monkeypatch.setattr(compaction, "TASKS_PER_COMMIT", 1)
+    table = scattered_table(spark, tmp_path, {1: 101, 2: 14}, limit=4)
+    before = rows_of(table.read())
+    stop_before_commit("facts", after=1)
+    with pytest.raises(InterruptedError):
+        compaction.compact(table)
+    assert rows_of(table.read()) == before
+    assert file_sizes(table) == {1: [1, *[4] * 25], 2: [4, 5, 5]}
+
+    compaction.compact(table)
+    assert rows_of(table.read()) == before
+    assert file_sizes(table) == {1: [1, *[4] * 25], 2: [2, 4, 4, 4]}
