@@ -125,6 +125,29 @@ def test_searches_stop_reading_used_documents_and_leave_nothing_cached(spark, mo
     assert not any(rows.storageLevel.useMemory for rows in searched)
 
 
+def test_every_task_of_a_search_gets_a_like_share_of_the_documents(spark, tmp_path, monkeypatch, configure):
+    cores, per_file = spark.sparkContext.defaultParallelism, 20
+    doc_ids = np.arange(3 * cores * per_file)
+    # One term with the weight 1.
+    columns = "id AS doc_id", "600L AS bytes", "0 AS lead", "X'07000000' AS terms", "X'0000803F' AS weights"
+    spark.range(0, len(doc_ids), 1, 3 * cores).selectExpr(*columns).write.parquet(f"{tmp_path}/stored")
+    # Each file is now two splits, of which the shorter holds no row group.
+    file_bytes = min(path.stat().st_size for path in tmp_path.glob("stored/*.parquet"))
+    configure("spark.sql.files.maxPartitionBytes", file_bytes * 2 // 3)
+    map_partitions, shares = retrieval.map_partitions, Counter()
+
+    def counting(rows, *arguments):
+        shares.update(task for task, in rows.selectExpr("spark_partition_id()").collect())
+        return map_partitions(rows, *arguments)
+
+    monkeypatch.setattr(retrieval, "map_partitions", counting)
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    index = retrieval.ShardedIndex(stored, doc_ids, np.full(len(doc_ids), 600), shard_bytes=6000)
+    (ranking,) = index.search(doc_ids[:1], doc_ids > 0, depth=len(doc_ids) - 1)
+    assert ranking.documents.tolist() == doc_ids[1:].tolist()
+    assert list(shares.values()) == [3 * per_file] * cores
+
+
 @pytest.mark.parametrize("leads", [1, 3, 300])
 def test_a_batch_of_queries_scores_every_term_however_they_are_grouped(monkeypatch, leads):
     monkeypatch.setattr(query_batch, "_HITS_AT_ONCE", 50)
