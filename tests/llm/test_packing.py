@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -148,6 +149,55 @@ def test_every_task_of_a_search_gets_a_like_share_of_the_documents(spark, tmp_pa
     assert list(shares.values()) == [3 * per_file] * cores
 
 
+def test_a_search_collects_only_the_best_answers_however_many_tasks_ran(spark, tmp_path, monkeypatch):
+    doc_ids, seeds, depth = np.arange(2000), np.array([9, 3, 9, 0]), 200
+    # One term with the weight 1.
+    columns = "id AS doc_id", "600L AS bytes", "0 AS lead", "X'07000000' AS terms", "X'0000803F' AS weights"
+    spark.range(0, len(doc_ids), 1, 8).selectExpr(*columns).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    to_arrow, collected = type(stored).toArrow, []
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(stored), "toArrow", recording)
+    index = retrieval.ShardedIndex(stored, doc_ids, np.full(len(doc_ids), 600), shard_bytes=60_000)
+    rankings = index.search(seeds, doc_ids > 9, depth)
+    assert [ranking.documents.tolist() for ranking in rankings] == [list(range(10, 10 + depth))] * len(seeds)
+    assert sum(rows.nbytes for rows in collected) < 1.1 * 8 * depth * len(seeds)
+
+
+def test_finished_pieces_do_not_pile_up_in_the_calling_process(spark, monkeypatch):
+    docs = table(spark, topical(200).items())
+    expected = in_order(pack(docs, sequence_length=128))
+    fill, held = packing._Plan.fill, []
+
+    def counting(plan, rankings):
+        held.append(len(plan._scores))
+        fill(plan, rankings)
+
+    monkeypatch.setattr(packing._Plan, "fill", counting)
+    monkeypatch.setattr(packing, "_PIECES_PER_WRITE", 50, raising=False)
+    assert in_order(pack(docs, sequence_length=128)) == expected
+    assert len(expected) > 200 and max(held) <= 50
+
+
+def test_a_separator_beyond_16_bits_keeps_its_id(spark):
+    (piece,) = pack(table(spark, [(5, "a cat")]), separator_id=70_000).collect()
+    ids = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode("a cat", add_special_tokens=False).ids
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids, 70_000]
+
+
+def test_building_a_batch_of_queries_takes_few_times_the_memory_of_their_terms():
+    terms, bounds = np.tile(np.arange(1000, dtype=np.int32), 2048), np.arange(2049) * 1000
+    tracemalloc.start()
+    query_batch.QueryBatch(terms, bounds, np.zeros(2048, np.int32))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * terms.nbytes
+
+
 @pytest.mark.parametrize("leads", [1, 3, 300])
 def test_a_batch_of_queries_scores_every_term_however_they_are_grouped(monkeypatch, leads):
     monkeypatch.setattr(query_batch, "_HITS_AT_ONCE", 50)
