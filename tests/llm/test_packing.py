@@ -1,14 +1,18 @@
+import gc
 import math
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
-from spokehouse.llm import packing, query_batch, retrieval
+from spokehouse.llm import packing, query_batch, retrieval, tasks, tokenizing
 from spokehouse.llm.arrays import bounds_of
 from spokehouse.llm.bm25 import Bm25, InvertedIndex
 from spokehouse.llm.jobs import PACKING_TOKENIZER
@@ -17,6 +21,7 @@ from spokehouse.llm.tokenizing import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_odd_rows
 
 TOPICS = "abcdefgh"
+FIRST_ID = 987_654_321_000
 
 
 def pack(docs, **options):
@@ -31,6 +36,16 @@ def topical(count):
     return {n: " ".join(prose(n, 10 + n % 30, TOPICS[n % len(TOPICS)], 60)) for n in range(count)}
 
 
+@pytest.fixture
+def alike(spark, tmp_path):
+    """An index of 3000 documents that hold one term with the weight 1, and their numbers."""
+    numbers = np.arange(3000)
+    columns = "id AS doc_id", "600L AS bytes", "0 AS lead", "X'07000000' AS terms", "X'0000803F' AS weights"
+    spark.range(FIRST_ID, FIRST_ID + len(numbers), 1, 8).selectExpr(*columns).write.parquet(f"{tmp_path}/all")
+    stored = spark.read.parquet(f"{tmp_path}/all")
+    return retrieval.ShardedIndex(stored, FIRST_ID + numbers, np.full(len(numbers), 600), 60_000), numbers
+
+
 def test_every_token_lies_in_one_piece_and_only_a_shards_last_sequence_is_short(spark):
     texts = topical(300) | dict(enumerate([*ODD_TEXTS, "a <|endoftext|> b", " ".join(prose(1, 8000))], -50))
     pieces = pack(table(spark, with_odd_rows(texts)), sequence_length=128, shard_bytes=60_000).cache()
@@ -168,6 +183,65 @@ def test_a_search_collects_only_the_best_answers_however_many_tasks_ran(spark, t
     assert sum(rows.nbytes for rows in collected) < 1.1 * 8 * depth * len(seeds)
 
 
+def test_a_search_leaves_short_plans_and_no_shuffle_files(spark, alike, shuffled_bytes):
+    index, numbers = alike
+    assert shuffled_bytes(lambda: index.search(numbers[:500], numbers >= 500, depth=10)) == 0
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    latest = history.executionsList().takeRight(2)
+    lookup, scoring = latest.head(), latest.last()
+    assert history.planGraph(lookup.executionId()).allNodes().size() < 10
+    assert "AdaptiveSparkPlan" not in scoring.physicalPlanDescription()
+
+
+def test_the_broadcasts_of_finished_searches_do_not_pile_up(spark, alike, request):
+    # A collection that happens by chance must not pass the test.
+    gc.disable()
+    request.addfinalizer(gc.enable)
+    index, numbers = alike
+    blocks, block_id = spark._jsc.sc().env().blockManager(), spark._jvm.org.apache.spark.storage.BlockId
+
+    def next_broadcast():
+        return spark.sparkContext.broadcast(None)._jbroadcast.id() + 1
+
+    first = next_broadcast()
+    for seed in range(3):
+        index.search(numbers[seed : seed + 1], numbers > seed, depth=1)
+    made = [block_id.apply(f"broadcast_{number}") for number in range(first, next_broadcast() - 1)]
+    for seed in range(3, 8):
+        index.search(numbers[seed : seed + 1], numbers > seed, depth=1)
+        # The JVM hears once a second which objects Python has dropped.
+        time.sleep(0.4)
+    deadline = time.monotonic() + 10
+    while (held := sum(blocks.getStatus(each).isDefined() for each in made)) > len(made) / 2:
+        assert time.monotonic() < deadline, f"{held} of {len(made)} are still held"
+        time.sleep(0.2)
+
+
+def test_a_task_gives_its_freed_buffers_back_after_its_last_batch(spark, monkeypatch):
+    rows, pool = Mock(sparkSession=spark), Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    tasks.map_batches(rows, lambda batch: pool.release_unused.called, "released BOOLEAN")
+    task, _ = rows.mapInArrow.call_args.args
+    assert list(task(iter(range(2)))) == [False, False]
+    pool.release_unused.assert_called_once()
+
+
+def test_only_tasks_build_the_tokenizer_and_the_batches_of_queries(spark, monkeypatch):
+    # The workers import their own copies of both.
+    monkeypatch.setattr(tokenizing, "Tokenizer", None)
+    monkeypatch.setattr(query_batch, "_inverted", None)
+    pieces = pack(table(spark, topical(30).items()), shard_bytes=15_000).collect()
+    assert {piece.doc_id for piece in pieces} == set(range(30))
+
+
+def test_a_tokenizer_whose_tokens_span_words_is_refused(spark, tmp_path):
+    Tokenizer(WordLevel({"?": 0}, unk_token="?")).save(f"{tmp_path}/whole_texts.json")
+    with pytest.raises(ValueError, match="reach across the ends of words"):
+        pack_by_retrieval(table(spark, [(5, "a cat")]), f"{tmp_path}/whole_texts.json")
+
+
 def test_finished_pieces_do_not_pile_up_in_the_calling_process(spark, monkeypatch):
     docs = table(spark, topical(200).items())
     expected = in_order(pack(docs, sequence_length=128))
