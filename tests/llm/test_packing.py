@@ -284,6 +284,31 @@ def test_a_batch_of_queries_scores_every_term_however_they_are_grouped(monkeypat
     assert np.array_equal(scores, weights.astype(np.float64) @ asks.T)
 
 
+def test_terms_that_all_groups_ask_for_are_not_scored_hit_by_hit(monkeypatch):
+    draw, leads = np.random.default_rng(0), np.arange(300) // 100
+    # 50 terms of all groups, 50 of each group, and one of each query.
+    common, of_group = draw.random((300, 50)) < 0.5, np.arange(150) // 50 == leads[:, None]
+    asks = np.hstack([common, of_group, np.eye(300, dtype=bool)])
+    holds = np.hstack([draw.random((40, 200)) < 0.5, np.eye(40, 300, dtype=bool)])
+    weights = (holds * draw.uniform(1, 9, holds.shape)).astype(np.float32)
+    batch = query_batch.QueryBatch(asks.nonzero()[1], bounds_of(asks.sum(1)), leads)
+    monkeypatch.setattr(batch, "_add_hits", Mock(wraps=batch._add_hits))
+    scores = batch.scores(holds.nonzero()[1], weights[holds], bounds_of(holds.sum(1)))
+    assert np.array_equal(scores, weights.astype(np.float64) @ asks.T)
+    _, lists, _, _ = batch._add_hits.call_args.args
+    assert sorted(batch._askers(lists)) == list(range(40))
+
+
+def test_keeping_the_best_answers_passes_over_worse_scores_early(monkeypatch):
+    documents, depth = np.arange(4096), 1024
+    best = retrieval._Best(queries=100, depth=depth)
+    monkeypatch.setattr(retrieval, "_keys", Mock(wraps=retrieval._keys))
+    for block in documents.reshape(-1, 256):
+        best.offer(block, np.outer(len(documents) - block, np.arange(1.0, 101)))
+    assert all(np.array_equal(retrieval._ranking(keys).documents, documents[:depth]) for keys in best.keys())
+    assert sum(len(call.args[0]) for call in retrieval._keys.call_args_list) <= 1.5 * depth * 100
+
+
 def test_a_late_document_that_ties_with_the_last_answer_wins_by_its_smaller_number():
     best = retrieval._Best(queries=2, depth=3)
     for documents in np.arange(40)[::-1].reshape(4, 10):
