@@ -12,6 +12,7 @@ MIN_TASKS = 8
 MAX_CONCURRENT_ACTIONS = 8
 
 _UNION_SETTING = "spark.sql.unionOutputPartitioning"
+_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 Result = TypeVar("Result")
 
@@ -63,6 +64,18 @@ def separate_union_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_UNION_SETTING, before)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that each fill one partition of a table write rows as they come. Spark would sort them."""
+    before = spark.conf.get(_WRITERS_SETTING)
+    # A task goes back to sorting once it has opened so many partitions.
+    spark.conf.set(_WRITERS_SETTING, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(_WRITERS_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that none waits for another's last task."""
     in_callers_context = inheritable_thread_target(spark)

@@ -3,22 +3,23 @@
 import math
 from collections.abc import Iterator
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.clock import slot_start
 from spokehouse.operators.facts import MONTH, described_trips, valid_trips, with_month
-from spokehouse.operators.tuning import one_task_each, separate_union_tasks
+from spokehouse.operators.tuning import one_task_each, separate_union_tasks, unsorted_writes
 from spokehouse.sources.tables import Table, file_name
 from spokehouse.sources.workspace import materialize
 from spokehouse.warehouse.models import latest_first
 
 ROWS_PER_FILE = 1_000_000
-# A task sorts its rows in memory, so it gets more than these only where a single file needs them.
+# A task sorts about so many rows in memory. Where a single file needs more, it takes them period by period.
 ROWS_PER_TASK = 250_000
-# Every task is a scan of its own in the plan, so a large table is compacted in several commits.
+# Every task or period is a scan of its own in the plan, so a large table is compacted in several commits.
 TASKS_PER_COMMIT = 256
 DELIVERY = "100 * year(loaded_at) + month(loaded_at)"
 
@@ -57,11 +58,14 @@ def compact(table: Table) -> DataFrame:
         raise ValueError(f"give {table.path} a max_rows_per_file to compact it to")
     files = month_files(table)
     months = _scattered_months(files, limit)
-    rows_per_core = sum(map(_row_count, months)) // table.spark.sparkContext.defaultParallelism
-    for tasks in _commits(months, limit, min(rows_per_core, ROWS_PER_TASK)):
-        merged = latest_first(one_task_each([_read(table, spans) for spans in tasks]))
-        with separate_union_tasks(table.spark):
-            table.replace_files(sorted({span.file for spans in tasks for span in spans}), merged)
+    large = [month for month in months if min(_row_count(month), limit) > ROWS_PER_TASK]
+    for tasks in _commits(large, limit, task_rows=0):
+        with unsorted_writes(table.spark):
+            _replace(table, tasks, _sorted_by_period(table, tasks))
+    small = [month for month in months if month not in large]
+    rows_per_core = sum(map(_row_count, small)) // table.spark.sparkContext.defaultParallelism
+    for tasks in _commits(small, limit, min(rows_per_core, ROWS_PER_TASK)):
+        _replace(table, tasks, latest_first(one_task_each([_read(table, spans) for spans in tasks])))
     return files
 
 
@@ -114,7 +118,7 @@ def _commits(months: list[list[_Span]], limit: int, task_rows: int) -> Iterator[
                 tasks[-1] += spans
             else:
                 tasks.append(spans)
-        if len(tasks) >= TASKS_PER_COMMIT:
+        if sum(math.ceil(_row_count(spans) / ROWS_PER_TASK) for spans in tasks) >= TASKS_PER_COMMIT:
             yield tasks
             tasks = []
     if tasks:
@@ -136,8 +140,60 @@ def _cut(files: list[_Span], rows: int) -> Iterator[list[_Span]]:
         yield run
 
 
-def _read(table: Table, spans: list[_Span]) -> DataFrame:
+def _replace(table: Table, tasks: list[list[_Span]], merged: DataFrame) -> None:
+    with separate_union_tasks(table.spark):
+        table.replace_files(sorted({span.file for spans in tasks for span in spans}), merged)
+
+
+def _sorted_by_period(table: Table, tasks: list[list[_Span]]) -> DataFrame:
+    """Each task's rows, all of one month, latest first. It sorts and hands on one period at a time."""
+    return one_task_each(
+        [
+            one_task_each([latest_first(_read(table, spans, period).coalesce(1)) for period in periods])
+            for spans, periods in zip(tasks, _periods(table, tasks), strict=True)
+        ]
+    )
+
+
+def _periods(table: Table, tasks: list[list[_Span]]) -> list[list[Column]]:
+    """For each task, filters that cut its rows between minutes into about ``ROWS_PER_TASK``, latest first."""
+    times = [
+        _read(table, spans).select(F.lit(task).alias("task"), "starttime", "trip_day")
+        for task, spans in enumerate(tasks)
+    ]
+    so_far = F.sum("trips").over(Window.partitionBy("task").orderBy(F.desc("minute")))
+    with separate_union_tasks(table.spark):
+        periods = (
+            one_task_each(times)
+            .groupBy("task", slot_start("starttime", 1).alias("minute"), "trip_day")
+            .agg(F.count("*").alias("trips"))
+            .withColumn("period", F.ceil(so_far / ROWS_PER_TASK))
+            .groupBy("task", "period")
+            .agg(
+                F.min("minute").cast("string").alias("start"),
+                F.min("trip_day").alias("first_day"),
+                F.max("trip_day").alias("last_day"),
+            )
+            .collect()
+        )
+    return [_filters(list(own)) for _, own in groupby(sorted(periods), key=lambda period: period.task)]
+
+
+def _filters(periods: list[Row]) -> list[Column]:
+    """One filter for each period. Every row passes exactly one, and a row without a time the last."""
+    starts = [F.expr(f"(starttime >= TIMESTAMP_NTZ '{period.start}') IS TRUE") for period in periods[:-1]]
+    # Spark pushes no filter on a time without a zone into Parquet. The days let it skip other periods' pages.
+    return [
+        begun & ~over & (F.col("trip_day").between(period.first_day, period.last_day) | F.isnull("trip_day"))
+        for period, (over, begun) in zip(periods, pairwise([F.lit(False), *starts, F.lit(True)]))
+    ]
+
+
+def _read(table: Table, spans: list[_Span], period: Column | None = None) -> DataFrame:
     rows = table.read_files([span.file for span in spans])
+    # First, since no filter is pushed past one on the file's name.
+    if period is not None:
+        rows = rows.where(period)
     for file, size, first, end in spans:
         if end - first < size:
             rows = rows.where(F.col("_metadata.row_index").between(first, end - 1) | (file_name() != file))

@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from contextlib import suppress
 from itertools import count
 from pathlib import Path
@@ -91,3 +92,38 @@ def shuffled_bytes(spark, configure):
         return total
 
     return measure
+
+
+@pytest.fixture
+def small_pages(spark):
+    """Write Parquet pages of a hundred rows, so that a filter can skip parts of a small file."""
+    spark.conf.set("parquet.page.row.count.limit", "100")
+    yield
+    spark.conf.unset("parquet.page.row.count.limit")
+
+
+@pytest.fixture
+def rows_through(monkeypatch, configure):
+    """Give a function that watches a table's writes, and lists the rows of their plans' steps by kind."""
+    configure("spark.sql.adaptive.enabled", "false")
+
+    def tally(step, found):
+        below = sum(tally(step.children().apply(place), found) for place in range(step.children().size()))
+        counted = step.metrics().get("numOutputRows")
+        rows = counted.get().value() if counted.isDefined() else below
+        found[step.nodeName().split()[0]].append(rows)
+        return rows
+
+    def watch(table):
+        write_files, found = table._write_files, defaultdict(list)
+
+        def counting(rows, folder):
+            plan = rows._jdf.queryExecution().executedPlan()
+            plan.execute().count()
+            tally(plan, found)
+            write_files(rows, folder)
+
+        monkeypatch.setattr(table, "_write_files", counting)
+        return found
+
+    return watch

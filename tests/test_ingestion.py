@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.operators.facts import trip_facts
 from spokehouse.operators.recovery import recovered_trips
@@ -170,3 +171,41 @@ def test_a_compaction_stopped_between_commits_keeps_the_finished_months(
     compaction.compact(table)
     assert rows_of(table.read()) == before
     assert file_sizes(table) == {1: [1, *[4] * 25], 2: [2, 4, 4, 4]}
+
+
+def test_a_large_file_is_sorted_one_period_at_a_time(spark, tmp_path, monkeypatch, small_pages, rows_through):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 5000)
+    table = scattered_table(spark, tmp_path, {1: 20_000, 2: 20, 3: 30}, limit=20_000)
+    before, steps = rows_of(table.read()), rows_through(table)
+    compaction.compact(table)
+    assert max(steps["Sort"]) == 5000 and sum(steps["Sort"]) == len(before)
+    assert sum(steps["Scan"]) < 1.5 * len(before)
+    assert rows_of(table.read()) == before
+    assert file_sizes(table) == {1: [20_000], 2: [20], 3: [30]}
+
+
+def test_periods_keep_copies_and_odd_rows_in_any_stored_order(
+    spark, tmp_path, monkeypatch, small_pages, stop_before_commit
+):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 400)
+    records = [record(datetime(2026, 3, 1) + timedelta(minutes=30 * trip)) for trip in range(1300)]
+    # Made up for the test: stored facts whose time is missing, or whose day is missing or wrong.
+    damage = {
+        "starttime": F.expr("IF(file_row_number % 3 = 0 AND bikeid = '7', NULL, starttime)"),
+        "trip_day": F.expr("CASE file_row_number % 100 WHEN 1 THEN NULL WHEN 2 THEN 15 ELSE trip_day END"),
+    }
+    facts = trip_facts(frame(spark, records + [record("2026-03-08 02:30", bikeid=None)] * 500), AS_OF)
+    fact_table(spark, str(tmp_path)).replace(facts.withColumns(damage).repartition(3))
+    table = fact_table(spark, str(tmp_path), max_rows_per_file=1000)
+    before = Counter(table.read().collect())
+    stop_before_commit("facts")
+    with pytest.raises(InterruptedError):
+        compaction.compact(table)
+
+    compaction.compact(table)
+    assert Counter(table.read().collect()) == before
+    files = [pq.ParquetFile(path.removeprefix("file://")) for path in table.read().inputFiles()]
+    assert sorted(file.metadata.num_rows for file in files) == [800, 1000]
+    for file in files:
+        times = [time or datetime.min for time in file.read(["starttime"])[0].to_pylist()]
+        assert times == sorted(times, reverse=True)
