stream_bike_turnarounds: match each batch in one pass

Symptom: Every batch scanned the stored bike events four times for two joins, and each scan read arrivals and departures alike only to drop half of them.
Evidence: For 2,054,907 trip records the job read 20,827,231 rows in 19 scanning stages. The scans for the two joins read 13.3 million of them.
Fix: One join now finds the pairs whose later half came with the batch. Events are filed with arrivals apart from departures, so each side skips the other's pages. The first batch, which has no other days to leave out, is no longer read just to list its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 815 s, shuffle 4.73 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.11 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2850 -> 2667 s, shuffle 30.14 -> 27.90 GB, spill 12.75 -> 12.46 GB, read 22.14 -> 13.81 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 906 -> 1107 MB; with hot keys, at 1 GB of input CPU 646 -> 641 s, shuffle 4.73 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.10 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -132,11 +132,12 @@ class TurnaroundStream(TripStream):
 
     Either half may come first, so all distinct ``events`` are kept. A pair is appended by the batch
     that brings the later of its halves, which is compared only with the events of its own days.
+    Within a file, arrivals lie apart from departures, so that each side of the match reads its own half.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Table(spark, f"{folder}/bike_events", partition_by=MONTH)
+        self.events = Table(spark, f"{folder}/bike_events", partition_by=MONTH, rebalance=False)
         self.turnarounds = Table(spark, f"{folder}/turnarounds")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -149,30 +150,33 @@ class TurnaroundStream(TripStream):
         return with_month(events, "instant")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, f"instant - {_WAIT}", f"instant + {_WAIT}")
+        # The first batch has no other days to leave out, so it is not read an extra time for its own.
+        is_first = not self.events.exists()
+        days = set() if is_first else days_of(batch, f"instant - {_WAIT}", f"instant + {_WAIT}")
         fresh = unseen(batch, self.events, days, "instant")
-        append_once(self.events, fresh.withColumn("first_batch", F.lit(batch_id)), batch_id)
-        near = stored_on(self.events, days, "instant")
-        new, old = near.where(f"first_batch = {batch_id}"), near.where(f"first_batch < {batch_id}")
-        append_once(self.turnarounds, self._pairs(new, near).union(self._pairs(old, new)), batch_id)
+        filed = fresh.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH, "is_arrival")
+        append_once(self.events, filed.withColumn("first_batch", F.lit(batch_id)), batch_id)
+        near = self.events.read() if is_first else stored_on(self.events, days, "instant")
+        append_once(self.turnarounds, self._pairs(near, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.turnarounds.read()
 
     @staticmethod
-    def _pairs(with_arrivals: DataFrame, with_departures: DataFrame) -> DataFrame:
-        """An arrival only meets the departures of its own ten-minute slot and the next."""
+    def _pairs(events: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs that the batch completes. An arrival meets only its own ten-minute slot and the next."""
         place, slot = ["bikeid", "station_id"], slot_start("instant", TURNAROUND_MINUTES)
         both_slots = F.explode(F.array(slot, slot + F.expr(_WAIT)))
-        arrivals = with_arrivals.where("is_arrival").select(
-            *place, both_slots.alias("slot"), F.expr("instant AS arrived_at")
+        arrivals = events.where("is_arrival").select(
+            *place, both_slots.alias("slot"), F.expr("instant AS arrived_at"), F.expr("first_batch AS came_in")
         )
-        departures = with_departures.where("NOT is_arrival").select(
-            *place, slot.alias("slot"), F.expr("instant AS departed_at")
+        departures = events.where("NOT is_arrival").select(
+            *place, slot.alias("slot"), F.expr("instant AS departed_at"), F.expr("first_batch AS left_in")
         )
         return (
             arrivals.join(departures, [*place, "slot"])
             .where(f"departed_at >= arrived_at AND departed_at <= arrived_at + {_WAIT}")
+            .where(f"greatest(came_in, left_in) = {batch_id}")
             .select(*place, "arrived_at", "departed_at")
             .withColumn("wait_seconds", seconds_between("arrived_at", "departed_at"))
         )

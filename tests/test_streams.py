@@ -135,6 +135,35 @@ def test_a_turnaround_is_found_when_the_departure_comes_first(spark, tmp_path):
     assert rows_of(found) == [("7", "B", at("2026-04-30 23:55"), at("2026-05-01 00:05"), 600)]
 
 
+def test_matching_turnarounds_reads_each_event_about_once(spark, tmp_path, small_pages, rows_through):
+    trips = [
+        record(start, route=route, bikeid=f"bike {bike}")
+        for bike in range(1000)
+        for start, route in (("2026-05-04 08:00", "AB"), ("2026-05-04 08:15", "BC"))
+    ]
+    stream = TurnaroundStream(spark, str(tmp_path))
+    steps = rows_through(stream.turnarounds)
+    assert absorb(stream, trips).count() == 1000
+    events = stream.events.read()
+    # Both sides read the one page of a file on which its departures end and its arrivals begin.
+    assert sum(steps["Scan"]) <= events.count() + 100 * len(events.inputFiles())
+    assert len(steps["Scan"]) == 2
+
+
+def test_empty_odd_and_repeated_rows_add_no_turnarounds(spark, tmp_path):
+    def turnaround(route="ABC", **changes):
+        return [record(route=route[:2], **changes), record("2026-05-04 08:15", route=route[1:], **changes)]
+
+    odd = [
+        *turnaround(bikeid=None), *turnaround(bikeid="0"),
+        *turnaround(route=("A", None, "C")), *turnaround(bikeid="8", stoptime=None),
+    ]
+    late = record("2026-05-04 08:10", route="BD")
+    batches = [], turnaround() * 2 + odd, [*turnaround(), late], []
+    found = absorb(TurnaroundStream(spark, str(tmp_path)), *batches)
+    assert rows_of(found, "bikeid", "station_id", "wait_seconds") == [("7", "B", 0), ("7", "B", 300)]
+
+
 def test_a_stopped_or_repeated_backfill_delivers_each_row_once(spark, tmp_path, stop_before_commit):
     rows, stream = frame(spark, [record(), record()]), HourlyDepartureStream(spark, str(tmp_path))
     stop_before_commit("hourly_departures", after=1)
