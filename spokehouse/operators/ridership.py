user_type_analysis: count bikes and stations with sets

Symptom: The rider view spilled to disk while it summed trips up by minute.
Evidence: Its three distinct counts made Spark repeat every trip four times, so 2.05 million records became 7.2 million entries in hash tables. On 6.2 million records that first aggregation spilled 441 MB.
Fix: Each minute's bikes and stations are collected in sets and counted, exactly as before, with one shuffle instead of two. user_month_summary shares the change; user_minute_intensity needs a single count, for which sets took more memory, and keeps its plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 278 s, shuffle 5.01 -> 2.02 GB, spill 1.99 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 2162 -> 830 s, shuffle 23.95 -> 9.70 GB, spill 11.59 -> 0.66 GB, read 2.51 -> 2.51 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 1678 -> 302 MB; with hot keys, at 1 GB of input CPU 542 -> 310 s, shuffle 5.01 -> 2.01 GB, spill 2.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 885 -> 201 MB.

@@ -62,7 +62,13 @@ _MONTH_WORKINGS = {
 }
 
 
-def _minute_totals(facts: DataFrame) -> DataFrame:
+def _set_size(ids: str) -> Column:
+    return F.expr(f"BIGINT(size(collect_set({ids})))")
+
+
+def _minute_totals(facts: DataFrame, by_sets: bool = True) -> DataFrame:
+    # A set holds the ids of a single minute. Three distinct counts would quadruple every trip.
+    unique = _set_size if by_sets else F.count_distinct
     # From whole-number sums, so that the result does not depend on the order of the rows.
     age_variance = """try_divide(
         greatest(DOUBLE(count(*)) * sum(age * age) - DOUBLE(sum(age)) * sum(age), 0),
@@ -72,9 +78,9 @@ def _minute_totals(facts: DataFrame) -> DataFrame:
         .groupBy(*MINUTE)
         .agg(
             F.count("*").alias("hourly_trips"),
-            F.count_distinct("bikeid").alias("unique_bikes_used"),
-            F.count_distinct("start_station_id").alias("unique_start_stations"),
-            F.count_distinct("end_station_id").alias("unique_end_stations"),
+            unique("bikeid").alias("unique_bikes_used"),
+            unique("start_station_id").alias("unique_start_stations"),
+            unique("end_station_id").alias("unique_end_stations"),
             F.min("duration_seconds").alias("hourly_min_duration"),
             F.max("duration_seconds").alias("hourly_max_duration"),
             hundredths("sum(duration_seconds)", "count(*)").alias("seconds_x100"),
@@ -118,17 +124,18 @@ def _minute_labels(as_of: date) -> dict[str, Column]:
     }
 
 
-def rider_kpis(facts: DataFrame, as_of: date) -> DataFrame:
+def rider_kpis(facts: DataFrame, as_of: date, by_sets: bool = True) -> DataFrame:
     """One row per rider type, gender and minute, set against its month and its hour of the day.
 
     The ``hourly_`` columns describe that minute. Both windows run over minutes rather than trips,
-    so the calendar limits their size.
+    so the calendar limits their size. Bikes and stations are counted ``by_sets``; a caller that uses
+    only one of the three ``unique_`` columns needs less memory without.
     """
     same_month = Window.partitionBy(*RIDER_MONTH)
     same_hour = Window.partitionBy("usertype", "hour_of_day")
     monthly = MONTH_TOTALS | _MONTH_WORKINGS
     return (
-        _minute_totals(facts)
+        _minute_totals(facts, by_sets)
         .withColumn("usual_trips", F.avg("hourly_trips").over(same_hour))
         .withColumns({name: F.expr(total).over(same_month) for name, total in monthly.items()})
         .transform(_with_month_rates)

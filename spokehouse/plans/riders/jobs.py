@@ -90,7 +90,7 @@ def user_minute_intensity(
 ) -> DataFrame:
     """Mark the rider view's minutes that are busier than usual for their rider type and hour."""
     facts = read_facts(spark, data_dir, as_of, warehouse_dir)
-    return ridership.rider_kpis(facts, as_of).select(
+    return ridership.rider_kpis(facts, as_of, by_sets=False).select(
         *ridership.MINUTE, "hourly_trips", "peak_period_detail", "usage_pattern",
         "traffic_intensity", "trips_per_bike_per_hour", "data_recency", "gender_text",
         "day_type", "day_segment",

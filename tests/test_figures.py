@@ -204,6 +204,17 @@ def test_duration_cells_and_bands(spark):
     ]
 
 
+@pytest.mark.parametrize("by_sets", [True, False])
+def test_a_minute_counts_each_id_once_and_null_not_at_all(spark, by_sets):
+    copies = [record(bikeid=bike) for bike in ("7", "7 ", "", "a", "A", None)] * 2
+    trips = facts(spark, *copies, record(route=("", "B")), record("2026-05-04 09:00", bikeid=None))
+    columns = "hourly_trips", "unique_bikes_used", "unique_start_stations", "unique_end_stations"
+    minutes = ridership.rider_kpis(trips, AS_OF, by_sets).select(*columns)
+    assert rows_of(minutes) == [(1, 0, 1, 1), (13, 5, 2, 1)]
+    assert {kind for _, kind in minutes.dtypes} == {"bigint"}
+    assert ridership.rider_kpis(facts(spark), AS_OF, by_sets).collect() == []
+
+
 def test_rider_minutes_months_and_totals(spark):
     trips = facts(
         spark,

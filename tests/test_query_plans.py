@@ -53,6 +53,16 @@ def test_fleet_ranks_take_one_scan_and_are_joined_only_if_used(spark, supplied_d
     assert final_plan.count("LeftOuter") == ranks
 
 
+@pytest.mark.parametrize("name, shuffles", [("user_type_analysis", 3), ("user_month_summary", 2)])
+def test_rider_minutes_do_not_repeat_trips_to_count_ids(spark, supplied_dir, explained, name, shuffles):
+    plan = explained(JOBS[name](spark, supplied_dir), "simple")
+    assert "Expand" not in plan and plan.count("Exchange") == shuffles
+
+
+def test_counting_only_bikes_needs_neither_repeats_nor_sets(spark, supplied_dir, explained):
+    assert not re.search("Expand|collect_set", explained(JOBS["user_minute_intensity"](spark, supplied_dir)))
+
+
 def test_each_payload_is_parsed_once(spark, supplied_dir, explained):
     staged = staged_trips(RAW_TRIPS.read(spark, supplied_dir), AS_OF).where("tripduration > 60")
     assert explained(staged).count("from_json(") == 1
